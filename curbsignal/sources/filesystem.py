@@ -1,0 +1,71 @@
+"""Paths on any file system that Spark can reach: local disks, HDFS or object stores."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder, with the few operations that DataFrame readers and writers lack."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._file_system.exists(self._hadoop_path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        entries = self._file_system.listStatus(self._hadoop_path)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def fingerprint(self) -> str:
+        """Text that changes when data files here, at any depth, are added, removed or replaced.
+
+        Spark lists the files, in parallel if there are many, and none of them is opened.
+        """
+        if not self.exists():
+            return "absent"
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("_metadata.file_name", "length", "modificationTime"))
+        return "{} files, digest {}".format(*files.agg(F.count("*"), digest).first())
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create or replace a small UTF-8 file, and any folders above it."""
+        stream = self._file_system.create(self._hadoop_path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def create_until_exit(self) -> None:
+        """Create a new folder that is removed when the application ends."""
+        self._file_system.mkdirs(self._hadoop_path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
