@@ -37,6 +37,12 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def use_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a freshly read table that has fewer file splits than there are cores; leave others be."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, "line_no") if scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def partitions_for(spark: SparkSession, rows: int, smallest: int, largest: int) -> int:
     """A partition count that uses every core while partitions hold ``smallest`` to ``largest`` rows.
 

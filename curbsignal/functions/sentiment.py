@@ -6,6 +6,7 @@ table is scored where it lies, and streams are scored without state.
 
 from __future__ import annotations
 
+import re
 import string
 import zlib
 from collections.abc import Callable, Mapping
@@ -15,7 +16,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from curbsignal.functions.expressions import constant, let
-from curbsignal.functions.strings import split_words
 
 # How strongly a booster acts from one, two and three words away.
 BOOSTER_REACH = (1.0, 0.95, 0.9)
@@ -30,6 +30,10 @@ NEUTRAL_BAND = 0.05
 
 _ZERO = 1e-9
 
+_PUNCTUATION = re.escape(string.punctuation)
+# A run of characters between white space; the group is the run without ASCII punctuation at its ends.
+BARE_WORD = rf"(?U)(?=\S)[{_PUNCTUATION}]*+(\S*[^\s{_PUNCTUATION}])?\S*+"
+
 
 class LexiconEntry(NamedTuple):
     """What a word does: a ``valence`` has its weight, a ``booster`` adds it, a ``negator`` scales."""
@@ -53,7 +57,7 @@ def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
         values = let(F.transform(words, look_up), _values_in_context)
         return sum_with_contrast(values, words)
 
-    return score_of_sum(let(F.transform(split_words(text), strip_punctuation), total), text)
+    return score_of_sum(let(F.regexp_extract_all(text, F.lit(BARE_WORD), 1), total), text)
 
 
 def sentiment_label(score: Column) -> Column:
@@ -82,11 +86,6 @@ def lexicon_lookup(lexicon: Lexicon) -> Callable[[Column], Column]:
     return look_up
 
 
-def strip_punctuation(word: Column) -> Column:
-    """``word`` without ASCII punctuation at either end."""
-    return F.btrim(word, F.lit(string.punctuation))
-
-
 def away_from_zero(value: Column, amount: Column | float) -> Column:
     """``value`` made stronger by ``amount``, whichever its sign."""
     return F.when(value < 0, value - amount).otherwise(value + amount)

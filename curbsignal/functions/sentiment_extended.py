@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from curbsignal.functions.expressions import let
 from curbsignal.functions.sentiment import (
+    BARE_WORD,
     Lexicon,
     LexiconEntry,
     apply_context,
     away_from_zero,
     lexicon_lookup,
     score_of_sum,
-    strip_punctuation,
     sum_with_contrast,
 )
 from curbsignal.functions.strings import split_words
@@ -88,21 +88,22 @@ def extended_sentiment_score(text: Column, lexicon: Lexicon) -> Column:
     """
     look_up = lexicon_lookup({**_built_in_entries(), **lexicon})
 
-    def describe(written: Column) -> Column:
-        def with_entry(word: Column) -> Column:
-            contraction = F.when(word.endswith("n't"), look_up(F.lit("n't")))
-            entry = F.coalesce(look_up(F.lower(written)), look_up(word), contraction)
-            is_loud = (written == F.upper(written)) & (written != F.lower(written))
-            return F.struct(word.alias("word"), entry.alias("entry"), is_loud.alias("is_loud"))
+    def describe(written: Column, word: Column) -> Column:
+        contraction = F.when(word.endswith("n't"), look_up(F.lit("n't")))
+        entry = F.coalesce(look_up(F.lower(written)), look_up(word), contraction)
+        is_loud = (written != F.lower(written)) & (written == F.upper(written))
+        return F.struct(word.alias("word"), entry.alias("entry"), is_loud.alias("is_loud"))
 
-        return let(F.lower(strip_punctuation(written)), with_entry)
+    def words_of(spaced: Column) -> Column:
+        bare = F.regexp_extract_all(F.lower(spaced), F.lit(BARE_WORD), 1)
+        return F.zip_with(split_words(spaced), bare, describe)
 
     def total(words: Column) -> Column:
         loudness = F.when(text.rlike(r"\p{Ll}"), CAPITALS_EMPHASIS).otherwise(0.0)
         values = let(loudness, lambda emphasis: _values_in_context(words, emphasis))
         return sum_with_contrast(values, words["word"])
 
-    return score_of_sum(let(F.transform(_split(text), describe), total), text)
+    return score_of_sum(let(let(_respace(text), words_of), total), text)
 
 
 def _built_in_entries() -> dict[str, LexiconEntry]:
@@ -112,11 +113,11 @@ def _built_in_entries() -> dict[str, LexiconEntry]:
     return entries | dict.fromkeys(("no", "n't"), LexiconEntry("negator", NEGATION))
 
 
-def _split(text: Column) -> Column:
-    """The words of ``text``, with each emoji set apart and each phrase joined up."""
-    spaced = F.regexp_replace(F.translate(text, "’", "'"), _EMOJI, " $1 ")
-    single_spaced = F.array_join(split_words(spaced), " ")
-    return F.split(F.regexp_replace(single_spaced, _SPACE_IN_PHRASE, _PHRASE_JOINT), " ")
+def _respace(text: Column) -> Column:
+    """``text`` with each emoji set apart as a word, and each phrase joined into one."""
+    spaced = F.regexp_replace(F.replace(text, F.lit("’"), F.lit("'")), _EMOJI, " $1 ")
+    single_spaced = F.regexp_replace(spaced, r"(?U)\s+", " ")
+    return F.regexp_replace(single_spaced, _SPACE_IN_PHRASE, _PHRASE_JOINT)
 
 
 def _values_in_context(words: Column, emphasis: Column) -> Column:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbsignal.execution import run_together
+from curbsignal.execution import run_together, use_all_cores
 from curbsignal.operators.cube_index import CubeIndex
 from curbsignal.plans import updates
 from curbsignal.plans.matching import NEAREST_CATEGORY, NEAREST_ID, attach_nearest
@@ -21,7 +21,7 @@ from curbsignal.sources.review_feed import invalid_lines, parse_feed, valid_revi
 
 def load_request_exports(exports: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Store the valid export records as one table, quarantine the rest, and return all, parsed."""
-    parsed = materialize(parse_exports(exports), "parsed-exports")
+    parsed = materialize(parse_exports(use_all_cores(exports)), "parsed-exports")
     outputs.write_table("exported_requests", valid_requests(parsed))
     outputs.write_table("invalid_export_records", invalid_records(parsed))
     return parsed
@@ -29,7 +29,7 @@ def load_request_exports(exports: DataFrame, outputs: OutputFolder) -> DataFrame
 
 def load_review_feed(feed: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Store the valid feed lines as one table, quarantine the rest, and return all, parsed."""
-    parsed = materialize(parse_feed(feed), "parsed-feed")
+    parsed = materialize(parse_feed(use_all_cores(feed)), "parsed-feed")
     outputs.write_table("feed_reviews", valid_reviews(parsed))
     outputs.write_table("invalid_feed_lines", invalid_lines(parsed))
     return parsed
@@ -52,7 +52,7 @@ class RequestTable:
 
     def merge(self, exports: DataFrame) -> None:
         """Insert new cases and replace older versions; set aside what is invalid or has no id."""
-        parsed = materialize(parse_exports(exports), "parsed-exports")
+        parsed = materialize(parse_exports(use_all_cores(exports)), "parsed-exports")
         exported = valid_requests(parsed)
         stored = self.cases.read(matching=exported.select(*CASE_KEY).distinct())
         winners = updates.winning_versions(updates.latest_versions(exported), stored)
@@ -87,7 +87,7 @@ class MatchTable:
         New cases that match nothing are stored too, in the same commit, so that a later copy of one
         is not taken for its first. Loads must therefore come in order of arrival.
         """
-        records = updates.first_records(valid_requests(parse_exports(exports)))
+        records = updates.first_records(valid_requests(parse_exports(use_all_cores(exports))))
         history = known_requests.select(*CASE_KEY).unionByName(self.requests.read().select(*CASE_KEY))
         new = updates.without_cases(materialize(records, "exported-cases"), history)
         new = materialize(standardize_requests(new), "new-cases")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
@@ -53,6 +53,8 @@ class Block(NamedTuple):
 
     def dot(self, vectors: np.ndarray) -> np.ndarray:
         """Each dense vector's product with each row: an array of vectors by rows."""
+        if self._is_full(vectors.shape[1]):
+            return vectors @ self.values.reshape(-1, vectors.shape[1]).T
         return np.stack([self.row_sums(self.values * vector[self.columns]) for vector in vectors])
 
     def row_sums(self, per_entry: np.ndarray) -> np.ndarray:
@@ -61,9 +63,14 @@ class Block(NamedTuple):
 
     def combine_rows(self, factors: np.ndarray, width: int) -> np.ndarray:
         """For each list of per-row factors, the sum of the rows scaled by them."""
+        if self._is_full(width):
+            return factors @ self.values.reshape(-1, width)
         scaled = (self.values * per_row[self.rows] for per_row in factors)
         return np.stack([np.bincount(self.columns, entries, minlength=width) for entries in scaled])
 
+    def _is_full(self, width: int) -> bool:
+        return len(self.values) == len(self.weights) * width
+
 
 Measure = Callable[[Block], np.ndarray]
 SumOverBlocks = Callable[[Measure], np.ndarray]
@@ -100,7 +107,7 @@ def _sum_over(blocks: DataFrame, tasks: int, measure: Measure) -> np.ndarray:
     while tasks > _FAN_IN:
         tasks = math.ceil(tasks / _FAN_IN)
         sums = sums.repartition(tasks).mapInArrow(_summing(np.asarray), _PACKED)
-    return sum(pickle.loads(row.packed) for row in sums.collect())
+    return sum(_unpacked(sums.toArrow().to_batches()))
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +117,14 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _summing(measure: Callable) -> Callable:
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = (pickle.loads(item.as_buffer()) for batch in batches for item in batch["packed"])
-        yield _packed(sum(map(measure, items)))
+        yield _packed(sum(map(measure, _unpacked(batches))))
 
     return sum_partition
 
 
 def _packed(item: object) -> pa.RecordBatch:
     return pa.record_batch({"packed": [pickle.dumps(item)]})
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator:
+    return (pickle.loads(item.as_buffer()) for batch in batches for item in batch["packed"])

@@ -27,8 +27,8 @@ ship_with_tasks(__name__)
 # slope of that loss in each score.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-# A fit is done when no slope of the mean loss is steeper than this.
-TOLERANCE = 1e-4
+# A fit is done when three iterations together improve the objective by less than this share.
+TOLERANCE = 1e-3
 
 _REMEMBERED_STEPS = 10
 _SUFFICIENT_DECREASE = 1e-4
@@ -95,7 +95,8 @@ def fit_linear_model(
             pull = penalty * coefficients
             return means[0] + np.sum(pull * coefficients) / 2, means[1:].reshape(pull.shape) + pull
 
-        curvature = penalty + squares / total_weight / classes
+        # A rough guess is enough here: it affects the number of passes, not the optimum.
+        curvature = penalty + 0.1 / classes * squares / total_weight
         start = np.zeros((classes, width + 1))
         return LinearModel(_minimize(objective, start, curvature, max_iterations, tolerance))
 
@@ -127,9 +128,11 @@ def _minimize(
     """L-BFGS with backtracking (Nocedal and Wright, algorithm 7.5), from a diagonal curvature."""
     value, gradient = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    earlier_values = deque([np.inf] * 3, maxlen=3)
     for _ in range(max_iterations):
-        if np.abs(gradient).max() <= tolerance:
+        if earlier_values[0] - value <= tolerance * value:
             break
+        earlier_values.append(value)
         step = -_apply_inverse_hessian(gradient, history, curvature)
         next_value, next_gradient = objective(point + step)
         while next_value > value + _SUFFICIENT_DECREASE * np.vdot(gradient, step):

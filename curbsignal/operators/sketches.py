@@ -26,12 +26,11 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("_sketch"),
         F.count("*").alias("total"),
     )
-    merged = sketches.agg(
+    # Without a grouping key, an empty partition would send a sketch that Spark cannot serialise.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("_sketch"), tracked).alias("_sketch"),
         F.sum("total").alias("total"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("_sketch"), reported)
-    estimates = merged.dropna(subset="total").select(
-        F.inline(leaders).alias(column, "approx_count"), "total"
-    )
+    estimates = merged.select(F.inline(leaders).alias(column, "approx_count"), "total")
     return estimates.where(F.col("approx_count") >= (share - error) * F.col("total"))

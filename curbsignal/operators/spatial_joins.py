@@ -40,6 +40,9 @@ from curbsignal.operators.ranking import keep_first
 # the rows behind each key when the answers are joined back, however popular the point is.
 _BLOCK_BITS = 18
 
+# Adding up a place costs less than opening a cube, so an index for totals has larger leaves.
+TOTALS_LEAF_SIZE = 1_024
+
 _POINT = [f"_point_{axis}" for axis in AXES]
 
 
@@ -74,7 +77,7 @@ def totals_within_radius(
     """
     reach = chord_miles(radius_miles)
     centres = rows.where(is_on_globe()).select(*COORDINATES).distinct()
-    points = with_position(spread(centres, *COORDINATES), "_point")
+    points = with_position(spread(centres, F.xxhash64(*COORDINATES)), "_point")
     parent_level = level_spanning(2 * reach)
     frontier = with_cubes_around(points, "_point", reach, parent_level).withColumns(
         {"_inside": F.lit(False), **{f"_sum_{name}": F.lit(0) for name in counts}}

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from curbsignal.functions.geo import COORDINATES, has_coordinates, point_wkt
 from curbsignal.operators.cube_index import CubeIndex
 from curbsignal.operators.ranking import keep_first
-from curbsignal.operators.spatial_joins import nearest_join, thin_places, totals_within_radius
+from curbsignal.operators.spatial_joins import (
+    TOTALS_LEAF_SIZE,
+    nearest_join,
+    thin_places,
+    totals_within_radius,
+)
 
 RADIUS_MILES = 0.5
 TRIAL_RADII_MILES = (0.05, 0.1, 0.25, 0.5, 1.0)
@@ -117,8 +122,8 @@ def requests_around_businesses(
         F.count_if(F.col("status") == "open").alias("open_count"),
     )
     counts = ["request_count", "open_count"]
-    places = businesses.select("business_id", *COORDINATES)
-    totals = totals_within_radius(places, CubeIndex.build(points), counts, radius_miles)
+    index = CubeIndex.build(points, TOTALS_LEAF_SIZE)
+    totals = totals_within_radius(businesses, index, counts, radius_miles)
     return totals.select("business_id", *counts)
 
 

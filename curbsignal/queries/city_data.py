@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from curbsignal.execution import run_together
 from curbsignal.functions.geo import COORDINATES
+from curbsignal.operators.classifiers import TextClassifier
 from curbsignal.operators.cube_index import CubeIndex
 from curbsignal.plans import businesses, classification, complaints, matching, requests, reviews
 from curbsignal.scratch import materialize
@@ -29,6 +30,10 @@ class CityData(InputFolder):
         texts = self.unique_requests().select("line_no", "service_name", "full_text")
         return classification.split_requests(materialize(texts, "request-texts"))
 
+    def service_classifier(self) -> TextClassifier:
+        """The classifier that the training part of those requests teaches."""
+        return classification.train_service_classifier(self.split_requests(), self.stop_words())
+
     def clean_businesses(self) -> DataFrame:
         """The city's businesses."""
         return businesses.clean_businesses(self.read(schemas.BUSINESSES))

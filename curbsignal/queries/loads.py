@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbsignal.execution import use_all_cores
 from curbsignal.jobs import loads
 from curbsignal.operators.tfidf import fit_vocabulary, tfidf_weights
 from curbsignal.plans.classification import REQUEST_VOCABULARY_SIZE, with_request_terms
@@ -66,8 +67,8 @@ def export_request_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights of the exported requests, under a vocabulary fitted on the earlier requests."""
     data = CityData(spark, data_dir)
     history = with_request_terms(data.unique_requests(), data.stop_words())
-    exported = standardize_requests(valid_requests(parse_exports(data.read(REQUEST_EXPORTS))))
-    documents = with_request_terms(describe_requests(exported))
+    exported = valid_requests(parse_exports(use_all_cores(data.read(REQUEST_EXPORTS))))
+    documents = with_request_terms(describe_requests(standardize_requests(exported)))
     return tfidf_weights(documents, fit_vocabulary(history, REQUEST_VOCABULARY_SIZE))
 
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbsignal.operators.classifiers import TextClassifier
-from curbsignal.plans.classification import train_service_classifier
 from curbsignal.plans.hotspots import SMALL_CELL
 from curbsignal.plans.matching import NEAREST_CATEGORY, NEAREST_ID
 from curbsignal.queries.city_data import CityData
@@ -85,12 +83,8 @@ def stream_cell_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted service for each exported request as it arrives, from a model trained once."""
     data = CityData(spark, data_dir)
-
-    def train() -> TextClassifier:
-        return train_service_classifier(data.split_requests(), data.stop_words())
-
     stream, folder = _replay(data, REQUEST_EXPORTS)
-    await_all(requests.classify_exports(stream, train, folder))
+    await_all(requests.classify_exports(stream, data.service_classifier, folder))
     return folder.appended_table(requests.PREDICTIONS).select(
         "line_no", "service_request_id", "service_name", "full_text", "predicted_service_name"
     )

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsignal.functions.expressions import let
-from curbsignal.functions.strings import empty_to_null, normalize_text
+from curbsignal.functions.strings import empty_to_null, strip
 from curbsignal.sources.schemas import SERVICE_REQUESTS
 
-_QUOTED = r'"((?:[^"]++|"")*+)"'
+_QUOTED = r'"(?:[^"]++|"")*+"'
 # A field and its comma. \G ties each match to the last, so the matches stop at a broken quote.
-_FIELD = rf'\G(?:{_QUOTED}|(?!")[^,]*+),'
+_FIELD = rf'\G({_QUOTED}|(?!")[^,]*+),'
 
 REQUEST_FIELDS = [name for name in SERVICE_REQUESTS.types if name != "line_no"]
 
@@ -28,7 +28,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     row is parsed on its own, so this needs no shuffle and works on streams.
     """
     names = F.transform(
-        _split_fields(F.col("header")), lambda name: F.translate(normalize_text(name), " ", "_")
+        _split_fields(F.lower("header")), lambda name: F.replace(strip(name), F.lit(" "), F.lit("_"))
     )
     cut = F.struct(names.alias("names"), _split_fields(F.col("record")).alias("values"))
     parsed = exports.withColumn("_fields", let(cut, _by_name))
@@ -53,17 +53,15 @@ def invalid_records(parsed: DataFrame) -> DataFrame:
 
 def _split_fields(record: Column) -> Column:
     """The unquoted fields of one CSV record; null if it is empty or its quoting is broken."""
-    terminated = F.concat(empty_to_null(record), F.lit(","))
     return let(
-        F.regexp_extract_all(terminated, F.lit(_FIELD), 0),
-        lambda fields: F.when(F.array_join(fields, "") == terminated, F.transform(fields, _unquote)),
+        F.regexp_extract_all(F.concat(empty_to_null(record), F.lit(",")), F.lit(_FIELD), 1),
+        lambda fields: F.when(F.array_join(fields, ",") == record, F.transform(fields, _unquote)),
     )
 
 
 def _unquote(field: Column) -> Column:
-    length = F.length(field)
-    quoted = F.replace(F.substring(field, 2, length - 3), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), quoted).otherwise(F.left(field, length - 1))
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def _by_name(cut: Column) -> Column:

@@ -35,7 +35,7 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
-        return connection.execute(sql).to_arrow_table().to_pylist()
+        return connection.sql(sql).to_arrow_table().to_pylist()
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
