@@ -76,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", parents=[reads], help="answer one query")
     query.add_argument("name", choices=catalog(), metavar="NAME")
-    query.add_argument("--output", help="folder to overwrite; without it, the first rows are shown")
+    query.add_argument("--output", help="folder to write NAME into; by default the first rows are shown")
     query.add_argument("--format", choices=_WRITERS, default="parquet")
     query.set_defaults(command=_query)
 
@@ -107,7 +107,7 @@ def _stream(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     result = catalog()[options.name](_session(), options.input)
     if options.output:
-        _WRITERS[options.format](result, options.output)
+        _WRITERS[options.format](result, f"{options.output}/{options.name}")
     else:
         result.show(truncate=40)
 

@@ -10,6 +10,7 @@ import re
 import string
 import zlib
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -51,11 +52,10 @@ def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
     Each valence word is boosted or negated by the three words before it and weighed by its side of
     the first "but". Exclamation and question marks strengthen the sum.
     """
-    look_up = lexicon_lookup(lexicon)
 
     def total(words: Column) -> Column:
-        values = let(F.transform(words, look_up), _values_in_context)
-        return sum_with_contrast(values, words)
+        entries = let(lexicon_table(lexicon), lambda table: F.transform(words, partial(look_up, table)))
+        return sum_with_contrast(let(entries, _values_in_context), words)
 
     return score_of_sum(let(F.regexp_extract_all(text, F.lit(BARE_WORD), 1), total), text)
 
@@ -69,21 +69,21 @@ def sentiment_label(score: Column) -> Column:
     )
 
 
-def lexicon_lookup(lexicon: Lexicon) -> Callable[[Column], Column]:
-    """A function from a word to its ``kind`` and ``weight``, or to null if it has no entry.
+def lexicon_table(lexicon: Lexicon) -> Column:
+    """The lexicon as a constant for :func:`look_up`.
 
     Spark searches a map from end to end, so the entries are spread over small maps by checksum.
     """
     buckets: list[dict] = [{} for _ in range(len(lexicon) + 1)]
     for word, entry in lexicon.items():
         buckets[zlib.crc32(word.encode()) % len(buckets)][word] = entry._asdict()
-    table = constant(buckets, "array<map<string, struct<kind: string, weight: double>>>")
+    return constant(buckets, "array<map<string, struct<kind: string, weight: double>>>")
 
-    def look_up(word: Column) -> Column:
-        bucket = (F.crc32(word.cast("binary")) % len(buckets)).cast("int")
-        return F.try_element_at(table[bucket], word)
 
-    return look_up
+def look_up(table: Column, word: Column) -> Column:
+    """A word's ``kind`` and ``weight`` in a :func:`lexicon_table`, or null if it has no entry."""
+    bucket = (F.crc32(word.cast("binary")) % F.size(table)).cast("int")
+    return F.try_element_at(table[bucket], word)
 
 
 def away_from_zero(value: Column, amount: Column | float) -> Column:

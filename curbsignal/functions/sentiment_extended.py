@@ -5,6 +5,8 @@ A text that uses none of these scores exactly as under the basic rules.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from curbsignal.functions.sentiment import (
     LexiconEntry,
     apply_context,
     away_from_zero,
-    lexicon_lookup,
+    lexicon_table,
+    look_up,
     score_of_sum,
     sum_with_contrast,
 )
@@ -86,17 +89,13 @@ def extended_sentiment_score(text: Column, lexicon: Lexicon) -> Column:
     word or booster; "no" and any word ending in "n't" negate, and "least" negates the next word.
     Entries of ``lexicon`` take precedence over the built-in ones.
     """
-    look_up = lexicon_lookup({**_built_in_entries(), **lexicon})
-
-    def describe(written: Column, word: Column) -> Column:
-        contraction = F.when(word.endswith("n't"), look_up(F.lit("n't")))
-        entry = F.coalesce(look_up(F.lower(written)), look_up(word), contraction)
-        is_loud = (written != F.lower(written)) & (written == F.upper(written))
-        return F.struct(word.alias("word"), entry.alias("entry"), is_loud.alias("is_loud"))
 
     def words_of(spaced: Column) -> Column:
         bare = F.regexp_extract_all(F.lower(spaced), F.lit(BARE_WORD), 1)
-        return F.zip_with(split_words(spaced), bare, describe)
+        return let(
+            lexicon_table({**_built_in_entries(), **lexicon}),
+            lambda table: F.zip_with(split_words(spaced), bare, partial(_describe, table)),
+        )
 
     def total(words: Column) -> Column:
         loudness = F.when(text.rlike(r"\p{Ll}"), CAPITALS_EMPHASIS).otherwise(0.0)
@@ -120,6 +119,14 @@ def _respace(text: Column) -> Column:
     return F.regexp_replace(single_spaced, _SPACE_IN_PHRASE, _PHRASE_JOINT)
 
 
+def _describe(table: Column, written: Column, word: Column) -> Column:
+    """A word's entry, for which an emoticon needs its punctuation, and whether it is in capitals."""
+    contraction = F.when(word.endswith("n't"), look_up(table, F.lit("n't")))
+    entry = F.coalesce(look_up(table, F.lower(written)), look_up(table, word), contraction)
+    is_loud = (written != F.lower(written)) & (written == F.upper(written))
+    return F.struct(word.alias("word"), entry.alias("entry"), is_loud.alias("is_loud"))
+
+
 def _values_in_context(words: Column, emphasis: Column) -> Column:
     def weight_of(word: Column) -> Column:
         weight = word["entry"]["weight"]

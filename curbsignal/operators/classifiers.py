@@ -29,7 +29,7 @@ from curbsignal.sources.filesystem import Location
 # A model holds one coefficient per class and term, so the number of classes is checked.
 MAX_CLASSES = 2_000
 
-_FOREST_ROWS_PER_TASK = (1_000, 20_000)
+_FOREST_ROWS_PER_TASK = (1_500, 20_000)
 
 
 @dataclass(frozen=True)

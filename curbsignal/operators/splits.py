@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbsignal.functions.expressions import SEED, uniform_draw
 from curbsignal.operators.joins import lookup_join
 from curbsignal.operators.quantiles import exact_quantiles
+from curbsignal.scratch import materialize
 
 TEST_SHARE = 0.2
 
@@ -33,8 +34,8 @@ def stratified_split(
     """
     draw = uniform_draw(key, seed=seed)
     cuts = exact_quantiles(rows.select(label, draw.alias("_cut")), [label], ["_cut"], test_share)
-    split = _split_name(draw < F.col("_cut"))
-    return lookup_join(rows, cuts, [label]).withColumn("split", split).drop("_cut")
+    with_cut = lookup_join(rows, materialize(cuts, "split-cuts"), [label])
+    return with_cut.withColumn("split", _split_name(draw < F.col("_cut"))).drop("_cut")
 
 
 def training_rows(rows: DataFrame) -> DataFrame:

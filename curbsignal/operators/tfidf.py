@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbsignal.operators.ranking import top_per_group
+from curbsignal.scratch import materialize
 
 # Counted once for each document, this stands for the corpus itself. No real term is empty.
 _CORPUS = ""
@@ -53,9 +54,11 @@ def tfidf_weights(
 
     Documents are shuffled once, before they are exploded; counts and lengths then stay local.
     ``vocabulary`` comes from :func:`fit_vocabulary`, whose cap is what makes it safe to broadcast.
+    With ``by`` it grows with the groups, so it is stored and Spark goes by its measured size.
     """
     terms = documents.repartition(key).select(key, *by, F.explode("terms").alias("term"))
-    known = terms.join(vocabulary if by else F.broadcast(vocabulary), [*by, "term"])
+    sized = materialize(vocabulary, "vocabulary") if by else F.broadcast(vocabulary)
+    known = terms.join(sized, [*by, "term"])
     counts = known.groupBy(key, *by, "term", "idf").agg(F.count("*").alias("term_count"))
     product = F.col("term_count") * F.col("idf")
     length = F.sqrt(F.sum(product * product).over(Window.partitionBy(key)))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbsignal.execution import run_together
 from curbsignal.functions.geo import COORDINATES, has_coordinates
 from curbsignal.functions.parsing import extract_zip, parse_number, parse_wall_clock
 from curbsignal.functions.rules import Rules, first_match
@@ -60,8 +63,13 @@ UNKNOWN_SEVERITY = "unknown"
 
 def clean_requests(raw: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Standardise, impute, deduplicate and tag. Repeated rows still feed the imputed values."""
-    described = describe_requests(dedup_requests(impute_locations(standardize_requests(raw))))
-    return tag_keywords(materialize(described, "described-requests"), stop_words)
+    standardized = flag_missing_coordinates(standardize_requests(raw))
+    described = describe_requests(dedup_requests(standardized))
+    typical, stored = run_together(
+        raw.sparkSession,
+        [partial(TypicalLocations.learn, standardized), partial(materialize, described, "unique-requests")],
+    )
+    return typical.fill(tag_keywords(stored, stop_words))
 
 
 def standardize_requests(raw: DataFrame) -> DataFrame:
@@ -86,20 +94,44 @@ def standardize_requests(raw: DataFrame) -> DataFrame:
     return rows.withColumns(values)
 
 
-def impute_locations(requests: DataFrame) -> DataFrame:
-    """Fill coordinates from the ZIP code's median, else the agency's, and ZIP codes from its mode.
+def flag_missing_coordinates(requests: DataFrame) -> DataFrame:
+    """Add ``latlon_imputed``: the row came without both coordinates, whether or not they get filled."""
+    return requests.withColumn("latlon_imputed", ~has_coordinates())
+
 
-    ``latlon_imputed`` marks every row that came without both coordinates, filled or not. Without an
-    agency column, the steps that need it are skipped.
+@dataclass(frozen=True)
+class TypicalLocations:
+    """Where the requests of each ZIP code and agency usually lie, and each agency's usual ZIP code.
+
+    The tables are stored, so that Spark knows how small they are and joins them without shuffling
+    the requests. Without an agency column, the steps that need it are skipped.
     """
-    levels = [level for level in ("zip_code", AGENCY) if level in requests.columns]
-    known = materialize(requests.select(*levels, *COORDINATES), "request-locations")
-    medians = materialize(median_points(known, levels), "median-points")
-    flagged = requests.withColumn("latlon_imputed", ~has_coordinates())
-    located = fill_coordinates(flagged, medians, levels)
-    if AGENCY not in levels:
-        return located
-    return fill_from_lookup(located, group_modes(known, AGENCY, "zip_code"), AGENCY, "zip_code")
+
+    levels: Sequence[str]
+    medians: DataFrame
+    usual_zip_codes: DataFrame | None = None
+
+    @classmethod
+    def learn(cls, requests: DataFrame) -> TypicalLocations:
+        """Take the statistics from standardised requests."""
+        levels = [level for level in ("zip_code", AGENCY) if level in requests.columns]
+        known = materialize(requests.select(*levels, *COORDINATES), "request-locations")
+        tables = [lambda: materialize(median_points(known, levels), "median-points")]
+        if AGENCY in levels:
+            tables.append(lambda: materialize(group_modes(known, AGENCY, "zip_code"), "usual-zip-codes"))
+        return cls(levels, *run_together(requests.sparkSession, tables))
+
+    def fill(self, requests: DataFrame) -> DataFrame:
+        """Fill coordinates from the ZIP code's median, else the agency's; only then fill ZIP codes."""
+        located = fill_coordinates(requests, self.medians, self.levels)
+        if self.usual_zip_codes is None:
+            return located
+        return fill_from_lookup(located, self.usual_zip_codes, AGENCY, "zip_code")
+
+
+def impute_locations(requests: DataFrame) -> DataFrame:
+    """Flag and fill the missing locations of ``requests`` from their own typical ones."""
+    return TypicalLocations.learn(requests).fill(flag_missing_coordinates(requests))
 
 
 def dedup_requests(requests: DataFrame) -> DataFrame:

@@ -23,8 +23,9 @@ def split_requests_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     named = CityData(spark, data_dir).unique_requests().select("line_no", "service_name").dropna()
     named = materialize(named, "named-requests")
     sizes = named.groupBy("service_name").agg(F.count("*").alias("class_size"))
-    split = lookup_join(classification.split_requests(named), sizes, ["service_name"])
-    return split.select("line_no", "service_name", "class_size", "split")
+    split = classification.split_requests(named)
+    sized = lookup_join(split, materialize(sizes, "class-sizes"), ["service_name"])
+    return sized.select("line_no", "service_name", "class_size", "split")
 
 
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,8 +65,8 @@ def request_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def requests_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and export the distinct requests from newest to oldest."""
     unique = requests.dedup_requests(CityData(spark, data_dir).standardized_requests())
-    dated = unique.select("line_no", "service_request_id", "created_date")
-    return cleaning.export_newest_first(dated, OutputFolder.in_scratch(spark))
+    numbered = cleaning.export_newest_first(unique, OutputFolder.in_scratch(spark))
+    return numbered.select("line_no", "service_request_id", "created_date", "sort_position")
 
 
 def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:

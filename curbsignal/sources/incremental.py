@@ -20,13 +20,17 @@ class IncrementalTable:
 
     A load writes only its own rows, never the whole table, and one that stops midway is invisible
     and can simply be run again. With a ``key``, a row replaces the rows of earlier loads that share
-    its key; without one, rows are appended. There must be one writer at a time.
+    its key; without one, rows are appended. There must be one writer at a time. With ``max_loads``,
+    the table compacts itself whenever readers would have to merge more loads than that.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_loads: int | None = None
+    ) -> None:
         self.spark = spark
         self.root = Location(spark, str(path))
         self.key = list(key)
+        self.max_loads = max_loads
 
     def exists(self) -> bool:
         """Whether any load has been committed."""
@@ -42,6 +46,8 @@ class IncrementalTable:
             load = max(commits, default=-1) + 1
         if load not in commits:
             self._write(rows, load, _CHANGES)
+        if self.max_loads and len(self._current_folders()) > self.max_loads:
+            self.compact()
         folder = self.root / _folder_name(load, _CHANGES)
         return self.spark.read.schema(rows.schema).parquet(folder.path)
 

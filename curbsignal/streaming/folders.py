@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbsignal.sources.files import write_parquet
@@ -23,20 +24,30 @@ _STATE_SETTINGS = {
 }
 _SETTINGS_LOCK = threading.Lock()
 
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+_MAX_LOADS_TO_MERGE = 32
+
 
 def read_stream(
     spark: SparkSession,
     source: Source,
     path: str,
     file_format: str = "parquet",
-    files_per_batch: int = 1_000,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The files that appear under ``path`` as a stream with the declared schema of ``source``.
 
-    Files are taken oldest first. They must carry ``line_no``, rising from one batch to the next.
+    Files are taken oldest first, and must carry ``line_no``, rising from one batch to the next. By
+    default a batch is limited by its bytes, so that a backlog is worked off in portions.
     """
-    reader = spark.readStream.schema(source.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(str(path), file_format, **(RAW_CSV_OPTIONS if file_format == "csv" else {}))
+    reader = spark.readStream.schema(source.ddl)
+    if files_per_batch:
+        reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    stream = reader.load(str(path), file_format, **(RAW_CSV_OPTIONS if file_format == "csv" else {}))
+    unnumbered = F.raise_error(f"A record in {path} has no line_no, so first copies cannot be told.")
+    return stream.withColumn("line_no", F.coalesce("line_no", unnumbered))
 
 
 @dataclass(frozen=True)
@@ -83,7 +94,8 @@ class StreamFolder:
 
     def incremental_table(self, name: str, key: Sequence[str] = ()) -> IncrementalTable:
         """A table that :meth:`upsert`, or a handler of batches, commits to."""
-        return IncrementalTable(self.spark, self._table_path(name), key)
+        max_loads = _MAX_LOADS_TO_MERGE if key else None
+        return IncrementalTable(self.spark, self._table_path(name), key, max_loads)
 
     def _table_path(self, name: str) -> str:
         return f"{self.path}/tables/{name}"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbsignal.execution import cached
 from curbsignal.functions.geo import COORDINATES
 from curbsignal.operators.classifiers import TextClassifier
 from curbsignal.operators.cube_index import CubeIndex
@@ -56,15 +57,19 @@ def match_arrivals(raw: DataFrame, index: CubeIndex, folder: StreamFolder) -> li
 def track_cell_density(raw: DataFrame, index: CubeIndex, folder: StreamFolder) -> list[StreamingQuery]:
     """Keep :data:`CELLS` current: complaints and distinct matched businesses per small cell.
 
-    Distinct counts cannot be added up, so each batch appends its counts per cell and business, and
-    the cells that it touched are totalled anew from those. Requests are never read again.
+    Distinct counts cannot be added up, so running counts are kept per cell and business. They grow
+    with the map and not with the requests, and a batch rewrites only the cells that it touches.
     """
-    counts = folder.incremental_table("cell_business_counts")
+    pair = [*SMALL_CELL, NEAREST_ID]
+    running = folder.incremental_table("cell_business_counts", pair)
     cells = folder.incremental_table(CELLS, SMALL_CELL)
 
     def update_cells(batch: DataFrame, number: int) -> None:
-        added = counts.commit(cell_business_counts(match_requests(batch, index)), number)
-        cells.commit(cell_totals(counts.read(matching=added.select(*SMALL_CELL).distinct())), number)
+        with cached(cell_business_counts(match_requests(batch, index))) as counts:
+            if running.exists():
+                counts = counts.unionByName(running.read(matching=counts.select(*SMALL_CELL).distinct()))
+            summed = counts.groupBy(*pair).agg(F.sum("complaint_count").alias("complaint_count"))
+            cells.commit(cell_totals(running.commit(summed, number)), number)
 
     return [folder.for_each_batch(CELLS, _located_stream(raw), update_cells)]
 

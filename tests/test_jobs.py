@@ -173,7 +173,7 @@ def test_the_command_line(spark, tiny_city, tmp_path, capsys):
     status, message = command("run", "--input", tmp_path, "--output", tmp_path / "never")
     assert status == 1 and "service_requests.csv" in message and not (tmp_path / "never").exists()
 
-    answer = tmp_path / "answer"
-    command("query", "business_category_counts", "--input", tiny_city, "--output", answer, "--format", "csv")
-    assert len(csv_rows(answer)) == len(run_sql(businesses_sql.BUSINESS_CATEGORY_COUNTS, tiny_city))
+    name = "business_category_counts"
+    command("query", name, "--input", tiny_city, "--output", tmp_path, "--format", "csv")
+    assert len(csv_rows(tmp_path / name)) == len(run_sql(businesses_sql.BUSINESS_CATEGORY_COUNTS, tiny_city))
     assert "top_hotspots: The ten busiest grid cells." in command("list")[1]

@@ -137,7 +137,9 @@ def test_an_incremental_table_survives_failed_and_repeated_loads(spark, tmp_path
 
     table.compact()
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
-    table.commit(rows(("b", 4)))
+    table.commit(rows(("b", 3)))
+    IncrementalTable(spark, tmp_path, ["key"], max_loads=2).commit(rows(("b", 4)))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
     assert dict(table.read().collect()) == current | {"b": 4} and table.read().count() == 4
 
 
