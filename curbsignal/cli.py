@@ -9,7 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from curbsignal.jobs.run_all import JOBS, Settings, run_jobs
+from curbsignal.jobs.definitions import JOBS, Settings
+from curbsignal.jobs.run_all import run_jobs
 from curbsignal.queries import catalog
 from curbsignal.queries.city_data import CityData
 from curbsignal.sources import schemas
@@ -64,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--city", default=Settings.city)
     run.add_argument("--radius-miles", type=float, default=Settings.radius_miles)
     run.add_argument("--cluster-names", nargs="+", default=[], help="names, largest cluster first")
+    run.add_argument("--null-markers", nargs="+", default=[], help="request values to read as null")
     run.set_defaults(command=_run)
 
     stream = commands.add_parser("stream", parents=[reads], help="start or resume a streaming job")
@@ -90,7 +92,8 @@ def _session() -> SparkSession:
 
 
 def _run(options: argparse.Namespace) -> None:
-    settings = Settings(options.city, options.radius_miles, dict(enumerate(options.cluster_names)))
+    cluster_names = dict(enumerate(options.cluster_names))
+    settings = Settings(options.city, options.radius_miles, cluster_names, options.null_markers)
     ran = run_jobs(_session(), options.input, options.output, options.jobs, settings)
     print(f"Ran {', '.join(ran)}." if ran else "Everything is up to date.")
 
@@ -113,8 +116,12 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    print("Batch jobs:", ", ".join(JOBS))
-    print("Streaming jobs:", ", ".join(_STREAMS))
-    print("Queries:")
-    for name, query in catalog().items():
-        print(f"  {name}: {query.__doc__}")
+    sections = {
+        "Batch jobs": {name: job.work for name, job in JOBS.items()},
+        "Streaming jobs": {name: start for name, (_, start, _) in _STREAMS.items()},
+        "Queries": catalog(),
+    }
+    for title, functions in sections.items():
+        print(f"{title}:")
+        for name, function in functions.items():
+            print(f"  {name}: {function.__doc__.splitlines()[0]}")

@@ -4,158 +4,21 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from curbsignal.execution import run_together
+from curbsignal.filesystem import Location
 from curbsignal.functions.expressions import constant_rows
-from curbsignal.jobs import cleaning, spatial, text_mining, training
-from curbsignal.plans.businesses import CITY
-from curbsignal.plans.matching import RADIUS_MILES
-from curbsignal.sources.filesystem import Location
+from curbsignal.jobs.definitions import JOBS, Job, Run, Settings
 from curbsignal.sources.folders import InputFolder, OutputFolder
-from curbsignal.sources.schemas import (
-    BUSINESSES,
-    CHECKINS,
-    REVIEWS,
-    SENTIMENT_LEXICON,
-    SERVICE_REQUESTS,
-    STOP_WORDS,
-    Source,
-)
 
 log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class Settings:
-    """What a caller may change. A job runs again when a setting that it uses has changed."""
-
-    city: str = CITY
-    radius_miles: float = RADIUS_MILES
-    cluster_names: Mapping[int, str] = field(default_factory=dict)
-
-
-@dataclass(frozen=True)
-class Run:
-    """What a job can draw on: the raw sources, the settings, and the outputs of earlier jobs."""
-
-    inputs: InputFolder
-    raw: Mapping[str, DataFrame]
-    root: Location
-    settings: Settings
-
-    def outputs(self, job: str) -> OutputFolder:
-        """The folder that belongs to ``job`` alone."""
-        return OutputFolder(self.root.spark, (self.root / job).path)
-
-    def table(self, job: str, name: str | None = None) -> DataFrame:
-        """A table that ``job`` stored; by default, the one of the same name."""
-        return self.outputs(job).read_table(name or job)
-
-
-@dataclass(frozen=True)
-class Job:
-    """One step, with everything that its outputs depend on."""
-
-    work: Callable[[Run, OutputFolder], object]
-    sources: tuple[Source, ...] = ()
-    after: tuple[str, ...] = ()
-    settings: tuple[str, ...] = ()
-
-
-# In dependency order.
-JOBS = {
-    "clean_requests": Job(
-        lambda run, out: cleaning.clean_requests(
-            run.raw[SERVICE_REQUESTS.name], run.inputs.stop_words(), out
-        ),
-        sources=(SERVICE_REQUESTS, STOP_WORDS),
-    ),
-    "classify_requests": Job(
-        lambda run, out: training.classify_requests(
-            run.table("clean_requests"), run.inputs.stop_words(), out
-        ),
-        sources=(STOP_WORDS,),
-        after=("clean_requests",),
-    ),
-    "clean_businesses": Job(
-        lambda run, out: cleaning.clean_businesses(run.raw[BUSINESSES.name], out, run.settings.city),
-        sources=(BUSINESSES,),
-        settings=("city",),
-    ),
-    "normalize_businesses": Job(
-        lambda run, out: cleaning.normalize_businesses(run.table("clean_businesses"), out),
-        after=("clean_businesses",),
-    ),
-    "clean_checkins": Job(
-        lambda run, out: cleaning.clean_checkins(run.raw[CHECKINS.name], out),
-        sources=(CHECKINS,),
-    ),
-    "clean_reviews": Job(
-        lambda run, out: cleaning.clean_reviews(
-            run.raw[REVIEWS.name], run.table("clean_businesses"), out
-        ),
-        sources=(REVIEWS,),
-        after=("clean_businesses",),
-    ),
-    "score_review_sentiment": Job(
-        lambda run, out: text_mining.score_sentiment(
-            run.outputs("clean_reviews").table_path("clean_reviews"), run.inputs.lexicon(), out
-        ),
-        sources=(SENTIMENT_LEXICON,),
-        after=("clean_reviews",),
-    ),
-    "mine_complaints": Job(
-        lambda run, out: text_mining.mine_complaints(
-            run.table("clean_reviews"), run.inputs.stop_words(), out
-        ),
-        sources=(STOP_WORDS,),
-        after=("clean_reviews",),
-    ),
-    "label_complaints": Job(
-        lambda run, out: text_mining.label_complaints(run.table("clean_reviews"), out),
-        after=("clean_reviews",),
-    ),
-    "train_complaint_models": Job(
-        lambda run, out: training.classify_complaints(
-            run.table("label_complaints", "labelled_complaints"), run.inputs.stop_words(), out
-        ),
-        sources=(STOP_WORDS,),
-        after=("label_complaints",),
-    ),
-    "match_requests": Job(
-        lambda run, out: spatial.match_requests(
-            run.table("clean_requests"),
-            run.table("normalize_businesses", "normalized_businesses"),
-            out,
-            run.settings.radius_miles,
-        ),
-        after=("clean_requests", "normalize_businesses"),
-        settings=("radius_miles",),
-    ),
-    "hotspot_report": Job(
-        lambda run, out: spatial.hotspot_report(run.table("match_requests", "matches"), out),
-        after=("match_requests",),
-    ),
-    "cluster_report": Job(
-        lambda run, out: spatial.cluster_report(
-            run.table("match_requests", "matches"),
-            run.inputs.stop_words(),
-            out,
-            run.settings.cluster_names,
-        ),
-        sources=(STOP_WORDS,),
-        after=("match_requests",),
-        settings=("cluster_names",),
-    ),
-}
-
 # The main results: the job that stores each, how it is read back, and the names that it lies under.
 _CSV, _TABLE = OutputFolder.read_csv, OutputFolder.read_table
 _MAIN_RESULTS = {
@@ -178,7 +41,7 @@ def run_jobs(
     input_dir: str,
     output_dir: str,
     wanted: Collection[str] = tuple(JOBS),
-    settings: Settings = Settings(),
+    settings: Settings | None = None,
 ) -> list[str]:
     """Bring the ``wanted`` jobs, and those they depend on, up to date; return the ones that ran.
 
@@ -188,8 +51,8 @@ def run_jobs(
     jobs = _with_dependencies(wanted)
     inputs = InputFolder(spark, input_dir)
     sources = {source.name: source for job in jobs.values() for source in job.sources}
-    raw = run_together(spark, [partial(inputs.read, source) for source in sources.values()])
-    run = Run(inputs, dict(zip(sources, raw)), Location(spark, str(output_dir)), settings)
+    run_together(spark, [partial(inputs.check, source) for source in sources.values()])
+    run = Run(inputs, Location(spark, str(output_dir)), settings or Settings())
 
     started: dict[str, Future[bool]] = {}
 

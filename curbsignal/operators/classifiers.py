@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +21,6 @@ from curbsignal.operators.linear_models import (
     squared_hinge_loss,
 )
 from curbsignal.operators.vectorizer import Vectorizer
-from curbsignal.sources.files import write_parquet
-from curbsignal.sources.filesystem import Location
 
 # A model holds one coefficient per class and term, so the number of classes is checked.
 MAX_CLASSES = 2_000
@@ -74,32 +70,6 @@ class TextClassifier:
         label = F.get(constant(list(self.labels), "array<string>"), F.col("_class").cast("int"))
         return numbered.withColumn(prediction, label).drop("vector", "_class")
 
-    def save(self, folder: Location) -> None:
-        """Store a linear classifier: its terms with their weights, and its classes."""
-        if not isinstance(self.model, LinearModel):
-            raise TypeError("Only linear classifiers can be saved; a forest has its own writer.")
-        *per_term, intercepts = self.model.coefficients.T
-        terms = {"term": self.vectorizer.terms, "idf": self.vectorizer.idf, "weights": per_term}
-        table = folder.spark.createDataFrame(pa.table(terms))
-        write_parquet(table.coalesce(1), (folder / "terms").path)
-        (folder / "classes.json").write_text(json.dumps(dict(zip(self.labels, intercepts))))
-        (folder / "_SAVED").write_text("")
-
-    @staticmethod
-    def is_saved(folder: Location) -> bool:
-        """Whether ``folder`` holds a whole saved classifier."""
-        return (folder / "_SAVED").exists()
-
-    @classmethod
-    def load(cls, folder: Location) -> TextClassifier:
-        """The classifier that was saved in ``folder``."""
-        intercepts = json.loads((folder / "classes.json").read_text())
-        terms = folder.spark.read.parquet((folder / "terms").path).toArrow().sort_by("term")
-        per_term = terms["weights"].to_numpy()
-        model = LinearModel(np.column_stack([*per_term, list(intercepts.values()) or [0.0]]))
-        vectorizer = Vectorizer(tuple(terms["term"].to_pylist()), tuple(terms["idf"].to_pylist()))
-        return cls(vectorizer, tuple(intercepts), model)
-
 
 def train_logistic(
     training: TrainingSet, balanced: bool = False, c: float = 1.0, max_iterations: int = 1_000

@@ -33,8 +33,8 @@ def exact_quantiles(
     """One row per group with the interpolated ``quantile`` of each of ``columns``.
 
     Nulls are skipped, and a group with nothing else is absent. Without ``keys`` there is exactly
-    one row. ``rows`` is read twice, and once more for each hundredfold by which the largest group
-    exceeds ``max_values``.
+    one row. ``rows`` is read twice if no group exceeds ``max_values``; otherwise three times, and
+    once more for each hundredfold of the excess.
     """
     series = [*keys, "_column"]
     values = rows.unpivot(list(keys), list(columns), "_column", "_value").dropna(subset="_value")

@@ -14,13 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbsignal.execution import spread
-from curbsignal.functions.geo import (
-    COORDINATES,
-    cartesian_miles,
-    chord_miles,
-    haversine_miles,
-    is_on_globe,
-)
+from curbsignal.functions.geo import COORDINATES, cartesian_miles, chord_miles, haversine_miles, is_on_globe
 from curbsignal.operators.cube_index import (
     AXES,
     SLACK_MILES,

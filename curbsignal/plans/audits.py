@@ -11,20 +11,8 @@ from curbsignal.functions.geo import COORDINATES, has_coordinates, is_on_globe
 from curbsignal.functions.strings import is_blank
 from curbsignal.operators.funnel import Funnel
 from curbsignal.operators.joins import lookup_join
-from curbsignal.plans.businesses import (
-    BUSINESS_KEY,
-    CHECKIN_KEY,
-    CITY,
-    clean_businesses,
-    is_in_city,
-)
-from curbsignal.plans.requests import (
-    AGENCY,
-    CASE_KEY,
-    PARSED_FIELDS,
-    REPORT_KEY,
-    standardize_requests,
-)
+from curbsignal.plans.businesses import BUSINESS_KEY, CHECKIN_KEY, CITY, clean_businesses, is_in_city
+from curbsignal.plans.requests import AGENCY, CASE_KEY, PARSED_FIELDS, REPORT_KEY, standardize_requests
 from curbsignal.plans.reviews import REVIEW_KEY, is_complaint, is_complete
 
 

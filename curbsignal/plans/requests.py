@@ -13,21 +13,10 @@ from curbsignal.execution import run_together
 from curbsignal.functions.geo import COORDINATES, has_coordinates
 from curbsignal.functions.parsing import extract_zip, parse_number, parse_wall_clock
 from curbsignal.functions.rules import Rules, first_match
-from curbsignal.functions.strings import (
-    empty_to_null,
-    fill_blank,
-    normalize_text,
-    simplify_name,
-    strip,
-)
+from curbsignal.functions.strings import empty_to_null, fill_blank, normalize_text, simplify_name, strip
 from curbsignal.functions.tokens import tokenize, words_and_pairs
 from curbsignal.operators.columns import standardize_columns
-from curbsignal.operators.impute import (
-    fill_coordinates,
-    fill_from_lookup,
-    group_modes,
-    median_points,
-)
+from curbsignal.operators.impute import fill_coordinates, fill_from_lookup, group_modes, median_points
 from curbsignal.operators.joins import overall
 from curbsignal.operators.quantiles import exact_quantiles
 from curbsignal.operators.ranking import Order, keep_first

@@ -3,15 +3,7 @@
 from curbsignal.queries.businesses_sql import CLEAN_BUSINESSES, NORMALIZE_BUSINESSES, ON_GLOBE
 from curbsignal.queries.matching_sql import MATCH_REQUESTS
 from curbsignal.queries.requests_sql import FULL_TEXT, REQUEST_SEVERITY, STANDARD_COLUMNS
-from curbsignal.queries.shared_sql import (
-    miles,
-    number,
-    stripped,
-    terms,
-    vocabulary,
-    wall_clock,
-    weights,
-)
+from curbsignal.queries.shared_sql import miles, number, stripped, terms, vocabulary, wall_clock, weights
 
 _CSV_FIELD = '("(?:[^"]|"")*"|[^",][^,]*|),'
 

@@ -9,11 +9,7 @@ from curbsignal.queries.businesses_sql import (
 )
 from curbsignal.queries.complaints_sql import LABEL_COMPLAINTS
 from curbsignal.queries.hotspots_sql import COMPLAINTS_PER_BUSINESS
-from curbsignal.queries.requests_sql import (
-    DEDUP_REQUESTS,
-    IMPUTE_REQUEST_LOCATIONS,
-    REQUEST_SEVERITY,
-)
+from curbsignal.queries.requests_sql import DEDUP_REQUESTS, IMPUTE_REQUEST_LOCATIONS, REQUEST_SEVERITY
 from curbsignal.queries.reviews_sql import CLEAN_REVIEWS, IS_COMPLETE, SCORE_REVIEW_SENTIMENT
 from curbsignal.queries.shared_sql import line, stripped
 

@@ -8,13 +8,7 @@ from curbsignal.plans.hotspots import SMALL_CELL
 from curbsignal.plans.matching import NEAREST_CATEGORY, NEAREST_ID
 from curbsignal.queries.city_data import CityData
 from curbsignal.scratch import scratch_folder
-from curbsignal.sources.schemas import (
-    REQUEST_EXPORTS,
-    REVIEW_FEED,
-    REVIEWS,
-    SERVICE_REQUESTS,
-    Source,
-)
+from curbsignal.sources.schemas import REQUEST_EXPORTS, REVIEWS, REVIEW_FEED, SERVICE_REQUESTS, Source
 from curbsignal.streaming import requests, reviews
 from curbsignal.streaming.folders import await_all
 from curbsignal.streaming.replay import Replay, replay

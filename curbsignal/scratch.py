@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbsignal.sources.filesystem import Location
+from curbsignal.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbsignal.execution import collect_at_most
+from curbsignal.filesystem import Location
 from curbsignal.functions.sentiment import Lexicon, LexiconEntry
 from curbsignal.operators.ranking import Order
 from curbsignal.scratch import scratch_folder
 from curbsignal.sources import schemas
 from curbsignal.sources.files import CSV_READ_OPTIONS, write_csv, write_json_lines, write_parquet
-from curbsignal.sources.filesystem import Location
 from curbsignal.sources.raw import read_source
 from curbsignal.sources.schemas import Source
 
@@ -40,10 +41,17 @@ class InputFolder:
                 return self.root / name
         raise FileNotFoundError(f"{self.root.path} holds none of: {', '.join(names)}")
 
-    def read(self, source: Source) -> DataFrame:
+    def format_of(self, source: Source) -> str:
+        """Whether ``source`` is ``parquet``, ``csv`` or ``json`` here."""
+        return _FORMAT_OF_SUFFIX[self.locate(source).path.rpartition(".")[2]]
+
+    def check(self, source: Source) -> None:
+        """Raise an error if ``source``, or one of its required columns, is missing."""
+        source_layout(self.spark, source, self.locate(source).path, self.format_of(source))
+
+    def read(self, source: Source, null_markers: Sequence[str] = ()) -> DataFrame:
         """The rows of ``source``, with declared types and standard column names."""
-        path = self.locate(source).path
-        return read_source(self.spark, source, path, _FORMAT_OF_SUFFIX[path.rpartition(".")[2]])
+        return read_source(self.spark, source, self.locate(source).path, self.format_of(source), null_markers)
 
     def copy_as_text(self, source: Source, file_format: str, target: InputFolder) -> None:
         """Write ``source`` into another folder as ``csv`` or ``json`` lines, for exchange."""

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbsignal.filesystem import Location
 from curbsignal.operators.joins import lookup_join
 from curbsignal.operators.ranking import keep_first
-from curbsignal.sources.filesystem import Location
 
 _LOAD = "_load"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"

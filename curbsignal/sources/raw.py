@@ -6,6 +6,8 @@ pass over the data is spent on guessing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -24,27 +26,41 @@ _OPENING_LINES = 100
 RAW_CSV_OPTIONS = {**CSV_READ_OPTIONS, "nullValue": "\0null\0"}
 
 
-def read_source(spark: SparkSession, source: Source, path: str, file_format: str) -> DataFrame:
+def read_source(
+    spark: SparkSession, source: Source, path: str, file_format: str, null_markers: Sequence[str] = ()
+) -> DataFrame:
     """Read ``csv``, ``json`` (lines) or ``parquet`` files as ``source``, with standard names.
 
     A missing required column is an error. Undeclared columns of text files come through as text,
-    nested JSON values as their JSON text. A value of the wrong type is null.
+    nested JSON values as their JSON text. A value of the wrong type is null, and so is text that
+    equals one of ``null_markers``, such as ``NA``.
+    """
+    layout = source_layout(spark, source, path, file_format, source.carries_other_columns)
+    rows = _reader(spark, file_format).schema(layout).load(path)
+    if "line_no" in source.types and "line_no" not in map(standard_name, layout.names):
+        rows = _with_line_numbers(rows)
+    rows = standardize_columns(rows)
+    return rows.replace(list(null_markers), None) if null_markers else rows
+
+
+def source_layout(
+    spark: SparkSession, source: Source, path: str, file_format: str, find_all: bool = False
+) -> StructType:
+    """The files' own column names with the declared types; an error if a required one is missing.
+
+    JSON has no header, so all its lines are searched for keys, unless the first few show every
+    required one and ``find_all`` is off.
     """
     declared = StructType.fromDDL(source.ddl)
     if file_format == "json":
-        found = _json_columns(spark, source, path)
+        found = _json_columns(spark, source, path, find_all) or declared
     else:
-        found = _reader(spark, file_format).load(path).schema
-    if not found:
-        found = declared
+        found = _reader(spark, file_format).load(path).schema or declared
     require_columns([standard_name(name) for name in found.names], source.required, path)
-
     types = {field.name: field.dataType for field in declared}
-    layout = [StructField(f.name, types.get(standard_name(f.name), f.dataType)) for f in found]
-    rows = _reader(spark, file_format).schema(StructType(layout)).load(path)
-    if "line_no" in types and "line_no" not in map(standard_name, found.names):
-        rows = _with_line_numbers(rows)
-    return standardize_columns(rows)
+    return StructType(
+        [StructField(field.name, types.get(standard_name(field.name), field.dataType)) for field in found]
+    )
 
 
 def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
@@ -52,10 +68,9 @@ def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
     return reader.options(**RAW_CSV_OPTIONS) if file_format == "csv" else reader
 
 
-def _json_columns(spark: SparkSession, source: Source, path: str) -> StructType:
-    """The top-level keys. All lines are searched unless the first ones show every key needed."""
+def _json_columns(spark: SparkSession, source: Source, path: str, find_all: bool) -> StructType:
     lines = spark.read.text(path)
-    keys = [] if source.carries_other_columns else _keys_in(lines.limit(_OPENING_LINES))
+    keys = [] if find_all else _keys_in(lines.limit(_OPENING_LINES))
     if not set(source.required) <= set(map(standard_name, keys)):
         keys = _keys_in(lines)
     if not keys and not lines.where(F.trim("value") != "").isEmpty():
@@ -65,7 +80,7 @@ def _json_columns(spark: SparkSession, source: Source, path: str) -> StructType:
 
 def _keys_in(lines: DataFrame) -> list[str]:
     keys = lines.select(F.posexplode(F.json_object_keys("value")).alias("place", "key"))
-    places = keys.groupBy("key").agg(F.max("place")).select("max(place)", "key")
+    places = keys.groupBy("key").agg(F.max("place").alias("place")).select("place", "key")
     return [key for _, key in sorted(collect_at_most(places, _MAX_COLUMNS, "JSON keys"))]
 
 

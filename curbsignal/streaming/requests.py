@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbsignal.execution import cached
+from curbsignal.filesystem import Location
 from curbsignal.functions.geo import COORDINATES
 from curbsignal.operators.classifiers import TextClassifier
 from curbsignal.operators.cube_index import CubeIndex
@@ -16,8 +17,8 @@ from curbsignal.plans.classification import predict_services
 from curbsignal.plans.hotspots import SMALL_CELL, cell_business_counts, cell_totals
 from curbsignal.plans.matching import NEAREST_ID, attach_nearest, located_requests, match_requests
 from curbsignal.plans.requests import CASE_KEY, REPORT_KEY, describe_requests, standardize_requests
-from curbsignal.sources.filesystem import Location
 from curbsignal.sources.request_exports import invalid_records, parse_exports, valid_requests
+from curbsignal.sources.saved_models import has_saved_classifier, load_classifier, save_classifier
 from curbsignal.streaming.folders import StreamFolder
 from curbsignal.streaming.operators import first_arrivals
 
@@ -40,12 +41,12 @@ def unique_request_stream(raw: DataFrame, columns: Sequence[str] | None = None)
 
 
 def clean_requests(raw: DataFrame, folder: StreamFolder) -> list[StreamingQuery]:
-    """Append unique requests with their severity to :data:`CLEAN_REQUESTS`. Nothing is imputed."""
+    """Append unique requests with their severity to ``clean_requests``. Nothing is imputed."""
     return [folder.append(CLEAN_REQUESTS, describe_requests(unique_request_stream(raw)))]
 
 
 def match_arrivals(raw: DataFrame, index: CubeIndex, folder: StreamFolder) -> list[StreamingQuery]:
-    """Append every located request to :data:`MATCHED_REQUESTS`, with its business if it has one."""
+    """Append every located request to ``matched_requests``, with its business if it has one."""
     table = folder.incremental_table(MATCHED_REQUESTS)
 
     def match_batch(batch: DataFrame, number: int) -> None:
@@ -55,7 +56,7 @@ def match_arrivals(raw: DataFrame, index: CubeIndex, folder: StreamFolder) -> li
 
 
 def track_cell_density(raw: DataFrame, index: CubeIndex, folder: StreamFolder) -> list[StreamingQuery]:
-    """Keep :data:`CELLS` current: complaints and distinct matched businesses per small cell.
+    """Keep ``cells`` current: complaints and distinct matched businesses per small cell.
 
     Distinct counts cannot be added up, so running counts are kept per cell and business. They grow
     with the map and not with the requests, and a batch rewrites only the cells that it touches.
@@ -77,17 +78,17 @@ def track_cell_density(raw: DataFrame, index: CubeIndex, folder: StreamFolder) -
 def classify_exports(
     exports: DataFrame, train: Callable[[], TextClassifier], folder: StreamFolder
 ) -> list[StreamingQuery]:
-    """Append a predicted service for each valid export record to :data:`PREDICTIONS`.
+    """Append a predicted service for each valid export record to ``predicted_requests``.
 
     ``train`` is called on the first start only. Its model is saved, and every start scores with the
-    saved copy. Invalid records go to :data:`INVALID_RECORDS`.
+    saved copy. Invalid records go to ``invalid_export_records``.
     """
     saved = Location(folder.spark, folder.path) / "model"
-    if not TextClassifier.is_saved(saved):
-        train().save(saved)
+    if not has_saved_classifier(saved):
+        save_classifier(train(), saved)
     parsed = parse_exports(exports)
     requests = describe_requests(standardize_requests(valid_requests(parsed)))
-    predicted = predict_services(requests, TextClassifier.load(saved))
+    predicted = predict_services(requests, load_classifier(saved))
     return [folder.append(INVALID_RECORDS, invalid_records(parsed)), folder.append(PREDICTIONS, predicted)]
 
 

@@ -30,14 +30,14 @@ def clean_review_stream(raw: DataFrame, businesses: DataFrame) -> DataFrame:
 def ingest_reviews(
     raw: DataFrame, businesses: DataFrame, folder: StreamFolder
 ) -> list[StreamingQuery]:
-    """Append clean reviews to :data:`CLEAN_REVIEWS` as they arrive."""
+    """Append clean reviews to ``clean_reviews`` as they arrive."""
     return [folder.append(CLEAN_REVIEWS, clean_review_stream(raw, businesses))]
 
 
 def score_feed(
     feed: DataFrame, businesses: DataFrame, lexicon: Lexicon, folder: StreamFolder
 ) -> list[StreamingQuery]:
-    """Turn raw JSON lines into :data:`SCORED_REVIEWS`; malformed ones go to :data:`INVALID_LINES`."""
+    """Turn raw JSON lines into ``scored_reviews``; malformed ones go to ``invalid_feed_lines``."""
     parsed = parse_feed(feed)
     # An invalid line has neither text nor stars, so cleaning drops it as incomplete.
     scored = score_reviews(clean_review_stream(parsed, businesses), lexicon)
@@ -47,7 +47,7 @@ def score_feed(
 def count_complaint_topics(
     raw: DataFrame, businesses: DataFrame, folder: StreamFolder
 ) -> list[StreamingQuery]:
-    """Keep :data:`MONTHLY_TOPICS` current. A late review counts in the month of its own date."""
+    """Keep ``monthly_topics`` current. A late review counts in the month of its own date."""
     labelled = label_topics(filter_complaints(clean_review_stream(raw, businesses)))
     month = F.date_format(F.col("date").cast("date"), "yyyy-MM").alias("month")
     counts = labelled.groupBy(month, "category").agg(

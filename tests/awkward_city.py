@@ -48,12 +48,12 @@ SCHEMAS = {
     "sentiment_lexicon": {"token": _TEXT, "kind": _TEXT, "weight": _DOUBLE},
 }
 
-_BLANKS = [None, "", " ", " \t", "　\n"]
+_BLANKS = [None, "", " ", "\u00a0\t", "\u3000\n"]
 _TRICKY = ['say "hi", twice', "back\\slash\\", "two\r\nlines\n", "\r", " padded ", "#1", "NA", '"', "汤 🙂"]
 _TIMES = [
     "2025-03-09 02:30:00+00",
     "2025-03-09T02:30:00Z",
-    " 2025-11-02 01:30:00.1234567-05:00 ",
+    " 2025-11-02 01:30:00.1234567-05:00\u00a0",
     "2025-06-01",
     "2025-06-01+05",
     "2025-02-30 10:00:00",
@@ -65,7 +65,7 @@ _TIMES = [
 ]
 _NOT_NUMBERS = ["unknown", "NaN", "inf", "39,95", "1e999", "40d", "0x28", *_BLANKS]
 _ZIPS = ["19104", "19104-1234", "08102", "PA 19103.0", "1910", "١٩١٠٤", None, "19999"]
-_SERVICES = ["Pothole", " POTHOLE!", "Trash / Recycling", "Café Permit", "Noise Issue", "???", "", None]
+_SERVICES = ["Pothole", " POTHOLE!", "Trash / Recycling", "Café Permit", "Noise\u00a0Issue", "???", "", None]
 _SUBJECTS = ["Broken curb", "FIREWORKS noise", "leaky pipe leaky pipe", "the bin_2 ２４ request"]
 _NOTES = ["Completed", " CLOSED ", "Crew dispatched", "alley blocked"]
 _TAGS = ["Restaurants, Bars", "BARBERS", "Steakhouses", "Bakeries", "Convenience Stores", "Museums"]
@@ -139,7 +139,7 @@ def _point(draw: random.Random) -> tuple[float, float]:
 def _request(draw: random.Random) -> dict:
     pick = draw.choice
     lat, lon = (
-        pick(_NOT_NUMBERS) if draw.random() < 0.1 else pick([f"{axis}", f" {axis:+.12e} "])
+        pick(_NOT_NUMBERS) if draw.random() < 0.1 else pick([f"{axis}", f"\u00a0{axis:+.12e} "])
         for axis in _point(draw)
     )
     return {
@@ -169,7 +169,7 @@ def _business(draw: random.Random) -> dict:
         "business_id": _hot_id(draw, "b", 1_000),
         "name": pick(_TRICKY + _BLANKS),
         "address": pick(_TRICKY + _BLANKS),
-        "city": pick(["Philadelphia", " PHILADELPHIA\t"] * 9 + ["Phila", None]),
+        "city": pick(["Philadelphia", "\u00a0PHILADELPHIA\t"] * 9 + ["Phila", None]),
         "state": pick([" PA", "ms", None]),
         "postal_code": pick([*_ZIPS, "00501"]),
         "latitude": pick([latitude] * 30 + [None, math.nan]),
@@ -182,7 +182,7 @@ def _business(draw: random.Random) -> dict:
 
 
 def _checkin(draw: random.Random) -> dict:
-    visits = ["2020-01-01 10:00:00", " 2020-01-01 10:00:00 ,, 2021-05-05 11:00:00,"]
+    visits = ["2020-01-01 10:00:00", " 2020-01-01 10:00:00\u00a0,, 2021-05-05 11:00:00,"]
     return {"business_id": _hot_id(draw, "b", 100), "date": draw.choice(visits * 3 + _BLANKS)}
 
 

@@ -65,9 +65,10 @@ def test_text_clusters_are_settled(small_city, matches, text_clusters):
 def test_the_report_is_made_of_the_same_clusters(spark, small_city, matches, text_clusters):
     categories = [row["nearest_primary_category"] for row in matches]
     numbers = [row["cluster_id"] for row in text_clusters]
-    services = Counter((row["cluster_id"], row["service_name"]) for row in text_clusters)
+    named = [row for row in text_clusters if row["service_name"] is not None]
+    services = Counter((row["cluster_id"], row["service_name"]) for row in named)
     ranked = {
-        cluster: sorted((-n, name) for (own, name), n in services.items() if own == cluster and name is not None)
+        cluster: sorted((-count, name) for (own, name), count in services.items() if own == cluster)
         for cluster in range(5)
     }
     pairs = Counter(zip(categories, numbers))

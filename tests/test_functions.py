@@ -25,12 +25,12 @@ def test_white_space_is_the_unicode_property():
 
 
 def test_text_is_trimmed_of_all_white_space(spark):
-    cases = {"  CAFÉ\tBar　\r\n": "café\tbar", "\t": "", "​x": "​x", None: None}
+    cases = {"\u00a0 CAFÉ\tBar\u3000\r\n": "café\tbar", "\t": "", "\u200bx": "\u200bx", None: None}
     check(spark, strings.normalize_text, cases)
 
 
 def test_only_blank_text_is_filled(spark):
-    cases = {None: "none", "": "none", " \n": "none", " x ": " x "}
+    cases = {None: "none", "": "none", "\u00a0\n": "none", " x ": " x "}
     check(spark, lambda text: strings.fill_blank(text, "none"), cases)
 
 
@@ -40,7 +40,7 @@ def test_simplified_names_are_not_trimmed_again(spark):
 
 
 def test_word_count(spark):
-    check(spark, strings.word_count, {"": 0, " a b - c\n": 4, None: None})
+    check(spark, strings.word_count, {"": 0, " a\u00a0b - c\n": 4, None: None})
 
 
 def test_title_case_capitalises_every_run_of_letters(spark):
@@ -53,7 +53,7 @@ def test_times_keep_the_wall_clock(spark, ansi):
     morning = datetime(2025, 3, 9, 2, 30)
     cases = {
         "2025-03-09 02:30:00+05:30": morning,
-        " 2025-03-09T02:30:00Z\n": morning,
+        "\u00a02025-03-09T02:30:00Z\n": morning,
         "2025-03-09 02:30:00.9999999-05": morning.replace(microsecond=999_999),
         "2024-02-29": datetime(2024, 2, 29),
     }
@@ -65,7 +65,7 @@ def test_times_keep_the_wall_clock(spark, ansi):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_numbers_are_finite_decimals(spark, ansi):
-    cases = {" -75.5 ": -75.5, "3.99e+01": 39.9, ".5": 0.5, "+5.": 5.0}
+    cases = {"\u00a0-75.5 ": -75.5, "3.99e+01": 39.9, ".5": 0.5, "+5.": 5.0}
     cases |= dict.fromkeys(["NaN", "Infinity", "1e999", "-1e999", "39,9", "1d", "0x1p3", ".", "", None])
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         check(spark, parsing.parse_number, cases)

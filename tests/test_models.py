@@ -9,6 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from curbsignal.filesystem import Location
 from curbsignal.operators import classifiers, feature_blocks
 from curbsignal.operators.feature_blocks import dense_features, passes_over
 from curbsignal.operators.kmeans import cluster_rows, fit_kmeans
@@ -16,7 +17,7 @@ from curbsignal.operators.linear_models import fit_linear_model, logistic_loss,
 from curbsignal.operators.tfidf import fit_vocabulary, tfidf_weights
 from curbsignal.operators.vectorizer import Vectorizer
 from curbsignal.queries import complaints_sql, models, requests_sql
-from curbsignal.sources.filesystem import Location
+from curbsignal.sources.saved_models import has_saved_classifier, load_classifier, save_classifier
 from tests.support import frame, records, run_sql
 
 DOCUMENTS = "line_no long, topic string, terms array<string>"
@@ -96,14 +97,14 @@ def test_balancing_lets_a_rare_class_win_and_survives_saving(spark, tmp_path):
     documents = frame(spark, DOCUMENTS, [(number, *text) for number, text in enumerate(texts)])
     training = classifiers.TrainingSet.from_documents(documents, "topic", 9)
     folder = Location(spark, str(tmp_path))
-    assert not classifiers.TextClassifier.is_saved(folder)
-    classifiers.train_logistic(training, balanced=True).save(folder)
+    assert not has_saved_classifier(folder)
+    save_classifier(classifiers.train_logistic(training, balanced=True), folder)
 
     def guess_for_shared(classifier) -> str:
         return classifier.predict(documents.where("line_no = 0"), "guess").first().guess
 
     assert guess_for_shared(classifiers.train_logistic(training)) == "common"
-    assert guess_for_shared(classifiers.TextClassifier.load(folder)) == ""
+    assert guess_for_shared(load_classifier(folder)) == ""
 
 
 def points_frame(spark, points):

@@ -28,7 +28,7 @@ BASIC_SUMS = {
     "good-ish": 0,
     "«good»": 0,
     "not good": -0.74 * 1.9,
-    "très bad": -1.9 - 0.293,
+    "très\u00a0bad": -1.9 - 0.293,
     "barely a good": 1.9 - 0.293 * 0.95,
     "not very good": (1.9 + 0.293) * -0.74,
     "very not good": 1.9 * -0.74 - 0.293 * 0.95,

@@ -23,7 +23,7 @@ from tests.support import frame, settings
 
 
 @hypothesis_settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.none() | st.text(',"\\\n\r\t #a0é🙂﻿'), min_size=20, max_size=40))
+@given(st.lists(st.none() | st.text(',"\\\n\r\t #a0é🙂\ufeff'), min_size=20, max_size=40))
 @example(["\r\n", "\r", "a\rb", '""', " ", "#", "\\", "null", "", None])
 def test_csv_loses_only_empty_strings(spark, tmp_path_factory, texts):
     moment = datetime(2025, 3, 9, 2, 30, 0, 123_456)
@@ -53,6 +53,7 @@ def test_csv_columns_are_found_by_name_and_rows_numbered_in_file_order(spark, tm
     rows = InputFolder(spark, tmp_path).read(CHECKINS).orderBy("line_no").drop("line_no")
     assert rows.columns == ["date", "business_id", "zip"]
     assert rows.collect() == [("a\nb", "007", "08102"), ("", None, "1")]
+    assert InputFolder(spark, tmp_path).read(CHECKINS, ["1"]).dropna(subset="zip").count() == 1
 
 
 def test_line_numbers_rise_across_json_files_and_their_splits(spark, tmp_path):
@@ -106,7 +107,7 @@ def test_feed_lines(spark):
             " Café\n",
             datetime(2026, 1, 2, 3, 4, 5),
         ),
-        '{"stars": "five", "text": [1,{"a":null}], "date": "2026-01-02"}': (True, None, '[1,{"a":null}]', None),
+        '{"stars": "five", "text": [1,{}], "date": "2026-01-02"}': (True, None, "[1,{}]", None),
         '{"Stars": 1, "device": {"text": "inner"}, "stars": 1e999}': (True, *nothing),
     }
     malformed = ['{"stars": 1', '{"stars": 1} x', '{"stars": NaN}', '{"stars": 1}]', "[{}]", "7", " ", None]

@@ -12,7 +12,7 @@ from curbsignal.queries import loads_sql, streams, streams_sql
 from curbsignal.queries.city_data import CityData
 from curbsignal.sources.files import write_json_lines
 from curbsignal.sources.incremental import IncrementalTable
-from curbsignal.sources.schemas import CHECKINS, REQUEST_EXPORTS, REVIEW_FEED, REVIEWS, SERVICE_REQUESTS
+from curbsignal.sources.schemas import CHECKINS, REQUEST_EXPORTS, REVIEWS, REVIEW_FEED, SERVICE_REQUESTS
 from curbsignal.streaming import requests, reviews
 from curbsignal.streaming.folders import StreamFolder, await_all, read_stream
 from curbsignal.streaming.operators import keep_known
