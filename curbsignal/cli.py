@@ -1,4 +1,4 @@
-"""The command line: run the batch jobs, a streaming job, or a single query."""
+"""The command line: run the batch jobs, merge exports, start a streaming job, or answer a query."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from curbsignal.jobs.definitions import JOBS, Settings
+from curbsignal.jobs.loads import MatchTable, RequestTable
 from curbsignal.jobs.run_all import run_jobs
+from curbsignal.plans.matching import match_requests
 from curbsignal.queries import catalog
 from curbsignal.queries.city_data import CityData
 from curbsignal.sources import schemas
@@ -68,6 +70,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--null-markers", nargs="+", default=[], help="request values to read as null")
     run.set_defaults(command=_run)
 
+    merge = commands.add_parser("merge", parents=[reads], help="merge request exports into a stored table")
+    merge.add_argument("table", choices=["requests", "matches"])
+    merge.add_argument("--output", required=True, help="folder of the table, which the first merge starts")
+    merge.set_defaults(command=_merge)
+
     stream = commands.add_parser("stream", parents=[reads], help="start or resume a streaming job")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which new files arrive")
@@ -98,6 +105,20 @@ def _run(options: argparse.Namespace) -> None:
     print(f"Ran {', '.join(ran)}." if ran else "Everything is up to date.")
 
 
+def _merge(options: argparse.Namespace) -> None:
+    data = CityData(_session(), options.input)
+    known, exports = data.read(schemas.SERVICE_REQUESTS), data.read(schemas.REQUEST_EXPORTS)
+    if options.table == "requests":
+        table = RequestTable(data.spark, options.output)
+        table.start(known)
+        table.merge(exports)
+    else:
+        table, index = MatchTable(data.spark, options.output), data.business_index()
+        table.start(match_requests(data.unique_requests(), index))
+        table.merge(exports, known, index)
+    print(f"The table holds {table.read().count():,} {options.table}.")
+
+
 def _stream(options: argparse.Namespace) -> None:
     spark = _session()
     source, start, needs = _STREAMS[options.job]

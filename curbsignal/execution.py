@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -62,12 +64,16 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached inside the block. Lost partitions are recomputed from their lineage."""
-    rows.persist()
+    """Keep ``rows`` cached inside the block. Lost partitions are recomputed from their lineage.
+
+    Spark knows a cache by its plan. The plan is made unique, so that two blocks that run at once over
+    the same rows do not release each other's cache.
+    """
+    own = rows.withColumn("_owner", F.lit(uuid.uuid4().hex)).drop("_owner").persist()
     try:
-        yield rows
+        yield own
     finally:
-        rows.unpersist()
+        own.unpersist()
 
 
 def ship_with_tasks(module_name: str) -> None:

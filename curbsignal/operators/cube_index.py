@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from curbsignal.functions.geo import cartesian_miles, is_on_globe
 from curbsignal.scratch import materialize
 
-LEAF_SIZE = 64
+LEAF_SIZE = 256
 
 # Far more than the rounding error of a position. Bounds are widened by it before they prune.
 SLACK_MILES = 1e-9

@@ -108,9 +108,10 @@ def assign_clusters(rows: DataFrame, clustering: Clustering) -> DataFrame:
 
 def cluster_rows(rows: DataFrame, width: int, k: int, seed: int = SEED) -> DataFrame:
     """Fit ``k`` clusters and assign the rows to them. ``rows`` is read more than once."""
-    for clustering in fit_kmeans(rows, width, [k], seed=seed):
-        return assign_clusters(rows, clustering)
-    return rows.withColumns({"cluster_id": F.lit(0), "squared_distance": F.lit(0.0)})
+    fitted = fit_kmeans(rows, width, [k], seed=seed)
+    if not fitted:
+        return rows.withColumns({"cluster_id": F.lit(0), "squared_distance": F.lit(0.0)})
+    return assign_clusters(rows, fitted[0])
 
 
 def _priority_sample(points: DataFrame, seed: int) -> Block:

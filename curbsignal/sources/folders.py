@@ -15,7 +15,7 @@ from curbsignal.operators.ranking import Order
 from curbsignal.scratch import scratch_folder
 from curbsignal.sources import schemas
 from curbsignal.sources.files import CSV_READ_OPTIONS, write_csv, write_json_lines, write_parquet
-from curbsignal.sources.raw import read_source
+from curbsignal.sources.raw import read_source, source_layout
 from curbsignal.sources.schemas import Source
 
 log = logging.getLogger(__name__)

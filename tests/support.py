@@ -1,15 +1,18 @@
 """Helpers for stating and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from curbsignal.queries import catalog
+
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """A DataFrame from tuples, or from dicts whose absent columns are null."""
@@ -23,6 +26,16 @@ def records(rows: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in rows.collect()]
 
 
+def run_queries(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, list[Row]]:
+    """The rows of several queries, run side by side: on small tables one leaves most cores idle."""
+
+    def run(name: str) -> list[Row]:
+        return catalog()[name](spark, data_dir).collect()
+
+    with ThreadPoolExecutor(4) as pool:
+        return dict(zip(names, pool.map(run, names)))
+
+
 def evaluate(spark: SparkSession, function, values, data_type: str = "string") -> list:
     """A column function's result for each of ``values``."""
     rows = frame(spark, f"place int, value {data_type}", enumerate(values))

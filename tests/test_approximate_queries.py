@@ -7,74 +7,76 @@ import pytest
 
 from curbsignal.queries import (
     businesses_sql,
-    complaints,
+    catalog,
     complaints_sql,
-    hotspots,
     hotspots_sql,
-    matching,
     matching_sql,
-    requests,
     requests_sql,
 )
-from tests.support import run_sql
+from tests.support import run_queries, run_sql
 
 
-@pytest.fixture(params=["small_city", "odd_city", "empty_city"])
+@pytest.fixture(scope="module", params=["small_city", "odd_city", "empty_city"])
 def city(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def answers(spark, city):
+    return run_queries(spark, city, [name for name in catalog() if name.startswith("approx_")])
+
+
 def assert_is_quantile(answer: float, values: list[float], quantile: float) -> None:
     spare = 0.001 * len(values)
     assert np.sum(np.array(values) < answer - 1e-9) <= quantile * len(values) + spare
     assert np.sum(np.array(values) > answer + 1e-9) <= (1 - quantile) * len(values) + spare
 
 
-def test_zip_centroids(spark, city):
+def test_zip_centroids(answers, city):
     located = defaultdict(list)
     for row in run_sql(requests_sql.STANDARDIZE_REQUESTS, city):
         if None not in (row["zip_code"], row["latitude"], row["longitude"]):
             located[row["zip_code"]].append(row)
-    found = requests.approx_zip_centroids(spark, city).collect()
+    found = answers["approx_zip_centroids"]
     assert {row.zip_code: row.located for row in found} == {key: len(rows) for key, rows in located.items()}
     for row in found:
         for axis in ("latitude", "longitude"):
             assert_is_quantile(row[axis], [member[axis] for member in located[row.zip_code]], 0.5)
 
 
-def test_distance_quantiles(spark, city):
+def test_distance_quantiles(answers, city):
     miles = defaultdict(list)
     for row in run_sql(matching_sql.MATCH_REQUESTS, city):
         miles[row["nearest_primary_category"]].append(row["distance_miles"])
-    found = hotspots.approx_distance_quantiles(spark, city).collect()
+    found = answers["approx_distance_quantiles"]
     assert {row.category: row.request_count for row in found} == {key: len(own) for key, own in miles.items()}
     for row in found:
         for percent in (50, 90, 99):
             assert_is_quantile(row[f"p{percent}_miles"], miles[row.category], percent / 100)
 
 
-def test_distinct_counts_per_cell(spark, city):
+def test_distinct_counts_per_cell(answers, city):
     exact = sorted(tuple(row.values()) for row in run_sql(hotspots_sql.EXACT_HOTSPOT_BUSINESSES, city))
-    found = sorted(hotspots.approx_hotspot_businesses(spark, city).collect())
+    found = sorted(answers["approx_hotspot_businesses"])
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert [row[3:] for row in found] == [pytest.approx(row[3:], rel=0.03) for row in exact]
 
 
-def test_frequent_phrases(spark, city):
+def test_frequent_phrases(answers, city):
     exact = {row["phrase"]: row["occurrences"] for row in run_sql(complaints_sql.PHRASE_COUNTS, city)}
     total = sum(exact.values())
-    found = complaints.approx_frequent_phrases(spark, city).collect()
+    found = answers["approx_frequent_phrases"]
     assert {phrase for phrase, count in exact.items() if count >= total / 1_000} <= {row[0] for row in found}
     for phrase, estimate, total_pairs in found:
         assert total_pairs == total
         assert exact[phrase] >= total / 2_000 and abs(estimate - exact[phrase]) <= total / 4_000
 
 
-def test_nearly_nearest_business(spark, city):
+def test_nearly_nearest_business(answers, city):
     exact = {row["line_no"]: row["distance_miles"] for row in run_sql(matching_sql.MATCH_REQUESTS, city)}
     businesses = run_sql(businesses_sql.NORMALIZE_BUSINESSES, city)
     categories = {row["business_id"]: row["primary_category"] for row in businesses}
-    found = matching.approx_nearest_business(spark, city).collect()
+    found = answers["approx_nearest_business"]
     lines = {row.line_no for row in found}
     assert len(lines) == len(found)
     assert {line_no for line_no, miles in exact.items() if miles <= 0.48} <= lines <= exact.keys()

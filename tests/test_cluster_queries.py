@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from curbsignal.plans.clusters import THEME_RULES, choose_themes, describe_clusters
-from curbsignal.queries import clusters, clusters_sql, matching_sql, requests_sql, shared_sql
-from tests.support import assert_same_rows, frame, records, run_sql
+from curbsignal.queries import catalog, clusters, clusters_sql, matching_sql, requests_sql, shared_sql
+from tests.support import assert_same_rows, frame, records, run_queries, run_sql
 
 TEXT_WEIGHTS = f"""
 WITH texts AS (
@@ -18,7 +18,7 @@ chosen AS ({shared_sql.vocabulary("tokens_found", "texts", 1000)})
 """
 
 
-def by_line(rows: list[dict]) -> list[dict]:
+def by_line(rows: list) -> list:
     return sorted(rows, key=lambda row: row["line_no"])
 
 
@@ -26,7 +26,7 @@ def squared_distances(points: np.ndarray, centres) -> np.ndarray:
     return np.column_stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
 
 
-def assert_settled(points: np.ndarray, rows: list[dict]) -> np.ndarray:
+def assert_settled(points: np.ndarray, rows: list) -> np.ndarray:
     """Five clusters by falling size, hardly a row nearer to another mean; gives each row's distance."""
     cluster = np.array([row["cluster_id"] for row in rows])
     sizes = list(np.bincount(cluster))
@@ -48,8 +48,14 @@ def z_points(small_city):
 
 
 @pytest.fixture(scope="module")
-def text_clusters(spark, small_city):
-    return by_line(records(clusters.cluster_request_text(spark, small_city)))
+def answers(spark, small_city):
+    names = [name for name in catalog() if "cluster" in name or "theme" in name]
+    return run_queries(spark, small_city, names)
+
+
+@pytest.fixture(scope="module")
+def text_clusters(answers):
+    return by_line(answers["cluster_request_text"])
 
 
 def test_text_clusters_are_settled(small_city, matches, text_clusters):
@@ -62,7 +68,7 @@ def test_text_clusters_are_settled(small_city, matches, text_clusters):
     assert [row["squared_distance"] for row in text_clusters] == pytest.approx(distances)
 
 
-def test_the_report_is_made_of_the_same_clusters(spark, small_city, matches, text_clusters):
+def test_the_report_is_made_of_the_same_clusters(answers, matches, text_clusters):
     categories = [row["nearest_primary_category"] for row in matches]
     numbers = [row["cluster_id"] for row in text_clusters]
     named = [row for row in text_clusters if row["service_name"] is not None]
@@ -72,24 +78,24 @@ def test_the_report_is_made_of_the_same_clusters(spark, small_city, matches, tex
         for cluster in range(5)
     }
     pairs = Counter(zip(categories, numbers))
-    assert sorted(clusters.cluster_report(spark, small_city).collect()) == [
+    assert sorted(answers["cluster_report"]) == [
         (category, cluster, ranked[cluster][0][1], pairs[category, cluster], numbers.count(cluster), total)
         for category, total in sorted(Counter(categories).items())
         for cluster in range(5)
     ]
-    assert sorted(clusters.cluster_top_services(spark, small_city).collect()) == [
+    assert sorted(answers["cluster_top_services"]) == [
         (cluster, rank, name, -negated, numbers.count(cluster))
         for cluster in range(5)
         for rank, (negated, name) in enumerate(ranked[cluster][:5], 1)
     ]
 
 
-def test_every_theme_names_one_cluster(spark, small_city, text_clusters):
-    themes = clusters.name_cluster_themes(spark, small_city).collect()
+def test_every_theme_names_one_cluster(answers, text_clusters):
+    themes = answers["name_cluster_themes"]
     assert sorted(row.theme for row in themes) == sorted(THEME_RULES)
     sizes = Counter(row["cluster_id"] for row in text_clusters)
     assert {row.cluster_id: row.request_count for row in themes} == sizes
-    table = clusters.category_theme_crosstab(spark, small_city).collect()
+    table = answers["category_theme_crosstab"]
     for row in themes:
         assert sum(line[row.theme.lower().replace(" ", "_")] for line in table) == row.request_count
 
@@ -105,19 +111,19 @@ def test_names_follow_content_unless_the_caller_gives_one(spark):
     assert sorted(described.collect()) == [(0, "Mine", 1), (1, "bins", 2), (2, None, 1)]
 
 
-def test_location_clusters_are_settled_and_repeatable(spark, small_city, z_points):
-    rows = by_line(records(clusters.cluster_locations(spark, small_city)))
+def test_location_clusters_are_settled_and_repeatable(spark, small_city, answers, z_points):
+    rows = by_line(answers["cluster_locations"])
     assert_settled(z_points, rows)
     for cluster in range(5):
         members = [row for row in rows if row["cluster_id"] == cluster]
         centre = np.mean([(row["latitude"], row["longitude"]) for row in members], axis=0)
         ((size, *stated),) = {(row["cluster_size"], row["center_lat"], row["center_lon"]) for row in members}
         assert size == len(members) and stated == pytest.approx(centre, rel=1e-12)
-    assert_same_rows(records(clusters.cluster_locations(spark, small_city)), rows)
+    assert_same_rows(records(clusters.cluster_locations(spark, small_city)), [row.asDict() for row in rows])
 
 
-def test_inertia_falls_as_clusters_are_added(spark, small_city, z_points):
-    rows = sorted(clusters.cluster_elbow(spark, small_city).collect())
+def test_inertia_falls_as_clusters_are_added(answers, z_points):
+    rows = sorted(answers["cluster_elbow"])
     inertias = []
     for k in range(2, 8):
         own = [row for row in rows if row.k == k]
@@ -131,8 +137,8 @@ def test_inertia_falls_as_clusters_are_added(spark, small_city, z_points):
     assert inertias == sorted(inertias, reverse=True)
 
 
-def test_segments_add_up_to_all_matches(spark, small_city, matches):
-    segments = clusters.cluster_match_features(spark, small_city).collect()
+def test_segments_add_up_to_all_matches(answers, matches):
+    segments = answers["cluster_match_features"]
     assert len(segments) == 5 and sum(row.cluster_size for row in segments) == len(matches)
     total_miles = sum(row.cluster_size * row.mean_distance for row in segments)
     assert total_miles == pytest.approx(sum(row["distance_miles"] for row in matches))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curbsignal import cli
 from curbsignal.jobs import cleaning, loads, run_all, spatial
+from curbsignal.jobs.definitions import Settings
 from curbsignal.plans.matching import match_requests
 from curbsignal.queries import (
     businesses_sql,
@@ -75,7 +76,7 @@ def test_a_run_redoes_only_what_is_unfinished_or_out_of_date(spark, tmp_path_fac
 
     def run(**changed) -> list[str]:
         wanted = ["clean_reviews", "clean_checkins"]
-        return run_all.run_jobs(spark, input_dir, output_dir, wanted, run_all.Settings(**changed))
+        return run_all.run_jobs(spark, input_dir, output_dir, wanted, Settings(**changed))
 
     def stop_midway(raw, _, outputs):
         outputs.write_table("clean_reviews", raw.limit(1))
@@ -173,6 +174,10 @@ def test_the_command_line(spark, tiny_city, tmp_path, capsys):
     status, message = command("run", "--input", tmp_path, "--output", tmp_path / "never")
     assert status == 1 and "service_requests.csv" in message and not (tmp_path / "never").exists()
 
+    cases = len(run_sql(loads_sql.UPSERT_REQUEST_EXPORTS, tiny_city))
+    merge = ("merge", "requests", "--input", tiny_city, "--output", tmp_path / "current")
+    assert command(*merge) == (0, f"The table holds {cases:,} requests.\n")
+
     name = "business_category_counts"
     command("query", name, "--input", tiny_city, "--output", tmp_path, "--format", "csv")
     assert len(csv_rows(tmp_path / name)) == len(run_sql(businesses_sql.BUSINESS_CATEGORY_COUNTS, tiny_city))

@@ -16,9 +16,9 @@ from curbsignal.operators.kmeans import cluster_rows, fit_kmeans
 from curbsignal.operators.linear_models import fit_linear_model, logistic_loss, squared_hinge_loss
 from curbsignal.operators.tfidf import fit_vocabulary, tfidf_weights
 from curbsignal.operators.vectorizer import Vectorizer
-from curbsignal.queries import complaints_sql, models, requests_sql
+from curbsignal.queries import catalog, complaints_sql, models, requests_sql
 from curbsignal.sources.saved_models import has_saved_classifier, load_classifier, save_classifier
-from tests.support import frame, records, run_sql
+from tests.support import frame, run_queries, run_sql
 
 DOCUMENTS = "line_no long, topic string, terms array<string>"
 TRAINERS = [classifiers.train_logistic, classifiers.train_svm, classifiers.train_forest]
@@ -132,12 +132,18 @@ def test_kmeans_with_few_distinct_points_numbers_ties_by_first_row(spark):
     assert fit_kmeans(points.limit(0), 2, [5]) == []
 
 
-def accuracy(rows: list[dict], label: str) -> float:
+@pytest.fixture(scope="module")
+def answers(spark, small_city):
+    names = [name for name, query in catalog().items() if query.__module__ == models.__name__]
+    return run_queries(spark, small_city, names)
+
+
+def accuracy(rows: list, label: str) -> float:
     return np.mean([row[label] == row[f"predicted_{label}"] for row in rows if row["split"] == "test"])
 
 
-def test_the_request_classifier_and_its_report(spark, small_city):
-    rows = records(models.classify_requests(spark, small_city))
+def test_the_request_classifier_and_its_report(answers, small_city):
+    rows = answers["classify_requests"]
     described = run_sql(requests_sql.REQUEST_SEVERITY, small_city)
     assert {row["line_no"]: row["full_text"] for row in rows} == {
         row["line_no"]: row["full_text"] for row in described
@@ -151,27 +157,28 @@ def test_the_request_classifier_and_its_report(spark, small_city):
     assert all(len(guess) == 1 and guess <= learnt for guess in guesses.values())
     assert accuracy(rows, "service_name") > 0.7
 
-    report = records(models.request_classifier_report(spark, small_city))
     sizes = Counter(row["service_name"] for row in rows)
-    for line in report:
+    assert sorted(answers["split_requests_stratified"]) == sorted(
+        (row.line_no, row.service_name, sizes[row.service_name], row.split) for row in rows if row.split
+    )
+    for line in answers["request_classifier_report"]:
         assert line["accuracy"] == pytest.approx(accuracy(rows, "service_name"))
         if line["kind"] == "class":
             fifth = sizes[line["service_name"]] / 5
             assert line["support"] in (math.floor(fifth), math.ceil(fifth))
 
 
-def test_topic_models_share_a_split_and_beat_the_commonest_topic(spark, small_city):
+def test_topic_models_share_a_split_and_beat_the_commonest_topic(answers, small_city):
     topics = {row["line_no"]: row["category"] for row in run_sql(complaints_sql.LABEL_COMPLAINTS, small_city)}
-    split = {row.line_no: row.split for row in models.split_complaints(spark, small_city).collect()}
+    split = {row.line_no: row.split for row in answers["split_complaints"]}
     support = Counter(topic for line_no, topic in topics.items() if split[line_no] == "test")
-    comparison = records(models.train_complaint_models(spark, small_city))
+    comparison = answers["train_complaint_models"]
 
-    for model, query in {
-        "Logistic Regression": models.complaint_topic_logistic,
-        "SVM": models.complaint_topic_svm,
-        "Random Forest": models.complaint_topic_forest,
+    for model, rows in {
+        "Logistic Regression": answers["complaint_topic_logistic"],
+        "SVM": answers["complaint_topic_svm"],
+        "Random Forest": answers["complaint_topic_forest"],
     }.items():
-        rows = records(query(spark, small_city))
         assert {row["line_no"]: row["category"] for row in rows} == topics
         assert {row["line_no"]: row["split"] for row in rows} == split
         assert accuracy(rows, "category") > 2 * max(support.values()) / support.total()

@@ -11,7 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from curbsignal.execution import collect_at_most
+from curbsignal.execution import cached, collect_at_most
 from curbsignal.operators import binning, counting, ranking, splits, statistics, tfidf
 from curbsignal.operators.columns import standardize_columns
 from curbsignal.operators.evaluation import classification_report
@@ -33,6 +33,15 @@ def test_bounded_collection_refuses_rather_than_truncates(spark):
         collect_at_most(spark.range(4), 3, "numbers")
 
 
+def test_one_user_of_cached_rows_does_not_release_anothers(spark):
+    rows = spark.range(5)
+    with cached(rows) as longer:
+        with cached(rows):
+            pass
+        assert longer.storageLevel.useMemory
+    assert not longer.storageLevel.useMemory
+
+
 def test_keep_first_treats_null_keys_as_equal_and_is_idempotent(spark):
     rows = frame(spark, "line_no long, key string", [(9, "a"), (2**40, None), (3, "a"), (5, None)])
     once = ranking.keep_first(rows.repartition(3), ["key"])
