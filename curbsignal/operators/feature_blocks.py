@@ -22,7 +22,7 @@ from curbsignal.execution import cached, partitions_for, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_ROWS_PER_TASK = (6_000, 1_000_000)
+_ROWS_PER_TASK = (10_000, 1_000_000)
 # No more partial sums than this are ever added up in one place.
 _FAN_IN = 32
 _PACKED = "packed binary"

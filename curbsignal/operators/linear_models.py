@@ -135,12 +135,12 @@ def _minimize(
         earlier_values.append(value)
         step = -_apply_inverse_hessian(gradient, history, curvature)
         next_value, next_gradient = objective(point + step)
-        while next_value > value + _SUFFICIENT_DECREASE * np.vdot(gradient, step):
+        while next_value > value + _SUFFICIENT_DECREASE * _inner(gradient, step):
             step /= 4
             if np.abs(step).max() < _SMALLEST_STEP:
                 return point
             next_value, next_gradient = objective(point + step)
-        if np.vdot(step, next_gradient - gradient) > 0:
+        if _inner(step, next_gradient - gradient) > 0:
             history.append((step, next_gradient - gradient))
         point, value, gradient = point + step, next_value, next_gradient
     return point
@@ -149,12 +149,17 @@ def _minimize(
 def _apply_inverse_hessian(gradient: np.ndarray, history: deque, curvature: np.ndarray) -> np.ndarray:
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
-        shares.append(np.vdot(step, direction) / np.vdot(step, change))
+        shares.append(_inner(step, direction) / _inner(step, change))
         direction -= shares[-1] * change
     direction /= curvature
     if history:
         step, change = history[-1]
-        direction *= np.vdot(step, change) / np.vdot(change, change / curvature)
+        direction *= _inner(step, change) / _inner(change, change / curvature)
     for (step, change), share in zip(history, reversed(shares)):
-        direction += (share - np.vdot(change, direction) / np.vdot(step, change)) * step
+        direction += (share - _inner(change, direction) / _inner(step, change)) * step
     return direction
+
+
+def _inner(one: np.ndarray, other: np.ndarray) -> float:
+    """Unlike ``np.vdot``, this wakes no BLAS threads, which would compete with local tasks."""
+    return np.einsum("ij,ij", one, other)
