@@ -11,12 +11,13 @@ whole crowded neighbourhood.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbsignal.functions.geo import cartesian_miles, is_on_globe
+from curbsignal.functions.geo import COORDINATES, cartesian_miles, is_on_globe
 from curbsignal.scratch import materialize
 
 LEAF_SIZE = 256
@@ -25,8 +26,10 @@ LEAF_SIZE = 256
 SLACK_MILES = 1e-9
 
 AXES = "xyz"
+Position = Sequence[Column]
 
 # Cubes are one mile wide at level 0, and as small as the slack at the last level.
+_SPLITS_PER_AXIS = 4.0
 _LAST_LEVEL = 15
 _LEVELS_PER_CENSUS = 4
 
@@ -44,7 +47,7 @@ class CubeIndex:
 
         Rows that are not on the globe are left out. Other columns are kept for the searches.
         """
-        positioned = with_position(places.where(is_on_globe()), "_place").withColumnsRenamed(
+        positioned = with_xyz(places.where(is_on_globe()), "_place").withColumnsRenamed(
             {"latitude": "_place_latitude", "longitude": "_place_longitude"}
         )
         stored = materialize(positioned, "places")
@@ -61,79 +64,87 @@ class CubeIndex:
 
     def boxes(self, level: int, parent_level: int, *summaries: Column) -> DataFrame:
         """The occupied cubes (``_child``) of a level, with their ``_parent`` and bounding box."""
+        place = xyz("_place")
         cubes = self.places.groupBy(
-            cube_of("_place", level).alias("_child"),
-            cube_of("_place", parent_level).alias("_parent"),
+            cube_of(place, level).alias("_child"), cube_of(place, parent_level).alias("_parent")
         )
         return cubes.agg(*bounding_box(), *summaries)
 
     def leaves(self, parent_level: int) -> DataFrame:
         """The places themselves, each with the cube (``_parent``) that holds it."""
-        return self.places.withColumn("_parent", cube_of("_place", parent_level))
+        return self.places.withColumn("_parent", cube_of(xyz("_place"), parent_level))
 
 
-def with_position(rows: DataFrame, prefix: str) -> DataFrame:
+def with_xyz(rows: DataFrame, prefix: str) -> DataFrame:
     """Add the position of ``latitude`` and ``longitude`` as ``<prefix>_x``, ``_y`` and ``_z``."""
-    position = cartesian_miles("latitude", "longitude")
+    position = cartesian_miles(*COORDINATES)
     return rows.withColumns({f"{prefix}_{axis}": value for axis, value in zip(AXES, position)})
 
 
-def cube_of(prefix: str, level: int) -> Column:
+def xyz(prefix: str) -> Position:
+    """The three columns of a position."""
+    return [F.col(f"{prefix}_{axis}") for axis in AXES]
+
+
+def cube_of(position: Position, level: int) -> Column:
     """The cube of ``level`` that holds a position."""
-    return F.expr(f"struct({_per_axis(f'floor({prefix}_# * {4.0**level}D) AS #', ', ')})")
+    return F.struct(*(_step(value, level).alias(axis) for axis, value in zip(AXES, position)))
 
 
 def level_spanning(miles: float) -> int:
     """The finest level whose cubes are at least ``miles`` wide."""
-    return math.floor(-math.log2(max(miles, SLACK_MILES)) / 2)
+    return math.floor(-math.log(max(miles, SLACK_MILES), _SPLITS_PER_AXIS))
 
 
-def with_cubes_around(rows: DataFrame, prefix: str, reach_miles: float, level: int) -> DataFrame:
-    """Repeat each row for every ``_cube`` that comes within reach of a position, on all axes."""
-    scale, reach = f"{4.0**level}D", f"{reach_miles + SLACK_MILES}D"
-    for axis in AXES:
-        first, last = (f"floor(({prefix}_{axis} {sign} {reach}) * {scale})" for sign in "-+")
-        rows = rows.withColumn(f"_cube_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
-    cube = F.expr(f"struct({_per_axis('_cube_# AS #', ', ')})")
-    return rows.withColumn("_cube", cube).drop(*(f"_cube_{axis}" for axis in AXES))
+def with_cubes_around(rows: DataFrame, centre: Position, reach_miles: float, level: int) -> DataFrame:
+    """Repeat each row for every ``_cube`` that comes within reach of ``centre`` on all three axes."""
+    reach = reach_miles + SLACK_MILES
+    for axis, value in zip(AXES, centre):
+        steps = F.sequence(_step(value - reach, level), _step(value + reach, level))
+        rows = rows.withColumn(axis, F.explode(steps))
+    return rows.withColumn("_cube", F.struct(*AXES)).drop(*AXES)
 
 
 def bounding_box() -> list[Column]:
-    """Aggregates over places: their extent from ``_low_x`` to ``_high_x``, and so on."""
+    """Aggregates over places: the corners ``_low`` and ``_high`` of their extent."""
     return [
-        F.expr(f"{extreme}(_place_{axis}) AS {corner}_{axis}")
-        for extreme, corner in (("min", "_low"), ("max", "_high"))
+        extreme(f"_place_{axis}").alias(f"{corner}_{axis}")
+        for extreme, corner in ((F.min, "_low"), (F.max, "_high"))
         for axis in AXES
     ]
 
 
-def chord_to(prefix: str) -> Column:
-    """Straight-line miles from ``_point`` to another position."""
-    return _length(f"_point_# - {prefix}_#")
+def chord_between(one: Position, other: Position) -> Column:
+    """The straight-line miles between two positions."""
+    return _length(start - end for start, end in zip(one, other))
 
 
-def chord_to_box() -> Column:
-    """Straight-line miles from ``_point`` to the nearest spot of the bounding box."""
-    return _length("greatest(_low_# - _point_#, _point_# - _high_#, 0D)")
+def chord_to_box(point: Position) -> Column:
+    """The straight-line miles to the nearest spot of the row's bounding box."""
+    sides = zip(point, xyz("_low"), xyz("_high"))
+    return _length(F.greatest(low - value, value - high, F.lit(0.0)) for value, low, high in sides)
 
 
-def chord_across_box() -> Column:
-    """Straight-line miles from ``_point`` to the farthest corner of the bounding box."""
-    return _length("greatest(_point_# - _low_#, _high_# - _point_#)")
+def chord_across_box(point: Position) -> Column:
+    """The straight-line miles to the farthest corner of the row's bounding box."""
+    sides = zip(point, xyz("_low"), xyz("_high"))
+    return _length(F.greatest(value - low, high - value) for value, low, high in sides)
 
 
-def _length(component: str) -> Column:
-    return F.expr(f"sqrt({_per_axis(f'pow({component}, 2)', ' + ')})")
+def _step(miles: Column, level: int) -> Column:
+    return F.floor(miles * _SPLITS_PER_AXIS**level)
 
 
-def _per_axis(template: str, separator: str) -> str:
-    """SQL text with one copy of ``template`` per axis, whose name stands in for ``#``."""
-    return separator.join(template.replace("#", axis) for axis in AXES)
+def _length(components: Iterable[Column]) -> Column:
+    x, y, z = components
+    return F.sqrt(F.pow(x, 2) + F.pow(y, 2) + F.pow(z, 2))
 
 
 def _first_uncrowded_level(places: DataFrame, leaf_size: int) -> int:
+    """Count the places per cube for a few levels at a time; the first few usually settle it."""
+    place = xyz("_place")
     for first in range(0, _LAST_LEVEL, _LEVELS_PER_CENSUS):
-        cubes = [cube_of("_place", first + step) for step in range(_LEVELS_PER_CENSUS)]
+        cubes = [cube_of(place, first + step) for step in range(_LEVELS_PER_CENSUS)]
         sizes = places.select(F.posexplode(F.array(*cubes))).groupBy("pos", "col").count()
         crowded = sizes.where(F.col("count") > leaf_size)
         crowded_levels = crowded.agg(F.max("pos") + 1).first()[0] or 0

@@ -21,11 +21,12 @@ from curbsignal.operators.cube_index import (
     CubeIndex,
     bounding_box,
     chord_across_box,
-    chord_to,
+    chord_between,
     chord_to_box,
     level_spanning,
     with_cubes_around,
-    with_position,
+    with_xyz,
+    xyz,
 )
 from curbsignal.operators.joins import lookup_join
 from curbsignal.operators.ranking import keep_first
@@ -37,8 +38,6 @@ _BLOCK_BITS = 18
 # Adding up a place costs less than opening a cube, so an index for totals has larger leaves.
 TOTALS_LEAF_SIZE = 1_024
 
-_POINT = [f"_point_{axis}" for axis in AXES]
-
 
 def nearest_join(
     rows: DataFrame, index: CubeIndex, tie_break: str, radius_miles: float = math.inf
@@ -69,41 +68,18 @@ def totals_within_radius(
     A cube that lies wholly inside the circle contributes its ready-made total. Only the cubes that
     the rim passes through are opened, so the work follows the rim and not the area.
     """
-    reach = chord_miles(radius_miles)
     centres = rows.where(is_on_globe()).select(*COORDINATES).distinct()
-    points = with_position(spread(centres, F.xxhash64(*COORDINATES)), "_point")
-    parent_level = level_spanning(2 * reach)
-    frontier = with_cubes_around(points, "_point", reach, parent_level).withColumns(
-        {"_inside": F.lit(False), **{f"_sum_{name}": F.lit(0) for name in counts}}
-    )
-    opens = (F.col("_cube") == F.col("_parent")) & ~F.col("_inside")
-    sums = {name: F.coalesce(name, f"_sum_{name}") for name in counts}
+    points = with_xyz(spread(centres, F.xxhash64(*COORDINATES)), "_point")
+    reach = chord_miles(radius_miles)
+    cubes, level = _cubes_in_reach(points, index, counts, reach)
 
-    for level in index.levels_from(parent_level):
-        boxes = index.boxes(level, parent_level, *(F.sum(name).alias(name) for name in counts))
-        touches = F.col("_child").isNotNull() & (chord_to_box() <= reach + SLACK_MILES)
-        frontier = (
-            frontier.join(boxes, opens, "left")
-            .where(F.col("_inside") | touches)
-            .select(
-                *COORDINATES,
-                *_POINT,
-                F.coalesce("_child", "_cube").alias("_cube"),
-                (F.col("_inside") | (chord_across_box() < reach - SLACK_MILES)).alias("_inside"),
-                *(total.alias(f"_sum_{name}") for name, total in sums.items()),
-            )
-        )
-        parent_level = level
-
-    beyond_rim = chord_to("_place") - reach
+    beyond_rim = chord_between(xyz("_point"), xyz("_place")) - reach
     in_range = F.when(F.abs(beyond_rim) > SLACK_MILES, beyond_rim < 0).otherwise(
         _miles_to_place() <= radius_miles
     )
-    totals = (
-        frontier.join(index.leaves(parent_level), opens, "left")
-        .where(F.col("_inside") | in_range)
-        .groupBy(*COORDINATES)
-        .agg(*(F.sum(total).alias(name) for name, total in sums.items()))
+    parts = _open_rim_cubes(cubes, index.leaves(level)).where(F.col("_inside") | in_range)
+    totals = parts.groupBy(*COORDINATES).agg(
+        *(F.sum(F.coalesce(name, f"_sum_{name}")).alias(name) for name in counts)
     )
     return lookup_join(rows, totals, COORDINATES).fillna(0, subset=list(counts))
 
@@ -122,50 +98,66 @@ def _nearest_candidates(searches: DataFrame, index: CubeIndex, radius_miles: flo
     Every cube names one of its places as a witness. The nearest witness seen so far bounds the
     answer, and a cube whose box lies beyond that bound is never opened.
     """
-    keys = ["_search", *COORDINATES]
-    frontier, parent_level = _starting_cubes(with_position(searches, "_point"), index, radius_miles)
-    opens = F.col("_cube") == F.col("_parent")
+    keys, point = ["_search", *COORDINATES], xyz("_point")
+    frontier, parent_level = _starting_cubes(with_xyz(searches, "_point"), index, radius_miles)
     draw = F.xxhash64("_place_latitude", "_place_longitude")
     witness = [F.min_by(f"_place_{axis}", draw).alias(f"_witness_{axis}") for axis in AXES]
-    nearest_witness = F.min(chord_to("_witness")).over(Window.partitionBy("_search"))
-    bound = F.least("_bound", nearest_witness + SLACK_MILES)
-    within_bound = chord_to_box() <= F.col("_bound")
+    nearest_witness = F.min(chord_between(point, xyz("_witness"))).over(Window.partitionBy("_search"))
+    opens, gap, bound = F.col("_cube") == F.col("_parent"), chord_to_box(point), F.col("_bound")
+    child = [
+        F.col("_child").alias("_cube"),
+        gap.alias("_gap"),
+        F.least(bound, nearest_witness + SLACK_MILES).alias("_bound"),
+    ]
 
     for level in index.levels_from(parent_level):
-        frontier = (
-            frontier.join(index.boxes(level, parent_level, *witness), opens & within_bound)
-            .select(
-                *keys,
-                *_POINT,
-                F.col("_child").alias("_cube"),
-                chord_to_box().alias("_gap"),
-                bound.alias("_bound"),
-            )
-            .where("_gap <= _bound")
-        )
-        parent_level = level
-
-    may_be_nearest = opens & (chord_to("_place") <= F.col("_bound"))
-    return frontier.join(index.leaves(parent_level), may_be_nearest).select(
-        *keys, *index.payload, _miles_to_place().alias("distance_miles")
-    )
+        children = frontier.join(index.boxes(level, parent_level, *witness), opens & (gap <= bound))
+        frontier, parent_level = children.select(*keys, *point, *child).where("_gap <= _bound"), level
 
+    may_be_nearest = opens & (chord_between(point, xyz("_place")) <= bound)
+    places = frontier.join(index.leaves(parent_level), may_be_nearest)
+    return places.select(*keys, *index.payload, _miles_to_place().alias("distance_miles"))
 
-def _starting_cubes(
-    points: DataFrame, index: CubeIndex, radius_miles: float
-) -> tuple[DataFrame, int]:
+
+def _starting_cubes(points: DataFrame, index: CubeIndex, radius_miles: float) -> tuple[DataFrame, int]:
     """Pair each point with the eight or so cubes that cover its circle, or else all places."""
-    reach = chord_miles(radius_miles)
+    centre, reach = xyz("_point"), chord_miles(radius_miles)
     points = points.withColumn("_bound", F.lit(reach + SLACK_MILES))
-    centre = "_point"
     if math.isinf(radius_miles):
         box = index.places.agg(*bounding_box()).fillna(0.0).first()
-        ends = {axis: (box[f"_low_{axis}"], box[f"_high_{axis}"]) for axis in AXES}
-        centre, reach = "_middle", max(high - low for low, high in ends.values()) / 2
-        points = points.withColumns({f"_middle_{axis}": F.lit(sum(ends[axis]) / 2) for axis in AXES})
+        sides = [(box[f"_low_{axis}"], box[f"_high_{axis}"]) for axis in AXES]
+        centre = [F.lit((low + high) / 2) for low, high in sides]
+        reach = max(high - low for low, high in sides) / 2
     level = level_spanning(2 * reach)
     return with_cubes_around(points, centre, reach, level), level
 
 
+def _cubes_in_reach(
+    points: DataFrame, index: CubeIndex, counts: Sequence[str], reach: float
+) -> tuple[DataFrame, int]:
+    """For each point, the cubes ``_inside`` its circle with their sums, and the leaves on its rim."""
+    point, inside = xyz("_point"), F.col("_inside")
+    touches = F.col("_child").isNotNull() & (chord_to_box(point) <= reach + SLACK_MILES)
+    child = [
+        F.coalesce("_child", "_cube").alias("_cube"),
+        (inside | (chord_across_box(point) < reach - SLACK_MILES)).alias("_inside"),
+        *(F.coalesce(name, f"_sum_{name}").alias(f"_sum_{name}") for name in counts),
+    ]
+
+    parent_level = level_spanning(2 * reach)
+    unopened = {"_inside": F.lit(False), **{f"_sum_{name}": F.lit(0) for name in counts}}
+    frontier = with_cubes_around(points, point, reach, parent_level).withColumns(unopened)
+    for level in index.levels_from(parent_level):
+        boxes = index.boxes(level, parent_level, *(F.sum(name).alias(name) for name in counts))
+        children = _open_rim_cubes(frontier, boxes).where(inside | touches)
+        frontier, parent_level = children.select(*COORDINATES, *point, *child), level
+    return frontier, parent_level
+
+
+def _open_rim_cubes(frontier: DataFrame, contents: DataFrame) -> DataFrame:
+    """Join the cubes on the rim with their contents; those already inside pass through alone."""
+    return frontier.join(contents, (F.col("_cube") == F.col("_parent")) & ~F.col("_inside"), "left")
+
+
 def _miles_to_place() -> Column:
     return haversine_miles(*map(F.col, (*COORDINATES, "_place_latitude", "_place_longitude")))

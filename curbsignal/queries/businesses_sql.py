@@ -2,7 +2,8 @@
 
 from curbsignal.queries.shared_sql import stripped, zip_code
 
-ON_GLOBE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+# DuckDB skips a range test that a file's statistics satisfy, and those leave NaN out.
+ON_GLOBE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND isfinite(latitude + longitude)"
 IN_CITY = f"lower({stripped('city')}) = 'philadelphia'"
 
 CLEAN_BUSINESSES = f"""

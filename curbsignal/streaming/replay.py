@@ -39,7 +39,7 @@ def replay(table: DataFrame, source: Source, path: str, min_batches: int = MIN_B
     files = partitions_for(spark, rows // batches, *_ROWS_PER_FILE)
 
     shares = [batch / batches for batch in range(1, batches)]
-    cuts = sorted({int(cut) for cut in table.approxQuantile("line_no", shares, 0.01 / batches)})
+    cuts = sorted(set(table.agg(F.percentile_approx("line_no", shares, 100 * batches)).first()[0] or []))
     inbox, line_no = f"{path}/inbox", F.col("line_no")
     for after, last in pairwise([None, *cuts, None]):
         batch = table if after is None else table.where(line_no > after)

@@ -5,8 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from curbsignal.functions.expressions import uniform_draw
+from curbsignal.functions.geo import COORDINATES
+from curbsignal.operators.cube_index import CubeIndex
 from curbsignal.operators.joins import lookup_join
 from curbsignal.operators.ranking import keep_first
+from curbsignal.operators.spatial_joins import nearest_join
 from curbsignal.queries import catalog
 from tests.support import executed_plan, settings
 
@@ -34,6 +38,20 @@ def test_a_hot_key_is_split_even_between_steps_on_the_same_key(spark, facts):
         assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max(F.hash("*"))))
 
 
+def test_a_crowded_block_is_split_when_the_index_cannot_be_broadcast(spark, facts):
+    def scattered(rows, width):
+        return rows.withColumns(
+            {axis: uniform_draw("line_no", seed=seed) * width for seed, axis in enumerate(COORDINATES)}
+        )
+
+    points = scattered(facts, F.when(F.col("key") == 0, 0.001).otherwise(1.0))
+    places = scattered(spark.range(2_000).toDF("line_no"), 1.0).withColumnRenamed("line_no", "place")
+    # Every point tries eight cubes, so a crowded cube stands out only among many partitions.
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "200"}):
+        plan = executed_plan(nearest_join(points, CubeIndex.build(places), "place", 0.5).agg(F.max("place")))
+    assert re.search(r"Join\(skew=true\) .*_cube", plan)
+
+
 def test_copies_are_dropped_before_the_shuffle(facts):
     plan = executed_plan(keep_first(facts, ["key"]))
     assert re.search(r"Exchange hashpartitioning\(key.*\n.*WindowGroupLimit .* Partial", plan)

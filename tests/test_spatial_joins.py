@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbsignal.operators.cube_index import CubeIndex, cube_of
+from curbsignal.operators.cube_index import CubeIndex, cube_of, xyz
 from curbsignal.operators.spatial_joins import nearest_join, thin_places, totals_within_radius
 from curbsignal.plans import matching
 from tests.support import frame, settings
@@ -54,7 +54,8 @@ def test_the_index_goes_as_deep_as_crowding_demands(world):
     _, index, _ = world
 
     def fullest_cube(level: int) -> int:
-        return index.places.groupBy(cube_of("_place", level)).count().agg(F.max("count")).first()[0]
+        sizes = index.places.groupBy(cube_of(xyz("_place"), level)).count()
+        return sizes.agg(F.max("count")).first()[0]
 
     assert fullest_cube(index.leaf_level) <= 8 < fullest_cube(index.leaf_level - 1)
 
