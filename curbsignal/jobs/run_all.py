@@ -92,23 +92,27 @@ def _run_unless_finished(run: Run, name: str) -> bool:
     """A job is finished if its receipt still describes its inputs, settings and outputs.
 
     The receipt is blanked before the work and written after it, so a stop leaves no valid one.
+    Inputs are described beforehand, so that one which changes meanwhile is noticed next time.
     """
-    receipt = run.root / "_finished" / f"{name}.json"
-    if receipt.exists() and receipt.read_text() == _describe(run, name):
+    receipt, folder = run.root / "_finished" / f"{name}.json", run.root / name
+    inputs = _describe_inputs(run, JOBS[name])
+
+    def state() -> str:
+        return json.dumps({**inputs, "outputs": folder.fingerprint()}, indent=2, sort_keys=True)
+
+    if receipt.exists() and receipt.read_text() == state():
         log.info("%s is up to date", name)
         return False
     log.info("%s is running", name)
     receipt.write_text("")
     JOBS[name].work(run, run.outputs(name))
-    receipt.write_text(_describe(run, name))
+    receipt.write_text(state())
     return True
 
 
-def _describe(run: Run, name: str) -> str:
-    job = JOBS[name]
-    state = {
+def _describe_inputs(run: Run, job: Job) -> dict:
+    return {
         "sources": {source.name: run.inputs.locate(source).fingerprint() for source in job.sources},
+        "earlier_jobs": {earlier: (run.root / earlier).fingerprint() for earlier in job.after},
         "settings": {setting: getattr(run.settings, setting) for setting in job.settings},
-        "outputs": {folder: (run.root / folder).fingerprint() for folder in (*job.after, name)},
     }
-    return json.dumps(state, indent=2, sort_keys=True)

@@ -63,12 +63,14 @@ class CubeIndex:
         return range(start, max(start, self.leaf_level) + 1)
 
     def boxes(self, level: int, parent_level: int, *summaries: Column) -> DataFrame:
-        """The occupied cubes (``_child``) of a level, with their ``_parent`` and bounding box."""
-        place = xyz("_place")
-        cubes = self.places.groupBy(
-            cube_of(place, level).alias("_child"), cube_of(place, parent_level).alias("_parent")
-        )
-        return cubes.agg(*bounding_box(), *summaries)
+        """The occupied cubes (``_child``) of a level, with their ``_parent`` and bounding box.
+
+        The parent is worked out after grouping. A join on it then has a shuffle of its own, without
+        which adaptive execution could not split a hot cube.
+        """
+        cubes = self.places.groupBy(cube_of(xyz("_place"), level).alias("_child"))
+        parent = cube_of([F.col("_child")[axis] for axis in AXES], parent_level - level)
+        return cubes.agg(*bounding_box(), *summaries).withColumn("_parent", parent)
 
     def leaves(self, parent_level: int) -> DataFrame:
         """The places themselves, each with the cube (``_parent``) that holds it."""
