@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curbsignal.operators.joins import lookup_join, overall
 from curbsignal.operators.ranking import top_per_group
+from curbsignal.scratch import materialize
 
 
 def value_counts(rows: DataFrame, column: str, name: str = "count") -> DataFrame:
@@ -37,12 +38,14 @@ def top_values_per_group(rows: DataFrame, keys: Sequence[str], column: str, k: i
     return lookup_join(leaders, sizes, keys, "inner", nulls_match=True)
 
 
-def zero_filled_counts(rows: DataFrame, row_key: str, column_key: str) -> DataFrame:
+def zero_filled_counts(counted: DataFrame, row_key: str, column_key: str) -> DataFrame:
     """A cross table in long form: ``count`` and ``row_total`` for each pair of occurring keys.
 
-    ``column_key`` must come from a short, fixed list without nulls, such as topics or clusters.
+    The rows of ``counted`` each stand for ``count`` items. ``column_key`` must come from a short,
+    fixed list without nulls, such as topics or clusters.
     """
-    counts = rows.groupBy(row_key, column_key).count()
+    counts = counted.groupBy(row_key, column_key).agg(F.sum("count").alias("count"))
+    counts = materialize(counts, "cross-table")
     per_row = counts.groupBy(row_key).agg(
         F.map_from_entries(F.collect_list(F.struct(column_key, "count"))).alias("_counts"),
         F.sum("count").alias("row_total"),

@@ -21,14 +21,13 @@ def lookup_join(
 
     Nothing is forced into a broadcast: Spark broadcasts ``lookup`` if it measures small enough, and
     otherwise shuffles both sides and splits the partitions of hot keys over many tasks. Adaptive
-    execution makes that split only if the join shares its shuffles with no aggregate or window
-    before or after it. The key is therefore wrapped in a struct, by which nothing else is
-    partitioned.
+    execution makes that split only if no neighbouring step relies on the join's partitioning. So the
+    key is wrapped in a struct with a tag of this join, by which no other step is partitioned.
     """
     if not nulls_match:
         lookup = lookup.dropna(subset=list(on))
-    keyed = lookup.withColumn(_KEY, F.struct(*on)).drop(*on)
-    return facts.join(keyed, F.struct(*on) == F.col(_KEY), how).drop(_KEY)
+    key = F.struct(*on, F.hash(F.lit(f"{how} {lookup.columns}")).alias("_join"))
+    return facts.join(lookup.withColumn(_KEY, key).drop(*on), key == F.col(_KEY), how).drop(_KEY)
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

@@ -78,7 +78,8 @@ def cluster_top_services(clustered: DataFrame, k: int = TOP_SERVICES) -> DataFra
 
 def category_patterns(clustered: DataFrame, clusters: DataFrame) -> DataFrame:
     """The requests of each business category in each of :func:`describe_clusters`, zeros included."""
-    table = zero_filled_counts(clustered, NEAREST_CATEGORY, "cluster_id")
+    counted = clustered.groupBy(NEAREST_CATEGORY, "cluster_id").count()
+    table = zero_filled_counts(counted, NEAREST_CATEGORY, "cluster_id")
     return _with_cluster_facts(table, clusters).select(
         F.col(NEAREST_CATEGORY).alias("category"),
         "cluster_id",

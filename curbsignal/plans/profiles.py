@@ -1,7 +1,7 @@
 """Profiles of businesses, categories and ZIP codes that draw on several cleaned sources.
 
-Each source is aggregated to one row per key before anything is joined, so a business or ZIP code
-that holds much of the data is one row like any other.
+Each source is aggregated before anything is joined, so a business or ZIP code that holds much of the
+data weighs no more in the join than any other.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def business_scorecard(
 
 def topics_by_category(labelled: DataFrame, businesses: DataFrame) -> DataFrame:
     """The number and share of each business category's complaints per topic, zeros included."""
-    complaints = with_primary_category(labelled.select("business_id", "category"), businesses)
-    return zero_filled_counts(complaints, "primary_category", "category").select(
+    counted = with_primary_category(labelled.groupBy("business_id", "category").count(), businesses)
+    return zero_filled_counts(counted, "primary_category", "category").select(
         "primary_category",
         F.col("category").alias("topic"),
         F.col("count").alias("complaint_count"),

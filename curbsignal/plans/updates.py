@@ -51,8 +51,9 @@ def without_cases(records: DataFrame, history: DataFrame) -> DataFrame:
 
     The history is first cut down to the cases of this load, so a small load never shuffles it.
     """
-    seen = lookup_join(history.select(*CASE_KEY), records.select(*CASE_KEY), CASE_KEY, "left_semi")
-    return lookup_join(records, seen.distinct(), CASE_KEY, "left_anti")
+    known = history.select(*CASE_KEY).distinct()
+    seen = lookup_join(known, records.select(*CASE_KEY), CASE_KEY, "left_semi")
+    return lookup_join(records, seen, CASE_KEY, "left_anti")
 
 
 def _as_versions(raw: DataFrame, is_export: bool) -> DataFrame:

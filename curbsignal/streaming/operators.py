@@ -16,7 +16,7 @@ ship_with_tasks(__name__)
 
 MAX_BROADCAST_KEYS = 1_000_000
 
-_BUCKETS_PER_CORE = 4
+_BUCKETS_PER_CORE = 16
 _SALTS = 64
 
 

@@ -34,8 +34,9 @@ def facts(spark):
 def test_a_hot_key_is_split_even_between_steps_on_the_same_key(spark, facts):
     lookup = facts.groupBy("key").agg(F.min("line_no").alias("first"))
     with settings(spark, AS_IF_LARGE):
-        joined = lookup_join(facts, lookup, ["key"])
-        assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max(F.hash("*"))))
+        known = lookup_join(facts, lookup.select("key"), ["key"], "left_semi")
+        totals = lookup_join(known, lookup, ["key"]).groupBy("key").agg(F.max(F.hash("*")))
+        assert executed_plan(totals).count("skew=true") == 2
 
 
 def test_a_crowded_block_is_split_when_the_index_cannot_be_broadcast(spark, facts):
