@@ -21,6 +21,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a new column that later filters read, rather than work out again.
+
+    The optimiser moves filters ahead of projections by copying the expressions that they name, however
+    costly. It does not do so with generated columns. Use this as a whole column only.
+    """
+    return F.explode(F.array(value))
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested literal, sent to the JVM in one piece and folded to a constant by the optimiser."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsignal.execution import run_together, use_all_cores
+from curbsignal.functions.geo import has_coordinates
 from curbsignal.operators.cube_index import CubeIndex
 from curbsignal.plans import updates
 from curbsignal.plans.matching import NEAREST_CATEGORY, NEAREST_ID, attach_nearest
@@ -91,9 +92,8 @@ class MatchTable:
         history = known_requests.select(*CASE_KEY).unionByName(self.requests.read().select(*CASE_KEY))
         new = updates.without_cases(materialize(records, "exported-cases"), history)
         new = materialize(standardize_requests(new), "new-cases")
-        attached = attach_nearest(new, index)
-        unlocated = new.where(F.col("latitude").isNull() | F.col("longitude").isNull())
-        self._insert(attached.unionByName(unlocated, allowMissingColumns=True), "export")
+        unlocated = new.where(~has_coordinates())
+        self._insert(attach_nearest(new, index).unionByName(unlocated, allowMissingColumns=True), "export")
 
     def read(self) -> DataFrame:
         """All matches, each with the ``origin`` that its ``line_no`` refers to."""

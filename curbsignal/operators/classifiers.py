@@ -16,6 +16,7 @@ from curbsignal.operators.feature_blocks import sparse_features
 from curbsignal.operators.linear_models import (
     LinearModel,
     Loss,
+    Shape,
     fit_linear_model,
     logistic_loss,
     squared_hinge_loss,
@@ -30,7 +31,7 @@ _FOREST_ROWS_PER_TASK = (1_500, 20_000)
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Vectorised training documents (``vector``, ``label``) that several models can share."""
+    """Vectorised training documents (``line_no``, ``vector``, ``label``) that several models can share."""
 
     vectorizer: Vectorizer
     class_sizes: Mapping[str, int]
@@ -38,18 +39,18 @@ class TrainingSet:
 
     @classmethod
     def from_documents(cls, documents: DataFrame, label: str, vocabulary_size: int) -> TrainingSet:
-        """Fit a vocabulary on rows with ``terms`` and a non-null ``label``, and number the labels."""
+        """Fit a vocabulary on rows with ``line_no``, ``terms`` and a non-null ``label``."""
         counted = collect_at_most(documents.groupBy(label).count(), MAX_CLASSES, f"{label} classes")
         class_sizes = dict(sorted(counted))
         vectorizer = Vectorizer.fit(documents, vocabulary_size)
         number = F.array_position(constant(list(class_sizes), "array<string>"), F.col(label)) - 1
-        examples = vectorizer.transform(documents).select("vector", number.cast("int").alias("label"))
-        return cls(vectorizer, class_sizes, examples)
+        examples = vectorizer.transform(documents).withColumn("label", number.cast("int"))
+        return cls(vectorizer, class_sizes, examples.select("line_no", "vector", "label"))
 
     @property
-    def shape(self) -> tuple[int, int, int]:
+    def shape(self) -> Shape:
         """The numbers of rows, classes and features."""
-        return sum(self.class_sizes.values()), len(self.class_sizes), len(self.vectorizer.terms)
+        return Shape(sum(self.class_sizes.values()), len(self.class_sizes), len(self.vectorizer.terms))
 
 
 @dataclass(frozen=True)
@@ -75,12 +76,12 @@ def train_logistic(
     training: TrainingSet, balanced: bool = False, c: float = 1.0, max_iterations: int = 1_000
 ) -> TextClassifier:
     """Multinomial logistic regression. If ``balanced``, every class has the same total weight."""
-    return _train_linear(training, logistic_loss, balanced, c, max_iterations)
+    return _train_linear(training, logistic_loss, c, max_iterations, balanced)
 
 
 def train_svm(training: TrainingSet, c: float = 1.0, max_iterations: int = 1_000) -> TextClassifier:
     """One linear support vector machine per class, with squared hinge loss; the top score wins."""
-    return _train_linear(training, squared_hinge_loss, False, c, max_iterations)
+    return _train_linear(training, squared_hinge_loss, c, max_iterations)
 
 
 def train_forest(
@@ -101,15 +102,14 @@ def train_forest(
         cacheNodeIds=True,
         seed=seed,
     )
-    # The trees' samples follow the order of the rows, so that order is fixed by their content.
-    content = F.xxhash64(sparse_features("vector"), "label")
+    # The trees' samples follow the order of the rows, so that order is fixed by their line numbers.
     tasks = partitions_for(training.examples.sparkSession, rows, *_FOREST_ROWS_PER_TASK)
-    with cached(training.examples.repartition(tasks, content).sortWithinPartitions(content)) as placed:
+    with cached(training.examples.repartition(tasks, "line_no").sortWithinPartitions("line_no")) as placed:
         return TextClassifier(training.vectorizer, tuple(training.class_sizes), forest.fit(placed))
 
 
 def _train_linear(
-    training: TrainingSet, loss: Loss, balanced: bool, c: float, max_iterations: int
+    training: TrainingSet, loss: Loss, c: float, max_iterations: int, balanced: bool = False
 ) -> TextClassifier:
     rows, classes, _ = training.shape
     if classes < 2:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsignal.operators.joins import lookup_join
+from curbsignal.scratch import materialize
 
 _COUNTS = ("support", "predicted", "correct")
 _SCORES = ("precision", "recall", "f1")
@@ -51,7 +52,7 @@ def classification_report(
     The ``macro avg`` and ``weighted avg`` rows have a null label and the summed counts. Without
     input rows, the report is empty.
     """
-    classes = class_scores(rows, label, prediction, by)
+    classes = materialize(class_scores(rows, label, prediction, by), "class-scores")
     sums = [F.sum(name).alias(name) for name in _COUNTS]
     macro = [F.avg(name).alias(name) for name in _SCORES]
     weighted = [
@@ -71,7 +72,7 @@ def classification_report(
         classes = lookup_join(classes, accuracy, by, nulls_match=True)
     else:
         classes = classes.withColumn("accuracy", accuracy.scalar())
-    report = classes.withColumn("kind", F.lit("class")).unionByName(averages, True)
+    report = classes.withColumn("kind", F.lit("class")).unionByName(averages, allowMissingColumns=True)
     return report.select(*by, "kind", label, *_COUNTS, *_SCORES, "accuracy")
 
 

@@ -12,6 +12,7 @@ from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,14 @@ _SUFFICIENT_DECREASE = 1e-4
 _SMALLEST_STEP = 1e-9
 
 
+class Shape(NamedTuple):
+    """The size of a training set."""
+
+    rows: int
+    classes: int
+    features: int
+
+
 def logistic_loss(scores: np.ndarray, is_true: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cross-entropy of the softmax over all classes."""
     shifted = scores - scores.max(axis=0)
@@ -70,7 +79,7 @@ class LinearModel:
 
 def fit_linear_model(
     examples: DataFrame,
-    shape: tuple[int, int, int],
+    shape: Shape,
     loss: Loss,
     c: float = 1.0,
     max_iterations: int = 1_000,
@@ -78,12 +87,12 @@ def fit_linear_model(
 ) -> LinearModel:
     """Minimise ``c`` times the weighted loss plus half the squared coefficients, intercepts apart.
 
-    ``examples`` have ``features``, a ``label`` from 0 and a ``weight``; ``shape`` gives their numbers
-    of rows, classes and features. Equal examples are merged first, so common texts cost no more
-    than rare ones.
+    ``examples`` have ``features``, a ``label`` from 0 and a ``weight``. Equal examples are merged
+    first, so common texts cost no more than rare ones.
     """
     row_count, classes, width = shape
-    merged = examples.groupBy("features", "label").agg(F.sum("weight").alias("weight"))
+    copies = examples.groupBy("features", "label", "weight").count()
+    merged = copies.withColumn("weight", F.col("weight") * F.col("count")).drop("count")
     with passes_over(merged, row_count) as sum_over_blocks:
         squares = sum_over_blocks(partial(_weighted_squares, width=width))
         total_weight = squares[-1]

@@ -56,7 +56,8 @@ def tfidf_weights(
     ``vocabulary`` comes from :func:`fit_vocabulary`, whose cap is what makes it safe to broadcast.
     With ``by`` it grows with the groups, so it is stored and Spark goes by its measured size.
     """
-    terms = documents.repartition(key).select(key, *by, F.explode("terms").alias("term"))
+    # A plain explode would make the optimiser tokenise every text again, to filter out empty ones.
+    terms = documents.repartition(key).select(key, *by, F.explode_outer("terms").alias("term"))
     sized = materialize(vocabulary, "vocabulary") if by else F.broadcast(vocabulary)
     known = terms.join(sized, [*by, "term"])
     counts = known.groupBy(key, *by, "term", "idf").agg(F.count("*").alias("term_count"))

@@ -43,8 +43,8 @@ def split_requests(requests: DataFrame) -> DataFrame:
 
 def train_service_classifier(split: DataFrame, stop_words: Sequence[str]) -> TextClassifier:
     """Fit on the training rows of :func:`split_requests`, rare services weighing as much as common."""
-    documents = with_request_terms(training_rows(split), stop_words).select("service_name", "terms")
-    stored = materialize(documents, "training-requests")
+    documents = with_request_terms(training_rows(split), stop_words)
+    stored = materialize(documents.select("line_no", "service_name", "terms"), "training-requests")
     training = TrainingSet.from_documents(stored, "service_name", REQUEST_VOCABULARY_SIZE)
     return train_logistic(training, balanced=True, max_iterations=REQUEST_MAX_ITERATIONS)
 

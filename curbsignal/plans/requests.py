@@ -124,8 +124,13 @@ def impute_locations(requests: DataFrame) -> DataFrame:
 
 
 def dedup_requests(requests: DataFrame) -> DataFrame:
-    """Keep the first row of each case number and, among those, the first of each report."""
-    return keep_first(keep_first(requests, CASE_KEY), REPORT_KEY)
+    """Keep the first row of each case number and, among those, the first of each report.
+
+    Requests that have no column for case numbers skip the first step.
+    """
+    if set(CASE_KEY) <= set(requests.columns):
+        requests = keep_first(requests, CASE_KEY)
+    return keep_first(requests, REPORT_KEY)
 
 
 def describe_requests(requests: DataFrame, severity_rules: Rules = SEVERITY_RULES) -> DataFrame:
@@ -176,9 +181,9 @@ def zip_centroids(requests: DataFrame) -> DataFrame:
 
 def approx_zip_centroids(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Each ZIP code's median point from one pass, off by at most ``1 / accuracy`` of its rows."""
-    located = requests.dropna(subset=["zip_code", *COORDINATES])
-    return located.groupBy("zip_code").agg(
-        F.count("*").alias("located"),
-        F.percentile_approx("latitude", 0.5, accuracy).alias("latitude"),
-        F.percentile_approx("longitude", 0.5, accuracy).alias("longitude"),
-    )
+    medians = [
+        F.percentile_approx(F.when(has_coordinates(), F.col(axis)), 0.5, accuracy).alias(axis)
+        for axis in COORDINATES
+    ]
+    centroids = requests.groupBy("zip_code").agg(F.count_if(has_coordinates()).alias("located"), *medians)
+    return centroids.dropna()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbsignal.functions.expressions import computed_once
 from curbsignal.functions.sentiment import Lexicon, sentiment_label, sentiment_score
 from curbsignal.functions.sentiment_extended import extended_sentiment_score
 from curbsignal.functions.strings import normalize_text, word_count
@@ -67,7 +68,7 @@ def score_reviews(reviews: DataFrame, lexicon: Lexicon, extended: bool = False)
     The ``extended`` rules also read capitals, so they are best given the text as it was written.
     """
     score = extended_sentiment_score if extended else sentiment_score
-    scored = reviews.withColumn("sentiment_score", score(F.col("text"), lexicon))
+    scored = reviews.withColumn("sentiment_score", computed_once(score(F.col("text"), lexicon)))
     return scored.withColumn("sentiment_label", sentiment_label(F.col("sentiment_score")))
 
 

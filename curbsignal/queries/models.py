@@ -45,8 +45,7 @@ def request_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     split = data.split_requests()
     classifier = classification.train_service_classifier(split, data.stop_words())
     predicted = classification.predict_services(held_out_rows(split), classifier)
-    outcomes = materialize(predicted.select("service_name", "predicted_service_name"), "outcomes")
-    return classification_report(outcomes, *outcomes.columns)
+    return classification_report(predicted, "service_name", "predicted_service_name")
 
 
 def split_complaints(spark: SparkSession, data_dir: str) -> DataFrame:

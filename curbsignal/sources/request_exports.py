@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbsignal.functions.expressions import let
+from curbsignal.functions.expressions import computed_once, let
 from curbsignal.functions.strings import empty_to_null, strip
 from curbsignal.sources.schemas import SERVICE_REQUESTS
 
@@ -31,7 +31,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
         _split_fields(F.lower("header")), lambda name: F.replace(strip(name), F.lit(" "), F.lit("_"))
     )
     cut = F.struct(names.alias("names"), _split_fields(F.col("record")).alias("values"))
-    parsed = exports.withColumn("_fields", let(cut, _by_name))
+    parsed = exports.withColumn("_fields", computed_once(let(cut, _by_name)))
     columns = {
         name: empty_to_null(F.try_element_at("_fields", F.lit(name))).try_cast(
             SERVICE_REQUESTS.types[name]

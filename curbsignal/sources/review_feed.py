@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbsignal.functions.expressions import let
+from curbsignal.functions.expressions import computed_once, let
 from curbsignal.functions.parsing import parse_number, parse_plain_time
 
 REVIEW_FIELDS = ["review_id", "business_id", "stars", "text", "date"]
@@ -30,7 +30,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         "text": review["text"],
         "date": parse_plain_time(review["date"]),
     }
-    parsed = feed.withColumn("_review", _only_object(F.col("payload")))
+    parsed = feed.withColumn("_review", computed_once(_only_object(F.col("payload"))))
     return parsed.withColumns(columns).drop("_review")
 
 

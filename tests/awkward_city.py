@@ -65,8 +65,16 @@ _TIMES = [
 ]
 _NOT_NUMBERS = ["unknown", "NaN", "inf", "39,95", "1e999", "40d", "0x28", *_BLANKS]
 _ZIPS = ["19104", "19104-1234", "08102", "PA 19103.0", "1910", "١٩١٠٤", None, "19999"]
-_SERVICES = ["Pothole", " POTHOLE!", "Trash / Recycling", "Café Permit", "Noise\u00a0Issue", "???", "", None]
-_SUBJECTS = ["Broken curb", "FIREWORKS noise", "leaky pipe leaky pipe", "the bin_2 ２４ request"]
+_USUAL_SUBJECTS = {
+    "Pothole": "Broken curb",
+    " POTHOLE!": "curb curb broken",
+    "Trash / Recycling": "the bin_2 ２４ request",
+    "Café Permit": "Café tables",
+    "Noise\u00a0Issue": "FIREWORKS noise",
+    "???": "leaky pipe leaky pipe",
+    "": "leaky pipe",
+    None: "Broken bin_2",
+}
 _NOTES = ["Completed", " CLOSED ", "Crew dispatched", "alley blocked"]
 _TAGS = ["Restaurants, Bars", "BARBERS", "Steakhouses", "Bakeries", "Convenience Stores", "Museums"]
 _WORDS = (
@@ -142,12 +150,13 @@ def _request(draw: random.Random) -> dict:
         pick(_NOT_NUMBERS) if draw.random() < 0.1 else pick([f"{axis}", f"\u00a0{axis:+.12e} "])
         for axis in _point(draw)
     )
+    service = pick(list(_USUAL_SUBJECTS))
     return {
         "service_request_id": _hot_key(draw, 5_000),
-        "subject": pick(_SUBJECTS * 3 + _TRICKY + _BLANKS),
+        "subject": pick([_USUAL_SUBJECTS[service]] * 40 + _TRICKY + _BLANKS),
         "status": pick(["Open", " CLOSED", None]),
         "status_notes": pick(_NOTES * 3 + _TRICKY + _BLANKS),
-        "service_name": pick(_SERVICES),
+        "service_name": service,
         "service_code": pick(["SV-1", None]),
         "agency_responsible": pick(["Roads", "ROADS", "Water", "", None]),
         "requested_datetime": pick(_TIMES),

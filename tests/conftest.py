@@ -48,6 +48,11 @@ def odd_city(tmp_path_factory) -> str:
     return awkward_city.write(tmp_path_factory.mktemp("odd_city"), awkward_city.tables())
 
 
+@pytest.fixture(scope="module", params=["small_city", "odd_city"])
+def city(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_city(tmp_path_factory) -> str:
     return awkward_city.write(tmp_path_factory.mktemp("empty_city"), {})

@@ -23,7 +23,8 @@ def city(request) -> str:
 
 @pytest.fixture(scope="module")
 def answers(spark, city):
-    return run_queries(spark, city, [name for name in catalog() if name.startswith("approx_")])
+    names = [name for name in catalog() if name.startswith("approx_")]
+    return run_queries(spark, city, [*names, "popularity_bootstrap_band"])
 
 
 def assert_is_quantile(answer: float, values: list[float], quantile: float) -> None:
@@ -83,3 +84,11 @@ def test_nearly_nearest_business(answers, city):
     for row in found:
         assert exact[row.line_no] - 1e-9 <= row.distance_miles <= min(exact[row.line_no] + 0.02, 0.5)
         assert row.nearest_primary_category == categories[row.nearest_business_id]
+
+
+def test_the_resampled_band_surrounds_the_exact_line(answers, city):
+    trend, band = run_sql(hotspots_sql.POPULARITY_TREND, city), answers["popularity_bootstrap_band"]
+    assert len(band) == (100 if trend else 0)
+    for row in band:
+        assert row.fitted == pytest.approx(trend[0]["intercept"] + trend[0]["slope"] * row.log_reviews)
+        assert row.band_low < row.fitted < row.band_high

@@ -37,20 +37,20 @@ def assert_settled(points: np.ndarray, rows: list) -> np.ndarray:
 
 
 @pytest.fixture(scope="module")
-def matches(small_city):
-    return by_line(run_sql(matching_sql.MATCH_REQUESTS, small_city))
+def matches(city):
+    return by_line(run_sql(matching_sql.MATCH_REQUESTS, city))
 
 
 @pytest.fixture(scope="module")
-def z_points(small_city):
-    scores = by_line(run_sql(clusters_sql.STANDARDIZE_MATCH_FEATURES, small_city))
+def z_points(city):
+    scores = by_line(run_sql(clusters_sql.STANDARDIZE_MATCH_FEATURES, city))
     return np.array([(row["z_latitude"], row["z_longitude"]) for row in scores])
 
 
 @pytest.fixture(scope="module")
-def answers(spark, small_city):
+def answers(spark, city):
     names = [name for name in catalog() if "cluster" in name or "theme" in name]
-    return run_queries(spark, small_city, names)
+    return run_queries(spark, city, names)
 
 
 @pytest.fixture(scope="module")
@@ -58,11 +58,11 @@ def text_clusters(answers):
     return by_line(answers["cluster_request_text"])
 
 
-def test_text_clusters_are_settled(small_city, matches, text_clusters):
+def test_text_clusters_are_settled(city, matches, text_clusters):
     places = {row["line_no"]: place for place, row in enumerate(matches)}
     assert [row["line_no"] for row in text_clusters] == list(places)
     vectors, columns = np.zeros((len(places), 1_000)), {}
-    for entry in run_sql(TEXT_WEIGHTS, small_city):
+    for entry in run_sql(TEXT_WEIGHTS, city):
         vectors[places[entry["line_no"]], columns.setdefault(entry["term"], len(columns))] = entry["weight"]
     distances = assert_settled(vectors, text_clusters)
     assert [row["squared_distance"] for row in text_clusters] == pytest.approx(distances)
@@ -111,7 +111,7 @@ def test_names_follow_content_unless_the_caller_gives_one(spark):
     assert sorted(described.collect()) == [(0, "Mine", 1), (1, "bins", 2), (2, None, 1)]
 
 
-def test_location_clusters_are_settled_and_repeatable(spark, small_city, answers, z_points):
+def test_location_clusters_are_settled_and_repeatable(spark, city, answers, z_points):
     rows = by_line(answers["cluster_locations"])
     assert_settled(z_points, rows)
     for cluster in range(5):
@@ -119,7 +119,7 @@ def test_location_clusters_are_settled_and_repeatable(spark, small_city, answers
         centre = np.mean([(row["latitude"], row["longitude"]) for row in members], axis=0)
         ((size, *stated),) = {(row["cluster_size"], row["center_lat"], row["center_lon"]) for row in members}
         assert size == len(members) and stated == pytest.approx(centre, rel=1e-12)
-    assert_same_rows(records(clusters.cluster_locations(spark, small_city)), [row.asDict() for row in rows])
+    assert_same_rows(records(clusters.cluster_locations(spark, city)), [row.asDict() for row in rows])
 
 
 def test_inertia_falls_as_clusters_are_added(answers, z_points):

@@ -10,10 +10,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from curbsignal.filesystem import Location
-from curbsignal.operators import classifiers, feature_blocks
+from curbsignal.operators import classifiers, feature_blocks, kmeans
 from curbsignal.operators.feature_blocks import dense_features, passes_over
 from curbsignal.operators.kmeans import cluster_rows, fit_kmeans
-from curbsignal.operators.linear_models import fit_linear_model, logistic_loss, squared_hinge_loss
+from curbsignal.operators.linear_models import Shape, fit_linear_model, logistic_loss, squared_hinge_loss
 from curbsignal.operators.tfidf import fit_vocabulary, tfidf_weights
 from curbsignal.operators.vectorizer import Vectorizer
 from curbsignal.queries import catalog, complaints_sql, models, requests_sql
@@ -41,7 +41,7 @@ def noisy_classes(spark):
 
 def test_logistic_regression_finds_the_same_optimum_as_mllib(noisy_classes):
     examples, _, _, weights = noisy_classes
-    ours = fit_linear_model(examples, (300, 3, 4), logistic_loss, tolerance=1e-10).coefficients
+    ours = fit_linear_model(examples, Shape(300, 3, 4), logistic_loss, tolerance=1e-10).coefficients
     estimator = LogisticRegression(
         regParam=1 / weights.sum(), standardization=False, weightCol="weight", tol=1e-10
     )
@@ -52,7 +52,7 @@ def test_logistic_regression_finds_the_same_optimum_as_mllib(noisy_classes):
 
 def test_no_nudge_improves_the_svm(noisy_classes):
     examples, points, labels, weights = noisy_classes
-    best = fit_linear_model(examples, (300, 3, 4), squared_hinge_loss, tolerance=1e-10).coefficients
+    best = fit_linear_model(examples, Shape(300, 3, 4), squared_hinge_loss, tolerance=1e-10).coefficients
 
     def objective(coefficients: np.ndarray) -> float:
         margins = (2 * np.eye(3)[labels] - 1) * (points @ coefficients[:, :-1].T + coefficients[:, -1])
@@ -63,11 +63,16 @@ def test_no_nudge_improves_the_svm(noisy_classes):
     assert all(objective(best + nudge) > objective(best) for nudge in nudges)
 
 
-def test_sums_from_many_tasks_are_added_up_in_stages(spark, monkeypatch):
+def test_sums_from_many_tasks_are_added_in_stages_and_survive_losing_the_cache(spark, monkeypatch):
+    def weighted_sum(block):
+        return np.array([block.weights @ block.values])
+
     monkeypatch.setattr(feature_blocks, "_ROWS_PER_TASK", (1, 1))
     examples = spark.range(40).select(dense_features("id").alias("features"), F.lit(2).alias("weight"))
     with passes_over(examples, 40) as sum_over_blocks:
-        assert sum_over_blocks(lambda block: np.array([block.weights @ block.values])) == [1_560]
+        assert sum_over_blocks(weighted_sum) == [1_560]
+        spark.catalog.clearCache()
+        assert sum_over_blocks(weighted_sum) == [1_560]
 
 
 def test_model_vectors_equal_the_tfidf_table(spark):
@@ -125,6 +130,12 @@ def test_kmeans_recovers_planted_clusters_from_all_rows(spark):
     )
 
 
+def test_a_cluster_that_loses_all_its_rows_starts_again(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_spread_seeds", lambda *_: np.array([[0.0, 0.0], [1e6, 1e6]]))
+    (fit,) = fit_kmeans(points_frame(spark, [(0.0, 0.0), (1.0, 0.0), (9.0, 9.0)]), 2, [2], starts=1)
+    assert (fit.sizes.tolist(), fit.inertia) == ([2, 1], 0.5)
+
+
 def test_kmeans_with_few_distinct_points_numbers_ties_by_first_row(spark):
     points = points_frame(spark, [(5.0, 5.0), (0.0, 0.0), (1.0, 0.0), (1.0, 0.0)])
     found = sorted(cluster_rows(points, 2, 5).collect())
@@ -133,18 +144,18 @@ def test_kmeans_with_few_distinct_points_numbers_ties_by_first_row(spark):
 
 
 @pytest.fixture(scope="module")
-def answers(spark, small_city):
+def answers(spark, city):
     names = [name for name, query in catalog().items() if query.__module__ == models.__name__]
-    return run_queries(spark, small_city, names)
+    return run_queries(spark, city, names)
 
 
 def accuracy(rows: list, label: str) -> float:
     return np.mean([row[label] == row[f"predicted_{label}"] for row in rows if row["split"] == "test"])
 
 
-def test_the_request_classifier_and_its_report(answers, small_city):
+def test_the_request_classifier_and_its_report(answers, city):
     rows = answers["classify_requests"]
-    described = run_sql(requests_sql.REQUEST_SEVERITY, small_city)
+    described = run_sql(requests_sql.REQUEST_SEVERITY, city)
     assert {row["line_no"]: row["full_text"] for row in rows} == {
         row["line_no"]: row["full_text"] for row in described
     }
@@ -168,8 +179,8 @@ def test_the_request_classifier_and_its_report(answers, small_city):
             assert line["support"] in (math.floor(fifth), math.ceil(fifth))
 
 
-def test_topic_models_share_a_split_and_beat_the_commonest_topic(answers, small_city):
-    topics = {row["line_no"]: row["category"] for row in run_sql(complaints_sql.LABEL_COMPLAINTS, small_city)}
+def test_topic_models_share_a_split_and_beat_the_commonest_topic(answers, city):
+    topics = {row["line_no"]: row["category"] for row in run_sql(complaints_sql.LABEL_COMPLAINTS, city)}
     split = {row.line_no: row.split for row in answers["split_complaints"]}
     support = Counter(topic for line_no, topic in topics.items() if split[line_no] == "test")
     comparison = answers["train_complaint_models"]
@@ -181,7 +192,7 @@ def test_topic_models_share_a_split_and_beat_the_commonest_topic(answers, small_
     }.items():
         assert {row["line_no"]: row["category"] for row in rows} == topics
         assert {row["line_no"]: row["split"] for row in rows} == split
-        assert accuracy(rows, "category") > 2 * max(support.values()) / support.total()
+        assert 1 - accuracy(rows, "category") < 0.75 * (1 - max(support.values()) / support.total())
 
         lines = [line for line in comparison if line["model"] == model]
         assert {line["category"]: line["support"] for line in lines if line["support"]} == support

@@ -105,6 +105,13 @@ def test_a_replay_comes_in_rising_batches_and_many_keys_are_salted(data, tmp_pat
     assert len(batches) == 4 and sum(batches, []) == sorted(row.line_no for row in expected)
 
 
+def test_records_without_line_numbers_stop_the_stream(spark, data, folder):
+    inbox = f"{folder.path}/inbox"
+    data.read(REVIEWS).drop("line_no").write.parquet(inbox)
+    with pytest.raises(StreamingQueryException, match="has no line_no"):
+        await_all(reviews.ingest_reviews(read_stream(spark, REVIEWS, inbox), data.clean_businesses(), folder))
+
+
 def test_json_reviews_are_ingested_from_the_command_line(data, folder):
     inbox = f"{folder.path}/inbox"
     write_json_lines(data.read(REVIEWS), inbox)
