@@ -62,6 +62,10 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
 
+    def remove(self) -> None:
+        """Remove a scratch folder that this application made, with all that is in it."""
+        self._file_system.delete(self._hadoop_path, True)
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -15,6 +15,7 @@ from curbsignal.execution import run_together
 from curbsignal.filesystem import Location
 from curbsignal.functions.expressions import constant_rows
 from curbsignal.jobs.definitions import JOBS, Job, Run, Settings
+from curbsignal.scratch import scratch_scope
 from curbsignal.sources.folders import InputFolder, OutputFolder
 
 log = logging.getLogger(__name__)
@@ -105,7 +106,8 @@ def _run_unless_finished(run: Run, name: str) -> bool:
         return False
     log.info("%s is running", name)
     receipt.write_text("")
-    JOBS[name].work(run, run.outputs(name))
+    with scratch_scope(folder.spark):
+        JOBS[name].work(run, run.outputs(name))
     receipt.write_text(state())
     return True
 

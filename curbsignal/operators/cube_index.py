@@ -22,6 +22,9 @@ from curbsignal.scratch import materialize
 
 LEAF_SIZE = 256
 
+# A level that is counted to have at most this many cubes (some 50 MB) is broadcast.
+MAX_BROADCAST_CUBES = 300_000
+
 # Far more than the rounding error of a position. Bounds are widened by it before they prune.
 SLACK_MILES = 1e-9
 
@@ -36,10 +39,10 @@ _LEVELS_PER_CENSUS = 4
 
 @dataclass(frozen=True)
 class CubeIndex:
-    """Places with their positions, and the level at which no cube is crowded any more."""
+    """Places with their positions, and the number of occupied cubes from level 0 to the leaves."""
 
     places: DataFrame
-    leaf_level: int
+    cube_counts: Sequence[int]
 
     @classmethod
     def build(cls, places: DataFrame, leaf_size: int = LEAF_SIZE) -> CubeIndex:
@@ -51,7 +54,12 @@ class CubeIndex:
             {"latitude": "_place_latitude", "longitude": "_place_longitude"}
         )
         stored = materialize(positioned, "places")
-        return cls(stored, _first_uncrowded_level(stored, leaf_size))
+        return cls(stored, _count_cubes_until_uncrowded(stored, leaf_size))
+
+    @property
+    def leaf_level(self) -> int:
+        """The first level at which no cube is crowded."""
+        return len(self.cube_counts) - 1
 
     @property
     def payload(self) -> list[str]:
@@ -70,7 +78,9 @@ class CubeIndex:
         """
         cubes = self.places.groupBy(cube_of(xyz("_place"), level).alias("_child"))
         parent = cube_of([F.col("_child")[axis] for axis in AXES], parent_level - level)
-        return cubes.agg(*bounding_box(), *summaries).withColumn("_parent", parent)
+        boxes = cubes.agg(*bounding_box(), *summaries).withColumn("_parent", parent)
+        is_small = level <= self.leaf_level and self.cube_counts[max(level, 0)] <= MAX_BROADCAST_CUBES
+        return F.broadcast(boxes) if is_small else boxes
 
     def leaves(self, parent_level: int) -> DataFrame:
         """The places themselves, each with the cube (``_parent``) that holds it."""
@@ -142,14 +152,16 @@ def _length(components: Iterable[Column]) -> Column:
     return F.sqrt(F.pow(x, 2) + F.pow(y, 2) + F.pow(z, 2))
 
 
-def _first_uncrowded_level(places: DataFrame, leaf_size: int) -> int:
-    """Count the places per cube for a few levels at a time; the first few usually settle it."""
-    place = xyz("_place")
+def _count_cubes_until_uncrowded(places: DataFrame, leaf_size: int) -> list[int]:
+    """Take a census of a few levels at a time; the first usually reaches the leaves."""
+    counts, place = [], xyz("_place")
     for first in range(0, _LAST_LEVEL, _LEVELS_PER_CENSUS):
-        cubes = [cube_of(place, first + step) for step in range(_LEVELS_PER_CENSUS)]
-        sizes = places.select(F.posexplode(F.array(*cubes))).groupBy("pos", "col").count()
-        crowded = sizes.where(F.col("count") > leaf_size)
-        crowded_levels = crowded.agg(F.max("pos") + 1).first()[0] or 0
-        if crowded_levels < _LEVELS_PER_CENSUS:
-            return first + crowded_levels
-    return _LAST_LEVEL
+        cubes = F.array(*(cube_of(place, first + step) for step in range(_LEVELS_PER_CENSUS)))
+        sizes = places.select(F.posexplode(cubes).alias("step", "cube")).groupBy("step", "cube").count()
+        for _, occupied, fullest in sorted(sizes.groupBy("step").agg(F.count("*"), F.max("count")).collect()):
+            counts.append(occupied)
+            if fullest <= leaf_size:
+                return counts
+        if not counts:
+            return [0]
+    return counts

@@ -1,6 +1,6 @@
 """Exact nearest-place and within-radius joins over a :class:`CubeIndex`.
 
-Each level of the index is one equi-join on cubes. While a level is small Spark broadcasts it, and the
+Each level of the index is one equi-join on cubes. While a level is small it is broadcast, and the
 points never move. Beyond that both sides are shuffled, and since no side is already partitioned by
 the join key, adaptive execution is free to split the cubes in which points pile up.
 """

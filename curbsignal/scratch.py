@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from curbsignal.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_PROPERTY = "curbsignal.scratchScope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach; only a local session may leave it unset."""
@@ -25,14 +29,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A new, unused location that lasts until the Spark application ends."""
-    root = _application_folder(shared_folder(spark), spark.sparkContext.applicationId)
-    folder = Location(spark, root)
+    """A new, unused location that lasts until its :func:`scratch_scope`, or the application, ends."""
+    context = spark.sparkContext
+    root = context.getLocalProperty(_SCOPE_PROPERTY)
+    folder = Location(spark, root or _application_folder(shared_folder(spark), context.applicationId))
     if not folder.exists():
         folder.create_until_exit()
     return folder / f"{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new scratch folder of its own, and remove that folder when the block ends.
+
+    It covers this thread and the actions that it runs together. No result that outlives the block
+    may depend on a table that was materialised inside it.
+    """
+    context, own = spark.sparkContext, scratch_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, own.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        own.remove()
+
+
 @cache
 def _application_folder(shared: str, application_id: str) -> str:
     return f"{shared.rstrip('/')}/curbsignal-{application_id}-{uuid.uuid4().hex[:12]}"

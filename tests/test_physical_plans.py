@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbsignal.functions.expressions import uniform_draw
 from curbsignal.functions.geo import COORDINATES
+from curbsignal.operators import cube_index
 from curbsignal.operators.cube_index import CubeIndex
 from curbsignal.operators.joins import lookup_join
 from curbsignal.operators.ranking import keep_first
@@ -39,12 +40,13 @@ def test_a_hot_key_is_split_even_between_steps_on_the_same_key(spark, facts):
         assert executed_plan(totals).count("skew=true") == 2
 
 
-def test_a_crowded_block_is_split_when_the_index_cannot_be_broadcast(spark, facts):
+def test_a_crowded_block_is_split_when_the_index_cannot_be_broadcast(spark, facts, monkeypatch):
     def scattered(rows, width):
         return rows.withColumns(
             {axis: uniform_draw("line_no", seed=seed) * width for seed, axis in enumerate(COORDINATES)}
         )
 
+    monkeypatch.setattr(cube_index, "MAX_BROADCAST_CUBES", 0)
     points = scattered(facts, F.when(F.col("key") == 0, 0.001).otherwise(1.0))
     places = scattered(spark.range(2_000).toDF("line_no"), 1.0).withColumnRenamed("line_no", "place")
     # Every point tries eight cubes, so a crowded cube stands out only among many partitions.

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from curbsignal.scratch import materialize, shared_folder
+from curbsignal.execution import run_together
+from curbsignal.scratch import materialize, scratch_scope, shared_folder
 from curbsignal.sources.files import read_csv, write_csv
 from curbsignal.sources.folders import InputFolder
 from curbsignal.sources.incremental import IncrementalTable
@@ -149,6 +150,19 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scratch_scope_removes_its_own_tables_only(spark):
+    def stored_file() -> Path:
+        (file,) = materialize(spark.range(1, numPartitions=1), "numbers").inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    before = stored_file()
+    with scratch_scope(spark):
+        inside = [stored_file(), *run_together(spark, [stored_file])]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and stored_file().parents[1] == before.parents[1]
+
+
 def test_only_a_local_session_may_go_without_a_shared_folder():
     def session(master: str) -> SimpleNamespace:
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=str))

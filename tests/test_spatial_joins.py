@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from curbsignal.operators import cube_index
 from curbsignal.operators.cube_index import CubeIndex, cube_of, xyz
 from curbsignal.operators.spatial_joins import nearest_join, thin_places, totals_within_radius
 from curbsignal.plans import matching
@@ -70,7 +71,8 @@ def test_the_nearest_place_is_the_true_one(world, radius):
     ]
 
 
-def test_the_search_is_as_exact_when_nothing_can_be_broadcast(spark, world):
+def test_the_search_is_as_exact_when_nothing_can_be_broadcast(spark, world, monkeypatch):
+    monkeypatch.setattr(cube_index, "MAX_BROADCAST_CUBES", 0)
     points, index, distances = world
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = sorted(nearest_join(points, index, "place", 0.5).collect())
