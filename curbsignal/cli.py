@@ -5,9 +5,11 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from curbsignal.jobs.definitions import JOBS, Settings
 from curbsignal.jobs.loads import MatchTable, RequestTable
@@ -22,22 +24,32 @@ from curbsignal.streaming.folders import StreamFolder, await_all, read_stream
 
 _WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json_lines}
 
-# Each streaming job: what arrives, how it starts, and what it needs from the fixed tables.
+
+class _StreamJob(NamedTuple):
+    """What arrives, how the job starts, and what else it is given from the fixed tables."""
+
+    source: schemas.Source
+    start: Callable[..., list[StreamingQuery]]
+    needs: Sequence[Callable[[CityData], object]] = ()
+
+
 _STREAMS = {
-    "ingest_reviews": (schemas.REVIEWS, reviews.ingest_reviews, [CityData.clean_businesses]),
-    "feed_sentiment": (
-        schemas.REVIEW_FEED,
-        reviews.score_feed,
-        [CityData.clean_businesses, CityData.lexicon],
+    "ingest_reviews": _StreamJob(schemas.REVIEWS, reviews.ingest_reviews, [CityData.clean_businesses]),
+    "feed_sentiment": _StreamJob(
+        schemas.REVIEW_FEED, reviews.score_feed, [CityData.clean_businesses, CityData.lexicon]
+    ),
+    "complaint_topics": _StreamJob(
+        schemas.REVIEWS, reviews.count_complaint_topics, [CityData.clean_businesses]
+    ),
+    "clean_requests": _StreamJob(schemas.SERVICE_REQUESTS, requests.clean_requests),
+    "match_requests": _StreamJob(
+        schemas.SERVICE_REQUESTS, requests.match_arrivals, [CityData.business_index]
+    ),
+    "cell_density": _StreamJob(
+        schemas.SERVICE_REQUESTS, requests.track_cell_density, [CityData.business_index]
     ),
-    "complaint_topics": (schemas.REVIEWS, reviews.count_complaint_topics, [CityData.clean_businesses]),
-    "clean_requests": (schemas.SERVICE_REQUESTS, requests.clean_requests, []),
-    "match_requests": (schemas.SERVICE_REQUESTS, requests.match_arrivals, [CityData.business_index]),
-    "cell_density": (schemas.SERVICE_REQUESTS, requests.track_cell_density, [CityData.business_index]),
-    "classify_requests": (
-        schemas.REQUEST_EXPORTS,
-        requests.classify_exports,
-        [lambda data: data.service_classifier],
+    "classify_requests": _StreamJob(
+        schemas.REQUEST_EXPORTS, requests.classify_exports, [lambda data: data.service_classifier]
     ),
 }
 
@@ -139,10 +151,11 @@ def _query(options: argparse.Namespace) -> None:
 def _list(_: argparse.Namespace) -> None:
     sections = {
         "Batch jobs": {name: job.work for name, job in JOBS.items()},
-        "Streaming jobs": {name: start for name, (_, start, _) in _STREAMS.items()},
+        "Streaming jobs": {name: job.start for name, job in _STREAMS.items()},
         "Queries": catalog(),
     }
+    lines = []
     for title, functions in sections.items():
-        print(f"{title}:")
-        for name, function in functions.items():
-            print(f"  {name}: {function.__doc__.splitlines()[0]}")
+        lines.append(f"{title}:")
+        lines += [f"  {name}: {function.__doc__.splitlines()[0]}" for name, function in functions.items()]
+    print("\n".join(lines))

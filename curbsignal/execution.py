@@ -32,11 +32,13 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by high-cardinality ``keys`` over all cores, ahead of work that is heavy per row.
 
-    Adaptive execution sizes partitions by their bytes, and would put small rows into few tasks.
+    Adaptive execution would put small rows into few tasks. Here there is a partition for each
+    estimated megabyte, up to the session's shuffle partitions, and at least one per core.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    megabytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) // 2**20
+    wanted = min(megabytes, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
 
 
 def use_all_cores(scanned: DataFrame) -> DataFrame:

@@ -50,5 +50,8 @@ def point_wkt(longitude: Column | str, latitude: Column | str) -> Column:
 
 
 def snap_coordinate(degrees: Column, decimals: int = 3) -> Column:
-    """A coordinate in whole units of ``10 ** -decimals`` degrees, halves going to the even one."""
-    return F.rint(degrees * float(10**decimals)).cast("int")
+    """A coordinate in whole units of ``10 ** -decimals`` degrees, halves going to the even one.
+
+    A value so far out of range that it has no such number gives null.
+    """
+    return F.rint(degrees * float(10**decimals)).try_cast("int")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +21,27 @@ from curbsignal.sources.folders import InputFolder, OutputFolder
 
 log = logging.getLogger(__name__)
 
-# The main results: the job that stores each, how it is read back, and the names that it lies under.
-_CSV, _TABLE = OutputFolder.read_csv, OutputFolder.read_table
+
+class _Stored(NamedTuple):
+    """The job that stores a main result, and the CSV or Parquet outputs that make it up."""
+
+    job: str
+    csv: Sequence[str] = ()
+    tables: Sequence[str] = ()
+
+
 _MAIN_RESULTS = {
-    "clean_requests": ("clean_requests", _CSV, ["clean_requests"]),
-    "clean_businesses": ("clean_businesses", _CSV, ["clean_businesses"]),
-    "clean_checkins": ("clean_checkins", _CSV, ["clean_checkins"]),
-    "clean_reviews": ("clean_reviews", _TABLE, ["clean_reviews"]),
-    "score_review_sentiment": ("score_review_sentiment", _TABLE, ["scored_reviews"]),
-    "mine_complaints": ("mine_complaints", _CSV, ["complaint_keywords", "complaint_phrases"]),
-    "label_complaints": ("label_complaints", _CSV, ["labelled_complaints"]),
-    "normalize_businesses": ("normalize_businesses", _CSV, ["normalized_businesses"]),
-    "match_requests": ("match_requests", _CSV, ["matches"]),
-    "top_hotspots": ("hotspot_report", _CSV, ["top_hotspots"]),
-    "cluster_request_text": ("cluster_report", _CSV, ["request_clusters"]),
+    "clean_requests": _Stored("clean_requests", csv=["clean_requests"]),
+    "clean_businesses": _Stored("clean_businesses", csv=["clean_businesses"]),
+    "clean_checkins": _Stored("clean_checkins", csv=["clean_checkins"]),
+    "clean_reviews": _Stored("clean_reviews", tables=["clean_reviews"]),
+    "score_review_sentiment": _Stored("score_review_sentiment", tables=["scored_reviews"]),
+    "mine_complaints": _Stored("mine_complaints", csv=["complaint_keywords", "complaint_phrases"]),
+    "label_complaints": _Stored("label_complaints", csv=["labelled_complaints"]),
+    "normalize_businesses": _Stored("normalize_businesses", csv=["normalized_businesses"]),
+    "match_requests": _Stored("match_requests", csv=["matches"]),
+    "top_hotspots": _Stored("hotspot_report", csv=["top_hotspots"]),
+    "cluster_request_text": _Stored("cluster_report", csv=["request_clusters"]),
 }
 
 
@@ -71,11 +79,12 @@ def run_jobs(
 def stored_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The number of records that each main result of a finished run holds when it is read back."""
 
-    def count(job: str, read: Callable, names: list[str]) -> int:
-        outputs = OutputFolder(spark, (Location(spark, str(output_dir)) / job).path)
-        return sum(read(outputs, name).count() for name in names)
+    def count(stored: _Stored) -> int:
+        outputs = OutputFolder(spark, f"{output_dir}/{stored.job}")
+        parts = [*map(outputs.read_csv, stored.csv), *map(outputs.read_table, stored.tables)]
+        return sum(part.count() for part in parts)
 
-    counts = run_together(spark, [partial(count, *where) for where in _MAIN_RESULTS.values()])
+    counts = run_together(spark, [partial(count, stored) for stored in _MAIN_RESULTS.values()])
     return constant_rows(spark, zip(_MAIN_RESULTS, counts), "output_name string, row_count bigint")
 
 

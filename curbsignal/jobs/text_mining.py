@@ -40,7 +40,7 @@ def mine_complaints(
             partial(_report_complaint_share, reviews, outputs),
         ],
     )
-    return _as_scored_terms(keywords).unionByName(_as_scored_terms(phrases))
+    return _as_scored_terms("keyword", keywords).unionByName(_as_scored_terms("phrase", phrases))
 
 
 def label_complaints(reviews: DataFrame, outputs: OutputFolder) -> DataFrame:
@@ -64,8 +64,6 @@ def _report_complaint_share(reviews: DataFrame, outputs: OutputFolder) -> None:
     outputs.report("complaints", reviews_loaded=loaded, complaints_kept=kept)
 
 
-def _as_scored_terms(rows: DataFrame) -> DataFrame:
-    kind, score = rows.columns
-    return rows.select(
-        F.lit(kind).alias("kind"), F.col(kind).alias("term"), F.col(score).cast("double").alias("score")
-    )
+def _as_scored_terms(kind: str, term_and_score: DataFrame) -> DataFrame:
+    scored = term_and_score.toDF("term", "score")
+    return scored.select(F.lit(kind).alias("kind"), "term", F.col("score").cast("double"))

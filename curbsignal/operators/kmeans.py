@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ _SAME_POINT = 1e-13
 class Clustering:
     """A row belongs to the nearest of ``centres``; ``means`` and ``sizes`` describe those groups.
 
-    ``inertia`` sums every row's squared distance to the nearest of ``means``.
+    ``inertia`` sums every row's squared distance to the nearest of ``means``, once the run has settled.
     """
 
     centres: np.ndarray
@@ -46,6 +46,20 @@ class Clustering:
     inertia: float = math.inf
 
 
+class _Totals(NamedTuple):
+    """Per mean, sums over the rows that are nearest to it; ``strays`` belonged to another cluster."""
+
+    sizes: np.ndarray
+    inertia: np.ndarray
+    strays: np.ndarray
+    vector_sums: np.ndarray
+
+    @classmethod
+    def from_table(cls, table: np.ndarray) -> _Totals:
+        """Undo ``np.column_stack``, in which form totals are added up across tasks."""
+        return cls(*table[:, :3].T, table[:, 3:])
+
+
 def fit_kmeans(
     rows: DataFrame,
     width: int,
@@ -146,40 +160,46 @@ def _settle(
 ) -> list[Clustering]:
     """Lloyd's iteration for all runs at once. A run is measured one last time before it stops."""
     runs = [Clustering(centres, centres, np.zeros(len(centres))) for centres in seeds]
-    moving = list(range(len(runs)))
     for iteration in range(max_iterations + 1):
-        pairs = [(runs[index].centres, runs[index].means) for index in moving]
-        totals = sum_over_blocks(partial(_cluster_totals, pairs=pairs))
-        ends = np.cumsum([len(means) for _, means in pairs])
-        for index, table in zip(moving.copy(), np.split(totals, ends[:-1])):
-            run, (sizes, inertia, strays) = runs[index], table[:, :3].T
-            settled = run.sizes.all() and strays.sum() <= SETTLED_SHARE * sizes.sum()
-            if settled or iteration == max_iterations:
-                runs[index] = replace(run, inertia=float(inertia.sum()))
-                moving.remove(index)
-            else:
-                runs[index] = Clustering(run.means, _new_means(table[:, 3:], sizes, sample), sizes)
+        moving = {index: run for index, run in enumerate(runs) if math.isinf(run.inertia)}
         if not moving:
             break
+        measured = _measure_runs(list(moving.values()), sum_over_blocks)
+        for (index, run), totals in zip(moving.items(), measured):
+            settled = run.sizes.all() and totals.strays.sum() <= SETTLED_SHARE * totals.sizes.sum()
+            if settled or iteration == max_iterations:
+                runs[index] = replace(run, inertia=float(totals.inertia.sum()))
+            else:
+                runs[index] = Clustering(run.means, _new_means(totals, sample), totals.sizes)
     return runs
 
 
-def _cluster_totals(block: Block, pairs: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """One line per mean of each run: its weight, inertia, newly gained weight and vector sum."""
-    tables = []
-    for centres, means in pairs:
-        distances = _squared_distances(block, means)
-        nearest = distances.argmin(axis=0)
-        strayed = nearest != _squared_distances(block, centres).argmin(axis=0)
-        members = (np.arange(len(means))[:, None] == nearest) * block.weights
-        figures = members.sum(axis=1), members @ distances.min(axis=0), members @ strayed
-        tables.append(np.column_stack([*figures, block.combine_rows(members, means.shape[1])]))
-    return np.vstack(tables)
+def _measure_runs(runs: Sequence[Clustering], sum_over_blocks: SumOverBlocks) -> list[_Totals]:
+    """The totals of all ``runs``, from one pass."""
+    pairs = [(run.centres, run.means) for run in runs]
+
+    def measure(block: Block) -> np.ndarray:
+        return np.vstack([np.column_stack(_block_totals(block, *pair)) for pair in pairs])
+
+    ends = np.cumsum([len(run.means) for run in runs])
+    return [_Totals.from_table(table) for table in np.split(sum_over_blocks(measure), ends[:-1])]
+
+
+def _block_totals(block: Block, centres: np.ndarray, means: np.ndarray) -> _Totals:
+    distances = _squared_distances(block, means)
+    nearest = distances.argmin(axis=0)
+    members = (np.arange(len(means))[:, None] == nearest) * block.weights
+    return _Totals(
+        sizes=members.sum(axis=1),
+        inertia=members @ distances.min(axis=0),
+        strays=members @ (nearest != _squared_distances(block, centres).argmin(axis=0)),
+        vector_sums=block.combine_rows(members, means.shape[1]),
+    )
 
 
-def _new_means(sums: np.ndarray, sizes: np.ndarray, sample: Block) -> np.ndarray:
+def _new_means(totals: _Totals, sample: Block) -> np.ndarray:
     """The clusters' means; one that has lost all its rows restarts at the loneliest sample point."""
-    means, placed = sums / np.maximum(sizes, 1)[:, None], sizes > 0
+    means, placed = totals.vector_sums / np.maximum(totals.sizes, 1)[:, None], totals.sizes > 0
     for empty in np.flatnonzero(~placed):
         loneliest = _squared_distances(sample, means[placed]).min(axis=0).argmax(keepdims=True)
         means[empty], placed[empty] = _dense_rows(sample, loneliest, means.shape[1])[0], True

@@ -98,10 +98,9 @@ def bootstrap_band(
         fitted_value(F.col("_line"), F.col(x)).alias("fitted"),
         fitted_value(F.col("_other"), F.col(x)).alias("_height"),
     )
-    return heights.groupBy("grid_index", x, "fitted").agg(
-        F.percentile("_height", BAND_QUANTILES[0]).alias("band_low"),
-        F.percentile("_height", BAND_QUANTILES[1]).alias("band_high"),
-    )
+    band = F.percentile("_height", list(BAND_QUANTILES))
+    per_step = heights.groupBy("grid_index", x, "fitted")
+    return per_step.agg(band[0].alias("band_low"), band[1].alias("band_high"))
 
 
 def with_z_scores(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:

@@ -37,10 +37,9 @@ def prepare_matches(matches: DataFrame) -> DataFrame:
 
     Rows without numeric coordinates are dropped, and missing business facts are filled.
     """
+    to_number = {"string": parse_number, "double": nan_to_null}
     numbers = {
-        name: parse_number(name) if kind == "string" else nan_to_null(F.col(name).cast("double"))
-        for name, kind in matches.dtypes
-        if name in _NUMERIC and kind != "bigint"
+        name: to_number[kind](name) for name, kind in matches.dtypes if name in _NUMERIC and kind in to_number
     }
     return fill_business_facts(matches.withColumns(numbers).dropna(subset=list(COORDINATES)))
 
@@ -135,10 +134,14 @@ def popularity_bootstrap_band(per_business: DataFrame) -> DataFrame:
     return bootstrap_band(points, "business_id", "log_reviews", "log_complaints")
 
 
+def small_cell() -> list[Column]:
+    """The cell of a thousandth of a degree that a row lies in, as ``lat_cell`` and ``lon_cell``."""
+    return [snap_coordinate(F.col(axis)).alias(name) for name, axis in zip(SMALL_CELL, COORDINATES)]
+
+
 def cell_business_counts(matches: DataFrame) -> DataFrame:
-    """Requests with a case number, per cell of a thousandth of a degree and nearest business."""
-    cell = [snap_coordinate(F.col(axis)).alias(name) for name, axis in zip(SMALL_CELL, COORDINATES)]
-    pairs = matches.groupBy(*cell, NEAREST_ID)
+    """Requests with a case number, per small cell and nearest business."""
+    pairs = matches.groupBy(*small_cell(), NEAREST_ID)
     return pairs.agg(F.count("service_request_id").alias("complaint_count"))
 
 

@@ -53,9 +53,8 @@ class IncrementalTable:
 
     def compact(self) -> None:
         """Fold all loads into one snapshot, so that readers no longer open or merge them."""
-        commits = self._commits()
         if len(self._current_folders()) > 1:
-            self._write(self.read(), max(commits), _SNAPSHOT)
+            self._write(self.read(), max(self._commits()), _SNAPSHOT)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with ``matching`` on its (key) columns."""
@@ -63,21 +62,19 @@ class IncrementalTable:
         if not folders:
             raise FileNotFoundError(f"{self.root.path} has no committed load.")
         reader = self.spark.read.schema(self.spark.read.parquet(folders[0]).schema)
-
-        def scan(paths: Sequence[str]) -> DataFrame:
-            rows = reader.parquet(*paths)
-            if matching is None:
-                return rows
-            return lookup_join(rows, matching, matching.columns, "left_semi", nulls_match=True)
-
+        rows = reader.parquet(*folders)
+        if matching is not None:
+            wanted = lookup_join(rows, matching, matching.columns, "left_semi", nulls_match=True)
+            return self._latest(wanted)
         if not self.key or len(folders) == 1:
-            return scan(folders).drop(_LOAD)
+            return rows.drop(_LOAD)
         # The first load is usually the bulk of the table, so it is filtered rather than sorted.
-        changes = scan(folders[1:])
-        unchanged = lookup_join(
-            scan(folders[:1]), changes.select(*self.key), self.key, "left_anti", nulls_match=True
-        )
-        return unchanged.unionByName(keep_first(changes, self.key, [F.desc(_LOAD)])).drop(_LOAD)
+        bulk, changes = reader.parquet(folders[0]).drop(_LOAD), self._latest(reader.parquet(*folders[1:]))
+        unchanged = lookup_join(bulk, changes.select(*self.key), self.key, "left_anti", nulls_match=True)
+        return unchanged.unionByName(changes)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return (keep_first(rows, self.key, [F.desc(_LOAD)]) if self.key else rows).drop(_LOAD)
 
     def _write(self, rows: DataFrame, load: int, kind: str) -> None:
         name = _folder_name(load, kind)

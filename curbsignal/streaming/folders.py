@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,27 +107,32 @@ class StreamFolder:
         settings = dict(_STATE_SETTINGS)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        conf = self.spark.conf
-        with _SETTINGS_LOCK:
-            before = {key: conf.get(key, None) for key in settings}
-            try:
-                for key, value in settings.items():
-                    conf.set(key, value)
-                checkpoint = f"{self.path}/checkpoints/{name}"
-                return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-            finally:
-                for key, value in before.items():
-                    if value is None:
-                        conf.unset(key)
-                    else:
-                        conf.set(key, value)
+        with _session_settings(self.spark, settings):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}")
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbsignal.execution import cached
 from curbsignal.filesystem import Location
 from curbsignal.functions.geo import COORDINATES
 from curbsignal.operators.classifiers import TextClassifier
 from curbsignal.operators.cube_index import CubeIndex
 from curbsignal.plans.classification import predict_services
-from curbsignal.plans.hotspots import SMALL_CELL, cell_business_counts, cell_totals
+from curbsignal.plans.hotspots import SMALL_CELL, cell_business_counts, cell_totals, small_cell
 from curbsignal.plans.matching import NEAREST_ID, attach_nearest, located_requests, match_requests
 from curbsignal.plans.requests import CASE_KEY, REPORT_KEY, describe_requests, standardize_requests
 from curbsignal.sources.request_exports import invalid_records, parse_exports, valid_requests
@@ -66,11 +65,11 @@ def track_cell_density(raw: DataFrame, index: CubeIndex, folder: StreamFolder) -
     cells = folder.incremental_table(CELLS, SMALL_CELL)
 
     def update_cells(batch: DataFrame, number: int) -> None:
-        with cached(cell_business_counts(match_requests(batch, index))) as counts:
-            if running.exists():
-                counts = counts.unionByName(running.read(matching=counts.select(*SMALL_CELL).distinct()))
-            summed = counts.groupBy(*pair).agg(F.sum("complaint_count").alias("complaint_count"))
-            cells.commit(cell_totals(running.commit(summed, number)), number)
+        counts = cell_business_counts(match_requests(batch, index))
+        if running.exists():
+            counts = counts.unionByName(running.read(matching=batch.select(*small_cell()).distinct()))
+        summed = counts.groupBy(*pair).agg(F.sum("complaint_count").alias("complaint_count"))
+        cells.commit(cell_totals(running.commit(summed, number)), number)
 
     return [folder.for_each_batch(CELLS, _located_stream(raw), update_cells)]
 

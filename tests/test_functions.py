@@ -84,7 +84,7 @@ def test_distances(spark):
 
 
 def test_coordinates_snap_to_even_on_halves(spark):
-    check(spark, geo.snap_coordinate, {0.0005: 0, 0.0015: 2, -0.0025: -2, 39.9526: 39953}, "double")
+    check(spark, geo.snap_coordinate, {0.0005: 0, 0.0015: 2, -0.0025: -2, 39.9526: 39953, 1e9: None}, "double")
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from curbsignal.execution import cached, collect_at_most
+from curbsignal.execution import cached, collect_at_most, spread
 from curbsignal.operators import binning, counting, ranking, splits, statistics, tfidf
 from curbsignal.operators.columns import standardize_columns
 from curbsignal.operators.evaluation import classification_report
@@ -33,6 +33,12 @@ def test_bounded_collection_refuses_rather_than_truncates(spark):
         collect_at_most(spark.range(4), 3, "numbers")
 
 
+def test_heavy_work_is_spread_by_the_size_of_the_data(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000", "spark.sql.adaptive.enabled": "false"}):
+        few, many = (spread(spark.range(size), "id").rdd.getNumPartitions() for size in (10, 2**62))
+    assert (few, many) == (spark.sparkContext.defaultParallelism, 5_000)
+
+
 def test_one_user_of_cached_rows_does_not_release_anothers(spark):
     rows = spark.range(5)
     with cached(rows) as longer:
