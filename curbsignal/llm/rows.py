@@ -36,7 +36,7 @@ def row_key(docs: DataFrame) -> Column:
 
     Operators sort, group and join these keys, and fetch the texts only once their decisions are made.
     """
-    columns = [docs[index] for index in range(len(docs.columns))]
+    columns = [F.col("`{}`".format(name.replace("`", "``"))) for name in docs.columns]
     digest = F.xxhash64(*(part for column in columns for part in (column.isNull(), column.cast("string"))))
     return F.struct(F.isnull("doc_id").alias("unnumbered"), F.col("doc_id"), digest.alias("digest"))
 
