@@ -186,7 +186,7 @@ def _by_context(grams: np.ndarray, shards: int) -> np.ndarray:
 def _counts_of_counts(counts: Counts) -> list[float]:
     """The sum of all counts, the number of n-grams, and the numbers with a count of 1, 2, 3 and 4."""
     count = counts.values[0]
-    return [count.sum(), len(count), *((count == value).sum() for value in (1, 2, 3, 4))]
+    return [count.sum(), np.count_nonzero(count), *((count == value).sum() for value in (1, 2, 3, 4))]
 
 
 def _order_below(counts: Counts) -> Iterator[Counts]:
