@@ -7,9 +7,10 @@ divided as its documents are, to the degree that they show it to be marked as to
 divided like its words, a word like its stem, and a stem like the whole training text. For class c,
 
     P(w | v) = ((count(v, w) - D) rate(v, w) + D followers(v) P(w)) / (the same summed over w)
-    P(w)     = ((predecessors(w) - D) rate(w) + D V / (V + 1))     / (the same summed over w)
+    P(w)     = predecessors(w) rate(w)                              / (the same summed over w)
 
-where a rate is the class's part of the expression relative to its part of the context.
+where a rate is the class's part of the expression relative to its part of the context, and an unknown
+word counts as one more word, with D predecessors.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ class _ClassParts:
         return _toxic_part(*self.words.lookup(hashes[None]), of_stems)
 
     def word_counts(self, predecessors: np.ndarray, part: np.ndarray) -> np.ndarray:
-        return np.maximum(predecessors - DISCOUNT, 0) * _rates(part, self.overall)
+        return np.maximum(predecessors, DISCOUNT) * _rates(part, self.overall)
 
     def pair_counts(self, values: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         occurrences, documents, toxic = values
@@ -70,9 +71,8 @@ class _ClassParts:
         yield Counts(pairs.keys[1:], np.vstack([one, nothing, nothing, nothing]))
         yield Counts(pairs.keys[:1], np.vstack([nothing, one, np.rint(shares * _UNIT).astype(np.uint64)]))
 
-    def backoff_totals(self, words: Counts) -> list[float]:
-        counts = self.word_counts(words.values[0], self.of_words(words.keys[0]))
-        return [*counts.sum(axis=1), np.count_nonzero(words.values[0])]
+    def backoff_totals(self, words: Counts) -> np.ndarray:
+        return self.word_counts(words.values[0], self.of_words(words.keys[0])).sum(axis=1)
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ class ToxicityModel:
     pairs: HashTable
     backoff: HashTable
     word_totals: tuple[float, float]
-    vocabulary_size: float
+    documents: int
     toxic_prior: float
     mean_tokens: float
 
@@ -92,9 +92,7 @@ class ToxicityModel:
         hashes, (before, own) = _word_keys(words), _pair_codes(words)
         part = self.parts.of_words(hashes)
         predecessors, followers, *following = self.backoff.lookup(hashes[None])
-        spare = DISCOUNT * max(self.vocabulary_size, 1)
-        alone = self.parts.word_counts(predecessors, part) + spare / (self.vocabulary_size + 1)
-        alone /= np.array(self.word_totals)[:, None] + spare
+        alone = self.parts.word_counts(predecessors, part) / (np.array(self.word_totals)[:, None] + DISCOUNT)
 
         held_back = np.where(followers > 0, DISCOUNT * followers, 1.0)
         total = np.array(following) / _UNIT + held_back
@@ -144,7 +142,7 @@ def train_toxicity_model(
         pairs.table,
         backoff.table,
         word_totals=(backoff.total(0), backoff.total(1)),
-        vocabulary_size=backoff.total(2),
+        documents=rows,
         toxic_prior=toxic / (rows + 1),
         mean_tokens=pairs.total(0) / max(rows, 1),
     )
