@@ -20,6 +20,9 @@ UNDETERMINED = "und"
 
 _EXCERPT_CHARS = 256
 
+# A long text would mostly be packed against itself. In pieces, all of it depends on the dictionary alike.
+_PIECE_BYTES = 512
+
 
 def train_dictionaries(
     docs: DataFrame, excerpts_per_language: int = 512, max_languages: int = 500
@@ -71,7 +74,7 @@ class _Identifier:
         contents = [*self.dictionaries.values(), b"", b""][: max(len(self.dictionaries), 2)]
         self.compressors = self.compressors or [_compressor(content) for content in contents]
         encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        sizes = np.array([[len(each.compress(text)) for text in encoded] for each in self.compressors])
+        sizes = np.array([[_packed_size(text, each) for text in encoded] for each in self.compressors])
 
         names = np.array(list(self.dictionaries) or [UNDETERMINED], object)
         winner = sizes[: len(names)].argmin(axis=0)
@@ -83,6 +86,11 @@ class _Identifier:
         return {"closest_lang": closest, "margin": margin, "lang_pred": accepted}
 
 
+def _packed_size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    pieces = (text[start : start + _PIECE_BYTES] for start in range(0, len(text) or 1, _PIECE_BYTES))
+    return sum(map(len, map(compressor.compress, pieces)))
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """A compressor that finds matches of four bytes and spends no bytes on magic numbers or sizes."""
     parameters = zstandard.ZstdCompressionParameters(
