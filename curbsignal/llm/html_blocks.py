@@ -23,16 +23,18 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td",
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,}")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element; ``names`` joins its class, id and role."""
+    """A block-level or hidden element; ``names`` joins its class, id and role."""
 
     tag: str
     names: str
     parent: Element | None
+    hidden: bool = False
 
 
 class Block(NamedTuple):
@@ -46,7 +48,7 @@ class Block(NamedTuple):
 def parse_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """A page's elements, parents first, and its blocks in order. Broken markup is no error."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub("&#xFFFD", html))
     reader.close()
     reader.end_block()
     return reader.elements, reader.blocks
@@ -57,37 +59,35 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.current = Element("html", "", None)
         self.elements, self.blocks, self.open_tags = [self.current], [], Counter()
-        self.pieces, self.link_chars, self.in_link = [], 0, False
-        self.unseen_tag, self.unseen_depth = "", 0
+        self.pieces, self.owner, self.link_chars, self.in_link = [], self.current, 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.unseen_depth:
-            self.unseen_depth += tag == self.unseen_tag
-            return
-        values = dict(attrs)
-        hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style") or "")
-        if tag in _UNSEEN or hidden and tag not in _VOID and tag not in ("html", "body"):
-            self.unseen_tag, self.unseen_depth = tag, 1
-        elif tag in _INLINE:
-            self.in_link = "href" in values if tag == "a" else self.in_link
-        else:
+        values, is_block = dict(attrs), tag not in _INLINE and tag not in _UNSEEN
+        if tag == "a":
+            self.in_link = "href" in values
+        while is_block and self.current.tag in ("p", "head", *_ENDED_BY.get(tag, ())):
+            self._close()
+        if is_block and not self.current.hidden:
             self.end_block()
-            if tag not in _VOID:
-                self._open(tag, " ".join(filter(None, map(values.get, _NAMING_ATTRIBUTES))))
+        concealed = "hidden" in values or "style" in values and _HIDING_STYLE.search(values["style"] or "")
+        hidden = self.current.hidden or tag in _UNSEEN or bool(concealed) and tag not in ("html", "body")
+        if (is_block or hidden) and tag not in _VOID:
+            names = " ".join(filter(None, map(values.get, _NAMING_ATTRIBUTES)))
+            self.current = Element(tag, names, self.current, hidden)
+            self.elements.append(self.current)
+            self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self.unseen_depth:
-            self.unseen_depth -= tag == self.unseen_tag
-        elif tag in _INLINE:
-            self.in_link &= tag != "a"
-        else:
+        self.in_link &= tag != "a"
+        while self.open_tags[tag] and self._close() != tag:
+            pass
+        if tag not in _INLINE and tag not in _UNSEEN and not self.current.hidden:
             self.end_block()
-            while self.open_tags[tag] and self._close() != tag:
-                pass
 
     def handle_data(self, data: str) -> None:
-        if not self.unseen_depth:
+        if not self.current.hidden:
             self.pieces.append(data)
+            self.owner = self.current
             self.link_chars += len(data.strip()) if self.in_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -96,16 +96,9 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            self.blocks.append(Block(text, min(self.link_chars, len(text)), self.current))
+            self.blocks.append(Block(text, min(self.link_chars, len(text)), self.owner))
         self.pieces, self.link_chars = [], 0
 
-    def _open(self, tag: str, names: str) -> None:
-        while self.current.tag in ("p", "head") or self.current.tag in _ENDED_BY.get(tag, ()):
-            self._close()
-        self.current = Element(tag, names, self.current)
-        self.elements.append(self.current)
-        self.open_tags[tag] += 1
-
     def _close(self) -> str:
         tag, self.current = self.current.tag, self.current.parent
         self.open_tags[tag] -= 1
