@@ -21,11 +21,14 @@ _ASIDE_NAMES = re.compile(
 )
 _HEADER_NAMES = re.compile(r"\b(header|head|hdr|top)\b")
 _ARTICLE_NAMES = re.compile(r"\b(article\w*|content|entry|main|post|story)\b")
+_MERE_MENTION = re.compile(r"\b(has|no|with|without) \w+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOTICE_WORDS = re.compile("©|advertisement|all rights reserved|cookies|newsletter|privacy policy|sponsored")
 _STRUCTURE_TAGS = _ASIDE_TAGS | frozenset("article blockquote dl figure main ol pre section table ul".split())
+_BOX_TAGS = _ASIDE_TAGS | frozenset("article body div html main section".split())
 
 _CORE_SHARE = 0.7
+_LONG_BLOCK = 80
 
 
 class _Setting(NamedTuple):
@@ -44,8 +47,9 @@ def describe_blocks(elements: list[Element], blocks: list[Block]) -> list[Step]:
     marked = {settings[blocks[at].element].article for at in free}
     page_has = next((kind for kind in ("tag", "name") if kind in marked), "no")
     headline = next((at for at in free if blocks[at].element.tag == "h1"), None)
+    box_shares, titled = _box_shares(elements, blocks), _under_headline(elements, blocks, settings)
 
-    steps, before = [], elements[0]
+    steps, before = [], None
     for at, (text, link_chars, element) in enumerate(blocks):
         setting, tag = settings[element], "h" if element.tag in HEADINGS - {"h1"} else element.tag
         zone = "aside" if setting.aside != "no" else f"core+{min(beyond_core[element], 2)}"
@@ -56,6 +60,9 @@ def describe_blocks(elements: list[Element], blocks: list[Block]) -> list[Step]:
             f"{zone} article={setting.article} page={page_has}",
             f"{zone} tag={tag}",
             f"{zone} links={links}",
+            f"{zone} box={box_shares[at]}",
+            f"{zone} titled={titled.get(element)}",
+            f"aside={setting.aside} box={box_shares[at]} links={links}",
             f"{zone} headline={'none' if headline is None else (at > headline) - (at < headline)}",
             f"length={length}",
             f"sentence={text[-1] in '.!?。'}",
@@ -67,7 +74,9 @@ def describe_blocks(elements: list[Element], blocks: list[Block]) -> list[Step]:
     return steps
 
 
-def _link(before: Element, element: Element, settings: dict[Element, _Setting]) -> str:
+def _link(before: Element | None, element: Element, settings: dict[Element, _Setting]) -> str:
+    if before is None:
+        return "start"
     if settings[before][1:] != settings[element][1:]:
         return "other region"
     return "sibling" if {before, before.parent} & {element, element.parent} else "same region"
@@ -86,15 +95,22 @@ def _prose(block: Block) -> int:
     return len(block.text) - block.link_chars
 
 
+def _headlines_and_paragraphs(elements: list[Element], blocks: list[Block]) -> tuple[Counter, Counter]:
+    return (
+        _subtree_sums(elements, blocks, lambda block: block.element.tag == "h1"),
+        _subtree_sums(elements, blocks, lambda block: block.element.tag != "h1" and _prose(block) > _LONG_BLOCK),
+    )
+
+
 def _settings(elements: list[Element], blocks: list[Block]) -> dict[Element, _Setting]:
     prose = _subtree_sums(elements, blocks, _prose)
-    headlines = _subtree_sums(elements, blocks, lambda block: block.element.tag == "h1")
-    paragraphs = _subtree_sums(elements, blocks, lambda block: _prose(block) > 100)
+    headlines, paragraphs = _headlines_and_paragraphs(elements, blocks)
     settings = {None: _Setting()}
     for element in elements:
         (tags, aside, article), tag = settings[element.parent], element.tag
         names = " ".join(_NAME_WORD.findall(element.names)).lower() if tag not in ("html", "body") else ""
-        # Whole pages are wrapped in forms, and in classes such as "has-sidebar".
+        names = _MERE_MENTION.sub("", names)
+        # Whole pages are wrapped in forms, and in classes such as "sidebar-layout".
         wraps_article = headlines[element] and (paragraphs[element] > 1 or 2 * prose[element] > prose[None])
         if aside == "no" and not wraps_article:
             if tag in _ASIDE_TAGS - {"header"}:
@@ -111,6 +127,36 @@ def _settings(elements: list[Element], blocks: list[Block]) -> dict[Element, _Se
     return settings
 
 
+def _box_shares(elements: list[Element], blocks: list[Block]) -> list[int]:
+    """For each block, how much of the page's prose stands directly in the same box, on a scale of 0 to 4.
+
+    A list or a quotation belongs to the box around it, and so does a nameless ``div`` of one block.
+    """
+    held, boxes, prose = _subtree_sums(elements, blocks, lambda block: 1), {}, Counter()
+    for element in elements:
+        is_paragraph = element.tag == "div" and not element.names and held[element] == 1
+        boxes[element] = element if element.tag in _BOX_TAGS and not is_paragraph else boxes[element.parent]
+    for block in blocks:
+        prose[boxes[block.element]] += _prose(block)
+    total = prose.total() or 1
+    return [(15 * prose[boxes[block.element]] // total).bit_length() for block in blocks]
+
+
+def _under_headline(
+    elements: list[Element], blocks: list[Block], settings: dict[Element, _Setting]
+) -> dict[Element, bool]:
+    """Whether each element lies in the smallest one with both a headline and a paragraph, if there is one."""
+    free = [block for block in blocks if settings[block.element].aside == "no"]
+    headlines, paragraphs = _headlines_and_paragraphs(elements, free)
+    candidates = [element for element in reversed(elements) if headlines[element] and paragraphs[element]]
+    if not candidates:
+        return {}
+    scope, inside = min(candidates, key=paragraphs.get), {None: False}
+    for element in elements:
+        inside[element] = element is scope or inside[element.parent]
+    return inside
+
+
 def _levels_beyond_core(
     elements: list[Element], blocks: list[Block], settings: dict[Element, _Setting]
 ) -> dict[Element, int]:

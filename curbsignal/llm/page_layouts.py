@@ -56,6 +56,8 @@ class _Page:
         self.paragraph_tag = self.one_of("p", "p", "p", "div")
 
     def whole(self) -> str:
+        if self.happens(0.1):
+            return self.article() if self.happens(0.3) else self.main(self.one_of("p", "body", "html"), 1, 14)
         top = self.some(self.notice, self.header, self.menu, self.advert)
         column = self.some(self.menu, share=0.2) + self.some(self.article, share=0.95)
         column += self.some(self.sharing, self.advert, self.comments, self.form, share=0.35)
@@ -63,23 +65,26 @@ class _Page:
         self.chance.shuffle(middle)
         body = top + "".join(middle) + self.some(self.footer, share=0.85) + self.some(self.notice, share=0.2)
         if self.happens(0.4):
-            body = f'<div class="{self.one_of("page", "wrapper", "layout has-sidebar")}">{body}</div>'
+            body = f'<div class="{self.one_of("page", "wrapper", "has-sidebar")}">{body}</div>'
         return f"<html><body>{body}</body></html>"
 
     def article(self) -> str:
         heading = self.main(self.one_of("h1", "h1", "h1", "h2"), 1, 12) if self.happens(0.9) else ""
+        heading += self.some(lambda: self.main("p", 8, 30), share=0.15)
         longest = self.one_of(12, 60, 60, 150)
         body = "".join(self.passage(longest) for _ in range(self.one_of(1, 1, 2, 3, 5, 8)))
-        heading = self.region("heading", heading) if self.happens(0.3) else heading
+        is_marked = self.happens(0.92)
+        heading = self.region("heading", heading) if is_marked and self.happens(0.3) else heading
         body = self.region("body", body) if self.happens(0.4) else body
         whole = heading + body + self.some(self.sharing, self.comments, share=0.15)
-        return self.region("article", whole) if self.happens(0.92) else whole
+        return self.region("article", whole) if is_marked else whole
 
     def passage(self, longest: int) -> str:
         html = self.main(self.one_of("h2", "h3"), 1, 8) if self.happens(0.2) else ""
         html += self.several(lambda: self.main(self.paragraph_tag, 1, longest), 1, 3)
-        if self.happens(0.1):
-            html += f"<ul>{self.several(lambda: self.main('li', 1, 20), 2, 5)}</ul>"
+        if self.happens(0.2):
+            most = self.one_of(3, 8, 20)
+            html += f"<ul>{self.several(lambda: self.main('li', 1, most), 2, 5)}</ul>"
         if self.happens(0.05):
             html += f"<table><tr>{self.several(lambda: self.main('td', 1, 4), 2, 6)}</tr></table>"
         if self.happens(0.1):
@@ -93,6 +98,8 @@ class _Page:
         if self.happens(0.02):
             words.append(self.one_of("All rights reserved.", "cookies", "newsletter"))
         self.main_blocks.append(" ".join(words))
+        if len(words) < 9 and self.happens(0.06):
+            return f'<{tag}><a href="#">{" ".join(words)}</a></{tag}>'
         if len(words) > 3 and self.happens(0.2):
             words[1] = f'<a href="#">{words[1]}</a>'
         return f"<{tag}>{' '.join(words)}</{tag}>"
