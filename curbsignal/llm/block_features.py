@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from typing import NamedTuple
 
 from curbsignal.llm.crf import Step
@@ -26,6 +27,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOTICE_WORDS = re.compile("©|advertisement|all rights reserved|cookies|newsletter|privacy policy|sponsored")
 _STRUCTURE_TAGS = _ASIDE_TAGS | frozenset("article blockquote dl figure main ol pre section table ul".split())
 _BOX_TAGS = _ASIDE_TAGS | frozenset("article body div html main section".split())
+_PROSE_TAGS = frozenset("blockquote li ol p pre ul".split())
 
 _CORE_SHARE = 0.7
 _LONG_BLOCK = 80
@@ -82,7 +84,9 @@ def _link(before: Element | None, element: Element, settings: dict[Element, _Set
     return "sibling" if {before, before.parent} & {element, element.parent} else "same region"
 
 
-def _subtree_sums(elements: list[Element], blocks: list[Block], measure) -> Counter[Element]:
+def _subtree_sums(
+    elements: list[Element], blocks: list[Block], measure: Callable[[Block], int] = lambda block: 1
+) -> Counter[Element]:
     sums = Counter()
     for block in blocks:
         sums[block.element] += measure(block)
@@ -96,10 +100,9 @@ def _prose(block: Block) -> int:
 
 
 def _headlines_and_paragraphs(elements: list[Element], blocks: list[Block]) -> tuple[Counter, Counter]:
-    return (
-        _subtree_sums(elements, blocks, lambda block: block.element.tag == "h1"),
-        _subtree_sums(elements, blocks, lambda block: block.element.tag != "h1" and _prose(block) > _LONG_BLOCK),
-    )
+    headlines = [block for block in blocks if block.element.tag == "h1"]
+    paragraphs = [block for block in blocks if block.element.tag != "h1" and _prose(block) > _LONG_BLOCK]
+    return _subtree_sums(elements, headlines), _subtree_sums(elements, paragraphs)
 
 
 def _settings(elements: list[Element], blocks: list[Block]) -> dict[Element, _Setting]:
@@ -127,14 +130,24 @@ def _settings(elements: list[Element], blocks: list[Block]) -> dict[Element, _Se
     return settings
 
 
+def _is_plain_div(element: Element) -> bool:
+    return element.tag == "div" and not element.names
+
+
+def _runs_on(element: Element, texted: set[Element]) -> bool:
+    """Whether an element continues its parent's text, as paragraphs do whose ``div`` is never closed."""
+    return all(each in texted and _is_plain_div(each) for each in (element, element.parent))
+
+
 def _box_shares(elements: list[Element], blocks: list[Block]) -> list[int]:
     """For each block, how much of the page's prose stands directly in the same box, on a scale of 0 to 4.
 
     A list or a quotation belongs to the box around it, and so does a nameless ``div`` of one block.
     """
-    held, boxes, prose = _subtree_sums(elements, blocks, lambda block: 1), {}, Counter()
+    held, boxes, prose = _subtree_sums(elements, blocks), {}, Counter()
+    texted = {block.element for block in blocks}
     for element in elements:
-        is_paragraph = element.tag == "div" and not element.names and held[element] == 1
+        is_paragraph = _is_plain_div(element) and held[element] == 1 or _runs_on(element, texted)
         boxes[element] = element if element.tag in _BOX_TAGS and not is_paragraph else boxes[element.parent]
     for block in blocks:
         prose[boxes[block.element]] += _prose(block)
@@ -170,9 +183,10 @@ def _levels_beyond_core(
         return _prose(block) * (100 if settings[block.element].aside == "no" else 1)
 
     prose = _subtree_sums(elements, blocks, weighted_prose)
-    held = _subtree_sums(elements, blocks, lambda block: 1)
+    held = _subtree_sums(elements, blocks)
     spine = [each for each in elements if prose[each] >= _CORE_SHARE * prose[None] > 0 and held[each] > 1]
-    spine = [each for each in spine if each.tag not in ("p", "blockquote", "pre", "ul", "ol", "li")]
+    texted = {block.element for block in blocks}
+    spine = [each for each in spine if each.tag not in _PROSE_TAGS and not _runs_on(each, texted)]
     sizes = {size: level for level, size in enumerate(sorted({held[each] for each in spine}))}
     levels = {None: 0} | {each: sizes[held[each]] for each in spine}
     for element in elements:
