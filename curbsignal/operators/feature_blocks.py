@@ -10,8 +10,8 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import partial
-from typing import NamedTuple
+from functools import partial, reduce
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ ship_with_tasks(__name__)
 _ROWS_PER_TASK = (10_000, 1_000_000)
 # No more partial sums than this are ever added up in one place.
 _FAN_IN = 32
+_MAX_DENSE_CELLS = 2**21
 _PACKED = "packed binary"
 
 
@@ -68,12 +69,27 @@ class Block(NamedTuple):
         scaled = (self.values * per_row[self.rows] for per_row in factors)
         return np.stack([np.bincount(self.columns, entries, minlength=width) for entries in scaled])
 
+    def slices(self, vectors: int) -> Iterator[Block]:
+        """The block in runs of so few rows that an array of ``vectors`` by rows stays small."""
+        step = max(1, _MAX_DENSE_CELLS // vectors)
+        for first in range(0, len(self.weights), step):
+            own, entries = slice(first, first + step), slice(*self.rows.searchsorted([first, first + step]))
+            labels = None if self.labels is None else self.labels[own]
+            rows = self.rows[entries] - first
+            yield Block(rows, self.columns[entries], self.values[entries], self.weights[own], labels)
+
     def _is_full(self, width: int) -> bool:
         return len(self.values) == len(self.weights) * width
 
 
 Measure = Callable[[Block], np.ndarray]
-SumOverBlocks = Callable[[Measure], np.ndarray]
+Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+class SumOverBlocks(Protocol):
+    """One pass: the measures of all blocks, added up or otherwise combined in any order."""
+
+    def __call__(self, measure: Measure, combine: Combine = np.add) -> np.ndarray: ...
 
 
 def sparse_features(vector: Column | str) -> Column:
@@ -102,12 +118,12 @@ def passes_over(examples: DataFrame, row_count: int) -> Iterator[SumOverBlocks]:
         yield partial(_sum_over, blocks, tasks)
 
 
-def _sum_over(blocks: DataFrame, tasks: int, measure: Measure) -> np.ndarray:
-    sums = blocks.mapInArrow(_summing(lambda fields: measure(Block(*fields))), _PACKED)
+def _sum_over(blocks: DataFrame, tasks: int, measure: Measure, combine: Combine = np.add) -> np.ndarray:
+    sums = blocks.mapInArrow(_summing(lambda fields: measure(Block(*fields)), combine), _PACKED)
     while tasks > _FAN_IN:
         tasks = math.ceil(tasks / _FAN_IN)
-        sums = sums.repartition(tasks).mapInArrow(_summing(np.asarray), _PACKED)
-    return sum(_unpacked(sums.toArrow().to_batches()))
+        sums = sums.repartition(tasks).mapInArrow(_summing(np.asarray, combine), _PACKED)
+    return reduce(combine, _unpacked(sums.toArrow().to_batches()))
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,9 +131,11 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _packed(tuple(Block.from_arrow(**dict(zip(batch.column_names, batch.columns)))))
 
 
-def _summing(measure: Callable) -> Callable:
+def _summing(measure: Callable, combine: Combine) -> Callable:
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _packed(sum(map(measure, _unpacked(batches))))
+        measures = map(measure, _unpacked(batches))
+        if (first := next(measures, None)) is not None:
+            yield _packed(reduce(combine, measures, first))
 
     return sum_partition
 

@@ -1,15 +1,15 @@
 """Euclidean k-means with many starts, and many values of k, sharing each pass over the data.
 
 MLlib's ``KMeans`` has no restarts, so the best of ten starts for six values of k would read the data
-sixty times per iteration. Here one pass advances every run that is still moving. Runs begin from
-centres found on a small weighted sample, which saves most passes; sizes, means and inertia always
-come from all rows.
+sixty times per iteration. Here one pass advances every run that is still moving. Seeds are drawn from
+all points in the same shared passes, so a small, remote group is found however large the table is. Only
+centres and their sums reach the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -19,16 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbsignal.execution import ship_with_tasks
-from curbsignal.functions.expressions import SEED, constant, uniform_draw
+from curbsignal.functions.expressions import SEED, constant
 from curbsignal.operators.feature_blocks import Block, SumOverBlocks, passes_over
 from curbsignal.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# A run has settled when at most this share of the rows is nearer to another cluster's mean.
-SETTLED_SHARE = 0.001
-
-_SAMPLE_SIZE = 2_000
 # Points with a smaller squared distance differ only by rounding.
 _SAME_POINT = 1e-13
 
@@ -72,24 +68,19 @@ def fit_kmeans(
 
     ``rows`` have a unique ``line_no`` and ``features`` of ``width`` dimensions. A clustering has
     fewer than k clusters only if there are fewer distinct points. Without rows, the list is empty.
+    A run ends when no row would change its cluster, or after ``max_iterations``.
     """
-    distinct = rows.groupBy("features").agg(
-        F.count("*").alias("weight"), F.min("line_no").alias("line_no")
-    )
+    # A point's label is the source of its random draws, which so do not depend on where it is stored.
+    draw = F.xxhash64(F.lit(seed), F.min("line_no")).alias("label")
+    distinct = rows.groupBy("features").agg(F.count("*").alias("weight"), draw)
     points = materialize(distinct, "distinct-points")
     point_count = points.count()
     if not point_count:
         return []
 
-    sample = _priority_sample(points, seed)
-    seeds = [
-        _spread_seeds(sample, width, k, np.random.default_rng([seed, k, start]))
-        for k in ks
-        for start in range(starts)
-    ]
-    warm = _settle(seeds, lambda measure: measure(sample), sample, max_iterations)
-    with passes_over(points.drop("line_no"), point_count) as sum_over_blocks:
-        runs = _settle([run.means for run in warm], sum_over_blocks, sample, max_iterations)
+    with passes_over(points, point_count) as sum_over_blocks:
+        seeds = _spread_seeds([k for k in ks for _ in range(starts)], width, sum_over_blocks)
+        runs = _settle(seeds, sum_over_blocks, max_iterations)
     per_k = (runs[first : first + starts] for first in range(0, len(runs), starts))
     return [min(candidates, key=lambda run: run.inertia) for candidates in per_k]
 
@@ -128,35 +119,73 @@ def cluster_rows(rows: DataFrame, width: int, k: int, seed: int = SEED) -> DataF
     return assign_clusters(rows, fitted[0])
 
 
-def _priority_sample(points: DataFrame, seed: int) -> Block:
-    """A bounded sample whose weights stand in for all points (Duffield, Lund and Thorup, 2007)."""
-    priority = F.col("weight") / (1 - uniform_draw("line_no", seed=seed))
-    ranked = points.withColumn("priority", priority).orderBy(F.desc("priority"), "line_no")
-    top = ranked.limit(_SAMPLE_SIZE + 1).toArrow().combine_chunks().to_batches()[0]
-    threshold = top["priority"][-1].as_py() if len(top) > _SAMPLE_SIZE else 0.0
-    block = Block.from_arrow(top["features"][:_SAMPLE_SIZE], top["weight"][:_SAMPLE_SIZE])
-    return block._replace(weights=np.maximum(block.weights, threshold))
+def _spread_seeds(ks: Sequence[int], width: int, sum_over_blocks: SumOverBlocks) -> list[np.ndarray]:
+    """Greedy k-means++ for a run of each of ``ks``: a new seed is the best of a few drawn far from the rest.
 
+    One pass draws the trials of all runs, and a second finds the inertia that each trial would leave.
+    """
+    seeds = [np.empty((0, width))] * len(ks)
+    for step in range(max(ks)):
+        growing = {run: seeds[run] for run, k in enumerate(ks) if step < k and len(seeds[run]) == step}
+        counts = {run: 2 + int(math.log(ks[run])) if step else 1 for run in growing}
+        trials = _draw_trials(growing, counts, width, sum_over_blocks)
+        if not trials:
+            break
+        chosen = _best_trials(growing, trials, sum_over_blocks) if step else trials
+        for run, point in chosen.items():
+            seeds[run] = np.vstack([seeds[run], point])
+    return seeds
 
-def _spread_seeds(sample: Block, width: int, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: each new seed is the best of a few drawn far from those before it."""
 
-    def draw(odds: np.ndarray, count: int) -> np.ndarray:
-        chosen = random.choice(len(odds), count, p=odds / odds.sum())
-        return _dense_rows(sample, chosen, width)
+def _draw_trials(
+    seeds: dict[int, np.ndarray], counts: dict[int, int], width: int, sum_over_blocks: SumOverBlocks
+) -> dict[int, np.ndarray]:
+    """Per run, points drawn by their weight times their squared distance from its seeds, if any are left."""
 
-    seeds = draw(sample.weights, 1)
-    gaps = _squared_distances(sample, seeds)[0]
-    while len(seeds) < k and gaps.max() > _SAME_POINT:
-        trials = draw(sample.weights * gaps * (gaps > _SAME_POINT), 2 + int(math.log(k)))
-        trial_gaps = np.minimum(gaps, _squared_distances(sample, trials))
-        best = (trial_gaps @ sample.weights).argmin()
-        seeds, gaps = np.vstack([seeds, trials[best]]), trial_gaps[best]
-    return seeds
+    def priorities(block: Block) -> Iterable[np.ndarray]:
+        for run, own in seeds.items():
+            gaps = _squared_distances(block, own).min(axis=0) if len(own) else 1.0
+            odds = block.weights * gaps * (gaps > _SAME_POINT)
+            for trial in range(counts[run]):
+                yield odds / _exponential_noise(block.labels, [run, len(own), trial])
+
+    drawn = np.split(_top_points(priorities, width, sum_over_blocks), np.cumsum(list(counts.values()))[:-1])
+    return {run: points[:, 1:] for run, points in zip(seeds, drawn) if points[0, 0] > 0}
+
+
+def _best_trials(
+    seeds: dict[int, np.ndarray], trials: dict[int, np.ndarray], sum_over_blocks: SumOverBlocks
+) -> dict[int, np.ndarray]:
+    def inertia_left(block: Block) -> np.ndarray:
+        gaps = {run: _squared_distances(block, seeds[run]).min(axis=0) for run in trials}
+        closer = (np.minimum(gaps[run], _squared_distances(block, points)) for run, points in trials.items())
+        return np.concatenate([distances @ block.weights for distances in closer])
+
+    inertias = np.split(sum_over_blocks(inertia_left), np.cumsum(list(map(len, trials.values())))[:-1])
+    return {run: points[inertia.argmin()] for (run, points), inertia in zip(trials.items(), inertias)}
+
+
+def _top_points(
+    priorities: Callable[[Block], Iterable[np.ndarray]], width: int, sum_over_blocks: SumOverBlocks
+) -> np.ndarray:
+    """For each way of ranking the points, a row with the highest priority and then its point."""
+
+    def top_of_block(block: Block) -> np.ndarray:
+        highest, chosen = zip(*((each.max(), each.argmax()) for each in priorities(block)))
+        return np.column_stack([highest, _dense_rows(block, chosen, width)])
+
+    return sum_over_blocks(top_of_block, lambda one, other: np.where(one[:, :1] >= other[:, :1], one, other))
+
+
+def _exponential_noise(hashes: np.ndarray, salt: Sequence[int]) -> np.ndarray:
+    """An exponentially distributed number for each of some random integers, new for every ``salt``."""
+    shift, factor = np.random.SeedSequence(salt).generate_state(2, np.uint64)
+    mixed = (hashes.view(np.uint64) ^ shift) * (factor | np.uint64(1))
+    return -np.log(((mixed >> np.uint64(12)) + 0.5) / 2.0**52)
 
 
 def _settle(
-    seeds: Sequence[np.ndarray], sum_over_blocks: SumOverBlocks, sample: Block, max_iterations: int
+    seeds: Sequence[np.ndarray], sum_over_blocks: SumOverBlocks, max_iterations: int
 ) -> list[Clustering]:
     """Lloyd's iteration for all runs at once. A run is measured one last time before it stops."""
     runs = [Clustering(centres, centres, np.zeros(len(centres))) for centres in seeds]
@@ -166,11 +195,11 @@ def _settle(
             break
         measured = _measure_runs(list(moving.values()), sum_over_blocks)
         for (index, run), totals in zip(moving.items(), measured):
-            settled = run.sizes.all() and totals.strays.sum() <= SETTLED_SHARE * totals.sizes.sum()
+            settled = run.sizes.all() and not totals.strays.any()
             if settled or iteration == max_iterations:
                 runs[index] = replace(run, inertia=float(totals.inertia.sum()))
             else:
-                runs[index] = Clustering(run.means, _new_means(totals, sample), totals.sizes)
+                runs[index] = Clustering(run.means, _new_means(totals, sum_over_blocks), totals.sizes)
     return runs
 
 
@@ -197,12 +226,16 @@ def _block_totals(block: Block, centres: np.ndarray, means: np.ndarray) -> _Tota
     )
 
 
-def _new_means(totals: _Totals, sample: Block) -> np.ndarray:
-    """The clusters' means; one that has lost all its rows restarts at the loneliest sample point."""
+def _new_means(totals: _Totals, sum_over_blocks: SumOverBlocks) -> np.ndarray:
+    """The clusters' means; one that has lost all its rows restarts at the loneliest of all points."""
     means, placed = totals.vector_sums / np.maximum(totals.sizes, 1)[:, None], totals.sizes > 0
+
+    def loneliness(block: Block) -> Iterable[np.ndarray]:
+        yield _squared_distances(block, means[placed]).min(axis=0)
+
     for empty in np.flatnonzero(~placed):
-        loneliest = _squared_distances(sample, means[placed]).min(axis=0).argmax(keepdims=True)
-        means[empty], placed[empty] = _dense_rows(sample, loneliest, means.shape[1])[0], True
+        means[empty] = _top_points(loneliness, means.shape[1], sum_over_blocks)[0, 1:]
+        placed[empty] = True
     return means
 
 
@@ -211,5 +244,9 @@ def _squared_distances(block: Block, centres: np.ndarray) -> np.ndarray:
     return np.maximum(lengths - 2 * block.dot(centres), 0)
 
 
-def _dense_rows(block: Block, chosen: np.ndarray, width: int) -> np.ndarray:
-    return block.combine_rows(chosen[:, None] == np.arange(len(block.weights)), width).astype(float)
+def _dense_rows(block: Block, chosen: Sequence[int], width: int) -> np.ndarray:
+    points = np.zeros((len(chosen), width))
+    for point, row in zip(points, chosen):
+        entries = slice(*block.rows.searchsorted([row, row + 1]))
+        point[block.columns[entries]] = block.values[entries]
+    return points
