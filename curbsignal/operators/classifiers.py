@@ -10,8 +10,8 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbsignal.execution import cached, collect_at_most, partitions_for
-from curbsignal.functions.expressions import SEED, constant
+from curbsignal.execution import cached
+from curbsignal.functions.expressions import SEED, constant, uniform_draw
 from curbsignal.operators.feature_blocks import sparse_features
 from curbsignal.operators.linear_models import (
     LinearModel,
@@ -23,10 +23,9 @@ from curbsignal.operators.linear_models import (
 )
 from curbsignal.operators.vectorizer import Vectorizer
 
-# A model holds one coefficient per class and term, so the number of classes is checked.
-MAX_CLASSES = 2_000
+MAX_FOREST_ROWS = 100_000
 
-_FOREST_ROWS_PER_TASK = (1_500, 20_000)
+_FOREST_ROWS_PER_TASK = 1_500
 
 
 @dataclass(frozen=True)
@@ -39,9 +38,11 @@ class TrainingSet:
 
     @classmethod
     def from_documents(cls, documents: DataFrame, label: str, vocabulary_size: int) -> TrainingSet:
-        """Fit a vocabulary on rows with ``line_no``, ``terms`` and a non-null ``label``."""
-        counted = collect_at_most(documents.groupBy(label).count(), MAX_CLASSES, f"{label} classes")
-        class_sizes = dict(sorted(counted))
+        """Fit a vocabulary on rows with ``line_no``, ``terms`` and a non-null ``label``.
+
+        There may be any number of classes; a model has one coefficient for each class and term.
+        """
+        class_sizes = dict(sorted(documents.groupBy(label).count().collect()))
         vectorizer = Vectorizer.fit(documents, vocabulary_size)
         number = F.array_position(constant(list(class_sizes), "array<string>"), F.col(label)) - 1
         examples = vectorizer.transform(documents).withColumn("label", number.cast("int"))
@@ -85,9 +86,18 @@ def train_svm(training: TrainingSet, c: float = 1.0, max_iterations: int = 1_000
 
 
 def train_forest(
-    training: TrainingSet, trees: int = 50, max_depth: int = 20, seed: int = SEED
+    training: TrainingSet,
+    trees: int = 50,
+    max_depth: int = 20,
+    seed: int = SEED,
+    max_training_rows: int = MAX_FOREST_ROWS,
 ) -> TextClassifier:
-    """A random forest in which each split chooses among the square root of the features."""
+    """A random forest in which each split chooses among the square root of the features.
+
+    Trees grow with their rows and are held whole in memory, so they learn from at most
+    ``max_training_rows``, chosen by a hash of ``line_no``. The same rows and seed give the same forest on
+    any cluster.
+    """
     rows, classes, _ = training.shape
     if classes < 2:
         return _constant_classifier(training)
@@ -102,9 +112,13 @@ def train_forest(
         cacheNodeIds=True,
         seed=seed,
     )
-    # The trees' samples follow the order of the rows, so that order is fixed by their line numbers.
-    tasks = partitions_for(training.examples.sparkSession, rows, *_FOREST_ROWS_PER_TASK)
-    with cached(training.examples.repartition(tasks, "line_no").sortWithinPartitions("line_no")) as placed:
+    examples = training.examples
+    if rows > max_training_rows:
+        draw = uniform_draw(F.lit("forest"), "line_no", seed=seed)
+        examples = examples.orderBy(draw, "line_no").limit(max_training_rows)
+    # The trees' samples follow the places of the rows, so those depend on nothing but the rows.
+    tasks = max(1, min(rows, max_training_rows) // _FOREST_ROWS_PER_TASK)
+    with cached(examples.repartition(tasks, "line_no").sortWithinPartitions("line_no")) as placed:
         return TextClassifier(training.vectorizer, tuple(training.class_sizes), forest.fit(placed))
 
 

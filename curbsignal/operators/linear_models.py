@@ -71,8 +71,9 @@ class LinearModel:
 
         @F.arrow_udf("int")
         def best_class(batch: pa.Array) -> pa.Array:
-            scores = _scores(Block.from_arrow(batch), coefficients)
-            return pa.array(scores.argmax(axis=0), pa.int32())
+            parts = Block.from_arrow(batch).slices(len(coefficients))
+            best = [_scores(part, coefficients).argmax(axis=0) for part in parts]
+            return pa.array(np.concatenate(best), pa.int32())
 
         return best_class(features)
 
@@ -121,10 +122,13 @@ def _weighted_squares(block: Block, width: int) -> np.ndarray:
 
 def _loss_and_gradient(block: Block, coefficients: np.ndarray, loss: Loss) -> np.ndarray:
     classes, columns = coefficients.shape
-    losses, slopes = loss(_scores(block, coefficients), np.arange(classes)[:, None] == block.labels)
-    slopes *= block.weights
-    gradient = np.column_stack([block.combine_rows(slopes, columns - 1), slopes.sum(axis=1)])
-    return np.append(losses @ block.weights, gradient)
+    total, gradient = 0.0, np.zeros_like(coefficients)
+    for part in block.slices(classes):
+        losses, slopes = loss(_scores(part, coefficients), np.arange(classes)[:, None] == part.labels)
+        slopes *= part.weights
+        gradient += np.column_stack([part.combine_rows(slopes, columns - 1), slopes.sum(axis=1)])
+        total += losses @ part.weights
+    return np.append(total, gradient)
 
 
 def _minimize(

@@ -32,7 +32,7 @@ def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the request-classifier job: a service, predicted from its text, for every clean request."""
     data = CityData(spark, data_dir)
     stop_words = data.stop_words()
-    clean = clean_requests(data.read(SERVICE_REQUESTS), stop_words)
+    clean = materialize(clean_requests(data.read(SERVICE_REQUESTS), stop_words), "clean-requests")
     result = training.classify_requests(clean, stop_words, OutputFolder.in_scratch(spark))
     return result.predictions.select(
         "line_no", "service_request_id", "service_name", "full_text", "split", "predicted_service_name"

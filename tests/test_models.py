@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from curbsignal.operators.kmeans import cluster_rows, fit_kmeans
 from curbsignal.operators.linear_models import Shape, fit_linear_model, logistic_loss, squared_hinge_loss
 from curbsignal.operators.tfidf import fit_vocabulary, tfidf_weights
 from curbsignal.operators.vectorizer import Vectorizer
+from curbsignal.plans import classification
 from curbsignal.queries import catalog, complaints_sql, models, requests_sql
 from curbsignal.sources.saved_models import has_saved_classifier, load_classifier, save_classifier
 from tests.support import frame, run_queries, run_sql
@@ -50,6 +52,14 @@ def test_logistic_regression_finds_the_same_optimum_as_mllib(noisy_classes):
     assert ours[:, -1] == pytest.approx(theirs.interceptVector.toArray(), abs=1e-3)
 
 
+@pytest.mark.parametrize("loss", [logistic_loss, squared_hinge_loss])
+def test_the_usual_tolerance_predicts_like_an_exact_fit(noisy_classes, loss):
+    examples, points, _, _ = noisy_classes
+    fits = [fit_linear_model(examples, Shape(300, 3, 4), loss, **stop) for stop in ({}, {"tolerance": 1e-10})]
+    usual, exact = ((np.c_[points, np.ones(300)] @ fit.coefficients.T).argmax(axis=1) for fit in fits)
+    assert np.mean(usual != exact) <= 0.01
+
+
 def test_no_nudge_improves_the_svm(noisy_classes):
     examples, points, labels, weights = noisy_classes
     best = fit_linear_model(examples, Shape(300, 3, 4), squared_hinge_loss, tolerance=1e-10).coefficients
@@ -112,6 +122,43 @@ def test_balancing_lets_a_rare_class_win_and_survives_saving(spark, tmp_path):
     assert guess_for_shared(load_classifier(folder)) == ""
 
 
+def test_thousands_of_classes_train(spark):
+    rows = [(n, f"class {n}", [f"a{n // 45}", f"b{n % 45}"]) for n in range(2_001)]
+    documents = frame(spark, DOCUMENTS, rows)
+    classifier = classifiers.train_logistic(classifiers.TrainingSet.from_documents(documents, "topic", 90))
+    assert classifier.predict(documents, "guess").where("guess = topic").count() == 2_001
+
+
+def noisy_documents(spark, count: int):
+    draw = np.random.default_rng(2)
+    rows = [(n, str(draw.integers(3)), list(map(str, draw.integers(0, 30, 5)))) for n in range(count)]
+    return frame(spark, DOCUMENTS, rows)
+
+
+def test_the_forest_is_bounded_and_the_same_on_any_number_of_cores(spark, monkeypatch):
+    documents, answers = noisy_documents(spark, 8_000), []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        training = classifiers.TrainingSet.from_documents(documents.repartition(cores), "topic", 30)
+        forest = classifiers.train_forest(training, trees=3, max_depth=4, max_training_rows=6_500)
+        answers.append(dict(forest.predict(documents, "guess").select("line_no", "guess").collect()))
+    assert answers[0] == answers[1] and len(answers[0]) == 8_000 and None not in answers[0].values()
+    assert classifiers.train_forest(training, trees=1, max_training_rows=10).model.totalNumNodes < 20
+
+
+def test_held_out_rows_influence_neither_features_nor_model(spark):
+    split = F.when(F.col("line_no") < 150, "train").otherwise("test")
+    documents = noisy_documents(spark, 200).withColumnRenamed("topic", "category").withColumn("split", split)
+    changes = {"category": F.lit("9"), "terms": F.lit(["new"] * 99)}
+    altered = documents.where("split = 'test'").withColumns(changes)
+    one, other = (
+        classification.train_topic_models(rows, [classification.LOGISTIC])[classification.LOGISTIC]
+        for rows in (documents, documents.where("split = 'train'").unionByName(altered))
+    )
+    assert (one.labels, one.vectorizer) == (other.labels, other.vectorizer)
+    assert np.array_equal(one.model.coefficients, other.model.coefficients)
+
+
 def points_frame(spark, points):
     rows = frame(spark, "line_no long, x double, y double", [(n, *point) for n, point in enumerate(points)])
     return rows.withColumn("features", dense_features("x", "y"))
@@ -130,8 +177,22 @@ def test_kmeans_recovers_planted_clusters_from_all_rows(spark):
     )
 
 
+def test_kmeans_finds_tiny_remote_groups_settles_fully_and_repeats(spark):
+    draw = np.random.default_rng(3)
+    crowd = draw.normal(0, 1, (100_000, 2)) * [3, 1]
+    remote = np.repeat([[200, 0], [0, 200], [-200, -200]], 10, axis=0) + draw.normal(0, 1, (30, 2))
+    points = np.vstack([crowd, remote])
+    (fit,), (again,) = (fit_kmeans(points_frame(spark, points).repartition(n), 2, [5]) for n in (2, 5))
+    assert sorted(fit.sizes)[:3] == [10, 10, 10]
+    assert np.array_equal(fit.means, again.means)
+
+    nearest = ((points[:, None] - fit.means) ** 2).sum(axis=2).argmin(axis=1)
+    means = np.array([points[nearest == cluster].mean(axis=0) for cluster in range(5)])
+    assert means == pytest.approx(fit.means, abs=1e-9)
+
+
 def test_a_cluster_that_loses_all_its_rows_starts_again(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_spread_seeds", lambda *_: np.array([[0.0, 0.0], [1e6, 1e6]]))
+    monkeypatch.setattr(kmeans, "_spread_seeds", lambda *_: [np.array([[0.0, 0.0], [1e6, 1e6]])])
     (fit,) = fit_kmeans(points_frame(spark, [(0.0, 0.0), (1.0, 0.0), (9.0, 9.0)]), 2, [2], starts=1)
     assert (fit.sizes.tolist(), fit.inertia) == ([2, 1], 0.5)
 
