@@ -52,7 +52,8 @@ def cluster_by_text(
     documents = materialize(documents, "request-terms")
     vectorizer = Vectorizer.fit(documents, TEXT_VOCABULARY_SIZE)
     vectors = vectorizer.transform(documents).withColumn("features", sparse_features("vector"))
-    return cluster_rows(vectors, len(vectorizer.terms), k).drop("terms", "vector", "features")
+    vectors = materialize(vectors.drop("terms", "vector"), "request-vectors")
+    return cluster_rows(vectors, len(vectorizer.terms), k).drop("features")
 
 
 def describe_clusters(clustered: DataFrame, names: Mapping[int, str] | None = None) -> DataFrame:
@@ -90,11 +91,12 @@ def category_patterns(clustered: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
-def choose_themes(clustered: DataFrame, themes: Rules = THEME_RULES) -> dict[int, str]:
-    """A different theme for each cluster, such that together they fit the clusters' requests best.
+def choose_themes(clustered: DataFrame, themes: Rules = THEME_RULES) -> DataFrame:
+    """A different ``theme`` for each cluster, such that together they fit the clusters' requests best.
 
-    Cluster numbers carry no meaning, so a fixed list of names would mislabel them. A theme fits a
-    cluster by the share of its requests whose service or text speaks for that theme.
+    Cluster numbers carry no meaning, so a fixed list of names would mislabel them. ``fit_share`` is
+    the share of a cluster's requests whose service or text speaks for its theme. Every cluster gets a
+    theme, so a low share means that the name says little about it.
     """
     wording = clustered.select(
         "cluster_id", F.lower(F.concat_ws(" ", "service_name", "full_text")).alias("wording")
@@ -108,20 +110,36 @@ def choose_themes(clustered: DataFrame, themes: Rules = THEME_RULES) -> dict[int
         permutations(themes, len(fits)),
         key=lambda chosen: sum(fit[theme] for fit, theme in zip(fits, chosen)),
     )
-    return {fit.cluster_id: theme for fit, theme in zip(fits, best)}
+    chosen = [(fit.cluster_id, theme, fit[theme]) for fit, theme in zip(fits, best)]
+    return constant_rows(clustered.sparkSession, chosen, "cluster_id int, theme string, fit_share double")
+
+
+def describe_themes(clustered: DataFrame, themes: Rules = THEME_RULES) -> DataFrame:
+    """Each cluster's theme and size, with how well the theme fits and the cluster's commonest service."""
+    return _with_cluster_facts(describe_clusters(clustered), choose_themes(clustered, themes)).select(
+        "cluster_id",
+        "theme",
+        F.col("cluster_size").alias("request_count"),
+        "fit_share",
+        F.col("cluster_name").alias("commonest_service"),
+    )
 
 
 def with_themes(clustered: DataFrame, themes: Rules = THEME_RULES) -> DataFrame:
-    """Add the ``theme`` of each request's cluster. ``clustered`` is read twice."""
-    return clustered.withColumn("theme", _name_of_cluster(choose_themes(clustered, themes)))
+    """Add the ``theme`` of each request's cluster, and its ``fit_share``. ``clustered`` is read twice."""
+    return _with_cluster_facts(clustered, choose_themes(clustered, themes))
 
 
 def theme_crosstab(themed: DataFrame, themes: Sequence[str] = tuple(THEME_RULES)) -> DataFrame:
-    """One row per business category, and one zero-filled column of request counts per theme."""
+    """One row per business category, and one zero-filled column of request counts per theme.
+
+    ``fit_share`` is the mean fit of the themes that the category's requests are counted under.
+    """
     per_theme = [
         F.count_if(F.col("theme") == theme).alias(theme.lower().replace(" ", "_")) for theme in themes
     ]
-    return themed.groupBy(F.col(NEAREST_CATEGORY).alias("category")).agg(*per_theme)
+    fit = F.avg("fit_share").alias("fit_share")
+    return themed.groupBy(F.col(NEAREST_CATEGORY).alias("category")).agg(*per_theme, fit)
 
 
 def standardize_match_features(matches: DataFrame) -> DataFrame:

@@ -37,14 +37,13 @@ def cluster_top_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_cluster_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The theme that best describes each text cluster, with its number of requests."""
-    themes = _themed(CityData(spark, data_dir)).groupBy("cluster_id", "theme")
-    return themes.agg(F.count("*").alias("request_count"))
+    """The theme that best describes each text cluster, with its size, fit and commonest service."""
+    return clusters.describe_themes(_stored_text_clusters(CityData(spark, data_dir)))
 
 
 def category_theme_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per business category, with one column for each theme: a stacked bar chart's table."""
-    return clusters.theme_crosstab(_themed(CityData(spark, data_dir)))
+    return clusters.theme_crosstab(clusters.with_themes(_stored_text_clusters(CityData(spark, data_dir))))
 
 
 def standardize_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +74,5 @@ def _text_clusters(data: CityData) -> DataFrame:
     return clusters.cluster_by_text(data.matches(*_TEXT_COLUMNS), data.stop_words())
 
 
-def _themed(data: CityData) -> DataFrame:
-    return clusters.with_themes(materialize(_text_clusters(data), "text-clusters"))
+def _stored_text_clusters(data: CityData) -> DataFrame:
+    return materialize(_text_clusters(data), "text-clusters")

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from curbsignal.plans.clusters import THEME_RULES, choose_themes, describe_clusters
+from curbsignal.plans.clusters import THEME_RULES, choose_themes, describe_clusters, describe_themes
 from curbsignal.queries import catalog, clusters, clusters_sql, matching_sql, requests_sql, shared_sql
 from tests.support import assert_same_rows, frame, records, run_queries, run_sql
 
@@ -106,11 +106,20 @@ def test_names_follow_content_unless_the_caller_gives_one(spark):
         "cluster_id int, service_name string, full_text string",
         [(0, "other", "Trash dumped"), (1, "trash pickup", None), (1, "bins", "trash"), (2, None, "Pothole")],
     )
-    assert choose_themes(clustered) == {0: "Illegal Dumping", 1: "Waste Collection", 2: "Infrastructure"}
+    themes = dict(choose_themes(clustered).drop("fit_share").collect())
+    assert themes == {0: "Illegal Dumping", 1: "Waste Collection", 2: "Infrastructure"}
     described = describe_clusters(clustered, {0: "Mine"})
     assert sorted(described.collect()) == [(0, "Mine", 1), (1, "bins", 2), (2, None, 1)]
 
 
+def test_a_cluster_that_fits_no_theme_shows_it(spark):
+    requests = [(0, "bins", "trash")] * 3 + [(0, "other", "hello"), (1, "dog licence", "renewal")]
+    clustered = frame(spark, "cluster_id int, service_name string, full_text string", requests)
+    fitting, misfit = sorted(describe_themes(clustered).collect())
+    assert fitting == (0, "Waste Collection", 4, 0.75, "bins")
+    assert (misfit.fit_share, misfit.commonest_service) == (0, "dog licence")
+
+
 def test_location_clusters_are_settled_and_repeatable(spark, city, answers, z_points):
     rows = by_line(answers["cluster_locations"])
     assert_settled(z_points, rows)
