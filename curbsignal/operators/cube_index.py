@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ class CubeIndex:
 
     places: DataFrame
     cube_counts: Sequence[int]
+    stored_levels: dict[tuple, DataFrame] | None = None
 
     @classmethod
     def build(cls, places: DataFrame, leaf_size: int = LEAF_SIZE) -> CubeIndex:
@@ -56,6 +57,10 @@ class CubeIndex:
         stored = materialize(positioned, "places")
         return cls(stored, _count_cubes_until_uncrowded(stored, leaf_size))
 
+    def for_many_searches(self) -> CubeIndex:
+        """This index, but storing each level when a search first needs it, as the batches of a stream do."""
+        return replace(self, stored_levels={})
+
     @property
     def leaf_level(self) -> int:
         """The first level at which no cube is crowded."""
@@ -76,16 +81,28 @@ class CubeIndex:
         The parent is worked out after grouping. A join on it then has a shuffle of its own, without
         which adaptive execution could not split a hot cube.
         """
+        key = level, parent_level, *map(str, summaries)
+        if self.stored_levels and key in self.stored_levels:
+            return self.stored_levels[key]
         cubes = self.places.groupBy(cube_of(xyz("_place"), level).alias("_child"))
         parent = cube_of([F.col("_child")[axis] for axis in AXES], parent_level - level)
         boxes = cubes.agg(*bounding_box(), *summaries).withColumn("_parent", parent)
-        is_small = level <= self.leaf_level and self.cube_counts[max(level, 0)] <= MAX_BROADCAST_CUBES
-        return F.broadcast(boxes) if is_small else boxes
+        if self.stored_levels is None:
+            return self._broadcast_if_small(boxes, level)
+        self.stored_levels[key] = self._broadcast_if_small(materialize(boxes, "cube-level"), level)
+        return self.stored_levels[key]
 
     def leaves(self, parent_level: int) -> DataFrame:
         """The places themselves, each with the cube (``_parent``) that holds it."""
         return self.places.withColumn("_parent", cube_of(xyz("_place"), parent_level))
 
+    def _broadcast_if_small(self, boxes: DataFrame, level: int) -> DataFrame:
+        """A coarse level has no more cubes than level 0; only if those are too many is it counted itself."""
+        cubes = self.cube_counts[max(level, 0)] if level <= self.leaf_level else math.inf
+        if level < 0 and cubes > MAX_BROADCAST_CUBES:
+            cubes = boxes.count()
+        return F.broadcast(boxes) if cubes <= MAX_BROADCAST_CUBES else boxes
+
 
 def with_xyz(rows: DataFrame, prefix: str) -> DataFrame:
     """Add the position of ``latitude`` and ``longitude`` as ``<prefix>_x``, ``_y`` and ``_z``."""

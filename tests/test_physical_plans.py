@@ -55,6 +55,14 @@ def test_a_crowded_block_is_split_when_the_index_cannot_be_broadcast(spark, fact
     assert re.search(r"Join\(skew=true\) .*_cube", plan)
 
 
+def test_coarse_levels_are_broadcast_by_their_own_size(spark, monkeypatch):
+    monkeypatch.setattr(cube_index, "MAX_BROADCAST_CUBES", 100)
+    points = spark.range(2_000).select(uniform_draw("id"), uniform_draw("id", seed=1))
+    index = CubeIndex.build(points.toDF(*COORDINATES))
+    plans = [index.boxes(level, level)._jdf.queryExecution().logical().toString() for level in (-3, 0)]
+    assert ["broadcast" in plan for plan in plans] == [True, False]
+
+
 def test_copies_are_dropped_before_the_shuffle(facts):
     plan = executed_plan(keep_first(facts, ["key"]))
     assert re.search(r"Exchange hashpartitioning\(key.*\n.*WindowGroupLimit .* Partial", plan)
