@@ -20,7 +20,8 @@ from curbsignal.queries.city_data import CityData
 from curbsignal.sources import schemas
 from curbsignal.sources.files import write_csv, write_json_lines, write_parquet
 from curbsignal.streaming import requests, reviews
-from curbsignal.streaming.folders import StreamFolder, await_all, read_stream
+from curbsignal.streaming.folders import StreamFolder, await_all
+from curbsignal.streaming.intake import Intake
 
 _WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json_lines}
 
@@ -35,6 +36,9 @@ class _StreamJob(NamedTuple):
 
 _STREAMS = {
     "ingest_reviews": _StreamJob(schemas.REVIEWS, reviews.ingest_reviews, [CityData.clean_businesses]),
+    "ingest_review_lines": _StreamJob(
+        schemas.REVIEW_LINES, reviews.ingest_review_lines, [CityData.clean_businesses]
+    ),
     "feed_sentiment": _StreamJob(
         schemas.REVIEW_FEED, reviews.score_feed, [CityData.clean_businesses, CityData.lexicon]
     ),
@@ -80,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--radius-miles", type=float, default=Settings.radius_miles)
     run.add_argument("--cluster-names", nargs="+", default=[], help="names, largest cluster first")
     run.add_argument("--null-markers", nargs="+", default=[], help="request values to read as null")
+    run.add_argument("--single-line-csv", action="store_true", help="no quoted line breaks: split CSV files")
     run.set_defaults(command=_run)
 
     merge = commands.add_parser("merge", parents=[reads], help="merge request exports into a stored table")
@@ -90,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", parents=[reads], help="start or resume a streaming job")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which new files arrive")
-    stream.add_argument("--format", choices=_WRITERS, default="parquet", help="format of those files")
+    stream.add_argument("--format", choices=[*_WRITERS, "text"], default="parquet", help="their format")
     stream.add_argument("--output", required=True, help="folder for the job's tables and checkpoints")
     stream.add_argument("--interval", help='such as "5 minutes"; without it, stop when all is done')
     stream.set_defaults(command=_stream)
@@ -111,8 +116,13 @@ def _session() -> SparkSession:
 
 
 def _run(options: argparse.Namespace) -> None:
-    cluster_names = dict(enumerate(options.cluster_names))
-    settings = Settings(options.city, options.radius_miles, cluster_names, options.null_markers)
+    settings = Settings(
+        options.city,
+        options.radius_miles,
+        dict(enumerate(options.cluster_names)),
+        options.null_markers,
+        options.single_line_csv,
+    )
     ran = run_jobs(_session(), options.input, options.output, options.jobs, settings)
     print(f"Ran {', '.join(ran)}." if ran else "Everything is up to date.")
 
@@ -135,9 +145,12 @@ def _stream(options: argparse.Namespace) -> None:
     spark = _session()
     source, start, needs = _STREAMS[options.job]
     data = CityData(spark, options.input)
-    arriving = read_stream(spark, source, options.inbox, options.format)
     folder = StreamFolder(spark, options.output, options.interval)
-    await_all(start(arriving, *(need(data) for need in needs), folder))
+    # What has arrived is taken in first, so that the job knows which columns the files have.
+    await_all([Intake(source, options.inbox, options.format, StreamFolder(spark, options.output)).start()])
+    intake = Intake(source, options.inbox, options.format, folder)
+    running = start(intake.rows(), *(need(data) for need in needs), folder)
+    await_all([*running, intake.start()] if options.interval else running)
 
 
 def _query(options: argparse.Namespace) -> None:

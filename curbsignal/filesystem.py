@@ -57,13 +57,23 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, target: Location, modified_ms: int) -> None:
+        """Move a file into an existing folder, where it appears at once and with this modification time."""
+        self._file_system.setTimes(self._hadoop_path, modified_ms, -1)
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Could not move {self.path} to {target.path}.")
+
+    def create(self) -> None:
+        """Create this folder, unless it is there."""
+        self._file_system.mkdirs(self._hadoop_path)
+
     def create_until_exit(self) -> None:
         """Create a new folder that is removed when the application ends."""
-        self._file_system.mkdirs(self._hadoop_path)
+        self.create()
         self._file_system.deleteOnExit(self._hadoop_path)
 
     def remove(self) -> None:
-        """Remove a scratch folder that this application made, with all that is in it."""
+        """Remove a folder that this application made, with all that is in it."""
         self._file_system.delete(self._hadoop_path, True)
 
     @cached_property

@@ -38,6 +38,11 @@ def normalize_text(text: Column | str) -> Column:
     return F.lower(strip(text))
 
 
+def standardize_name(name: Column | str) -> Column:
+    """A column name or key in lower case, trimmed, with an underscore for each space."""
+    return F.replace(normalize_text(name), F.lit(" "), F.lit("_"))
+
+
 def simplify_name(name: Column | str) -> Column:
     """A normalised name with only ``a-z``, ``0-9`` and white space left, so that spellings agree."""
     return F.regexp_replace(normalize_text(name), r"(?U)[^a-z0-9\s]", "")

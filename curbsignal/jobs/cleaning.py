@@ -10,6 +10,14 @@ from curbsignal.operators.counting import value_counts
 from curbsignal.operators.ranking import with_position
 from curbsignal.plans import audits, businesses, requests, reviews
 from curbsignal.sources.folders import OutputFolder
+from curbsignal.sources.raw import malformed
+
+
+def quarantine_malformed(records: DataFrame, outputs: OutputFolder) -> DataFrame:
+    """Store the raw records that could not be parsed, and report their number."""
+    stored = outputs.write_table("malformed_records", malformed(records, "line_no"))
+    outputs.report("malformed_records", records=stored.count())
+    return stored
 
 
 def clean_requests(raw: DataFrame, stop_words: Sequence[str], outputs: OutputFolder) -> DataFrame:

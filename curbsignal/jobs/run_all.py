@@ -6,11 +6,12 @@ import json
 import logging
 from collections.abc import Collection, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbsignal.execution import run_together
 from curbsignal.filesystem import Location
@@ -18,6 +19,7 @@ from curbsignal.functions.expressions import constant_rows
 from curbsignal.jobs.definitions import JOBS, Job, Run, Settings
 from curbsignal.scratch import scratch_scope
 from curbsignal.sources.folders import InputFolder, OutputFolder
+from curbsignal.sources.schemas import BUSINESSES, CHECKINS, REVIEWS, SERVICE_REQUESTS, Source
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +46,29 @@ _MAIN_RESULTS = {
     "cluster_request_text": _Stored("cluster_report", csv=["request_clusters"]),
 }
 
+# Per source, the results that hold its records one by one: each result's job and table.
+_RECORD_RESULTS = (
+    (
+        SERVICE_REQUESTS,
+        {
+            "clean_requests": ("clean_requests", "clean_requests"),
+            "classify_requests": ("classify_requests", "classified_requests"),
+            "match_requests": ("match_requests", "matches"),
+            "cluster_request_text": ("cluster_report", "request_clusters"),
+        },
+    ),
+    (BUSINESSES, {"clean_businesses": ("clean_businesses", "clean_businesses")}),
+    (CHECKINS, {"clean_checkins": ("clean_checkins", "clean_checkins")}),
+    (
+        REVIEWS,
+        {
+            "clean_reviews": ("clean_reviews", "clean_reviews"),
+            "score_review_sentiment": ("score_review_sentiment", "scored_reviews"),
+            "label_complaints": ("label_complaints", "labelled_complaints"),
+        },
+    ),
+)
+
 
 def run_jobs(
     spark: SparkSession,
@@ -57,11 +82,11 @@ def run_jobs(
     All inputs are checked before any work starts. Independent jobs run side by side. If one fails,
     those that do not depend on it still finish, and the next call picks up from there.
     """
-    jobs = _with_dependencies(wanted)
-    inputs = InputFolder(spark, input_dir)
+    jobs, settings = _with_dependencies(wanted), settings or Settings()
+    inputs = InputFolder(spark, input_dir, settings.single_line_csv)
     sources = {source.name: source for job in jobs.values() for source in job.sources}
     run_together(spark, [partial(inputs.check, source) for source in sources.values()])
-    run = Run(inputs, Location(spark, str(output_dir)), settings or Settings())
+    run = Run(inputs, Location(spark, str(output_dir)), settings)
 
     started: dict[str, Future[bool]] = {}
 
@@ -88,6 +113,23 @@ def stored_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return constant_rows(spark, zip(_MAIN_RESULTS, counts), "output_name string, row_count bigint")
 
 
+def trace_records(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Every raw record's ``source`` and ``position`` (its ``line_no``), and the results it is ``stored_in``.
+
+    The list is empty for a record that a finished run dropped or quarantined.
+    """
+    run = Run(InputFolder(spark, input_dir), Location(spark, str(output_dir)), Settings())
+
+    def trace(source: Source, results: dict[str, tuple[str, str]]) -> DataFrame:
+        rows = run.inputs.records(source).select("line_no")
+        for name, stored in results.items():
+            rows = rows.join(run.table(*stored).select("line_no", F.lit(name).alias(name)), "line_no", "left")
+        traced = rows.select(F.lit(source.name), "line_no", F.array_compact(F.array(*results)))
+        return traced.toDF("source", "position", "stored_in")
+
+    return reduce(DataFrame.union, run_together(spark, [partial(trace, *each) for each in _RECORD_RESULTS]))
+
+
 def _with_dependencies(wanted: Collection[str]) -> dict[str, Job]:
     needed = set(wanted)
     if unknown := needed - set(JOBS):
@@ -122,8 +164,9 @@ def _run_unless_finished(run: Run, name: str) -> bool:
 
 
 def _describe_inputs(run: Run, job: Job) -> dict:
+    given = [source for source in job.sources if not run.inputs.uses_default(source)]
     return {
-        "sources": {source.name: run.inputs.locate(source).fingerprint() for source in job.sources},
+        "sources": {source.name: run.inputs.locate(source).fingerprint() for source in given},
         "earlier_jobs": {earlier: (run.root / earlier).fingerprint() for earlier in job.after},
         "settings": {setting: getattr(run.settings, setting) for setting in job.settings},
     }

@@ -48,9 +48,10 @@ def about_businesses(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     return lookup_join(reviews, businesses.select(*BUSINESS_KEY), BUSINESS_KEY, "left_semi")
 
 
-def normalize_reviews(reviews: DataFrame) -> DataFrame:
+def normalize_reviews(reviews: DataFrame, *carried: str) -> DataFrame:
     """The clean columns: trimmed lower-case text, and its length in code points and in words."""
     return reviews.withColumn("text", normalize_text("text")).select(
+        *carried,
         "line_no",
         "review_id",
         "business_id",

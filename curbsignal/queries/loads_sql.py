@@ -5,7 +5,8 @@ from curbsignal.queries.matching_sql import MATCH_REQUESTS
 from curbsignal.queries.requests_sql import FULL_TEXT, REQUEST_SEVERITY, STANDARD_COLUMNS
 from curbsignal.queries.shared_sql import miles, number, stripped, terms, vocabulary, wall_clock, weights
 
-_CSV_FIELD = '("(?:[^"]|"")*"|[^",][^,]*|),'
+_QUOTED = '"(?:[^"]|"")*"'
+_CSV_FIELD = f'((?:{_QUOTED})?(?:[^",][^,]*)?),'
 
 _TEXT_FIELDS = ", ".join(
     f"if(is_valid, nullif(fields[list_position(names, '{name}')], ''), NULL) AS {name}"
@@ -20,7 +21,8 @@ _TEXT_FIELDS = ", ".join(
 def _csv_fields(record: str) -> str:
     return f"""
         if({record} <> '' AND regexp_full_match({record} || ',', '(?:{_CSV_FIELD})*'),
-           [if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)
+           [replace(regexp_extract(field, '^{_QUOTED}')[2:-2], '""', '"')
+                || regexp_replace(field, '^{_QUOTED}', '')
             FOR field IN regexp_extract_all({record} || ',', '{_CSV_FIELD}', 1)], NULL)
     """
 

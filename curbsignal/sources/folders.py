@@ -15,27 +15,40 @@ from curbsignal.operators.ranking import Order
 from curbsignal.scratch import scratch_folder
 from curbsignal.sources import schemas
 from curbsignal.sources.files import CSV_READ_OPTIONS, write_csv, write_json_lines, write_parquet
-from curbsignal.sources.raw import read_source, source_layout
+from curbsignal.sources.raw import RawFormat, well_formed
 from curbsignal.sources.schemas import Source
+from curbsignal.sources.word_lists import default_lexicon, default_stop_words
 
 log = logging.getLogger(__name__)
 
 # Word lists become part of the query plan, so their size is checked.
 MAX_WORD_LIST_SIZE = 200_000
 
+_ACTS_AS = dict.fromkeys(("idiom", "emoticon", "emoji"), "valence")
 _FORMAT_OF_SUFFIX = {"parquet": "parquet", "csv": "csv", "json": "json", "jsonl": "json"}
 
 
 class InputFolder:
-    """A folder with one file or sub-folder per source, such as ``service_requests.csv``."""
+    """A folder with one file or sub-folder per source, such as ``service_requests.csv``.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    A CSV file may hold quoted line breaks, and so is read by one task. If ``single_line_csv`` promises
+    that none does, many tasks share each file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, single_line_csv: bool = False) -> None:
         self.spark = spark
         self.root = Location(spark, str(path))
+        self.single_line_csv = single_line_csv
+        self._formats: dict[str, RawFormat] = {}
+
+    def uses_default(self, source: Source) -> bool:
+        """Whether ``source`` is a word list that is not here, so that the built-in one applies."""
+        is_word_list = source in (schemas.STOP_WORDS, schemas.SENTIMENT_LEXICON)
+        return is_word_list and not any((self.root / name).exists() for name in _file_names(source))
 
     def locate(self, source: Source) -> Location:
         """Where ``source`` lies; it is an error if it is not there."""
-        names = [f"{source.name}.{suffix}" for suffix in _FORMAT_OF_SUFFIX]
+        names = _file_names(source)
         for name in names:
             if (self.root / name).exists():
                 return self.root / name
@@ -47,27 +60,49 @@ class InputFolder:
 
     def check(self, source: Source) -> None:
         """Raise an error if ``source``, or one of its required columns, is missing."""
-        source_layout(self.spark, source, self.locate(source).path, self.format_of(source))
+        if not self.uses_default(source):
+            self._format(source)
+
+    def records(self, source: Source) -> DataFrame:
+        """All records of ``source``, for :func:`raw.well_formed` and :func:`raw.malformed` to divide."""
+        return self._format(source).read(self.spark, self.locate(source).path)
 
     def read(self, source: Source, null_markers: Sequence[str] = ()) -> DataFrame:
-        """The rows of ``source``, with declared types and standard column names."""
-        return read_source(self.spark, source, self.locate(source).path, self.format_of(source), null_markers)
+        """The well-formed rows of ``source``, with declared types and standard column names.
+
+        Undeclared columns of text files come through as text, nested JSON values as their JSON text.
+        """
+        return well_formed(self.records(source), null_markers)
 
     def copy_as_text(self, source: Source, file_format: str, target: InputFolder) -> None:
         """Write ``source`` into another folder as ``csv`` or ``json`` lines, for exchange."""
         write = {"csv": write_csv, "json": write_json_lines}[file_format]
         write(self.read(source), (target.root / f"{source.name}.{file_format}").path)
 
-    def stop_words(self) -> list[str]:
+    def stop_words(self, max_size: int = MAX_WORD_LIST_SIZE) -> list[str]:
         """The words that keyword reports and text models ignore."""
+        if self.uses_default(schemas.STOP_WORDS):
+            return default_stop_words()
         words = self.read(schemas.STOP_WORDS).select("word").dropna()
-        return sorted(row.word for row in collect_at_most(words, MAX_WORD_LIST_SIZE, "stop words"))
+        return sorted(row.word for row in collect_at_most(words, max_size, "stop words"))
 
-    def lexicon(self) -> Lexicon:
+    def lexicon(
+        self, source: Source = schemas.SENTIMENT_LEXICON, max_size: int = MAX_WORD_LIST_SIZE
+    ) -> Lexicon:
         """The words that carry, strengthen or negate sentiment."""
-        entries = self.read(schemas.SENTIMENT_LEXICON).select("token", "kind", "weight").dropna()
-        rows = collect_at_most(entries, MAX_WORD_LIST_SIZE, "lexicon entries")
-        return {row.token: LexiconEntry(row.kind, row.weight) for row in rows}
+        if self.uses_default(source):
+            return default_lexicon()
+        entries = self.read(source).select("token", "kind", "weight").dropna()
+        rows = collect_at_most(entries, max_size, "lexicon entries")
+        return {token: LexiconEntry(_ACTS_AS.get(kind, kind), weight) for token, kind, weight in rows}
+
+    def _format(self, source: Source) -> RawFormat:
+        """The columns are looked for once, since that takes a pass over JSON files."""
+        if source.name not in self._formats:
+            path, file_format = self.locate(source).path, self.format_of(source)
+            options = {"multiLine": not self.single_line_csv} if file_format == "csv" else {}
+            self._formats[source.name] = RawFormat.of_files(self.spark, source, path, file_format, **options)
+        return self._formats[source.name]
 
 
 class OutputFolder:
@@ -121,3 +156,7 @@ class OutputFolder:
         text = json.dumps(figures)
         log.info("%s: %s", name, text)
         (self.root / "figures" / f"{name}.json").write_text(text + "\n")
+
+
+def _file_names(source: Source) -> list[str]:
+    return [f"{source.name}.{suffix}" for suffix in _FORMAT_OF_SUFFIX]

@@ -11,6 +11,8 @@ from curbsignal.filesystem import Location
 from curbsignal.operators.joins import lookup_join
 from curbsignal.operators.ranking import keep_first
 
+MAX_LOADS = 32
+
 _LOAD = "_load"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
@@ -31,6 +33,7 @@ class IncrementalTable:
         self.root = Location(spark, str(path))
         self.key = list(key)
         self.max_loads = max_loads
+        self._written: list[str] = []
 
     def exists(self) -> bool:
         """Whether any load has been committed."""
@@ -52,10 +55,21 @@ class IncrementalTable:
         return self.spark.read.schema(rows.schema).parquet(folder.path)
 
     def compact(self) -> None:
-        """Fold all loads into one snapshot, so that readers no longer open or merge them."""
+        """Fold all loads into one snapshot, so that readers no longer open or merge them.
+
+        The loads that it replaces stay for now, as someone may be reading them. Those that an earlier
+        compaction replaced are removed, if this very object wrote them.
+        """
         if len(self._current_folders()) > 1:
+            for path in set(self.replaced_folders()).intersection(self._written):
+                Location(self.spark, path).remove()
             self._write(self.read(), max(self._commits()), _SNAPSHOT)
 
+    def replaced_folders(self) -> list[str]:
+        """The loads that a snapshot has replaced and that are still there, for their owner to archive."""
+        stored = set(self.root.names()).intersection((self.root / "_committed").names())
+        return sorted({(self.root / name).path for name in stored}.difference(self._current_folders()))
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with ``matching`` on its (key) columns."""
         folders = self._current_folders()
@@ -81,6 +95,7 @@ class IncrementalTable:
         numbered = rows.withColumn(_LOAD, F.lit(load).cast("long"))
         numbered.write.parquet((self.root / name).path, mode="overwrite", compression="snappy")
         (self.root / "_committed" / name).write_text("")
+        self._written.append((self.root / name).path)
 
     def _commits(self) -> dict[int, str]:
         """The kind of each committed load. A snapshot sorts after the changes that it covers."""

@@ -1,98 +1,169 @@
 """Read a raw input with its declared types, whatever its format and its spelling of the names.
 
 Files only supply the column names. Types come from the declaration, so ZIP codes stay text and no
-pass over the data is spent on guessing.
+pass over the data is spent on guessing. The formats are ``parquet``, ``csv`` with a header, ``json``
+lines, and ``text``, whose lines each become the ``payload`` of a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from curbsignal.execution import collect_at_most
+from curbsignal.functions.expressions import computed_once
+from curbsignal.functions.json_lines import field_value, standard_fields
+from curbsignal.functions.strings import is_blank, standardize_name
 from curbsignal.operators.columns import require_columns, standard_name, standardize_columns
-from curbsignal.operators.joins import lookup_join
-from curbsignal.operators.ranking import ROW_BITS, row_in_partition, with_position
 from curbsignal.sources.files import CSV_READ_OPTIONS
+from curbsignal.sources.numbering import PLACE, with_places
 from curbsignal.sources.schemas import Source
 
-_MAX_COLUMNS = 10_000
-_OPENING_LINES = 100
+# The raw text of a record that cannot be parsed; null for all others.
+MALFORMED = "_malformed"
+
+# The commonest undeclared JSON keys become columns. Any others are kept together, as JSON text.
+MAX_OTHER_COLUMNS = 100
+OTHER_FIELDS = "other_fields"
 
 # With a null marker that no file contains, an empty field is null but a quoted one stays empty.
-RAW_CSV_OPTIONS = {**CSV_READ_OPTIONS, "nullValue": "\0null\0"}
+# A record's field count is checked only if all its fields are parsed.
+_CSV_OPTIONS = {
+    **CSV_READ_OPTIONS,
+    "nullValue": "\0null\0",
+    "columnNameOfCorruptRecord": MALFORMED,
+    "columnPruning": False,
+}
 
 
-def read_source(
-    spark: SparkSession, source: Source, path: str, file_format: str, null_markers: Sequence[str] = ()
-) -> DataFrame:
-    """Read ``csv``, ``json`` (lines) or ``parquet`` files as ``source``, with standard names.
+@dataclass(frozen=True)
+class RawFormat:
+    """How the files of a source are scanned, and how scanned rows become typed ones; also for streams.
 
-    A missing required column is an error. Undeclared columns of text files come through as text,
-    nested JSON values as their JSON text. A value of the wrong type is null, and so is text that
-    equals one of ``null_markers``, such as ``NA``.
+    ``layout`` has the files' own column names, or for JSON their standard keys, with the declared types.
     """
-    layout = source_layout(spark, source, path, file_format, source.carries_other_columns)
-    rows = _reader(spark, file_format).schema(layout).load(path)
-    if "line_no" in source.types and "line_no" not in map(standard_name, layout.names):
-        rows = _with_line_numbers(rows)
-    rows = standardize_columns(rows)
-    return rows.replace(list(null_markers), None) if null_markers else rows
-
 
-def source_layout(
-    spark: SparkSession, source: Source, path: str, file_format: str, find_all: bool = False
-) -> StructType:
-    """The files' own column names with the declared types; an error if a required one is missing.
+    source: Source
+    file_format: str
+    layout: StructType
+    options: dict[str, object] = field(default_factory=dict)
+
+    @classmethod
+    def of_files(
+        cls, spark: SparkSession, source: Source, paths: str | list[str], file_format: str, **options: object
+    ) -> RawFormat:
+        """Find the columns of some files; it is an error if a required one is missing.
+
+        JSON has no header, so all its lines are searched for keys. ``options`` go to Spark's reader.
+        """
+        found = declared = StructType.fromDDL(source.ddl)
+        if file_format == "json":
+            found = _json_columns(spark.read.text(paths), source) or declared
+        elif file_format != "text":
+            dialect = _CSV_OPTIONS if file_format == "csv" else {}
+            found = spark.read.load(paths, file_format, **dialect | options).schema or declared
+        require_columns([standard_name(name) for name in found.names], source.required, str(paths))
+        types = {column.name: column.dataType for column in declared}
+        layout = [
+            StructField(column.name, types.get(standard_name(column.name), column.dataType))
+            for column in found
+        ]
+        return cls(source, file_format, StructType(layout), options)
+
+    @classmethod
+    def of_json(cls, source: Source, names: Sequence[str]) -> RawFormat:
+        """These declared columns of JSON lines, whether or not any line has them."""
+        declared = StructType.fromDDL(source.ddl)
+        return cls(source, "json", StructType([declared[name] for name in names]))
+
+    @property
+    def names(self) -> list[str]:
+        """The standard names of the columns that the files have."""
+        return [standard_name(name) for name in self.layout.names]
+
+    @property
+    def needs_numbers(self) -> bool:
+        """Whether ``line_no`` has to be derived from the order of the records."""
+        return self.file_format == "text" or "line_no" in self.source.types.keys() - self.names
+
+    def scan(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+        """One row per record, from a batch or a stream reader. Blank lines are no JSON records."""
+        if self.file_format == "parquet":
+            return reader.load(paths, "parquet", self.layout, **self.options)
+        if self.file_format == "csv":
+            as_text = _text_columns([*self.layout.names, MALFORMED])
+            return reader.load(paths, "csv", as_text, **_CSV_OPTIONS | self.options)
+        lines = reader.load(paths, "text")
+        return lines.where(~is_blank("value")) if self.file_format == "json" else lines
+
+    def parse(self, scanned: DataFrame) -> DataFrame:
+        """Scanned rows with standard names, declared types and ``MALFORMED``. Unreadable values are null."""
+        sound = F.lit(None).cast("string")
+        types = {name: column.dataType for name, column in zip(self.names, self.layout)}
+        if self.file_format == "parquet":
+            return standardize_columns(scanned).withColumn(MALFORMED, sound)
+        if self.file_format == "text":
+            origin = {name: F.col(PLACE)[name] for name in ("file_name", "position")}
+            return scanned.withColumnRenamed("value", "payload").withColumns({**origin, MALFORMED: sound})
+        if self.file_format == "csv":
+            rows = standardize_columns(scanned)
+            typed = {name: F.col(name).try_cast(types[name]) for name in self.source.types if name in types}
+            # Spark refuses a scan of the malformed text alone, so that text always comes with a field.
+            malformed = F.when(F.col(MALFORMED).isNotNull() | rows[0].isNull(), F.col(MALFORMED))
+            return rows.withColumns({**typed, MALFORMED: malformed})
+        fields = F.col("_fields")
+        typed = {name: field_value(fields, name).try_cast(data_type) for name, data_type in types.items()}
+        if OTHER_FIELDS in typed:
+            typed[OTHER_FIELDS] = _other_fields(fields, [name for name in types if name != OTHER_FIELDS])
+        parsed = scanned.withColumn("_fields", computed_once(standard_fields(F.col("value"), allow_nan=True)))
+        marked = parsed.withColumn(MALFORMED, F.when(fields.isNull(), F.col("value"))).drop("value")
+        return marked.withColumns(typed).drop("_fields")
+
+    def read(self, spark: SparkSession, paths: str | list[str]) -> DataFrame:
+        """All records, malformed ones included. A missing ``line_no`` is the record's place, from 1."""
+        scanned = self.scan(spark.read, paths)
+        if not self.needs_numbers:
+            return self.parse(scanned)
+        return self.parse(with_places(scanned)).select(f"{PLACE}.line_no", "*").drop(PLACE)
+
+
+def well_formed(records: DataFrame, null_markers: Sequence[str] = ()) -> DataFrame:
+    """The records that could be parsed. Text that equals one of ``null_markers``, such as ``NA``, is null."""
+    rows = records.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
+    return rows.replace(list(null_markers), None) if null_markers else rows
 
-    JSON has no header, so all its lines are searched for keys, unless the first few show every
-    required one and ``find_all`` is off.
-    """
-    declared = StructType.fromDDL(source.ddl)
-    if file_format == "json":
-        found = _json_columns(spark, source, path, find_all) or declared
-    else:
-        found = _reader(spark, file_format).load(path).schema or declared
-    require_columns([standard_name(name) for name in found.names], source.required, path)
-    types = {field.name: field.dataType for field in declared}
-    return StructType(
-        [StructField(field.name, types.get(standard_name(field.name), field.dataType)) for field in found]
-    )
 
+def malformed(records: DataFrame, *origin: str) -> DataFrame:
+    """The records to quarantine: the ``origin`` columns, and the raw text as ``record``."""
+    return records.where(F.col(MALFORMED).isNotNull()).select(*origin, F.col(MALFORMED).alias("record"))
 
-def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
-    reader = spark.read.format(file_format)
-    return reader.options(**RAW_CSV_OPTIONS) if file_format == "csv" else reader
 
+def _json_columns(lines: DataFrame, source: Source) -> StructType:
+    keys = lines.select(F.posexplode(F.json_object_keys("value")).alias("place", "key"))
+    counted = keys.groupBy(standardize_name("key").alias("name")).agg(
+        F.max("place").alias("place"), F.count("*").alias("uses")
+    )
+    name, is_declared = F.col("name"), F.col("name").isin(list(source.types))
+    is_plain = name.rlike(r"\A[a-z][a-z0-9_]*\z") & (name != OTHER_FIELDS)
+    ranked = counted.withColumn("is_plain", is_plain).orderBy(~is_declared, ~is_plain, F.desc("uses"), name)
+    found = ranked.take(len(source.types) + MAX_OTHER_COLUMNS + 1)
+    if not found and not lines.where(~is_blank("value")).isEmpty():
+        raise ValueError(f"The files of {source.name} hold no JSON objects.")
 
-def _json_columns(spark: SparkSession, source: Source, path: str, find_all: bool) -> StructType:
-    lines = spark.read.text(path)
-    keys = [] if find_all else _keys_in(lines.limit(_OPENING_LINES))
-    if not set(source.required) <= set(map(standard_name, keys)):
-        keys = _keys_in(lines)
-    if not keys and not lines.where(F.trim("value") != "").isEmpty():
-        raise ValueError(f"{path} holds no JSON objects.")
-    return StructType([StructField(key, StringType()) for key in keys])
+    others = [key for key in found if key.name not in source.types and source.carries_other_columns]
+    promoted = [key for key in others[:MAX_OTHER_COLUMNS] if key.is_plain]
+    columns = sorted((key.place, key.name) for key in found if key.name in source.types or key in promoted)
+    return _text_columns([name for _, name in columns] + [OTHER_FIELDS] * (len(others) > len(promoted)))
 
 
-def _keys_in(lines: DataFrame) -> list[str]:
-    keys = lines.select(F.posexplode(F.json_object_keys("value")).alias("place", "key"))
-    places = keys.groupBy("key").agg(F.max("place").alias("place")).select("place", "key")
-    return [key for _, key in sorted(collect_at_most(places, _MAX_COLUMNS, "JSON keys"))]
+def _text_columns(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
-def _with_line_numbers(rows: DataFrame) -> DataFrame:
-    """Number freshly read rows in file order: by file name, file split, and row within the split."""
-    split = ["_file", "_offset"]
-    placed = rows.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_offset"),
-    )
-    splits = with_position(placed.select(*split).distinct(), split, "_split")
-    numbered = lookup_join(placed.withColumn("_row", row_in_partition()), splits, split)
-    line_no = F.shiftleft("_split", ROW_BITS) + F.col("_row")
-    return numbered.select(line_no.alias("line_no"), "*").drop(*split, "_split", "_row")
+def _other_fields(fields: Column, columns: list[str]) -> Column:
+    rest = F.filter(fields, lambda each: ~each["key"].isin(columns))
+    return F.nullif(F.to_json(rest), F.lit("[]"))

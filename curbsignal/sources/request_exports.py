@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsignal.functions.expressions import computed_once, let
-from curbsignal.functions.strings import empty_to_null, strip
+from curbsignal.functions.strings import empty_to_null, standardize_name
 from curbsignal.sources.schemas import SERVICE_REQUESTS
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-# A field and its comma. \G ties each match to the last, so the matches stop at a broken quote.
-_FIELD = rf'\G({_QUOTED}|(?!")[^,]*+),'
+# A field and its comma. \G ties each match to the last, so the matches stop at an open quote.
+_FIELD = rf'\G((?:{_QUOTED}|(?!"))[^,]*+),'
 
 REQUEST_FIELDS = [name for name in SERVICE_REQUESTS.types if name != "line_no"]
 
@@ -23,13 +23,11 @@ REQUEST_FIELDS = [name for name in SERVICE_REQUESTS.types if name != "line_no"]
 def parse_exports(exports: DataFrame) -> DataFrame:
     """Add ``is_valid`` and the raw request columns to rows of ``header`` and ``record``.
 
-    A record is invalid if it is empty, its quoting is broken, its field count is not the header's,
+    A record is invalid if it is empty, a quote stays open, its field count is not the header's,
     or two header names collide. Its columns are then null, as are empty and absent fields. Every
     row is parsed on its own, so this needs no shuffle and works on streams.
     """
-    names = F.transform(
-        _split_fields(F.lower("header")), lambda name: F.replace(strip(name), F.lit(" "), F.lit("_"))
-    )
+    names = F.transform(_split_fields(F.col("header")), standardize_name)
     cut = F.struct(names.alias("names"), _split_fields(F.col("record")).alias("values"))
     parsed = exports.withColumn("_fields", computed_once(let(cut, _by_name)))
     columns = {
@@ -52,7 +50,7 @@ def invalid_records(parsed: DataFrame) -> DataFrame:
 
 
 def _split_fields(record: Column) -> Column:
-    """The unquoted fields of one CSV record; null if it is empty or its quoting is broken."""
+    """The unquoted fields of one CSV record; null if it is empty or a quote stays open."""
     return let(
         F.regexp_extract_all(F.concat(empty_to_null(record), F.lit(",")), F.lit(_FIELD), 1),
         lambda fields: F.when(F.array_join(fields, ",") == record, F.transform(fields, _unquote)),
@@ -60,8 +58,14 @@ def _split_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
+    """What the quotes enclose, and then any text that follows the closing one."""
+
+    def joined(end: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, end - 2), F.lit('""'), F.lit('"'))
+        return F.concat(inside, F.substr(field, end + 1))
+
+    closing_quote = F.length(F.regexp_substr(field, F.lit(_QUOTED)))
+    return F.when(field.startswith('"'), let(closing_quote, joined)).otherwise(field)
 
 
 def _by_name(cut: Column) -> Column:

@@ -6,22 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsignal.functions.expressions import computed_once, let
+from curbsignal.functions.json_lines import field_value, only_object, standard_fields
 from curbsignal.functions.parsing import parse_number, parse_plain_time
 
 REVIEW_FIELDS = ["review_id", "business_id", "stars", "text", "date"]
 
 # Every field is read as text first, so that one bad value cannot spoil the others.
-_AS_TEXT = "array<struct<{}>>".format(", ".join(f"{name}: string" for name in REVIEW_FIELDS))
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_AS_TEXT = "struct<{}>".format(", ".join(f"{name}: string" for name in REVIEW_FIELDS))
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
+def parse_feed(feed: DataFrame, any_spelling: bool = False) -> DataFrame:
     """Add ``is_valid`` and the typed review columns to rows with a JSON ``payload``.
 
     A line is valid if it is exactly one well-formed object. A bad value nulls only its own column.
-    Every row is parsed on its own, so this needs no shuffle and works on streams.
+    With ``any_spelling``, keys such as ``Review Id`` count too. Every row is parsed on its own, so this
+    needs no shuffle and works on streams.
     """
-    review = F.col("_review")
+    payload, review = F.col("payload"), F.col("_review")
+    fields = let(standard_fields(payload), _review_of) if any_spelling else only_object(payload, _AS_TEXT)
     columns = {
         "is_valid": review.isNotNull(),
         "review_id": review["review_id"],
@@ -30,7 +32,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         "text": review["text"],
         "date": parse_plain_time(review["date"]),
     }
-    parsed = feed.withColumn("_review", computed_once(_only_object(F.col("payload"))))
+    parsed = feed.withColumn("_review", computed_once(fields))
     return parsed.withColumns(columns).drop("_review")
 
 
@@ -39,22 +41,11 @@ def valid_reviews(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_valid").select("line_no", "file_name", *REVIEW_FIELDS)
 
 
-def invalid_lines(parsed: DataFrame) -> DataFrame:
+def invalid_lines(parsed: DataFrame, place: str = "line_no") -> DataFrame:
     """The lines to quarantine: where they came from and what they said."""
-    return parsed.where(~F.col("is_valid")).select("file_name", "line_no", "payload")
+    return parsed.where(~F.col("is_valid")).select("file_name", place, "payload")
 
 
-def _only_object(payload: Column) -> Column:
-    """The payload's fields, or null unless it is one JSON object and nothing more.
-
-    ``from_json`` ignores whatever follows the first value. So the payload is parsed inside a list,
-    ahead of an end mark that it cannot contain itself; the mark must come out as the second item.
-    """
-    mark = F.xxhash64(payload).cast("string")
-    listed = F.concat(F.lit("["), payload, F.lit(',{"text":"'), mark, F.lit('"}]'))
-    return let(
-        F.from_json(listed, _AS_TEXT, _STRICT_JSON),
-        lambda items: F.when(
-            payload.rlike(r"\A\s*\{") & (F.get(items, 1)["text"] == mark), F.get(items, 0)
-        ),
-    )
+def _review_of(fields: Column) -> Column:
+    review = F.struct(*(field_value(fields, name).alias(name) for name in REVIEW_FIELDS))
+    return F.when(fields.isNotNull(), review)

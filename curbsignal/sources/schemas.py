@@ -6,8 +6,11 @@ several copies is the first. The readers derive it from file order where the fil
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
+
+# Steps on these columns are skipped if they are absent, so a column of nulls cannot stand in for them.
+_IDENTIFIERS = ("line_no", "service_request_id")
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,10 @@ class Source:
         """The columns without which the input is refused."""
         return [name for name in self.types if name not in ("line_no", *self.optional)]
 
+    def stream_columns(self, present: Collection[str]) -> list[str]:
+        """The columns of a stream whose first files have these. Later files may bring the others."""
+        return [name for name in self.types if name in present or name not in _IDENTIFIERS]
+
 
 SERVICE_REQUESTS = Source(
     "service_requests",
@@ -52,6 +59,7 @@ SERVICE_REQUESTS = Source(
         "lon": "string",
     },
     optional=(
+        "service_request_id",
         "status",
         "service_code",
         "agency_responsible",
@@ -79,7 +87,7 @@ BUSINESSES = Source(
         "is_open": "bigint",
         "categories": "string",
     },
-    optional=("is_open",),
+    optional=("name", "address", "stars", "review_count", "is_open"),
     carries_other_columns=True,
 )
 
@@ -113,8 +121,14 @@ REVIEW_FEED = Source(
     "review_feed", {"line_no": "bigint", "file_name": "string", "payload": "string"}
 )
 
+REVIEW_LINES = Source("review_lines", {**REVIEW_FEED.types, "position": "bigint"})
+
+APP_REVIEWS = replace(REVIEWS, name="app_reviews")
+
 STOP_WORDS = Source("stop_words", {"word": "string"})
 
 SENTIMENT_LEXICON = Source(
     "sentiment_lexicon", {"token": "string", "kind": "string", "weight": "double"}
 )
+
+SENTIMENT_EXPRESSIONS = replace(SENTIMENT_LEXICON, name="sentiment_expressions")

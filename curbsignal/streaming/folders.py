@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from curbsignal.sources.files import write_parquet
-from curbsignal.sources.incremental import IncrementalTable
-from curbsignal.sources.raw import RAW_CSV_OPTIONS
+from curbsignal.sources.incremental import MAX_LOADS, IncrementalTable
+from curbsignal.sources.raw import MALFORMED, RawFormat
 from curbsignal.sources.schemas import Source
 
 # Seen keys are never forgotten, so state lives on disk and only its changes are checkpointed.
@@ -26,7 +27,6 @@ _STATE_SETTINGS = {
 _SETTINGS_LOCK = threading.Lock()
 
 _BATCH_BYTES_PER_CORE = 128 * 2**20
-_MAX_LOADS_TO_MERGE = 32
 
 
 def read_stream(
@@ -36,19 +36,31 @@ def read_stream(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The files that appear under ``path`` as a stream with the declared schema of ``source``.
+    """The files that appear under ``path`` as a stream of ``source``, with standard names and types.
 
-    Files are taken oldest first, and must carry ``line_no``, rising from one batch to the next. By
-    default a batch is limited by its bytes, so that a backlog is worked off in portions.
+    Names are resolved as in a batch read, from the files that are there already, and a missing required
+    column is an error. Files are taken oldest first. They must be well formed and carry ``line_no``, rising
+    from one batch to the next; others need an :class:`~curbsignal.streaming.intake.Intake`. By default a
+    batch is limited by its bytes, so that a backlog is worked off in portions.
     """
-    reader = spark.readStream.schema(source.ddl)
+    raw = RawFormat(source, file_format, StructType.fromDDL(source.ddl))
+    if spark.read.load(str(path), "binaryFile").inputFiles():
+        raw = RawFormat.of_files(spark, source, str(path), file_format)
+    if file_format == "json":
+        raw = RawFormat.of_json(source, source.stream_columns(raw.names))
+    if raw.needs_numbers:
+        raise ValueError(f"The files in {path} have no line_no; let an Intake number them.")
+
+    reader = spark.readStream
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    stream = reader.load(str(path), file_format, **(RAW_CSV_OPTIONS if file_format == "csv" else {}))
-    unnumbered = F.raise_error(f"A record in {path} has no line_no, so first copies cannot be told.")
-    return stream.withColumn("line_no", F.coalesce("line_no", unnumbered))
+    unfit = F.raise_error(f"A record in {path} is malformed or has no line_no; let an Intake read it.")
+    is_fit = F.col(MALFORMED).isNull() & F.col("line_no").isNotNull()
+    # Whole rows pass through the check, so that no later filter is moved ahead of it.
+    checked = F.inline(F.array(F.when(is_fit, F.struct("*")).otherwise(unfit)))
+    return raw.parse(raw.scan(reader, str(path))).select(checked).drop(MALFORMED)
 
 
 @dataclass(frozen=True)
@@ -95,7 +107,7 @@ class StreamFolder:
 
     def incremental_table(self, name: str, key: Sequence[str] = ()) -> IncrementalTable:
         """A table that :meth:`upsert`, or a handler of batches, commits to."""
-        max_loads = _MAX_LOADS_TO_MERGE if key else None
+        max_loads = MAX_LOADS if key else None
         return IncrementalTable(self.spark, self._table_path(name), key, max_loads)
 
     def _table_path(self, name: str) -> str:

@@ -9,14 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbsignal.execution import ship_with_tasks
 from curbsignal.scratch import materialize
 
-ship_with_tasks(__name__)
-
 MAX_BROADCAST_KEYS = 1_000_000
 
-_BUCKETS_PER_CORE = 16
 _SALTS = 64
 
 
@@ -26,22 +22,22 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``dropDuplicates`` remembers keys in Spark's state store, so a batch costs the same however long
     the history is. But among copies within one batch it keeps any, and streams cannot be sorted.
     Those copies are therefore resolved first: in each task, which disposes of hot keys before the
-    shuffle, and then in hash buckets. There is no watermark, since a copy may come years late.
+    shuffle, and again once equal keys have met. Only the keys and line numbers pass through Python for
+    that. There is no watermark, since a copy may come years late.
     """
     keys = list(keys)
 
-    def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _first_per_key(pa.table(batch), keys).to_batches()
-
-    def within_bucket(bucket: pa.Table) -> pa.Table:
-        return _first_per_key(bucket.drop_columns("_bucket"), keys)
+    @F.arrow_udf("boolean")
+    def mark_firsts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        if held := [pa.RecordBatch.from_struct_array(batch) for batch in batches]:
+            rows = pa.Table.from_batches(held)
+            firsts = rows.group_by(keys, use_threads=False).aggregate([("line_no", "min")])
+            yield from pc.is_in(rows["line_no"], firsts["line_no_min"]).chunks
 
-    buckets = _BUCKETS_PER_CORE * stream.sparkSession.sparkContext.defaultParallelism
-    thinned = stream.mapInArrow(within_task, stream.schema)
-    bucketed = thinned.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    firsts = bucketed.groupBy("_bucket").applyInArrow(within_bucket, stream.schema)
-    return firsts.dropDuplicates(keys)
+    # A row's mark depends on the other rows of its task, so the optimiser must not move the step.
+    is_first_in_task = mark_firsts.asNondeterministic()
+    thinned = stream.where(is_first_in_task(F.struct(*keys, "line_no")))
+    return thinned.repartition(*keys).where(is_first_in_task(F.struct(*keys, "line_no"))).dropDuplicates(keys)
 
 
 def keep_known(
@@ -58,8 +54,3 @@ def keep_known(
     copies = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     salted = stream.withColumn("_salt", F.pmod(F.hash("line_no"), F.lit(_SALTS)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], "left_semi").drop("_salt")
-
-
-def _first_per_key(rows: pa.Table, keys: list[str]) -> pa.Table:
-    firsts = rows.group_by(keys, use_threads=False).aggregate([("line_no", "min")])
-    return rows.filter(pc.is_in(rows["line_no"], firsts["line_no_min"]))

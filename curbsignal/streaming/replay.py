@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from itertools import pairwise
+import time
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from curbsignal.execution import partitions_for
+from curbsignal.filesystem import Location
 from curbsignal.sources.schemas import Source
 from curbsignal.streaming.folders import StreamFolder, read_stream
 
@@ -29,26 +29,39 @@ class Replay(NamedTuple):
 def replay(table: DataFrame, source: Source, path: str, min_batches: int = MIN_BATCHES) -> Replay:
     """Deliver all rows of ``table``, unchanged, to ``<path>/inbox`` in batches of rising ``line_no``.
 
-    A batch gives each core at most one file, so larger tables take more batches. Batches are written
-    one after the other and have equally many files, which is how the stream tells them apart.
+    A batch gives each core at most one file, so larger tables take more batches. All files are written
+    at once, so the table is scanned three times, however many batches there are.
     """
     spark = table.sparkSession
     rows = table.count()
     rows_per_batch = spark.sparkContext.defaultParallelism * _ROWS_PER_FILE[1]
     batches = max(min_batches, math.ceil(rows / rows_per_batch))
-    files = partitions_for(spark, rows // batches, *_ROWS_PER_FILE)
-
-    shares = [batch / batches for batch in range(1, batches)]
-    cuts = sorted(set(table.agg(F.percentile_approx("line_no", shares, 100 * batches)).first()[0] or []))
-    inbox, line_no = f"{path}/inbox", F.col("line_no")
-    for after, last in pairwise([None, *cuts, None]):
-        batch = table if after is None else table.where(line_no > after)
-        batch = batch if last is None else batch.where(line_no <= last)
-        placed = batch.coalesce(1) if files == 1 else batch.repartition(files, line_no)
-        placed.write.parquet(inbox, mode="append")
+    files = files_for(spark, rows // batches)
+    staged, inbox = Location(spark, path) / "staged", Location(spark, path) / "inbox"
+    write_in_order(table, batches * files, staged)
+    hand_over(staged, inbox)
 
     state_partitions = partitions_for(spark, rows, *_KEYS_PER_STATE_PARTITION)
     return Replay(
-        read_stream(spark, source, inbox, files_per_batch=files),
+        read_stream(spark, source, inbox.path, files_per_batch=files),
         StreamFolder(spark, path, state_partitions=state_partitions),
     )
+
+
+def files_for(spark: SparkSession, rows: int) -> int:
+    """How many files a batch of so many rows should have."""
+    return partitions_for(spark, rows, *_ROWS_PER_FILE)
+
+
+def write_in_order(rows: DataFrame, files: int, folder: Location) -> None:
+    """Write Parquet files that, in the order of their names, cover rising ranges of ``line_no``."""
+    rows.repartitionByRange(files, "line_no").write.parquet(folder.path, mode="overwrite")
+
+
+def hand_over(staged: Location, inbox: Location) -> None:
+    """Move the files of :func:`write_in_order` to where a stream finds them, each newer than the last."""
+    inbox.create()
+    parts, modified_ms = [name for name in staged.names() if name.startswith("part-")], 0
+    for name in sorted(parts, key=lambda name: int(name.split("-")[1])):
+        modified_ms = max(modified_ms + 1, time.time_ns() // 10**6)
+        (staged / name).move_to(inbox / name, modified_ms)

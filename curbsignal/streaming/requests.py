@@ -34,9 +34,10 @@ def unique_request_stream(raw: DataFrame, columns: Sequence[str] | None = None)
     ``columns`` names what is needed beside the keys; by default everything is carried along.
     """
     requests = standardize_requests(raw)
+    case_key = [name for name in CASE_KEY if name in requests.columns]
     if columns is not None:
-        requests = requests.select("line_no", *CASE_KEY, *REPORT_KEY, *columns)
-    return first_arrivals(first_arrivals(requests, CASE_KEY), REPORT_KEY)
+        requests = requests.select("line_no", *case_key, *REPORT_KEY, *columns)
+    return first_arrivals(first_arrivals(requests, case_key) if case_key else requests, REPORT_KEY)
 
 
 def clean_requests(raw: DataFrame, folder: StreamFolder) -> list[StreamingQuery]:
@@ -46,7 +47,7 @@ def clean_requests(raw: DataFrame, folder: StreamFolder) -> list[StreamingQuery]
 
 def match_arrivals(raw: DataFrame, index: CubeIndex, folder: StreamFolder) -> list[StreamingQuery]:
     """Append every located request to ``matched_requests``, with its business if it has one."""
-    table = folder.incremental_table(MATCHED_REQUESTS)
+    table, index = folder.incremental_table(MATCHED_REQUESTS), index.for_many_searches()
 
     def match_batch(batch: DataFrame, number: int) -> None:
         table.commit(attach_nearest(batch, index), number)
@@ -60,7 +61,7 @@ def track_cell_density(raw: DataFrame, index: CubeIndex, folder: StreamFolder) -
     Distinct counts cannot be added up, so running counts are kept per cell and business. They grow
     with the map and not with the requests, and a batch rewrites only the cells that it touches.
     """
-    pair = [*SMALL_CELL, NEAREST_ID]
+    pair, index = [*SMALL_CELL, NEAREST_ID], index.for_many_searches()
     running = folder.incremental_table("cell_business_counts", pair)
     cells = folder.incremental_table(CELLS, SMALL_CELL)
 

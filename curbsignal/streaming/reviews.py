@@ -20,11 +20,11 @@ INVALID_LINES = "invalid_feed_lines"
 MONTHLY_TOPICS, MONTHLY_TOPICS_KEY = "monthly_topics", ("month", "category")
 
 
-def clean_review_stream(raw: DataFrame, businesses: DataFrame) -> DataFrame:
+def clean_review_stream(raw: DataFrame, businesses: DataFrame, *carried: str) -> DataFrame:
     """The first complete copy of each review, normalised, if it is about one of ``businesses``."""
-    complete = raw.select("line_no", *REVIEW_FIELDS).where(is_complete())
+    complete = raw.select("line_no", *carried, *REVIEW_FIELDS).where(is_complete())
     first_copies = first_arrivals(complete, REVIEW_KEY)
-    return normalize_reviews(keep_known(first_copies, businesses.select(*BUSINESS_KEY)))
+    return normalize_reviews(keep_known(first_copies, businesses.select(*BUSINESS_KEY)), *carried)
 
 
 def ingest_reviews(
@@ -34,6 +34,19 @@ def ingest_reviews(
     return [folder.append(CLEAN_REVIEWS, clean_review_stream(raw, businesses))]
 
 
+def ingest_review_lines(
+    lines: DataFrame, businesses: DataFrame, folder: StreamFolder
+) -> list[StreamingQuery]:
+    """Append the clean reviews of plain JSON files to ``clean_reviews``, each with its file and line.
+
+    Keys may be spelt in any way. Malformed lines go to ``invalid_feed_lines``.
+    """
+    parsed = parse_feed(lines, any_spelling=True)
+    clean = clean_review_stream(parsed, businesses, "file_name", "position")
+    invalid = invalid_lines(parsed, "position")
+    return [folder.append(INVALID_LINES, invalid), folder.append(CLEAN_REVIEWS, clean)]
+
+
 def score_feed(
     feed: DataFrame, businesses: DataFrame, lexicon: Lexicon, folder: StreamFolder
 ) -> list[StreamingQuery]:

@@ -17,6 +17,7 @@ from curbsignal.scratch import materialize, scratch_scope, shared_folder
 from curbsignal.sources.files import read_csv, write_csv
 from curbsignal.sources.folders import InputFolder
 from curbsignal.sources.incremental import IncrementalTable
+from curbsignal.sources.raw import MAX_OTHER_COLUMNS, malformed
 from curbsignal.sources.request_exports import parse_exports
 from curbsignal.sources.review_feed import parse_feed
 from curbsignal.sources.schemas import CHECKINS, REVIEWS, SERVICE_REQUESTS
@@ -67,10 +68,60 @@ def test_line_numbers_rise_across_json_files_and_their_splits(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         rows = InputFolder(spark, tmp_path).read(CHECKINS).orderBy("line_no").collect()
     assert [int(row.business_id) for row in rows] == list(range(901))
-    assert len({row.line_no for row in rows}) == 901
+    assert [row.line_no for row in rows] == list(range(1, 902))
     assert json.loads(rows[-1].rare) == {"a": [1]}
 
 
+def test_late_keys_and_mixed_spellings_lose_nothing(spark, tmp_path):
+    review = {"review_id": "r", "business_id": "b", "stars": 1, "text": "plain", "date": None}
+    last = {" Review ID": "s", "Business Id": "b", "STARS": "2", "text": None, "Text": "respelt", "useful": 7}
+    (tmp_path / "reviews.json").write_text("\n".join(map(json.dumps, [review] * 500 + [last])))
+    rows = InputFolder(spark, tmp_path).read(REVIEWS).orderBy("line_no")
+    last_two = rows.select("line_no", "review_id", "stars", "text", "useful").tail(2)
+    assert last_two == [(500, "r", 1, "plain", None), (501, "s", 2, "respelt", 7)]
+
+
+def test_junk_keys_stop_nothing_and_are_kept_together(spark, tmp_path):
+    lines = [{"business_id": "b", "date": "d", "tip": "t", f"junk{n}": n, "a.b": ""} for n in range(12_000)]
+    (tmp_path / "checkins.json").write_text("\n".join(map(json.dumps, lines)))
+    (last,) = InputFolder(spark, tmp_path).read(CHECKINS).where("line_no = 12000").collect()
+    assert len(last) == 4 + MAX_OTHER_COLUMNS and last.tip == "t"
+    others = {field["key"]: field["value"] for field in json.loads(last.other_fields)}
+    assert others == {"junk11999": "11999", "a.b": ""}
+
+
+@pytest.mark.parametrize(
+    ("name", "header", "good", "broken"),
+    [
+        ("checkins.csv", "business_id,date\n", "b,d", ["Total rows: 1", "a,b,c"]),
+        ("checkins.json", "\n", '{"business_id": "b", "date": "d"}', ['{"business_id": "cut', "{} x"]),
+    ],
+)
+def test_malformed_records_are_set_aside_with_their_place(spark, tmp_path, name, header, good, broken):
+    (tmp_path / name).write_text(header + "\n".join([broken[0], good, broken[1]]))
+    folder = InputFolder(spark, tmp_path)
+    assert folder.read(CHECKINS).collect() == [(2, "b", "d")] and folder.read(CHECKINS).count() == 1
+    assert sorted(malformed(folder.records(CHECKINS), "line_no").collect()) == list(zip([1, 3], broken))
+
+
+def test_csv_without_quoted_line_breaks_is_shared_by_many_tasks(spark, tmp_path):
+    lines = ["business_id,date", *(f'{n},"a,b"' for n in range(1, 900))]
+    (tmp_path / "checkins.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = InputFolder(spark, tmp_path, single_line_csv=True).read(CHECKINS)
+        assert rows.select(F.spark_partition_id()).distinct().count() > 5
+        assert sorted(rows.collect()) == [(n, str(n), "a,b") for n in range(1, 900)]
+
+
+def test_word_lists_are_built_in_unless_given(spark, tmp_path):
+    folder = InputFolder(spark, tmp_path)
+    assert "the" in folder.stop_words() and folder.lexicon()["awful"].weight < 0
+    (tmp_path / "stop_words.csv").write_text("word\nb\na\n")
+    assert folder.stop_words() == ["a", "b"]
+    with pytest.raises(ValueError, match="at most 1 stop words"):
+        folder.stop_words(max_size=1)
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     folder = InputFolder(spark, tmp_path)
     with pytest.raises(FileNotFoundError, match="reviews.json"):
@@ -87,6 +138,7 @@ def test_export_records(spark):
         ("subject,unknown", '"",'): (True, None, None),
         ("subject", '5" pipe'): (True, None, '5" pipe'),
         ("subject", '"' + '""' * 100_000 + '"'): (True, None, '"' * 100_000),
+        ("service_request_id,subject", '1,"a,""x"""b"c'): (True, 1, 'a,"x"b"c'),
         ("subject,lat", 'a,"open""'): (False, None, None),
         ("subject,lat", 'a,b,"open'): (False, None, None),
         ("subject,lat", "a"): (False, None, None),
@@ -145,6 +197,15 @@ def test_an_incremental_table_survives_failed_and_repeated_loads(spark, tmp_path
     assert dict(table.read().collect()) == current | {"b": 4} and table.read().count() == 4
 
 
+def test_compaction_removes_only_replaced_loads_of_its_own(spark, tmp_path):
+    IncrementalTable(spark, tmp_path, ["id"]).commit(spark.range(1))
+    table = IncrementalTable(spark, tmp_path, ["id"], max_loads=1)
+    for load in (1, 2):
+        table.commit(spark.range(load, load + 1))
+    left = [Path(folder).name.lstrip("0") for folder in table.replaced_folders()]
+    assert left == ["-changes", "1-snapshot", "2-changes"] and table.read().count() == 3
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

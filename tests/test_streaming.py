@@ -1,20 +1,26 @@
 """Streams give the batch result across restarts, repeated batches and uneven deliveries."""
 
+import json
+import re
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from curbsignal import cli
+from curbsignal.operators import cube_index
 from curbsignal.plans.hotspots import SMALL_CELL
+from curbsignal.plans.requests import dedup_requests, standardize_requests
 from curbsignal.queries import loads_sql, streams, streams_sql
 from curbsignal.queries.city_data import CityData
-from curbsignal.sources.files import write_json_lines
+from curbsignal.sources.files import write_csv, write_json_lines
 from curbsignal.sources.incremental import IncrementalTable
 from curbsignal.sources.schemas import CHECKINS, REQUEST_EXPORTS, REVIEWS, REVIEW_FEED, SERVICE_REQUESTS
 from curbsignal.streaming import requests, reviews
 from curbsignal.streaming.folders import StreamFolder, await_all, read_stream
+from curbsignal.streaming.intake import MALFORMED_RECORDS, Intake
 from curbsignal.streaming.operators import keep_known
 from curbsignal.streaming.replay import replay
 from tests.support import assert_same_rows, records, run_sql
@@ -56,19 +62,47 @@ def test_a_batch_that_stops_between_two_commits_is_not_counted_twice(data, folde
     commit, index = IncrementalTable.commit, data.business_index()
 
     def fail_on_cells(table, rows, load=None):
-        if table.key:
+        if table.key == list(SMALL_CELL):
             raise InterruptedError
         return commit(table, rows, load)
 
-    for stream in deliveries(data, SERVICE_REQUESTS, folder):
+    for batch, stream in enumerate(deliveries(data, SERVICE_REQUESTS, folder)):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(IncrementalTable, "commit", fail_on_cells)
             await_all(requests.track_cell_density(stream, index, folder))
+        assert len(list(Path(folder.path).glob("tables/cell_business_counts/_committed/0*"))) == batch + 1
         await_all(requests.track_cell_density(stream, index, folder))
     cells = folder.incremental_table(requests.CELLS, SMALL_CELL).read()
     assert_holds(cells, streams_sql.STREAM_CELL_DENSITY, data)
 
 
+def test_matching_resumes_and_builds_each_index_level_once(spark, data, folder, monkeypatch):
+    materialize, levels, index = cube_index.materialize, [], data.business_index()
+    monkeypatch.setattr(cube_index, "materialize", lambda *stored: levels.append(1) or materialize(*stored))
+    for stream in deliveries(data, SERVICE_REQUESTS, folder):
+        await_all(requests.match_arrivals(stream, index, folder))
+    matched = folder.incremental_table(requests.MATCHED_REQUESTS).read()
+    assert_holds(matched, streams_sql.STREAM_MATCH_REQUESTS, data)
+
+    per_start = len(levels) // 2
+    three_batches, other = replay(data.read(SERVICE_REQUESTS), SERVICE_REQUESTS, f"{folder.path}/replay")
+    await_all(requests.match_arrivals(three_batches, index, other))
+    assert len(levels) == 3 * per_start > 0
+
+
+def test_reviews_and_topic_counts_resume_and_no_text_passes_through_python(data, folder):
+    businesses = data.clean_businesses()
+    for stream in deliveries(data, REVIEWS, folder):
+        (ingesting,) = reviews.ingest_reviews(stream, businesses, folder)
+        await_all([ingesting, *reviews.count_complaint_topics(stream, businesses, folder)])
+    assert_holds(folder.appended_table(reviews.CLEAN_REVIEWS), streams_sql.STREAM_INGEST_REVIEWS, data)
+    topics = folder.incremental_table(reviews.MONTHLY_TOPICS, reviews.MONTHLY_TOPICS_KEY).read()
+    assert_holds(topics, streams_sql.STREAM_COMPLAINT_TOPICS, data)
+
+    python_steps = re.findall(".*(?:Python|Arrow).*", ingesting._jsq.explainInternal(False))
+    assert python_steps and all("ArrowEvalPython" in step and "text" not in step for step in python_steps)
+
+
 def test_malformed_lines_are_quarantined_once(data, folder):
     for stream in deliveries(data, REVIEW_FEED, folder):
         await_all(reviews.score_feed(stream, data.clean_businesses(), data.lexicon(), folder))
@@ -105,11 +139,88 @@ def test_a_replay_comes_in_rising_batches_and_many_keys_are_salted(data, tmp_pat
     assert len(batches) == 4 and sum(batches, []) == sorted(row.line_no for row in expected)
 
 
-def test_records_without_line_numbers_stop_the_stream(spark, data, folder):
-    inbox = f"{folder.path}/inbox"
-    data.read(REVIEWS).drop("line_no").write.parquet(inbox)
+def test_a_replay_scans_its_table_as_often_for_many_batches_as_for_few(spark, tmp_path):
+    def scans(batches: int) -> int:
+        seen = spark.sparkContext.accumulator(0)
+        table = spark.range(200, numPartitions=1).toDF("line_no")
+        table = table.mapInArrow(lambda rows: seen.add(1) or rows, "line_no long")
+        table = table.withColumns({"business_id": F.lit("b"), "date": F.lit("d")})
+        replay(table, CHECKINS, f"{tmp_path}/{batches}", min_batches=batches)
+        return seen.value
+
+    assert scans(2) == scans(20) == 3
+
+
+def test_a_direct_stream_refuses_what_it_would_misread(spark, data, folder):
+    data.read(REVIEWS).drop("line_no").write.parquet(unnumbered := f"{folder.path}/unnumbered")
+    with pytest.raises(ValueError, match="no line_no"):
+        read_stream(spark, REVIEWS, unnumbered)
+    data.read(REVIEWS).drop("text").write.json(textless := f"{folder.path}/textless")
+    with pytest.raises(ValueError, match="lacks required columns: text"):
+        read_stream(spark, REVIEWS, textless, "json")
+
+    write_json_lines(data.read(REVIEWS).limit(1), inbox := f"{folder.path}/inbox")
+    Path(inbox, "later.json").write_text('{"review_id": "unnumbered"}')
+    stream = read_stream(spark, REVIEWS, inbox, "json")
     with pytest.raises(StreamingQueryException, match="has no line_no"):
-        await_all(reviews.ingest_reviews(read_stream(spark, REVIEWS, inbox), data.clean_businesses(), folder))
+        await_all(reviews.ingest_reviews(stream, data.clean_businesses(), folder))
+
+
+def respelt(rows):
+    return rows.toDF(*(name.replace("_", " ").title() for name in rows.columns))
+
+
+def test_a_direct_stream_standardises_names(spark, data, folder):
+    write_json_lines(respelt(data.read(REVIEWS)), inbox := f"{folder.path}/inbox")
+    stream = read_stream(spark, REVIEWS, inbox, "json")
+    await_all(reviews.ingest_reviews(stream, data.clean_businesses(), folder))
+    assert_holds(folder.appended_table(reviews.CLEAN_REVIEWS), streams_sql.STREAM_INGEST_REVIEWS, data)
+
+
+def test_plain_files_are_numbered_across_stops_and_restarts(data, folder, monkeypatch):
+    table, inbox = data.read(REVIEWS).orderBy("line_no").drop("line_no"), Path(folder.path, "inbox")
+    lines, odd_lines = table.toJSON().collect(), respelt(table).toJSON().collect()
+    # The cut-off line is made up for the test.
+    files = {"z [1].json": odd_lines[:100], "a.json": [*lines[100:], '{"review_id": "cut']}
+    intake = Intake(REVIEWS, str(inbox), "json", folder)
+    inbox.mkdir()
+    for name, content in files.items():
+        (inbox / name).write_text("\n".join(content))
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr("curbsignal.streaming.intake.hand_over", None)
+            await_all([intake.start()])
+        await_all([intake.start()])
+        await_all(reviews.ingest_reviews(intake.rows(), data.clean_businesses(), folder))
+
+    renumbered = "SELECT * REPLACE (row_number() OVER (ORDER BY line_no) AS line_no) FROM main.reviews"
+    expected = f"WITH reviews AS ({renumbered}) {streams_sql.STREAM_INGEST_REVIEWS}"
+    assert_holds(folder.appended_table(reviews.CLEAN_REVIEWS), expected, data)
+    quarantined = folder.incremental_table(MALFORMED_RECORDS).read().collect()
+    assert quarantined == [("a.json", len(files["a.json"]), '{"review_id": "cut')]
+
+
+def test_streamed_requests_without_an_id_column_are_not_one_case(data, folder):
+    raw = data.read(SERVICE_REQUESTS).drop("service_request_id").replace("", None)
+    write_csv(respelt(raw), inbox := f"{folder.path}/inbox")
+    intake = Intake(SERVICE_REQUESTS, inbox, "csv", folder)
+    await_all([intake.start()])
+    await_all(requests.clean_requests(intake.rows(), folder))
+    stored = folder.appended_table(requests.CLEAN_REQUESTS).select("line_no").collect()
+    assert sorted(stored) == sorted(dedup_requests(standardize_requests(raw)).select("line_no").collect())
+
+
+def test_review_lines_keep_their_file_and_position(data, folder):
+    business = data.clean_businesses().first().business_id
+    review = json.dumps({"Review Id": "r", "Business Id": business, "Stars": "1", "Text": " Cold "})
+    Path(inbox := f"{folder.path}/inbox").mkdir()
+    for name, text in {"history.json": f"\nnot json\n{review}\n", "day.json": review}.items():
+        Path(inbox, name).write_text(text)
+        locations = ["--input", data.root.path, "--inbox", inbox, "--output", folder.path]
+        assert cli.main(["stream", "ingest_review_lines", "--format", "text", *locations]) == 0
+    stored = folder.appended_table(reviews.CLEAN_REVIEWS).select("file_name", "position", "text").collect()
+    assert stored == [("history.json", 3, "cold")]
+    invalid = sorted(folder.appended_table(reviews.INVALID_LINES).collect())
+    assert invalid == [("history.json", 1, ""), ("history.json", 2, "not json")]
 
 
 def test_json_reviews_are_ingested_from_the_command_line(data, folder):
