@@ -15,7 +15,7 @@ from curbsignal.plans.matching import NEAREST_CATEGORY, NEAREST_ID, attach_neare
 from curbsignal.plans.requests import CASE_KEY, standardize_requests
 from curbsignal.scratch import materialize
 from curbsignal.sources.folders import OutputFolder
-from curbsignal.sources.incremental import IncrementalTable
+from curbsignal.sources.incremental import MAX_LOADS, IncrementalTable
 from curbsignal.sources.request_exports import invalid_records, parse_exports, valid_requests
 from curbsignal.sources.review_feed import invalid_lines, parse_feed, valid_reviews
 
@@ -39,12 +39,13 @@ def load_review_feed(feed: DataFrame, outputs: OutputFolder) -> DataFrame:
 class RequestTable:
     """A stored table with the current version of every case.
 
-    Loads may come in any order, and more than once. Each writes only the rows that it changes.
+    Loads may come in any order, and more than once. Each writes only the rows that it changes, and the
+    table is compacted whenever a read would have to merge more than ``max_loads``.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.cases = IncrementalTable(spark, f"{path}/cases", CASE_KEY)
-        self.set_aside = IncrementalTable(spark, f"{path}/set_aside", ["file_name", "line_no"])
+    def __init__(self, spark: SparkSession, path: str, max_loads: int = MAX_LOADS) -> None:
+        self.cases = IncrementalTable(spark, f"{path}/cases", CASE_KEY, max_loads)
+        self.set_aside = IncrementalTable(spark, f"{path}/set_aside", ["file_name", "line_no"], max_loads)
 
     def start(self, raw_requests: DataFrame) -> None:
         """Write the starting table, unless it is there already."""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbsignal.execution import run_together
@@ -26,18 +27,18 @@ def mine_complaints(
     reviews: DataFrame, stop_words: Sequence[str], outputs: OutputFolder
 ) -> DataFrame:
     """Store the complaints' keywords and phrases, highest first, and return both as one list."""
-    tokenized = complaints.with_tokens(complaints.filter_complaints(reviews), stop_words)
-    tokenized = materialize(tokenized.select("line_no", "tokens"), "complaint-tokens")
+    with _counted_complaints(reviews, outputs) as low_rated:
+        tokenized = complaints.with_tokens(low_rated, stop_words)
+        tokenized = materialize(tokenized.select("line_no", "tokens"), "complaint-tokens")
     keywords = complaints.keyword_importance(tokenized).select("keyword", "importance")
     phrases = complaints.recurring_phrases(tokenized).select(
         "phrase", F.col("occurrences").alias("count")
     )
-    keywords, phrases, _ = run_together(
+    keywords, phrases = run_together(
         outputs.spark,
         [
             partial(outputs.publish, "complaint_keywords", keywords, [F.desc("importance"), "keyword"]),
             partial(outputs.publish, "complaint_phrases", phrases, [F.desc("count"), "phrase"]),
-            partial(_report_complaint_share, reviews, outputs),
         ],
     )
     return _as_scored_terms("keyword", keywords).unionByName(_as_scored_terms("phrase", phrases))
@@ -45,23 +46,24 @@ def mine_complaints(
 
 def label_complaints(reviews: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Store the complaints with the topics that the keyword rules give them."""
-    labelled = complaints.label_topics(complaints.filter_complaints(reviews)).select(
-        "line_no", "review_id", "business_id", "stars", "text", "category"
-    )
-    stored, _ = run_together(
-        outputs.spark,
-        [
-            partial(outputs.write_table, "labelled_complaints", labelled),
-            partial(_report_complaint_share, reviews, outputs),
-        ],
-    )
+    with _counted_complaints(reviews, outputs) as low_rated:
+        labelled = complaints.label_topics(low_rated).select(
+            "line_no", "review_id", "business_id", "stars", "text", "category"
+        )
+        stored = outputs.write_table("labelled_complaints", labelled)
     outputs.write_csv("labelled_complaints", stored.drop("line_no", "review_id"))
     return stored
 
 
-def _report_complaint_share(reviews: DataFrame, outputs: OutputFolder) -> None:
-    loaded, kept = reviews.agg(F.count("*"), F.count_if(is_complaint())).first()
-    outputs.report("complaints", reviews_loaded=loaded, complaints_kept=kept)
+@contextmanager
+def _counted_complaints(reviews: DataFrame, outputs: OutputFolder) -> Iterator[DataFrame]:
+    """The complaints, which the block must store. The reviews are counted on the way, and then reported."""
+    seen = Observation()
+    counts = {"reviews_loaded": F.count("*"), "complaints_kept": F.count_if(is_complaint())}
+    watched = reviews.observe(seen, *(count.alias(name) for name, count in counts.items()))
+    yield complaints.filter_complaints(watched)
+    # Nothing is observed if the optimiser finds that there are no reviews.
+    outputs.report("complaints", **dict.fromkeys(counts, 0) | seen.get)
 
 
 def _as_scored_terms(kind: str, term_and_score: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbsignal import cli
-from curbsignal.jobs import cleaning, loads, run_all, spatial
+from curbsignal.jobs import cleaning, loads, run_all, spatial, text_mining
 from curbsignal.jobs.definitions import Settings
 from curbsignal.plans.matching import match_requests
 from curbsignal.queries import (
@@ -23,7 +23,7 @@ from curbsignal.queries import (
 from curbsignal.queries.city_data import CityData
 from curbsignal.queries.run_all import run_all_jobs
 from curbsignal.sources.folders import OutputFolder
-from curbsignal.sources.schemas import BUSINESSES, REQUEST_EXPORTS, SERVICE_REQUESTS
+from curbsignal.sources.schemas import BUSINESSES, REQUEST_EXPORTS, REVIEW_FEED, SERVICE_REQUESTS
 from tests import awkward_city
 from tests.support import assert_same_rows, records, run_sql, settings
 
@@ -95,6 +95,54 @@ def test_a_run_redoes_only_what_is_unfinished_or_out_of_date(spark, tmp_path_fac
     assert run(city="Phila") == ["clean_reviews"]
 
 
+def test_requests_are_cleaned_from_one_plain_file_alone(spark, tmp_path):
+    (tmp_path / "service_requests.csv").write_text(
+        "Subject,Status Notes,Service Name,Requested Datetime,Closed Datetime,Address,Zipcode,Lat,Lon\n"
+        "The leak,,Water,2025-01-01,,1 Main St,19104,40,-75\n"
+        "Again,,WATER,2025-01-01,,1 Main St,19104,40,-75\n"
+        "A fire,,Alarm,2025-01-02,,2 Main St,19104,,\n"
+        "Total rows: 3\n"
+    )
+    run_all.run_jobs(spark, tmp_path, tmp_path / "out", ["clean_requests"])
+    outputs = OutputFolder(spark, tmp_path / "out" / "clean_requests")
+    clean = outputs.read_table("clean_requests").select("line_no", "latitude", "severity", "top_keywords")
+    assert sorted(clean.collect()) == [
+        (1, 40, "medium", "leak, leak open, open"),
+        (3, 40, "high", "fire, fire open, open"),
+    ]
+    assert outputs.read_table("malformed_records").collect() == [(4, "Total rows: 3")]
+    assert figures(outputs, "malformed_records") == {"records": 1}
+
+
+def test_keywords_and_phrases_are_exported_highest_first_and_reviews_counted(data, outputs):
+    text_mining.mine_complaints(data.clean_reviews(), data.stop_words(), outputs)
+    expected = run_sql(complaints_sql.MINE_COMPLAINTS, data.root.path)
+    for kind, score in {"keyword": "importance", "phrase": "count"}.items():
+        exported = {row[kind]: float(row[score]) for row in csv_rows(outputs.csv_path(f"complaint_{kind}s"))}
+        wanted = {row["term"]: row["score"] for row in expected if row["kind"] == kind}
+        assert exported == pytest.approx(wanted)
+        assert list(exported.values()) == sorted(exported.values(), reverse=True) != []
+    stars = [row["stars"] for row in run_sql(reviews_sql.CLEAN_REVIEWS, data.root.path)]
+    counts = {"reviews_loaded": len(stars), "complaints_kept": sum(each <= 2 for each in stars)}
+    assert figures(outputs, "complaints") == counts
+
+
+@pytest.mark.parametrize(
+    ("load", "source", "tables"),
+    [
+        (loads.load_request_exports, REQUEST_EXPORTS, ("exported_requests", "invalid_export_records")),
+        (loads.load_review_feed, REVIEW_FEED, ("feed_reviews", "invalid_feed_lines")),
+    ],
+)
+def test_a_load_stores_valid_rows_parsed_and_the_others_as_they_came(data, outputs, load, source, tables):
+    parsed = load(data.read(source), outputs)
+    valid, invalid = map(outputs.read_table, tables)
+    assert_same_rows(records(valid), records(parsed.where("is_valid").select(*valid.columns)))
+    rest = data.read(source).join(valid, "line_no", "left_anti").select(*invalid.columns)
+    assert_same_rows(records(invalid), records(rest))
+    assert set(invalid.columns) == set(source.types) and invalid.count() > 0
+
+
 def test_requests_are_exported_newest_first_even_without_optional_columns(spark, data, outputs):
     raw = data.read(SERVICE_REQUESTS).drop("agency_responsible", "media_url", "updated_datetime")
     raw = raw.withColumnRenamed("service_name", " Service Name")
@@ -143,7 +191,7 @@ def test_the_hotspot_report_takes_matches_from_csv_without_distances(data, outpu
 def test_exports_may_be_merged_in_any_order_and_twice(spark, data, tmp_path):
     exports = data.read(REQUEST_EXPORTS)
     for days in ([3, 1], [2], [0, 1]):
-        table = loads.RequestTable(spark, tmp_path)
+        table = loads.RequestTable(spark, tmp_path, max_loads=2)
         table.start(data.read(SERVICE_REQUESTS))
         table.merge(exports.where(F.col("file_name").isin([f"day{day}.csv" for day in days])))
     expected = run_sql(loads_sql.UPSERT_REQUEST_EXPORTS, data.root.path)
