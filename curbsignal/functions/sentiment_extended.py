@@ -5,6 +5,8 @@ A text that uses none of these scores exactly as under the basic rules.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column
@@ -69,15 +71,6 @@ SYMBOLS = {
 }
 
 _PHRASE_JOINT = "\u00b7"
-_PHRASE_WORDS = [phrase.split() for phrase in PHRASES]
-# A space inside any of the phrases, told by the words on both sides of it.
-_SPACE_IN_PHRASE = "(?i) (?:{})".format(
-    "|".join(
-        rf"(?={' '.join(words[cut:])}\b)(?<=\b{' '.join(words[:cut])} )"
-        for words in _PHRASE_WORDS
-        for cut in range(1, len(words))
-    )
-)
 # A pictograph, with any skin tone or presentation mark.
 _EMOJI = r"(\p{So})[\x{1F3FB}-\x{1F3FF}\x{FE0F}]*+"
 
@@ -87,13 +80,14 @@ def extended_sentiment_score(text: Column, lexicon: Lexicon) -> Column:
 
     Beyond the basic rules: phrases, emoticons and emoji count as words; capitals strengthen a valence
     word or booster; "no" and any word ending in "n't" negate, and "least" negates the next word.
-    Entries of ``lexicon`` take precedence over the built-in ones.
+    ``lexicon`` may hold phrases and symbols too; its entries take precedence over the built-in ones.
     """
+    entries = {**_built_in_entries(), **lexicon}
 
     def words_of(spaced: Column) -> Column:
         bare = F.regexp_extract_all(F.lower(spaced), F.lit(BARE_WORD), 1)
         return let(
-            lexicon_table({**_built_in_entries(), **lexicon}),
+            lexicon_table({token.replace(" ", _PHRASE_JOINT): entry for token, entry in entries.items()}),
             lambda table: F.zip_with(split_words(spaced), bare, partial(_describe, table)),
         )
 
@@ -102,27 +96,34 @@ def extended_sentiment_score(text: Column, lexicon: Lexicon) -> Column:
         values = let(loudness, lambda emphasis: _values_in_context(words, emphasis))
         return sum_with_contrast(values, words["word"])
 
-    return score_of_sum(let(let(_respace(text), words_of), total), text)
+    return score_of_sum(let(let(_respace(text, entries), words_of), total), text)
 
 
 def _built_in_entries() -> dict[str, LexiconEntry]:
-    entries = {phrase.replace(" ", _PHRASE_JOINT): entry for phrase, entry in PHRASES.items()}
+    entries = dict(PHRASES)
     for valence, symbols in SYMBOLS.items():
         entries.update(dict.fromkeys(symbols.split(), LexiconEntry("valence", valence)))
     return entries | dict.fromkeys(("no", "n't"), LexiconEntry("negator", NEGATION))
 
 
-def _respace(text: Column) -> Column:
+def _respace(text: Column, tokens: Iterable[str]) -> Column:
     """``text`` with each emoji set apart as a word, and each phrase joined into one."""
     spaced = F.regexp_replace(F.replace(text, F.lit("’"), F.lit("'")), _EMOJI, " $1 ")
     single_spaced = F.regexp_replace(spaced, r"(?U)\s+", " ")
-    return F.regexp_replace(single_spaced, _SPACE_IN_PHRASE, _PHRASE_JOINT)
+    # A space inside any of the phrases is told by the words on both sides of it.
+    within_phrase = "|".join(
+        rf"(?={' '.join(words[cut:])}\b)(?<=\b{' '.join(words[:cut])} )"
+        for words in (list(map(re.escape, token.split())) for token in tokens)
+        for cut in range(1, len(words))
+    )
+    return F.regexp_replace(single_spaced, f"(?i) (?:{within_phrase})", _PHRASE_JOINT)
 
 
 def _describe(table: Column, written: Column, word: Column) -> Column:
     """A word's entry, for which an emoticon needs its punctuation, and whether it is in capitals."""
     contraction = F.when(word.endswith("n't"), look_up(table, F.lit("n't")))
-    entry = F.coalesce(look_up(table, F.lower(written)), look_up(table, word), contraction)
+    symbol = F.rtrim(F.lower(written), F.lit(".,!?"))
+    entry = F.coalesce(look_up(table, symbol), look_up(table, word), contraction)
     is_loud = (written != F.lower(written)) & (written == F.upper(written))
     return F.struct(word.alias("word"), entry.alias("entry"), is_loud.alias("is_loud"))
 

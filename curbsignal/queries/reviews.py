@@ -8,7 +8,7 @@ from curbsignal.jobs import cleaning, text_mining
 from curbsignal.plans import reviews
 from curbsignal.queries.city_data import CityData
 from curbsignal.sources.folders import OutputFolder
-from curbsignal.sources.schemas import REVIEWS
+from curbsignal.sources.schemas import APP_REVIEWS, REVIEWS, SENTIMENT_EXPRESSIONS
 
 _SCORED = ("line_no", "review_id", "business_id", "stars", "sentiment_score", "sentiment_label")
 
@@ -44,6 +44,14 @@ def sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.score_reviews(as_written, data.lexicon(), extended=True).select(*_SCORED)
 
 
+def app_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the reviews typed on phones by the full rules, with the supplied idioms, emoticons and emoji."""
+    data = CityData(spark, data_dir)
+    as_written = reviews.accepted_reviews(data.read(APP_REVIEWS), data.clean_businesses())
+    lexicon = {**data.lexicon(), **data.lexicon(SENTIMENT_EXPRESSIONS)}
+    return reviews.score_reviews(as_written, lexicon, extended=True).select(*_SCORED)
+
+
 def sentiment_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the sentiment labels, taking the reviews' stars as the truth."""
     return reviews.sentiment_star_report(CityData(spark, data_dir).scored_reviews())

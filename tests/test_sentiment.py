@@ -98,3 +98,15 @@ def test_the_full_rules_refine_the_basic_scores_of_the_same_reviews(spark, tiny_
     )
     assert basic.keys() == full.keys()
     assert 0 < sum(basic[line] != full[line] for line in basic) < len(basic) / 3
+
+
+def test_a_lexicon_may_bring_its_own_phrases_and_symbols(spark):
+    own = {"good grief": LexiconEntry("valence", -1.0), "xd": LexiconEntry("valence", 1.5)}
+    sums = {"Good  grief": -1.0, "so good xd.": 1.9 + 1.5, "late :-(.": -1.9}
+    assert scores(spark, extended_sentiment_score, sums, LEXICON | own) == squeezed(sums)
+
+
+def test_app_reviews_score_higher_with_more_stars(spark, tiny_city):
+    scored = reviews.app_review_sentiment(spark, tiny_city)
+    means = dict(scored.groupBy("stars").avg("sentiment_score").collect())
+    assert means[1] < -0.3 < 0.3 < means[5]
