@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbsignal.jobs import cleaning
-from curbsignal.plans.businesses import category_counts
+from curbsignal.plans import activity, businesses
 from curbsignal.queries.city_data import CityData
 from curbsignal.sources.files import read_csv
 from curbsignal.sources.folders import OutputFolder
@@ -32,7 +32,7 @@ def normalize_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of businesses in each category group, as primary group and as any group."""
-    return category_counts(CityData(spark, data_dir).normalized_businesses())
+    return businesses.category_counts(CityData(spark, data_dir).normalized_businesses())
 
 
 def business_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +49,10 @@ def clean_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = CityData(spark, data_dir).read(CHECKINS)
     clean = cleaning.clean_checkins(raw, OutputFolder.in_scratch(spark))
     return clean.select("line_no", "business_id", "date")
+
+
+def checkin_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each business category is busy: its visits by weekday and hour."""
+    data = CityData(spark, data_dir)
+    checkins = businesses.clean_checkins(data.read(CHECKINS))
+    return activity.checkin_activity(checkins, data.normalized_businesses())

@@ -67,3 +67,21 @@ CLEAN_CHECKINS = """
 SELECT min(line_no) AS line_no, business_id, date
 FROM checkins WHERE date IS NOT NULL GROUP BY business_id, date
 """
+
+CHECKIN_ACTIVITY = rf"""
+WITH entries AS (SELECT business_id, unnest(string_split(date, ',')) AS entry FROM checkins),
+visits AS MATERIALIZED (
+    SELECT DISTINCT business_id, primary_category,
+           try_strptime(regexp_extract({stripped("entry")}, '^\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d$'),
+                        '%Y-%m-%d %H:%M:%S') AS moment
+    FROM entries JOIN ({NORMALIZE_BUSINESSES}) USING (business_id) WHERE moment IS NOT NULL
+), slots AS (
+    FROM (SELECT primary_category, count(*) AS total FROM visits GROUP BY primary_category),
+         (SELECT range::INTEGER AS weekday FROM range(1, 8)), (SELECT range::INTEGER AS hour FROM range(24))
+)
+SELECT primary_category, weekday, hour, count(moment) AS visit_count,
+       count(DISTINCT business_id) AS businesses, visit_count / total AS share
+FROM slots LEFT JOIN (SELECT *, isodow(moment)::INTEGER AS weekday, hour(moment)::INTEGER AS hour FROM visits)
+USING (primary_category, weekday, hour)
+GROUP BY primary_category, weekday, hour, total
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbsignal.functions.geo import COORDINATES
 from curbsignal.jobs import cleaning
-from curbsignal.plans import audits, requests
+from curbsignal.plans import activity, audits, requests
 from curbsignal.queries.city_data import CityData
 from curbsignal.scratch import materialize
 from curbsignal.sources.folders import OutputFolder
@@ -83,3 +83,8 @@ def approx_zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agency, how many raw times, ZIP codes and coordinates are missing or unreadable."""
     return audits.request_field_quality(CityData(spark, data_dir).read(SERVICE_REQUESTS))
+
+
+def agency_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agency's requests opened, closed and left open per month, and how long closing took."""
+    return activity.agency_backlog(CityData(spark, data_dir).unique_requests())

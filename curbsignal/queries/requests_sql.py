@@ -131,3 +131,19 @@ REQUEST_FIELD_QUALITY = " UNION ALL ".join(
         ("lon", number),
     )
 )
+
+AGENCY_BACKLOG = f"""
+WITH cases AS MATERIALIZED (
+    SELECT agency_responsible, strftime(created_date, '%Y-%m') AS opened,
+           strftime(closed_date, '%Y-%m') AS closed,
+           (epoch_us(closed_date) - epoch_us(created_date)) / 86400e6 AS days
+    FROM ({STANDARDIZE_REQUESTS}) SEMI JOIN ({DEDUP_REQUESTS}) USING (line_no)
+    WHERE created_date IS NOT NULL AND (closed_date IS NULL OR closed_date >= created_date)
+), months AS (SELECT opened AS month FROM cases UNION SELECT closed FROM cases WHERE closed IS NOT NULL)
+SELECT agency_responsible, month, count(*) FILTER (opened = month) AS opened_count,
+       count(*) FILTER (closed = month) AS closed_count,
+       count(*) FILTER (opened <= month AND (closed IS NULL OR closed > month)) AS backlog,
+       quantile_cont(days, 0.5) FILTER (closed = month) AS median_days,
+       quantile_cont(days, 0.9) FILTER (closed = month) AS p90_days
+FROM cases, months GROUP BY agency_responsible, month
+"""
