@@ -21,6 +21,7 @@ from curbsignal.operators.linear_models import (
     logistic_loss,
     squared_hinge_loss,
 )
+from curbsignal.operators.splits import bounded_sample
 from curbsignal.operators.vectorizer import Vectorizer
 
 MAX_FOREST_ROWS = 100_000
@@ -112,10 +113,8 @@ def train_forest(
         cacheNodeIds=True,
         seed=seed,
     )
-    examples = training.examples
-    if rows > max_training_rows:
-        draw = uniform_draw(F.lit("forest"), "line_no", seed=seed)
-        examples = examples.orderBy(draw, "line_no").limit(max_training_rows)
+    draw = uniform_draw(F.lit("forest"), "line_no", seed=seed)
+    examples = bounded_sample(training.examples, draw, max_training_rows, rows)
     # The trees' samples follow the places of the rows, so those depend on nothing but the rows.
     tasks = max(1, min(rows, max_training_rows) // _FOREST_ROWS_PER_TASK)
     with cached(examples.repartition(tasks, "line_no").sortWithinPartitions("line_no")) as placed:

@@ -38,6 +38,16 @@ def stratified_split(
     return with_cut.withColumn("split", _split_name(draw < F.col("_cut"))).drop("_cut")
 
 
+def bounded_sample(rows: DataFrame, draw: Column, limit: int, row_count: int) -> DataFrame:
+    """The ``limit`` of ``row_count`` rows whose uniform ``draw`` is smallest; all, if there are no more.
+
+    Rows whose draw is far too large are dropped where they lie, so only about twice the limit are sorted.
+    """
+    if row_count <= limit:
+        return rows
+    return rows.where(draw < (2 * limit + 100) / row_count).orderBy(draw).limit(limit)
+
+
 def training_rows(rows: DataFrame) -> DataFrame:
     """The rows that models may learn from."""
     return rows.where(F.col("split") == "train")
