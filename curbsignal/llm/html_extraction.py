@@ -9,11 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbsignal.functions.expressions import uniform_draw
 from curbsignal.llm.block_features import describe_blocks
 from curbsignal.llm.crf import ChainCrf, fit_crf
 from curbsignal.llm.html_blocks import parse_blocks
 from curbsignal.llm.rows import text_of, with_fields
 from curbsignal.llm.words import per_text
+from curbsignal.operators.splits import bounded_sample
+from curbsignal.scratch import materialize
 
 _LABELLED_STEP = pa.struct({"features": pa.list_(pa.string()), "link": pa.string(), "label": pa.int32()})
 
@@ -21,12 +24,13 @@ _LABELLED_STEP = pa.struct({"features": pa.list_(pa.string()), "link": pa.string
 def train_extractor(labelled: DataFrame, max_pages: int = 2000) -> ChainCrf:
     """Fit the block labeller on pages with ``html`` and its ``main_text``, one block to a line.
 
-    At most ``max_pages`` are used, chosen by a hash of the page. Executors parse them and label their
+    At most ``max_pages`` distinct ones are used, chosen by hash. Executors parse them and label their
     blocks; the few hundred weights are then fitted on the features. Null counts as empty, and a labeller
     that has seen no block extracts nothing.
     """
     pages = labelled.select(text_of("html").alias("html"), text_of("main_text").alias("main_text"))
-    chosen = pages.withColumn("draw", F.xxhash64("html", "main_text")).orderBy("draw").limit(max_pages)
+    pages = materialize(pages.distinct().withColumn("draw", uniform_draw("html", "main_text")), "pages")
+    chosen = bounded_sample(pages, F.col("draw"), max_pages, pages.count())
     label = F.arrow_udf(_labelled_steps, "array<struct<features:array<string>,link:string,label:int>>")
     spread = chosen.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
     described = spread.select("draw", label("html", "main_text").alias("steps")).toArrow().sort_by("draw")

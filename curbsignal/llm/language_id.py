@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbsignal.functions.expressions import uniform_draw
+from curbsignal.functions.expressions import constant, uniform_draw
 from curbsignal.llm.rows import text_of, with_fields
 from curbsignal.llm.words import per_text
 from curbsignal.operators.ranking import top_per_group
@@ -35,15 +35,19 @@ def train_dictionaries(
     """
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), text_of().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    excerpts = {row.lang: [] for row in common.collect()}
+    draw = uniform_draw("text")
+    sizes = labelled.groupBy("lang").agg(
+        F.count("*").alias("rows"), F.approx_count_distinct(draw).alias("texts")
+    )
+    common = sizes.orderBy(F.desc("rows"), "lang").take(max_languages)
+    excerpts = {row.lang: [] for row in common}
 
+    # Texts whose draw is far too large to be chosen are dropped before the shuffle.
+    cuts = {row.lang: (2 * excerpts_per_language + 100) / row.texts for row in common}
     start = 1 + uniform_draw("text", seed=1) * F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0))
-    candidates = labelled.where(F.col("lang").isin(list(excerpts))).select(
-        "lang",
-        F.substring("text", start.cast("int"), F.lit(_EXCERPT_CHARS)).alias("excerpt"),
-        F.xxhash64("text").alias("draw"),
-    )
+    excerpt = F.substring("text", start.cast("int"), F.lit(_EXCERPT_CHARS))
+    candidates = labelled.where(draw < F.try_element_at(constant(cuts, "map<string, double>"), F.col("lang")))
+    candidates = candidates.select("lang", excerpt.alias("excerpt"), draw.alias("draw"))
     chosen = top_per_group(candidates.distinct(), ["lang"], ["draw", "excerpt"], excerpts_per_language)
     for row in sorted(chosen.collect(), key=lambda row: row.rank):
         excerpts[row.lang].append(row.excerpt)

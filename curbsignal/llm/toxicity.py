@@ -31,6 +31,7 @@ from curbsignal.llm.gram_counts import Counts, TableSpec, count_into_tables, sha
 from curbsignal.llm.hash_tables import HashTable
 from curbsignal.llm.rows import text_of, with_fields
 from curbsignal.llm.words import Words, per_text, split_terms
+from curbsignal.operators.splits import bounded_sample
 from curbsignal.scratch import materialize, scratch_folder
 
 DISCOUNT = 0.75
@@ -124,8 +125,8 @@ def train_toxicity_model(
     text are no new evidence, so only its smallest id is used. Without a toxic example, every text scores 0.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = materialize(chosen.orderBy(uniform_draw("doc_id"), "doc_id").limit(max_training_rows), "labels")
+    known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
+    chosen = bounded_sample(known, uniform_draw("doc_id"), max_training_rows, known.count())
     texts = docs.select("doc_id", text_of().alias("text"))
     copies = texts.join(F.broadcast(chosen), "doc_id").groupBy(F.xxhash64("text"), "toxic")
     originals = copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic").distinct()
