@@ -1,6 +1,6 @@
 """Exact n-gram counts over a whole corpus, from texts to stored hash tables in one Spark job.
 
-A corpus has almost as many distinct trigrams as words, and a shuffle of one row each would be ten times
+A corpus has almost as many distinct trigrams as words, and a shuffle of one row each would be several times
 its size. Here each task first sums its own counts and sends them as sorted, compressed blocks, at about
 four bytes per n-gram. The task that receives a shard's blocks sums them, stores the shard, and may derive
 the counts of the next table, as smoothing does from one order to the one below.
@@ -8,6 +8,7 @@ the counts of the next table, as smoothing does from one order to the one below.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
@@ -21,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from curbsignal.execution import partitions_for
-from curbsignal.llm.array_files import is_mounted
 from curbsignal.llm.hash_tables import HashTable, Route, by_hash, group_equal, write_shard
 from curbsignal.llm.words import slices
 
@@ -30,6 +30,7 @@ TEXT_BYTES_PER_SHARD = 2**23
 # A task sends to at most this many others; more shards are reached through relays, which sum on the way.
 MAX_FAN_OUT = 256
 
+# A message is a block of counts on its way to a shard, or the report of a stored shard.
 _COLUMNS = pa.list_(pa.list_(pa.binary()))
 _MESSAGE = pa.schema(
     {
@@ -50,6 +51,12 @@ class Counts(NamedTuple):
     values: np.ndarray
 
 
+Counter = Callable[[pa.RecordBatch], Counts]
+
+# Takes counts and the number of the task that holds them, and gives messages for the next stage.
+_Step = Callable[[Counts, int], Iterator[pa.RecordBatch]]
+
+
 class TableSpec(NamedTuple):
     """What becomes of each shard of summed counts.
 
@@ -82,7 +89,7 @@ def shards_for(texts: DataFrame, text_bytes: int) -> int:
 
 def count_into_tables(
     texts: DataFrame,
-    count: Callable[[pa.RecordBatch], Counts],
+    count: Counter,
     specs: Sequence[TableSpec],
     shards: int,
     folder: str,
@@ -90,12 +97,11 @@ def count_into_tables(
     """Sum what ``count`` finds in slices of ``texts`` into the first table, and derive the others.
 
     Every attempt of a task writes a file of its own, and only the files that finished tasks report
-    belong to a table. Tables outside a mounted folder are handed to the executors as Spark files.
+    belong to a table.
     """
-    spark, schema = texts.sparkSession, from_arrow_schema(_MESSAGE)
-    spans = [1]
-    while spans[0] * MAX_FAN_OUT < shards:
-        spans.insert(0, spans[0] * MAX_FAN_OUT)
+    schema = from_arrow_schema(_MESSAGE)
+    hops = max(1, math.ceil(math.log(shards, MAX_FAN_OUT)))
+    spans = [math.ceil(shards ** (1 / hops)) ** left for left in reversed(range(hops))]
     senders = [[partial(_send, spec.route, shards, span) for span in spans] for spec in specs]
 
     messages = texts.mapInArrow(partial(_count_texts, count, senders[0][0]), schema)
@@ -105,13 +111,11 @@ def count_into_tables(
             messages = messages.repartitionById(shards, "shard").mapInArrow(partial(_gather, receive), schema)
 
     reports = sorted(messages.select("table", "shard", "file", "totals").collect())
-    if not is_mounted(folder):
-        for report in reports:
-            spark.sparkContext.addFile(f"{folder}/{report.file}")
     counted = []
     for number, spec in enumerate(specs):
         own = [report for report in reports if report.table == number]
         table = HashTable(folder, {row.shard: row.file for row in own}, shards, spec.width, spec.route)
+        table.share(texts.sparkSession)
         counted.append(CountedTable(table, [row.totals for row in own]))
     return counted
 
@@ -125,11 +129,10 @@ def sum_equal(counts: Counts) -> Counts:
     return Counts(counts.keys.take(order[firsts], axis=1), sums)
 
 
-def _count_texts(count, send, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chance = np.random.default_rng(TaskContext.get().partitionId())
+def _count_texts(count: Counter, send: _Step, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"], TEXT_BYTES_PER_SHARD):
-            yield from send(count(batch[part]), int(chance.integers(2**31)))
+            yield from send(count(batch[part]), TaskContext.get().partitionId())
 
 
 def _send(route: Route, shards: int, span: int, counts: Counts, sender: int) -> Iterator[pa.RecordBatch]:
@@ -150,7 +153,7 @@ def _send(route: Route, shards: int, span: int, counts: Counts, sender: int) ->
     yield pa.RecordBatch.from_pylist(blocks, _MESSAGE)
 
 
-def _gather(receive, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gather(receive: _Step, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hand all blocks of this task's shard to ``receive``; reports of earlier tables travel on."""
     keys, values, decompressor = [], [], zstandard.ZstdDecompressor()
     for batch in batches:
@@ -163,7 +166,9 @@ def _gather(receive, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from receive(Counts(keys, values), TaskContext.get().partitionId())
 
 
-def _store(folder, number, spec: TableSpec, send, counts: Counts, shard: int) -> Iterator[pa.RecordBatch]:
+def _store(
+    folder: str, number: int, spec: TableSpec, send: _Step | None, counts: Counts, shard: int
+) -> Iterator[pa.RecordBatch]:
     counts, name = sum_equal(counts), f"counts-{shard:05d}-{uuid.uuid4().hex}.arrow"
     write_shard(f"{folder}/{name}", counts.keys, spec.stored(counts, shard))
     report = {"shard": shard, "table": number, "file": name, "totals": list(map(float, spec.totals(counts)))}

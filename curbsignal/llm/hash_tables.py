@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import SparkFiles
+from pyspark.sql import SparkSession
 
 from curbsignal.llm.array_files import is_mounted, read_arrays, write_arrays
 from curbsignal.llm.words import hash_columns
@@ -74,6 +75,11 @@ class HashTable:
     route: Route
     _mapped: dict[int, dict[str, np.ndarray]] = field(default_factory=dict, repr=False)
 
+    def share(self, spark: SparkSession) -> None:
+        """Make the files mappable by workers: of those in a remote store, every executor fetches a copy."""
+        for name in () if is_mounted(self.folder) else self.files.values():
+            spark.sparkContext.addFile(f"{self.folder}/{name}")
+
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """The ``width`` values of each key; zeros for a key that is not there."""
         shard_of = self.route(keys, self.shards).astype(np.min_scalar_type(self.shards))

@@ -10,6 +10,7 @@ that follows it, and how many followers have a count of 1, of 2, and of more.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,15 +19,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbsignal.filesystem import Location
 from curbsignal.llm.gram_counts import Counts, TableSpec, count_into_tables, shards_for
-from curbsignal.llm.hash_tables import HashTable
+from curbsignal.llm.hash_tables import HashTable, by_hash
 from curbsignal.llm.rows import text_of, with_fields
 from curbsignal.llm.words import Words, hash_columns, per_text, split_words
 from curbsignal.scratch import scratch_folder
 
+MANIFEST = "model.json"
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # Id 0 is any unknown word. The end mark is counted as the empty word.
@@ -40,8 +43,8 @@ class LanguageModel:
 
     vocabulary: HashTable
     orders: list[HashTable]
-    discounts: list[tuple[float, float, float]]
-    empty_context: tuple[float, ...]
+    discounts: list[list[float]]
+    empty_context: list[float]
     tokens: int
     distinct_tokens: int
 
@@ -75,7 +78,7 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, order: int = 3, path: str | None = None) -> LanguageModel:
-    """Count all texts of ``docs`` into a model whose arrays lie in ``path``, or in the scratch folder.
+    """Count all texts of ``docs`` into a model that is stored in ``path``, or in the scratch folder.
 
     A null or empty text is one end mark, and repeated rows count as often as they come. A model of no
     documents knows no token and gives every text the probability 1.
@@ -94,14 +97,28 @@ def train_language_model(docs: DataFrame, order: int = 3, path: str | None = Non
     specs = [TableSpec(width, _counts_of_counts, _order_below, route=_by_context) for width in widths]
     counted = count_into_tables(texts, partial(_count_grams, words.table, order), specs, shards, folder)[::-1]
     total, distinct, ones, twos = (counted[0].total(index) for index in range(4))
-    return LanguageModel(
-        vocabulary=words.table,
-        orders=[table for table, _ in counted],
-        discounts=[estimate_discounts([each.total(index) for index in range(2, 6)]) for each in counted],
-        empty_context=(total, ones, twos, distinct - ones - twos),
-        tokens=int(words.total(0)),
-        distinct_tokens=int(words.total(1)),
-    )
+    manifest = {
+        "tables": [
+            {"files": list(table.files.items()), "shards": table.shards, "width": table.width}
+            for table, _ in [words, *counted]
+        ],
+        "discounts": [estimate_discounts([each.total(index) for index in range(2, 6)]) for each in counted],
+        "empty_context": [total, ones, twos, distinct - ones - twos],
+        "tokens": int(words.total(0)),
+        "distinct_tokens": int(words.total(1)),
+    }
+    (Location(docs.sparkSession, folder) / MANIFEST).write_text(json.dumps(manifest))
+    return load_language_model(docs.sparkSession, folder)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """A stored model, for scoring another corpus than the one it was counted from."""
+    manifest, tables = json.loads((Location(spark, path) / MANIFEST).read_text()), []
+    for stored in manifest.pop("tables"):
+        route = _by_context if tables else by_hash
+        tables.append(HashTable(path, dict(stored["files"]), stored["shards"], stored["width"], route))
+        tables[-1].share(spark)
+    return LanguageModel(tables[0], tables[1:], **manifest)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:

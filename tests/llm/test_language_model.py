@@ -1,6 +1,7 @@
 """The model against modified Kneser-Ney written out with dictionaries, and its storage."""
 
 import math
+import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,6 +13,7 @@ from curbsignal.llm.hash_tables import HashTable, by_hash, group_equal, write_sh
 from curbsignal.llm.language_model import (
     FALLBACK_DISCOUNTS,
     estimate_discounts,
+    load_language_model,
     score_texts,
     train_language_model,
 )
@@ -86,6 +88,13 @@ def test_scores_equal_the_plain_model(spark, monkeypatch, order, shard_bytes):
         assert row.perplexity == pytest.approx(10 ** (-row.score / len(tokens)))
 
 
+def test_a_stored_model_scores_alike_from_another_folder(spark, tmp_path):
+    docs = documents(spark, [prose(n, 50) for n in range(9)])
+    model = train_language_model(docs, path=f"{tmp_path}/model")
+    copy = load_language_model(spark, shutil.copytree(f"{tmp_path}/model", f"{tmp_path}/copy"))
+    assert sorted(score_texts(docs, copy).collect()) == sorted(score_texts(docs, model).collect())
+
+
 def test_a_model_of_nothing_knows_nothing(spark):
     docs = documents(spark, ["some words"])
     row = score_texts(docs, train_language_model(docs.limit(0))).first()
