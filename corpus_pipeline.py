@@ -4,17 +4,22 @@ Every stage is ``stage(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables
 and ``benchmark``. A stage's result is written as Parquet and read by the next, so a lost executor costs at
 most the running stage. All stages but the last return the columns that they were given, unchanged, and an
 empty table passes through all of them.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsignal.llm import decontamination, mixing, queries, sharding, simhash, toxicity
 from curbsignal.llm.rows import text_of, word_count
-from curbsignal.scratch import materialize
+from curbsignal.scratch import scratch_folder, scratch_scope
+from curbsignal.sources.files import write_parquet
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +66,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training corpus: every kept and drawn document with its shard and slot."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = scratch_folder(spark, name).path
+        with scratch_scope(spark):
+            docs = write_parquet(stage(spark, docs, sf_dir), result)
     return docs
 
 
+def main() -> None:
+    """Write the training corpus of a folder of tables, one sub-folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents, labels and benchmark, as Parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    sharding.write_shards(run(spark, options.tables), options.output)
+
+
 def _stored_order(docs: DataFrame) -> list[Column]:
     """A row's file and place in it; nothing if the rows are not read straight from Parquet."""
     try:
@@ -74,3 +91,7 @@ def _stored_order(docs: DataFrame) -> list[Column]:
     except AnalysisException:
         return []
     return order
+
+
+if __name__ == "__main__":
+    main()
