@@ -8,10 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsignal.functions.expressions import computed_once
+from curbsignal.operators.joins import lookup_join
 from curbsignal.operators.ranking import keep_first
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The most copies of one and the same row that a single task may be left to produce.
+MAX_COPIES_PER_TASK = 10_000
+
+# A key keeps this type in Parquet, so joins on it need no cast, which would cost another shuffle.
+_KEY_TYPE = "struct<unnumbered: boolean, doc_id: bigint, digest: bigint>"
+
 
 def text_of(name: str = "text") -> Column:
     """A text column, with null as empty and broken UTF-8 replaced."""
@@ -38,13 +45,19 @@ def row_key(docs: DataFrame) -> Column:
     """
     columns = [F.col("`{}`".format(name.replace("`", "``"))) for name in docs.columns]
     digest = F.xxhash64(*(part for column in columns for part in (column.isNull(), column.cast("string"))))
-    return F.struct(F.isnull("doc_id").alias("unnumbered"), F.col("doc_id"), digest.alias("digest"))
+    return F.struct(F.isnull("doc_id"), "doc_id", digest).cast(_KEY_TYPE)
 
 
 def fetch_rows(decisions: DataFrame, docs: DataFrame) -> DataFrame:
-    """One document for each row of ``decisions``, found by its ``key``, with that row's other columns."""
+    """One document for each row of ``decisions``, found by its ``key``, with that row's other columns.
+
+    The documents are shuffled once, which both merges and joins them. Only if one row is wanted very
+    often does the join get a shuffle of its own, in which that key can be split.
+    """
     keyed = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
     distinct = keep_first(keyed, ["key"], order_by=["key"])
     added = [name for name in decisions.columns if name != "key"]
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    if decisions.groupBy("key").count().where(F.col("count") > MAX_COPIES_PER_TASK).count():
+        return lookup_join(decisions, distinct, ["key"], "inner").select(*kept, *added)
     return decisions.join(distinct, "key").select(*kept, *added)

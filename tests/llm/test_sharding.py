@@ -30,7 +30,9 @@ def test_many_ranges_give_the_sequential_cut(spark, shards):
     assert [row.text for row in sharded] == texts
 
 
-def test_copies_of_one_row_spread_over_all_shards(spark):
+@pytest.mark.parametrize("copies_per_task", [10, 1_000])
+def test_copies_of_one_row_spread_over_all_shards(spark, monkeypatch, copies_per_task):
+    monkeypatch.setattr("curbsignal.llm.rows.MAX_COPIES_PER_TASK", copies_per_task)
     sharded = assign_shards(frame(spark, "doc_id long, text string", [(1, "same")] * 90), 3)
     assert sorted(sharded.select("shard", "slot").collect()) == [divmod(n, 30) for n in range(90)]
 
