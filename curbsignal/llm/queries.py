@@ -86,7 +86,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.apply_quality_rules(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     too_thin = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, too_thin.alias("base_failed"), "kept", "failed_rules")
+    kept = (F.col("kept") & ~too_thin).alias("kept")
+    return judged.select("doc_id", *counts, too_thin.alias("base_failed"), kept, "failed_rules")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

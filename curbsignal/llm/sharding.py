@@ -34,9 +34,9 @@ def assign_shards(
     shard = F.expr(f"cast(2 * offset + size as decimal(20)) * {shards} div {2 * max(total, 1)}")
     cut = summed.select("key", "size", "position", shard.cast("int").alias("shard"))
     cut = materialize(cut, "cuts")
-    firsts = materialize(cut.groupBy("shard").agg(F.min("position").alias("first")), "shard-starts")
-    slot = F.col("position") - F.col("first")
-    return fetch_rows(cut.join(firsts, "shard").select("key", "size", "shard", slot.alias("slot")), docs)
+    one_per_shard = F.broadcast(cut.groupBy("shard").agg(F.min("position").alias("first")))
+    slot = (F.col("position") - F.col("first")).alias("slot")
+    return fetch_rows(cut.join(one_per_shard, "shard").select("key", "size", "shard", slot), docs)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from curbsignal.llm import queries
+from curbsignal.llm import queries, queries_sql
+from tests.support import assert_same_rows, run_sql
 
 PER_DOCUMENT = [
     queries.mix_to_weights,
@@ -41,6 +42,11 @@ def test_every_document_gets_one_answer(answers, table):
     assert all([row.doc_id for row in answers[query]] == ids for query in PER_DOCUMENT)
 
 
+def test_quality_verdicts_equal_their_sql(answers, small_city):
+    verdicts = [row.asDict() for row in answers[queries.quality_verdicts]]
+    assert_same_rows(verdicts, run_sql(queries_sql.QUALITY_VERDICTS, small_city))
+
+
 def test_held_out_accuracy(answers, table):
     docs, labels = table("documents"), table("labels")
     toxic = [row for row in answers[queries.toxicity_scores] if row.held_out and row.doc_id in labels]
