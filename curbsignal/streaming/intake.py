@@ -26,6 +26,9 @@ MALFORMED_RECORDS = "malformed_records"
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
+# By default, Spark passes over a file that arrives with a date a week before the newest one's.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -43,16 +46,17 @@ class Intake:
     def start(self, files_per_batch: int = 1_000) -> StreamingQuery:
         """Start or resume taking files in."""
         reader = self.folder.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        files = reader.load(str(self.inbox), "binaryFile", _FILE_LISTING).select("path")
+        files = reader.load(str(self.inbox), "binaryFile", _FILE_LISTING, maxFileAge=_ANY_AGE).select("path")
         return self.folder.for_each_batch("intake", files, self._take_batch)
 
     def rows(self, files_per_batch: int | None = None) -> DataFrame:
         """What has been and will be taken in, as a stream."""
-        self._numbered.create()
-        return read_stream(self.folder.spark, self.source, self._numbered.path, "parquet", files_per_batch)
+        self.numbered.create()
+        return read_stream(self.folder.spark, self.source, self.numbered.path, "parquet", files_per_batch)
 
     @property
-    def _numbered(self) -> Location:
+    def numbered(self) -> Location:
+        """The folder of Parquet files that the intake hands on."""
         return Location(self.folder.spark, self.folder.path) / "numbered"
 
     def _staged(self, batch: int) -> Location:
@@ -67,7 +71,7 @@ class Intake:
                 with scratch_scope(self.folder.spark):
                     so_far = self._stage(paths, batch, **so_far)
             receipt.write_text(json.dumps(so_far))
-        hand_over(self._staged(batch) / "rows", self._numbered)
+        hand_over(self._staged(batch) / "rows", self.numbered)
 
     def _stage(self, paths: list[str], batch: int, records: int, columns: list[str] | None) -> dict:
         """Store a batch's rows, after ``records`` earlier ones. The first batch decides the columns."""
