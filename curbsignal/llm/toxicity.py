@@ -122,7 +122,7 @@ def train_toxicity_model(
 
     At most ``max_training_rows`` labels are used, chosen by a hash of the id; that bound also lets them be
     broadcast. Labels with a null id or value are ignored, and of conflicting ones, toxic wins. Copies of a
-    text are no new evidence, so only its smallest id is used. Without a toxic example, every text scores 0.
+    text are no new evidence, so only its smallest id is used. Without both classes, every text scores 0.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
@@ -144,7 +144,7 @@ def train_toxicity_model(
         backoff.table,
         word_totals=(backoff.total(0), backoff.total(1)),
         documents=rows,
-        toxic_prior=toxic / (rows + 1),
+        toxic_prior=toxic / rows if toxic < rows else 0.0,
         mean_tokens=pairs.total(0) / max(rows, 1),
     )
 

@@ -60,8 +60,9 @@ def test_both_models_sum_to_one(model, context):
     assert after_context.sum(axis=1) == pytest.approx([1, 1], abs=1e-6)
 
 
-def test_the_label_bound_holds_and_no_toxic_example_means_no_alarm(spark, docs):
-    labels = frame(spark, LABELS, [(n, 0) for n in range(900)])
+@pytest.mark.parametrize("only", [0, 1])
+def test_the_label_bound_holds_and_one_class_alone_raises_no_alarm(spark, docs, only):
+    labels = frame(spark, LABELS, [(n, only) for n in range(900)])
     model = train_toxicity_model(docs, labels, max_training_rows=9)
     assert model.documents == 9
     assert {row.score for row in score_toxicity(docs, model).collect()} == {0.0}
