@@ -20,11 +20,16 @@ _ASIDE_NAMES = re.compile(
     r"|share|sharing|side|\w*sidebar|signup|social|sponsor\w*|subscribe|tags|teasers?|toolbar|topbar"
     r"|trending|widgets?)\b"
 )
-_HEADER_NAMES = re.compile(r"\b(header|head|hdr|top)\b")
-_ARTICLE_NAMES = re.compile(r"\b(article\w*|content|entry|main|post|story)\b")
+_HEADER_NAMES = re.compile(r"\b(header|head|hdr|top bar)\b|^top$")
+_STORY_NAMES = re.compile(r"\b(article\w*|entry|post|story)\b")
+_COLUMN_NAMES = re.compile(r"\b(content|main)\b")
 _MERE_MENTION = re.compile(r"\b(has|no|with|without) \w+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+# Wording of notices, and of the title above readers' comments in English, German, French and Spanish.
 _NOTICE_WORDS = re.compile("©|advertisement|all rights reserved|cookies|newsletter|privacy policy|sponsored")
+_COMMENTS_TITLE = re.compile(r"(?i)(\w+ )?(comments?|replies|kommentare|commentaires|comentarios)[ \d():]*")
+
 _STRUCTURE_TAGS = _ASIDE_TAGS | frozenset("article blockquote dl figure main ol pre section table ul".split())
 _BOX_TAGS = _ASIDE_TAGS | frozenset("article body div html main section".split())
 _PROSE_TAGS = frozenset("blockquote li ol p pre ul".split())
@@ -49,6 +54,8 @@ def describe_blocks(elements: list[Element], blocks: list[Block]) -> list[Step]:
     marked = {settings[blocks[at].element].article for at in free}
     page_has = next((kind for kind in ("tag", "name") if kind in marked), "no")
     headline = next((at for at in free if blocks[at].element.tag == "h1"), None)
+    titles = (at for at, block in enumerate(blocks) if _COMMENTS_TITLE.fullmatch(block.text))
+    comments = next((at for at in titles if blocks[at].element.tag in HEADINGS), len(blocks))
     box_shares, titled = _box_shares(elements, blocks), _under_headline(elements, blocks, settings)
 
     steps, before = [], None
@@ -66,6 +73,7 @@ def describe_blocks(elements: list[Element], blocks: list[Block]) -> list[Step]:
             f"{zone} titled={titled.get(element)}",
             f"aside={setting.aside} box={box_shares[at]} links={links}",
             f"{zone} headline={'none' if headline is None else (at > headline) - (at < headline)}",
+            f"{zone} comments={at >= comments}",
             f"length={length}",
             f"sentence={text[-1] in '.!?。'}",
             f"{zone} notice={length < 9 and bool(_NOTICE_WORDS.search(text.lower()))}",
@@ -110,26 +118,30 @@ def _settings(elements: list[Element], blocks: list[Block]) -> dict[Element, _Se
     headlines, paragraphs = _headlines_and_paragraphs(elements, blocks)
     settings = {None: _Setting()}
     for element in elements:
-        (tags, aside, article), tag = settings[element.parent], element.tag
-        names = " ".join(_NAME_WORD.findall(element.names)).lower() if tag not in ("html", "body") else ""
-        names = _MERE_MENTION.sub("", names)
-        # Whole pages are wrapped in forms, and in classes such as "sidebar-layout".
-        wraps_article = headlines[element] and (paragraphs[element] > 1 or 2 * prose[element] > prose[None])
-        if aside == "no" and not wraps_article:
-            if tag in _ASIDE_TAGS - {"header"}:
-                aside = "tag"
-            elif _ASIDE_NAMES.search(names):
-                aside = "name"
-            elif (tag == "header" or _HEADER_NAMES.search(names)) and not _ARTICLE_NAMES.search(names):
-                aside = "header" if article == "no" else aside
-        if tag in ("article", "main"):
-            article = "tag"
-        elif article == "no" and _ARTICLE_NAMES.search(names):
-            article = "name"
-        settings[element] = _Setting(tags | {tag} if tag in _STRUCTURE_TAGS else tags, aside, article)
+        is_bulky = paragraphs[element] > 1 or 2 * prose[element] > prose[None]
+        settings[element] = _enter(settings[element.parent], element, headlines[element] > 0 and is_bulky)
     return settings
 
 
+def _enter(outer: _Setting, element: Element, holds_article: bool) -> _Setting:
+    """The setting within an element. Whole pages come wrapped in forms, or classes like "sidebar-left"."""
+    (tags, aside, article), tag = outer, element.tag
+    names = " ".join(_NAME_WORD.findall(element.names)).lower() if tag not in ("html", "body") else ""
+    names = _MERE_MENTION.sub("", names)
+    if aside == "no":
+        if tag in _ASIDE_TAGS - {"form", "header"} or tag == "form" and not holds_article:
+            aside = "tag"
+        elif _ASIDE_NAMES.search(names) and not holds_article:
+            aside = "name"
+        elif (tag == "header" or _HEADER_NAMES.search(names)) and not _STORY_NAMES.search(names):
+            aside = "header" if article == "no" else aside
+    if tag in ("article", "main"):
+        article = "tag"
+    elif article == "no" and (_STORY_NAMES.search(names) or _COLUMN_NAMES.search(names)):
+        article = "name"
+    return _Setting(tags | {tag} if tag in _STRUCTURE_TAGS else tags, aside, article)
+
+
 def _is_plain_div(element: Element) -> bool:
     return element.tag == "div" and not element.names
 

@@ -72,7 +72,9 @@ class _BlockReader(HTMLParser):
         concealed = "hidden" in values or "style" in values and _HIDING_STYLE.search(values["style"] or "")
         hidden = self.current.hidden or tag in _UNSEEN or bool(concealed) and tag not in ("html", "body")
         if (is_block or hidden) and tag not in _VOID:
-            names = " ".join(filter(None, map(values.get, _NAMING_ATTRIBUTES)))
+            # A heading's id is made from its words, and says nothing about its part in the page.
+            naming = ["class"] if tag in HEADINGS else _NAMING_ATTRIBUTES
+            names = " ".join(filter(None, map(values.get, naming)))
             self.current = Element(tag, names, self.current, hidden)
             self.elements.append(self.current)
             self.open_tags[tag] += 1

@@ -135,7 +135,8 @@ class _Page:
             author = self.some(lambda: self.line(1, 5, "div"), share=0.8)
             return f"<{tag}>{author}{self.line(3, 90)}{self.some(lambda: self.link(1))}</{tag}>"
 
-        return self.region("comments", self.some(lambda: self.line(1, 3, "h3")) + self.several(comment, 1, 6))
+        title = self.one_of("", "<h3>Comments</h3>", self.line(1, 3, "h3"))
+        return self.region("comments", title + self.several(comment, 1, 6))
 
     def form(self) -> str:
         return f"<form>{self.line(2, 20)}{self.line(1, 3, 'label')}<input><button>Send</button></form>"

@@ -31,6 +31,11 @@ LAYOUTS = {
         <tr><td>&copy; Harbour Post. All rights reserved.</table>""",
     "wrapped in a form": f"""<form id="page"><div role="navigation">{MENU}</div><div>{STORY}</div>
         <div role="contentinfo">Published daily by the harbour office.</div></form>""",
+    "meaningless classes": f"""<div class="a1"><div class="b7">Harbour Post</div>{MENU}</div><div class="c3">
+        <div class="d9">{STORY}</div><div class="e2"><h3>Reader comments</h3>
+        {f'<div class="f4"><b>Sam</b><p>{CHATTER}</p></div>' * 4}</div></div><div class="g5">{MENU}</div>""",
+    "named header": f"""<header class="main-header"><h1>Harbour Post</h1><p>{CHATTER}</p></header>
+        <div id="content">{STORY.replace("<h1>", '<h1 id="related-news">')}</div>""",
     "nothing else": STORY,
 }
 
