@@ -3,7 +3,7 @@
 MLlib's ``KMeans`` has no restarts, so the best of ten starts for six values of k would read the data
 sixty times per iteration. Here one pass advances every run that is still moving. Seeds are drawn from
 all points in the same shared passes, so a small, remote group is found however large the table is. Only
-centres and their sums reach the driver.
+centres and their sums are collected.
 """
 
 from __future__ import annotations
