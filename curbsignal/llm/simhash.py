@@ -71,9 +71,13 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
 
     roots = connected_components(link_near_fingerprints(distinct, max_distance))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = rooted.groupBy("root").agg(F.min("key").alias("key"))
-    return prints, rooted.drop("key").join(leaders, "root").select("fingerprint", "key")
+    return prints, _leaders(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+
+
+def _leaders(rooted: DataFrame) -> DataFrame:
+    """Each ``fingerprint`` with the smallest ``key`` of all that share its ``root``."""
+    smallest = rooted.groupBy("root").agg(F.min("key").alias("key"))
+    return rooted.drop("key").join(smallest, "root").select("fingerprint", "key")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> dict[str, list[int]]:
