@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbsignal.execution import partitions_for
+from curbsignal.operators.joins import lookup_join
 from curbsignal.scratch import materialize
 
 LINKS = "node long, root long"
@@ -72,12 +73,12 @@ def _smallest_roots(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link past its root, to the root's own smallest neighbour."""
-    joined = links.join(_smallest_roots(links, "root"), "root", "left")
+    joined = lookup_join(links, _smallest_roots(links, "root"), ["root"])
     return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and all of its roots, to the smallest of these roots."""
-    joined = links.join(_smallest_roots(links, "node"), "node")
+    joined = lookup_join(links, _smallest_roots(links, "node"), ["node"], "inner")
     moved = joined.select(F.explode(F.array("node", "root")).alias("node"), F.col("smallest").alias("root"))
     return moved.where("node != root").distinct()

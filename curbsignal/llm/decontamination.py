@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from curbsignal.llm.bm25 import Bm25Index
 from curbsignal.llm.rows import WORD, text_of
 from curbsignal.llm.words import hash_columns, ranges, slices, split_terms
+from curbsignal.operators.joins import lookup_join
 from curbsignal.scratch import materialize
 
 _RUN_WORDS = 3
@@ -96,7 +97,7 @@ def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     per_text = leaks.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
         F.count("*").alias("leaked_items"), F.max("bm25").alias("bm25")
     )
-    flagged = docs.select(_text_key().alias("key")).join(per_text, "key", "left").fillna(0)
+    flagged = lookup_join(docs.select(_text_key().alias("key")), per_text, ["key"]).fillna(0)
     contaminated = (F.col("leaked_items") > 0).alias("contaminated")
     return flagged.select("key.doc_id", contaminated, "leaked_items", "bm25")
 

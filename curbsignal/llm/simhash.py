@@ -17,6 +17,7 @@ from curbsignal.llm.components import connected_components
 from curbsignal.llm.gray_index import link_near_fingerprints
 from curbsignal.llm.rows import fetch_rows, row_key, text_of
 from curbsignal.llm.words import per_text
+from curbsignal.operators.joins import lookup_join
 from curbsignal.scratch import materialize
 
 HASH_SEED = 42
@@ -48,7 +49,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     if all of its ids are. Equal fingerprints are merged before the search, and no link is missed.
     """
     prints, leaders = _group(docs, shingle_words, max_distance)
-    members = prints.select("key.doc_id", "fingerprint").join(leaders, "fingerprint")
+    members = lookup_join(prints.select("key.doc_id", "fingerprint"), leaders, ["fingerprint"], "inner")
     return members.select("doc_id", "fingerprint", F.col("key.doc_id").alias("component_id"))
 
 
@@ -77,7 +78,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
 def _leaders(rooted: DataFrame) -> DataFrame:
     """Each ``fingerprint`` with the smallest ``key`` of all that share its ``root``."""
     smallest = rooted.groupBy("root").agg(F.min("key").alias("key"))
-    return rooted.drop("key").join(smallest, "root").select("fingerprint", "key")
+    return lookup_join(rooted.drop("key"), smallest, ["root"], "inner").select("fingerprint", "key")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> dict[str, list[int]]:
