@@ -81,20 +81,21 @@ class HashTable:
             spark.sparkContext.addFile(f"{self.folder}/{name}")
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """The ``width`` values of each key; zeros for a key that is not there."""
+        """The ``width`` values of each key; zeros for a key that is not there. Only these are copied."""
         shard_of = self.route(keys, self.shards).astype(np.min_scalar_type(self.shards))
         order = np.argsort(shard_of, kind="stable")
         hashes, sizes = hash_columns(keys)[order], np.bincount(shard_of)
         ends = np.cumsum(sizes)
 
-        rows, codes, stacked = [np.zeros((self.width, 1), np.uint64)], np.zeros(len(order), np.intp), 1
+        values = np.zeros((self.width, len(order)), np.uint64)
         for shard in self.files.keys() & np.flatnonzero(sizes).tolist():
             arrays, part = self._arrays(shard), slice(ends[shard] - sizes[shard], ends[shard])
             places, found = _search(arrays["directory"], arrays["remainders"], hashes[part])
-            codes[order[part]] = (arrays["codes"][places] + np.intp(stacked)) * found
-            rows.append(arrays["rows"].reshape(self.width, -1))
-            stacked += rows[-1].shape[1]
-        return np.hstack(rows).take(codes, axis=1)
+            rows = arrays["rows"].reshape(self.width, -1).take(arrays["codes"][places], axis=1)
+            np.multiply(rows, found, out=values[:, part])
+        as_asked = np.empty_like(order)
+        as_asked[order] = np.arange(len(order))
+        return values.take(as_asked, axis=1)
 
     def _arrays(self, shard: int) -> dict[str, np.ndarray]:
         if shard not in self._mapped:

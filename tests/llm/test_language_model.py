@@ -2,6 +2,7 @@
 
 import math
 import shutil
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -118,3 +119,18 @@ def test_a_mapped_shard_finds_its_keys_and_no_others(tmp_path, count):
     values[:, count:] = 0
     assert np.array_equal(HashTable(str(tmp_path), {0: "shard"}, 1, 2, by_hash).lookup(keys), values)
     assert not read_arrays(f"{tmp_path}/shard")["remainders"].flags.owndata
+
+
+def test_a_lookup_needs_memory_for_its_keys_and_not_for_the_table(tmp_path):
+    keys, shards = np.arange(1, 400_001, dtype=np.uint64)[None], 4
+    for shard in range(shards):
+        own = keys[:, by_hash(keys, shards) == shard]
+        write_shard(f"{tmp_path}/{shard}", own, np.vstack([own, 2 * own]))
+    table = HashTable(str(tmp_path), {shard: str(shard) for shard in range(shards)}, shards, 2, by_hash)
+
+    tracemalloc.start()
+    found = table.lookup(np.arange(100, dtype=np.uint64)[None])
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.tolist() == [list(range(100)), list(range(0, 200, 2))]
+    assert peak_bytes < keys.nbytes / 10
