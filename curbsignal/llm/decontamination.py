@@ -2,11 +2,14 @@
 
 The index holds the items' word pairs, which are far more selective than single words. Every text is cut
 into overlapping passages, so that any item fits whole into one of them, and every passage is a query.
+Items of very different lengths are indexed apart, so that an essay does not widen the passages in which a
+one-line question is sought.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -132,33 +135,63 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return hash_columns([words[:-1], words[1:]])
 
 
+class _Item(NamedTuple):
+    """A test item, with the hashes of its words."""
+
+    item_id: int | None
+    question: np.ndarray
+    answer: np.ndarray
+
+    @property
+    def length(self) -> int:
+        return len(self.question) + len(self.answer)
+
+    @property
+    def reach(self) -> int:
+        """The words that a copy may span: a quarter more than the item, for words inserted into it."""
+        return math.ceil(1.25 * self.length)
+
+    @property
+    def length_class(self) -> int:
+        """0 for items that fit the shortest passages, and one more for each factor of four."""
+        return (((self.reach - 1) // _MIN_STRIDE).bit_length() + 1) // 2
+
+
 class _LeakFinder:
     """Searches batches of texts for one bounded set of items."""
 
     def __init__(self, items: pa.Table, rules: LeakRules) -> None:
         parts = [_word_hashes(items[name].combine_chunks()) for name in ("question", "answer")]
-        split = zip(items["item_id"].to_pylist(), *(np.split(words, starts[1:-1]) for words, starts in parts))
-        self.items = [item for item in split if len(item[1]) + len(item[2]) >= _RUN_WORDS]
-        self.rules = rules
-        if self.items:
-            terms = [_pairs(np.concatenate([question, answer])) for _, question, answer in self.items]
-            self.index = Bm25Index(terms)
-            # Passages overlap by the longest item, and a quarter more for words inserted into it.
-            self.reach = math.ceil(1.25 * (max(map(len, terms)) + 1))
+        split = (np.split(words, starts[1:-1]) for words, starts in parts)
+        classes = defaultdict(list)
+        for item in map(_Item, items["item_id"].to_pylist(), *split):
+            if item.length >= _RUN_WORDS:
+                classes[item.length_class].append(item)
+        self.searches = [_PassageSearch(members, rules) for members in classes.values()]
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches if self.items else ():
+        for batch in batches if self.searches else ():
             for part in slices(batch["text"]):
                 owners = batch[part].select(["doc_id", "text_hash"]).to_pylist()
+                words, starts = _word_hashes(batch["text"][part])
                 leaks = [
-                    dict(zip(_LEAK.names, (*owners[row].values(), self.items[item][0], *evidence)))
-                    for (row, item), evidence in self._leaks(batch["text"][part]).items()
+                    dict(zip(_LEAK.names, (*owners[row].values(), search.items[item].item_id, *evidence)))
+                    for search in self.searches
+                    for (row, item), evidence in search.leaks(words, starts).items()
                 ]
                 yield pa.RecordBatch.from_pylist(leaks, _LEAK)
 
-    def _leaks(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, float, float]]:
+
+class _PassageSearch:
+    """The index of some items of similar length, queried by passages that suit that length."""
+
+    def __init__(self, items: list[_Item], rules: LeakRules) -> None:
+        self.items, self.rules = items, rules
+        self.index = Bm25Index([_pairs(np.concatenate([item.question, item.answer])) for item in items])
+        self.reach = max(item.reach for item in items)
+
+    def leaks(self, words: np.ndarray, starts: np.ndarray) -> dict[tuple[int, int], tuple[float, ...]]:
         """The overlaps and score of the best verified passage for each text and item, by their numbers."""
-        words, starts = _word_hashes(texts)
         places, terms = self.index.find_terms(_pairs(words))
         rows, begins, ends = self._passages(starts)
         low, high = np.searchsorted(places, begins), np.searchsorted(places, ends - 1)

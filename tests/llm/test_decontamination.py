@@ -84,3 +84,12 @@ def test_single_texts_are_split_into_question_and_answer(spark):
     items = split_items(frame(spark, "item_id long, text string", enumerate(texts)))
     expected = [("Why? Really", "\nYes."), ("2 + 2 ", " 4"), ("a b c d e f", "g h"), ("", "")]
     assert [row[1:] for row in sorted(items.collect())] == expected
+
+
+def test_a_very_long_item_does_not_loosen_the_search_for_short_ones(spark):
+    question, answer, essay = "which river flows through the old town", "the lazy lunne", prose(5, 4_000)
+    items = [(1, question, answer), (2, essay, "the end")]
+    scattered = f" {prose(6, 400)} ".join(["which river flows", "through the old town", answer])
+    texts = [scattered, f"{prose(7, 900)} {question} {answer}", f"{prose(8, 7_000)} {essay} the end"]
+    leaks = find_leaks(documents(spark, texts), frame(spark, ITEMS, items))
+    assert sorted(leaks.select("doc_id", "item_id").collect()) == [(1, 1), (2, 2)]
