@@ -30,7 +30,7 @@ from curbsignal.functions.expressions import uniform_draw
 from curbsignal.llm.gram_counts import Counts, TableSpec, count_into_tables, shards_for, sum_equal
 from curbsignal.llm.hash_tables import HashTable
 from curbsignal.llm.rows import text_of, with_fields
-from curbsignal.llm.words import Words, per_text, split_terms
+from curbsignal.llm.words import Words, hash_columns, per_text, ranges, split_terms
 from curbsignal.operators.splits import bounded_sample
 from curbsignal.scratch import materialize, scratch_folder
 
@@ -41,6 +41,9 @@ STEM_LETTERS = 5
 MARKED_ODDS = 1e-3
 MARKED_LIFT = 25.0
 
+# A training text is sketched by this many of its runs of five words, each the smallest under one hash.
+_SKETCH_SIZE, _RUN_WORDS = 8, 5
+
 # Fractional counts are summed as whole multiples of 1 / _UNIT, so that no order of addition matters.
 _UNIT = 2.0**24
 
@@ -87,6 +90,7 @@ class ToxicityModel:
     documents: int
     toxic_prior: float
     mean_tokens: float
+    passage_tokens: int
 
     def log_probabilities(self, words: Words) -> np.ndarray:
         """The natural log-probability of each token after the one before it, under both models."""
@@ -107,8 +111,9 @@ class ToxicityModel:
         """The result columns of :func:`score_toxicity` for some texts."""
         words = _tokens(texts)
         lengths = np.diff(words.starts)
-        ordinary, toxic = np.add.reduceat(self.log_probabilities(words), words.starts[:-1], axis=1) / lengths
-        margin = np.where(lengths > 1, toxic - ordinary, 0.0)
+        ordinary, toxic = self.log_probabilities(words)
+        worst = _highest_mean(toxic - ordinary, words.starts, self.passage_tokens)
+        margin = np.where(lengths > 1, worst, 0.0)
         if not self.toxic_prior:
             return {"margin": margin, "score": np.zeros(len(margin))}
         log_odds = margin * self.mean_tokens + math.log(_odds(self.toxic_prior))
@@ -121,15 +126,15 @@ def train_toxicity_model(
     """Fit both models on the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     At most ``max_training_rows`` labels are used, chosen by a hash of the id; that bound also lets them be
-    broadcast. Labels with a null id or value are ignored, and of conflicting ones, toxic wins. Copies of a
-    text are no new evidence, so only its smallest id is used. Without both classes, every text scores 0.
+    broadcast. Labels with a null id or value are ignored, and of conflicting ones, toxic wins. Exact and
+    near copies of a text are no new evidence, so only the smallest id among them is used. Without both
+    classes, every text scores 0.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
     chosen = bounded_sample(known, uniform_draw("doc_id"), max_training_rows, known.count())
     texts = docs.select("doc_id", text_of().alias("text"))
-    copies = texts.join(F.broadcast(chosen), "doc_id").groupBy(F.xxhash64("text"), "toxic")
-    originals = copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic").distinct()
+    originals = _originals(texts.join(F.broadcast(chosen), "doc_id"))
     texts = texts.join(F.broadcast(materialize(originals, "labels")), "doc_id").drop("doc_id")
     rows, toxic, size = texts.agg(F.count("*"), F.count_if("toxic"), F.sum(F.octet_length("text"))).first()
 
@@ -138,6 +143,7 @@ def train_toxicity_model(
     parts = _ClassParts(words.table, overall=(words.total(1) + 0.5) / (words.total(0) + 1))
     specs = [TableSpec(3, _column_sums, parts.backoff_counts), TableSpec(4, parts.backoff_totals)]
     pairs, backoff = count_into_tables(texts, _count_pairs, specs, shards, folder)
+    mean_tokens = pairs.total(0) / max(rows, 1)
     return ToxicityModel(
         parts,
         pairs.table,
@@ -145,16 +151,18 @@ def train_toxicity_model(
         word_totals=(backoff.total(0), backoff.total(1)),
         documents=rows,
         toxic_prior=toxic / rows if toxic < rows else 0.0,
-        mean_tokens=pairs.total(0) / max(rows, 1),
+        mean_tokens=mean_tokens,
+        passage_tokens=2 * max(round(mean_tokens), 1),
     )
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each text's ``margin`` and ``score``, from its words alone and without a shuffle.
 
-    The margin is the toxic minus the ordinary log-likelihood, per token. The score, from 0 to 1, is the
-    probability that a text of typical length with this margin is toxic. A text that is null or has no
-    word has margin and score 0.
+    The margin is the toxic minus the ordinary log-likelihood, per token. A text of over twice the typical
+    length is read in overlapping passages and gets their highest margin, so that padding hides nothing. The
+    score, from 0 to 1, is the probability that a text of typical length with this margin is toxic. A text
+    that is null or has no word has margin and score 0.
     """
     return with_fields(docs, _scores(model))
 
@@ -168,6 +176,35 @@ def _scores(model: ToxicityModel) -> Column:
     return per_text(model.score, "margin double, score double", text_of())
 
 
+def _highest_mean(values: np.ndarray, starts: np.ndarray, passage_tokens: int) -> np.ndarray:
+    """Per text, the highest mean of a passage. Texts are cut into equal pieces, and a passage is two."""
+    lengths = np.diff(starts)
+    pieces = -(-2 * lengths // passage_tokens)
+    text, number = np.repeat(np.arange(len(pieces)), pieces), ranges(np.zeros_like(pieces), pieces)
+    firsts = starts[text] + number * lengths[text] // pieces[text]
+    sums, sizes = np.add.reduceat(values, firsts), np.diff(firsts, append=len(values))
+    neighbour = np.arange(len(text)) + np.where(number > 0, -1, pieces[text] > 1)
+    means = (sums + sums[neighbour]) / (sizes + sizes[neighbour])
+    return np.maximum.reduceat(means, np.flatnonzero(number == 0))
+
+
+def _originals(labelled: DataFrame) -> DataFrame:
+    """The labels of the texts that are the first of their class with at least half of their sketch."""
+    sketch = per_text(_sketches, "runs array<long>", F.col("text")).runs
+    runs = labelled.select("doc_id", "toxic", F.explode(sketch).alias("run"))
+    firsts = runs.groupBy("run", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    return firsts.groupBy("doc_id", "toxic").count().where(2 * F.col("count") >= _SKETCH_SIZE).drop("count")
+
+
+def _sketches(texts: pa.Array) -> dict[str, list[np.ndarray]]:
+    words = _tokens(texts)
+    hashes, places, first = words.hashes()[words.codes], np.arange(len(words.codes)), words.starts[:-1]
+    earliest = first[words.owners()]
+    runs = hash_columns([hashes[np.maximum(places - back, earliest)] for back in range(_RUN_WORDS)])
+    smallest = [np.minimum.reduceat(hash_columns([runs], seed), first) for seed in range(_SKETCH_SIZE)]
+    return {"runs": list(np.column_stack(smallest).view(np.int64))}
+
+
 def _tokens(texts: pa.Array) -> Words:
     """The terms of each text and a boundary mark, which ends it and is the context of the next start."""
     return split_terms(texts).with_end_marks()

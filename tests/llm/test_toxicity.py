@@ -66,3 +66,29 @@ def test_the_label_bound_holds_and_one_class_alone_raises_no_alarm(spark, docs,
     model = train_toxicity_model(docs, labels, max_training_rows=9)
     assert model.documents == 9
     assert {row.score for row in score_toxicity(docs, model).collect()} == {0.0}
+
+
+@pytest.mark.parametrize("place", [0, 10_017, 20_000])
+def test_a_toxic_passage_is_not_diluted_by_a_long_text(model, place):
+    words = prose(11, 20_000).split()
+    hidden = " ".join([*words[:place], text(606), *words[place:]])
+    assert (model.score(pa.array([hidden, " ".join(words)]))["score"] > 0.5).tolist() == [True, False]
+
+
+def test_a_score_does_not_depend_on_the_texts_beside_it(model):
+    texts = [prose(1, 3_000), "", text(6), "one", prose(2, 700)]
+    together = model.score(pa.array(texts))["margin"].tolist()
+    assert together == [model.score(pa.array([each]))["margin"][0] for each in texts]
+
+
+def test_near_copies_of_one_toxic_text_do_not_mark_its_harmless_words(spark):
+    topic = [f"{chr(97 + n % 26)}{n}topic" for n in range(150)]
+    copies = [" ".join([*topic[:n], f"edit{n}", *topic[n:], *INSULTS]) for n in range(60)]
+    labels = frame(spark, LABELS, [(n, int(n >= 600 or is_toxic(n))) for n in range(660)])
+    probes = pa.array([f"{prose(9, 80)} {' '.join(topic[:8])}", copies[7]])
+    from_one, from_all = (
+        train_toxicity_model(documents(spark, [*map(text, range(600)), *some]), labels).score(probes)
+        for some in (copies[:1], copies)
+    )
+    assert from_all["margin"] == pytest.approx(from_one["margin"])
+    assert (from_all["score"] > 0.5).tolist() == [False, True]
