@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
@@ -85,6 +85,29 @@ def test_sums_from_many_tasks_are_added_in_stages_and_survive_losing_the_cache(s
         assert sum_over_blocks(weighted_sum) == [1_560]
 
 
+@pytest.fixture
+def collected_sums(spark, monkeypatch):
+    """How many sums each pass collects, with a task for every hundred rows."""
+    counts, frame_type = [], type(spark.range(0))
+    to_arrow = frame_type.toArrow
+
+    def counting(rows):
+        table = to_arrow(rows)
+        counts.append(len(table))
+        return table
+
+    monkeypatch.setattr(frame_type, "toArrow", counting)
+    monkeypatch.setattr(feature_blocks, "_ROWS_PER_TASK", (100, 100))
+    return counts
+
+
+def test_a_pass_is_measured_by_all_tasks_and_collects_one_sum(spark, collected_sums):
+    examples = spark.range(500).select(dense_features("id").alias("features"))
+    with passes_over(examples, 500) as sum_over_blocks:
+        tasks = sum_over_blocks(lambda _: np.array([TaskContext.get().partitionId()]), np.append)
+    assert (tasks.tolist(), collected_sums) == ([0, 1, 2, 3, 4], [1])
+
+
 def test_model_vectors_equal_the_tfidf_table(spark):
     documents = frame(spark, DOCUMENTS, [(1, "", ["b", "a", "b", "z"]), (2, "", ["a", "c"]), (3, "", [])])
     vectorizer = Vectorizer.fit(documents, 3)
