@@ -214,6 +214,11 @@ def test_kmeans_finds_tiny_remote_groups_settles_fully_and_repeats(spark):
     assert means == pytest.approx(fit.means, abs=1e-9)
 
 
+def test_kmeans_collects_one_sum_per_pass(spark, collected_sums):
+    (fit,) = fit_kmeans(points_frame(spark, [(float(n), 1.0) for n in range(201)]), 2, [1], starts=1)
+    assert (fit.means.tolist(), set(collected_sums)) == ([[100, 1]], {1})
+
+
 def test_a_cluster_that_loses_all_its_rows_starts_again(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "_spread_seeds", lambda *_: [np.array([[0.0, 0.0], [1e6, 1e6]])])
     (fit,) = fit_kmeans(points_frame(spark, [(0.0, 0.0), (1.0, 0.0), (9.0, 9.0)]), 2, [2], starts=1)
