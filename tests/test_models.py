@@ -108,6 +108,12 @@ def test_a_pass_is_measured_by_all_tasks_and_collects_one_sum(spark, collected_s
     assert (tasks.tolist(), collected_sums) == ([0, 1, 2, 3, 4], [1])
 
 
+@pytest.mark.parametrize("loss", [logistic_loss, squared_hinge_loss])
+def test_a_fit_on_many_tasks_collects_one_gradient_per_pass(noisy_classes, collected_sums, loss):
+    fit_linear_model(noisy_classes[0], Shape(300, 3, 4), loss, max_iterations=1)
+    assert set(collected_sums) == {1}
+
+
 def test_model_vectors_equal_the_tfidf_table(spark):
     documents = frame(spark, DOCUMENTS, [(1, "", ["b", "a", "b", "z"]), (2, "", ["a", "c"]), (3, "", [])])
     vectorizer = Vectorizer.fit(documents, 3)
