@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbsignal.filesystem import Location
+from curbsignal.functions.expressions import constant
 from curbsignal.scratch import materialize, scratch_scope
 from curbsignal.sources.numbering import PLACE, with_places
 from curbsignal.sources.raw import RawFormat, malformed, well_formed
@@ -36,16 +37,21 @@ class Intake:
 
     Files are taken oldest first, then by name. Records without ``line_no`` are numbered in that order,
     across batches and restarts. Malformed ones go to the table ``malformed_records``, once each.
+
+    With ``folders_as_files``, a large file may arrive as a folder of parts, the way Spark writes one. Its
+    records bear the folder's name, and their positions run on from part to part, also across batches.
     """
 
     source: Source
     inbox: str
     file_format: str
     folder: StreamFolder
+    folders_as_files: bool = False
 
     def start(self, files_per_batch: int = 1_000) -> StreamingQuery:
         """Start or resume taking files in."""
         reader = self.folder.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader.option("recursiveFileLookup", self.folders_as_files)
         files = reader.load(str(self.inbox), "binaryFile", _FILE_LISTING, maxFileAge=_ANY_AGE).select("path")
         return self.folder.for_each_batch("intake", files, self._take_batch)
 
@@ -73,24 +79,45 @@ class Intake:
             receipt.write_text(json.dumps(so_far))
         hand_over(self._staged(batch) / "rows", self.numbered)
 
-    def _stage(self, paths: list[str], batch: int, records: int, columns: list[str] | None) -> dict:
-        """Store a batch's rows, after ``records`` earlier ones. The first batch decides the columns."""
-        spark, source = self.folder.spark, self.source
+    def _stage(
+        self,
+        paths: list[str],
+        batch: int,
+        records: int,
+        columns: list[str] | None,
+        per_folder: dict[str, int] | None = None,
+    ) -> dict:
+        """Store a batch's rows, after ``records`` earlier ones. The first batch decides the columns.
+
+        ``per_folder`` counts the earlier records of each file that arrives in parts.
+        """
+        spark, source, per_folder = self.folder.spark, self.source, dict(per_folder or {})
         if columns and self.file_format == "json":
             raw = RawFormat.of_json(source, columns)
         else:
             raw = RawFormat.of_files(spark, source, paths, self.file_format, mergeSchema=True)
         columns = columns or source.stream_columns(raw.names)
 
-        parsed = raw.parse(with_places(raw.scan(spark.read, paths), oldest_first=True))
+        root = Location(spark, str(self.inbox)).qualified() if self.folders_as_files else None
+        placed = with_places(raw.scan(spark.read, paths), oldest_first=True, root=root)
+        parsed = raw.parse(_after_earlier_parts(placed, per_folder) if per_folder else placed)
         if raw.needs_numbers:
             parsed = parsed.withColumn("line_no", F.col(PLACE).line_no + records)
         absent = {name: F.lit(None).cast(source.types[name]) for name in set(columns) - set(parsed.columns)}
         parsed = materialize(parsed.withColumns(absent), "intake")
         count = parsed.count()
+        if self.folders_as_files:
+            parts = parsed.select(f"{PLACE}.*").where("in_folder")
+            per_folder.update(parts.groupBy("file_name").max("position").collect())
 
         broken = malformed(parsed, f"{PLACE}.file_name", f"{PLACE}.position")
         self.folder.incremental_table(MALFORMED_RECORDS).commit(broken, batch)
         rows = well_formed(parsed).select(*dict.fromkeys(["line_no", *columns]))
         write_in_order(rows, files_for(spark, count), self._staged(batch) / "rows")
-        return {"records": records + count, "columns": columns}
+        return {"records": records + count, "columns": columns, "per_folder": per_folder}
+
+
+def _after_earlier_parts(placed: DataFrame, per_folder: dict[str, int]) -> DataFrame:
+    place, counts = F.col(PLACE), constant(per_folder, "map<string, bigint>")
+    earlier = F.coalesce(F.try_element_at(counts, place.file_name), F.lit(0))
+    return placed.withColumn(PLACE, place.withField("position", place.position + earlier))

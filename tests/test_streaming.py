@@ -1,6 +1,7 @@
 """Streams give the batch result across restarts, repeated batches and uneven deliveries."""
 
 import json
+import os
 import re
 from itertools import pairwise
 from pathlib import Path
@@ -17,7 +18,14 @@ from curbsignal.queries import loads_sql, streams, streams_sql
 from curbsignal.queries.city_data import CityData
 from curbsignal.sources.files import write_csv, write_json_lines
 from curbsignal.sources.incremental import IncrementalTable
-from curbsignal.sources.schemas import CHECKINS, REQUEST_EXPORTS, REVIEWS, REVIEW_FEED, SERVICE_REQUESTS
+from curbsignal.sources.schemas import (
+    CHECKINS,
+    REQUEST_EXPORTS,
+    REVIEW_FEED,
+    REVIEW_LINES,
+    REVIEWS,
+    SERVICE_REQUESTS,
+)
 from curbsignal.streaming import requests, reviews
 from curbsignal.streaming.folders import StreamFolder, await_all, read_stream
 from curbsignal.streaming.intake import MALFORMED_RECORDS, Intake
@@ -223,6 +231,25 @@ def test_review_lines_keep_their_file_and_position(data, folder):
     assert invalid == [("history.json", 1, ""), ("history.json", 2, "not json")]
 
 
+def test_a_folder_of_parts_is_numbered_as_one_file_across_batches_and_restarts(folder):
+    inbox = Path(folder.path, "in box")
+    intake = Intake(REVIEW_LINES, str(inbox), "text", folder, folders_as_files=True)
+    early = {"old 1+.json/part-0": "a\n\n", "old 1+.json/part-1": "b\n", "old 1+.json/part-2": "c\n"}
+    late = {"old 1+.json/part-3": "d\n", "day.json": "e\nf\n"}
+    for files in (early, late):
+        for second, (name, text) in enumerate(files.items(), start=10**9):
+            (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+            (inbox / name).write_text(text)
+            os.utime(inbox / name, (second, second))
+        await_all([intake.start(files_per_batch=2)])
+
+    history = [("old 1+.json", position, line) for position, line in enumerate(["a", "", "b", "c", "d"], 1)]
+    expected = enumerate([*history, ("day.json", 1, "e"), ("day.json", 2, "f")], 1)
+    taken = folder.spark.read.parquet(intake.numbered.path)
+    rows = taken.select("line_no", "file_name", "position", "payload").collect()
+    assert sorted(rows) == [(line_no, *line) for line_no, line in expected]
+
+
 def test_json_reviews_are_ingested_from_the_command_line(data, folder):
     inbox = f"{folder.path}/inbox"
     write_json_lines(data.read(REVIEWS), inbox)
