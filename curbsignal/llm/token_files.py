@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +51,8 @@ def write_tokens(
     manifest_file = Location(spark, path) / MANIFEST
     if manifest_file.exists():
         raise FileExistsError(f"{path} already holds token files.")
-    make_encoder = partial(TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
-    id_type = make_encoder().id_type()
+    encoder = TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
+    id_type = encoder.id_type()
 
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
@@ -60,8 +60,11 @@ def write_tokens(
     keyed = texts.withColumns({"digest": F.xxhash64("text"), "tie": F.spark_partition_id()})
     parts = partitions_for(spark, size, min(_MIN_PART_BYTES, part_bytes), part_bytes)
     ordered = keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order).select("doc_id", "text")
-    write = partial(_write_part, path, make_encoder, id_type)
+    # A worker loads a broadcast once. A tokenizer loaded per task would leave its word cache behind.
+    tokenizer = spark.sparkContext.broadcast(encoder.tokenizer)
+    write = partial(_write_part, path, tokenizer, end_id, id_type)
     written = ordered.mapInArrow(write, "number long, name string, documents long, tokens long").collect()
+    tokenizer.destroy()
 
     manifest = {"id_type": id_type, "end_id": end_id, "documents": 0, "tokens": 0, "parts": []}
     for _, name, documents, tokens in sorted(written):
@@ -107,10 +110,10 @@ class TokenPart:
 
 
 def _write_part(
-    path: str, make_encoder: Callable[[], TextEncoder], id_type: str, batches: Iterator[pa.RecordBatch]
+    path: str, tokenizer: Broadcast, end_id: int, id_type: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId()
-    name, encoder = f"part-{number:05d}-{uuid.uuid4().hex[:12]}", make_encoder()
+    name, encoder = f"part-{number:05d}-{uuid.uuid4().hex[:12]}", TextEncoder(tokenizer.value, end_id)
     lengths, doc_ids = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
     with array_files.create(f"{path}/{name}.ids") as file:
         for batch in batches:

@@ -2,34 +2,53 @@
 
 from __future__ import annotations
 
-from array import array
+import json
+import re
+import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from curbsignal.llm.words import ranges, split_words
+from curbsignal.llm.words import split_words
 
+# Words beyond these bounds are encoded anew whenever they come up.
 MAX_REMEMBERED_WORDS = 2**20
+MAX_REMEMBERED_BYTES = 2**26
 
 _ENCODE_AT_ONCE = 256
+_IDS = pa.large_list(pa.uint32())
 _PROBE = " It's  a\ttest,\nof 1234 words.\r\n\x0b\x0cÉté — 東京 (ΟΔΟΣ) don 't... "
 
+# Latin and Cyrillic letters, and the punctuation that begins no contraction.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x130), *range(0x131, 0x250), *range(0x400, 0x460)])))
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*)([{re.escape(_MARKS)}]*)")
+# Steps, and their patterns, that treat all plain words alike.
+_UNIFORM_STEPS = {"Sequence", "NFC", "Lowercase", "ByteLevel", "Replace", "Split"}
+_UNIFORM_PATTERNS = (r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+
 
 class TextEncoder:
     """Gives the ids of ``encode(text, add_special_tokens=False)``, whole and unpadded, and an end id.
 
     A vocabulary that drops white space encodes each word regardless of its neighbours. A probe finds out
     whether this one does; if so, the ids of words are remembered, since most words of a corpus repeat.
+    Preparing a new word costs more than encoding it, so plain ones go straight to the tokenizer's model.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int) -> None:
-        self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer_json), end_id
+    def __init__(self, tokenizer: Tokenizer | str, end_id: int) -> None:
+        """``tokenizer`` is JSON text, or a loaded one, whose truncation and padding are turned off."""
+        self.tokenizer = Tokenizer.from_str(tokenizer) if isinstance(tokenizer, str) else tokenizer
+        self.end_id = end_id
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         whole, *words = self._encode([_PROBE, *_PROBE.split()])
-        self.by_word = whole == b"".join(words)
-        self._remembered: dict[bytes, bytes] = {}
+        self.by_word = np.array_equal(whole, np.concatenate(words))
+        self._spelling = _plain_spelling(self.tokenizer) if self.by_word else None
+        self._remembered = pa.schema({"word": pa.large_string(), "ids": _IDS}).empty_table()
 
     def id_type(self) -> str:
         """The narrowest NumPy type, of 16 or 32 bits, that holds every id."""
@@ -39,29 +58,67 @@ class TextEncoder:
         """The ids of all texts in a row, and how many each has."""
         if self.by_word:
             distinct, codes, starts = split_words(texts)
-            pieces = self._encode_words(distinct)
+            pieces = self._encode_words(pa.array(distinct, pa.large_string())).take(codes)
         else:
-            codes, starts = np.arange(len(texts)), np.arange(len(texts) + 1)
-            pieces = self._encode(texts.to_pylist())
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
-        lengths = sizes[codes]
-        ids = np.frombuffer(b"".join(pieces), np.uint32)[ranges((np.cumsum(sizes) - sizes)[codes], lengths)]
-        bounds = np.concatenate([[0], np.cumsum(lengths)])[starts]
+            pieces, starts = pa.array(self._encode(texts.to_pylist()), _IDS), np.arange(len(texts) + 1)
+        ids, bounds = pieces.flatten().to_numpy(), pieces.offsets.to_numpy()[starts]
         return np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        pieces = list(map(self._remembered.get, words))
-        new = [at for at, piece in enumerate(pieces) if piece is None]
-        for at, piece in zip(new, self._encode([words[at].decode() for at in new])):
-            pieces[at] = piece
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, from memory where possible."""
+        places = pc.index_in(self._remembered["word"], words)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[known] = False
+        new = words.filter(is_new)
+        learnt = pa.table({"word": new, "ids": pa.chunked_array(self._encode_apart(new), _IDS)})
+        recalled = self._remembered["ids"].filter(places.is_valid())
+        pieces = pa.chunked_array(recalled.chunks + learnt["ids"].chunks, _IDS).combine_chunks()
+
         room = MAX_REMEMBERED_WORDS - len(self._remembered)
-        self._remembered.update((words[at], pieces[at]) for at in new[:room])
-        return pieces
+        if room and self._remembered.nbytes + learnt.nbytes <= MAX_REMEMBERED_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, learnt[:room].combine_chunks()])
+        return pieces.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
+
+    def _encode_apart(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Word by word: a batch would start threads, each of which keeps a cache of its own."""
+        tokenize, spelling = self.tokenizer.model.tokenize, self._spelling
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+        def ids_of(word: str) -> list[int]:
+            if not (plain := spelling and _PLAIN_WORD.fullmatch(word)):
+                return self.tokenizer.encode(word, add_special_tokens=False).ids
+            return [token.id for run in plain.groups() if run for token in tokenize(run.translate(spelling))]
+
+        for first in range(0, len(words), _ENCODE_AT_ONCE):
+            group = words[first : first + _ENCODE_AT_ONCE].to_numpy(zero_copy_only=False)
+            yield pa.array(list(map(ids_of, group)), _IDS)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         groups = (texts[first : first + _ENCODE_AT_ONCE] for first in range(0, len(texts), _ENCODE_AT_ONCE))
         return [
-            array("I", encoding.ids).tobytes()
+            np.array(encoding.ids, np.uint32)
             for group in groups
             for encoding in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)
         ]
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How each character of a plain word reaches the model, if letters and marks form a piece each."""
+    steps = normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    if any(step is None or not _is_uniform(json.loads(step.__getstate__())) for step in steps):
+        return None
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if any(map(_PLAIN_WORD.fullmatch, [*added, *map(normalizer.normalize_str, added)])):
+        return None
+
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+    spelling = {ord(character): "".join(pieces(character)) for character in _LETTERS + _MARKS}
+    expected = [_LETTERS.translate(spelling), _MARKS.translate(spelling)]
+    return spelling if pieces(_LETTERS + _MARKS) == expected else None
+
+
+def _is_uniform(step: dict) -> bool:
+    inner = step.get("normalizers", step.get("pretokenizers", []))
+    has_known_pattern = "pattern" not in step or step["pattern"].get("Regex") in _UNIFORM_PATTERNS
+    return step["type"] in _UNIFORM_STEPS and has_known_pattern and all(map(_is_uniform, inner))

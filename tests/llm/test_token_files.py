@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -10,9 +11,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
-from curbsignal.llm import tokenizing
+from curbsignal.llm import token_files, tokenizing
 from curbsignal.llm.elias_fano import EliasFano
 from curbsignal.llm.token_files import TokenPart, read_tokens, write_tokens
 from tests.llm.corpus import DOCUMENTS, awkward_rows, with_clashing_columns
@@ -55,6 +56,59 @@ def test_remembering_words_changes_no_id(monkeypatch, file, by_word):
         assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
 
 
+@pytest.mark.parametrize("change", [None, "added word", "respelling"])
+def test_plain_words_skip_preparation_only_where_that_changes_no_id(change):
+    library = Tokenizer.from_file(WORD_BPE)
+    if change == "added word":
+        library.add_tokens(["olou"])
+    if change == "respelling":
+        library.normalizer = normalizers.Sequence([normalizers.Lowercase(), normalizers.Replace("our", "or")])
+    encoder, letters, marks = tokenizing.TextEncoder(library, 1), tokenizing._LETTERS, tokenizing._MARKS
+    assert (encoder._spelling is not None) == (change is None)
+
+    draw = random.Random(4)
+    words = ["".join(draw.choices(letters, k=n % 7) + draw.choices(marks, k=n % 4)) for n in range(3_000)]
+    text = " ".join(["Colour!", "a<|endoftext|>", *words, *(a + b for a in letters + marks for b in marks)])
+    expected = [*library.encode(text, add_special_tokens=False).ids, 1]
+    assert encoder.encode(pa.array([text]))[0].tolist() == expected
+
+
+def test_remembered_words_take_little_memory():
+    encoder = tokenizing.TextEncoder(Path(WORD_BPE).read_text(), 1)
+    texts = pa.array([" ".join(map(str, range(20_000)))])
+    encoder.encode(pa.array(["first"]))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.encode(texts)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 60 * 20_000
+
+
+@pytest.mark.parametrize("room", [0, 2**26])
+def test_blank_texts_and_words_that_find_no_room_keep_their_ids(monkeypatch, room):
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", room)
+    encoder, library = tokenizing.TextEncoder(Path(WORD_BPE).read_text(), 1), Tokenizer.from_file(WORD_BPE)
+    for text in ["", " \n", "\xa0", "one \xa0 two " + "long" * 500, "two one \u2003", "one", ""]:
+        expected = [*library.encode(text, add_special_tokens=False).ids, 1]
+        assert [each.tolist() for each in encoder.encode(pa.array([text]))] == [expected, [len(expected)]]
+
+
+def test_a_worker_keeps_one_tokenizer_for_all_its_parts(spark, tmp_path, monkeypatch):
+    class MarkingEncoder(tokenizing.TextEncoder):
+        """Ends its documents with 2 if another task has used its tokenizer before."""
+
+        def encode(self, texts):
+            self.end_id = 1 if self.tokenizer.token_to_id("<used>") is None else 2
+            self.tokenizer.add_tokens(["<used>"])
+            return super().encode(texts)
+
+    monkeypatch.setattr(token_files, "TextEncoder", MarkingEncoder)
+    docs = spark.range(600).selectExpr("id AS doc_id", "'a word' AS text")
+    write_tokens(docs, str(tmp_path), WORD_BPE, 1, part_bytes=420)
+    assert any(2 in np.fromfile(part, "<u2") for part in tmp_path.glob("*.ids"))
+
+
 @pytest.mark.parametrize(("end_id", "id_type"), [(1, "<u2"), (70_000, "<u4")])
 def test_awkward_rows_come_back_in_id_order_from_several_parts(spark, tmp_path, end_id, id_type):
     rows, library, path = awkward_rows(), Tokenizer.from_file(WORD_BPE), str(tmp_path)
