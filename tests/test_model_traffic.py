@@ -8,6 +8,10 @@ from curbsignal.filesystem import Location
 from curbsignal.operators import classifiers, feature_blocks
 from curbsignal.operators.linear_models import fit_linear_model, squared_hinge_loss
 from curbsignal.plans import classification
+from curbsignal.sources.schemas import REQUEST_EXPORTS
+from curbsignal.streaming.folders import await_all
+from curbsignal.streaming.replay import replay
+from curbsignal.streaming.requests import PREDICTIONS, classify_exports
 from tests.support import frame
 
 CLASSES, WORDS = 12, 1_500
@@ -86,3 +90,17 @@ def test_a_long_fit_keeps_few_files_and_leaves_none(spark, training_set, tmp_pat
     examples = training_set.examples.select(features, "label", F.lit(1.0).alias("weight"))
     fit_linear_model(examples, training_set.shape, squared_hinge_loss, max_iterations=15, tolerance=0)
     assert len(counts) > 15 and max(counts) == 24 and not folder.exists()
+
+
+def test_a_stream_collects_its_model_once_trained_and_once_loaded(spark, requests, collected, tmp_path):
+    def train():
+        return classification.train_service_classifier(requests.withColumn("split", F.lit("train")), [])
+
+    # The export is made up for the test.
+    header, record = "service_request_id,service_name,requested_datetime", "7,service 1,2020-01-02 03:04:05"
+    schema = "line_no long, file_name string, header string, record string"
+    exports = frame(spark, schema, [(1, "day.csv", header, record)])
+    stream, folder = replay(exports, REQUEST_EXPORTS, str(tmp_path))
+    await_all(classify_exports(stream, train, folder))
+    assert folder.appended_table(PREDICTIONS).count() == 1
+    assert 2 < sum(collected) < 3
