@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbsignal.filesystem import Location
+from curbsignal.jobs import training
 from curbsignal.operators import classifiers, feature_blocks
 from curbsignal.operators.linear_models import fit_linear_model, squared_hinge_loss
 from curbsignal.plans import classification
+from curbsignal.sources.folders import OutputFolder
 from curbsignal.sources.schemas import REQUEST_EXPORTS
 from curbsignal.streaming.folders import await_all
 from curbsignal.streaming.replay import replay
@@ -104,3 +106,9 @@ def test_a_stream_collects_its_model_once_trained_and_once_loaded(spark, request
     await_all(classify_exports(stream, train, folder))
     assert folder.appended_table(PREDICTIONS).count() == 1
     assert 2 < sum(collected) < 3
+
+
+def test_the_request_job_collects_one_model(spark, requests, collected):
+    result = training.classify_requests(requests, [], OutputFolder.in_scratch(spark))
+    assert result.predictions.dropna(subset="predicted_service_name").count() == 300
+    assert 0.9 < sum(collected) < 1.5
