@@ -112,3 +112,11 @@ def test_the_request_job_collects_one_model(spark, requests, collected):
     result = training.classify_requests(requests, [], OutputFolder.in_scratch(spark))
     assert result.predictions.dropna(subset="predicted_service_name").count() == 300
     assert 0.9 < sum(collected) < 1.5
+
+
+def test_more_iterations_of_a_balanced_fit_collect_hardly_more(training_set, collected):
+    classifiers.train_logistic(training_set, balanced=True, max_iterations=1)
+    short = collected.copy()
+    collected.clear()
+    classifiers.train_logistic(training_set, balanced=True)
+    assert len(collected) > len(short) and sum(collected) < 1.1 * sum(short)
