@@ -120,3 +120,11 @@ def test_more_iterations_of_a_balanced_fit_collect_hardly_more(training_set, col
     collected.clear()
     classifiers.train_logistic(training_set, balanced=True)
     assert len(collected) > len(short) and sum(collected) < 1.1 * sum(short)
+
+
+def test_topic_models_trained_side_by_side_collect_one_model_each(requests, collected):
+    labelled = requests.withColumns({"category": F.col("service_name"), "split": F.lit("train")})
+    names = [classification.LOGISTIC, classification.SVM]
+    fitted = classification.train_topic_models(classification.with_request_terms(labelled), names)
+    assert [fitted[name].model.coefficients.nbytes for name in names] == [MODEL_BYTES] * 2
+    assert 2 < sum(collected) < 3
