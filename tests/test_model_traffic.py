@@ -128,3 +128,10 @@ def test_topic_models_trained_side_by_side_collect_one_model_each(requests, coll
     fitted = classification.train_topic_models(classification.with_request_terms(labelled), names)
     assert [fitted[name].model.coefficients.nbytes for name in names] == [MODEL_BYTES] * 2
     assert 2 < sum(collected) < 3
+
+
+def test_an_svm_collects_only_the_finished_model(requests, training_set, collected):
+    classifier = classifiers.train_svm(training_set)
+    predicted = classification.predict_services(requests, classifier)
+    assert predicted.where("predicted_service_name = service_name").count() == 300
+    assert len(collected) > 5 and 1 < sum(collected) < 1.5
