@@ -1,5 +1,8 @@
 """Training collects a finished model once, however many passes and tasks it takes."""
 
+import json
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +53,33 @@ def collected(spark, monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def task_results(spark, tmp_path_factory):
+    """Runs an action, and gives the bytes that each of its tasks sent back, from Spark's event log."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+
+    def run(action) -> list[int]:
+        folder = tmp_path_factory.mktemp("events")
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+        )
+        context.listenerBus().waitUntilEmpty()
+        listener.start()
+        context.addSparkListener(listener)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(listener)
+            listener.stop()
+        events = map(json.loads, (folder / "log").read_text().splitlines())
+        return [event["Task Metrics"]["Result Size"] for event in events if "Task Metrics" in event]
+
+    return run
+
+
 def test_a_fit_on_many_tasks_collects_only_the_finished_model(training_set, collected, monkeypatch):
     monkeypatch.setattr(feature_blocks, "_ROWS_PER_TASK", (100, 100))
     classifier = classifiers.train_logistic(training_set)
@@ -135,3 +165,33 @@ def test_an_svm_collects_only_the_finished_model(requests, training_set, collect
     predicted = classification.predict_services(requests, classifier)
     assert predicted.where("predicted_service_name = service_name").count() == 300
     assert len(collected) > 5 and 1 < sum(collected) < 1.5
+
+
+def with_long_preparation(rows):
+    for tasks in range(2, 8):
+        rows = rows.repartition(tasks, "line_no").where(F.rand(1) >= 0)
+    return rows
+
+
+def test_a_pass_hears_once_from_each_task_and_nothing_of_the_preparation(spark, task_results, monkeypatch):
+    def second_pass(rows) -> list[int]:
+        examples = rows.select(feature_blocks.dense_features("line_no").alias("features"))
+        with feature_blocks.passes_over(examples, 300) as sum_over_blocks:
+            assert sum_over_blocks(lambda block: block.values.sum()) == sum(range(300))
+            return task_results(lambda: sum_over_blocks(lambda block: block.values.sum()))
+
+    monkeypatch.setattr(feature_blocks, "_ROWS_PER_TASK", (100, 100))
+    rows = spark.range(300).toDF("line_no")
+    plain, prepared = second_pass(rows), second_pass(with_long_preparation(rows))
+    assert len(plain) == len(prepared) == 3 + 1
+    assert sum(prepared) < 1.1 * sum(plain)
+
+
+def test_a_failed_fit_leaves_no_checkpoint(spark):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    earlier = set(folder.iterdir())
+    examples = spark.range(9).select(feature_blocks.dense_features("id").alias("features"))
+    with pytest.raises(InterruptedError), feature_blocks.passes_over(examples, 9):
+        assert len(set(folder.iterdir()) - earlier) == 1
+        raise InterruptedError
+    assert set(folder.iterdir()) == earlier
