@@ -195,3 +195,17 @@ def test_a_failed_fit_leaves_no_checkpoint(spark):
         assert len(set(folder.iterdir()) - earlier) == 1
         raise InterruptedError
     assert set(folder.iterdir()) == earlier
+
+
+def test_a_folder_that_only_spark_can_open_collects_no_gradients(training_set, task_results, monkeypatch):
+    models = []
+
+    def fit():
+        models.append(classifiers.train_logistic(training_set, balanced=True, max_iterations=3).model)
+
+    monkeypatch.setattr(feature_blocks, "_ROWS_PER_TASK", (100, 100))
+    monkeypatch.setattr(feature_blocks, "_FAN_IN", 2)
+    fit()
+    monkeypatch.setattr(Location, "qualified", lambda _: "unknown://store/scratch")
+    assert sum(size > MODEL_BYTES / 4 for size in task_results(fit)) == 1
+    assert np.array_equal(*(model.coefficients for model in models))
