@@ -209,3 +209,25 @@ def test_a_folder_that_only_spark_can_open_collects_no_gradients(training_set, t
     monkeypatch.setattr(Location, "qualified", lambda _: "unknown://store/scratch")
     assert sum(size > MODEL_BYTES / 4 for size in task_results(fit)) == 1
     assert np.array_equal(*(model.coefficients for model in models))
+
+
+@pytest.fixture
+def cost_of_a_pass(training_set, task_results, collected, monkeypatch):
+    """The number of task results, and their bytes, that each further pass adds to a fit on three tasks."""
+
+    def cost(train, **options) -> np.ndarray:
+        def fit(iterations: int) -> np.ndarray:
+            collected.clear()
+            sizes = task_results(lambda: train(training_set, max_iterations=iterations, **options))
+            return np.array([len(collected), len(sizes), sum(sizes)])
+
+        added = fit(3) - fit(1)
+        return added[1:] / added[0]
+
+    monkeypatch.setattr(feature_blocks, "_ROWS_PER_TASK", (100, 100))
+    return cost
+
+
+def test_a_pass_of_a_balanced_fit_runs_each_task_once(cost_of_a_pass):
+    results, _ = cost_of_a_pass(classifiers.train_logistic, balanced=True)
+    assert results == 3 + 1
