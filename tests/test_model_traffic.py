@@ -231,3 +231,15 @@ def cost_of_a_pass(training_set, task_results, collected, monkeypatch):
 def test_a_pass_of_a_balanced_fit_runs_each_task_once(cost_of_a_pass):
     results, _ = cost_of_a_pass(classifiers.train_logistic, balanced=True)
     assert results == 3 + 1
+
+
+def test_the_tasks_of_a_forest_report_nothing_of_the_preparation(training_set, task_results):
+    forests = []
+
+    def last_level(examples) -> int:
+        given = classifiers.TrainingSet(training_set.vectorizer, training_set.class_sizes, examples)
+        sizes = task_results(lambda: forests.append(classifiers.train_forest(given, trees=2, max_depth=3)))
+        return sum(sizes[-2:])
+
+    assert last_level(with_long_preparation(training_set.examples)) < 1.1 * last_level(training_set.examples)
+    assert forests[0].model.featureImportances == forests[1].model.featureImportances
