@@ -243,3 +243,8 @@ def test_the_tasks_of_a_forest_report_nothing_of_the_preparation(training_set, t
 
     assert last_level(with_long_preparation(training_set.examples)) < 1.1 * last_level(training_set.examples)
     assert forests[0].model.featureImportances == forests[1].model.featureImportances
+
+
+def test_a_pass_of_an_svm_sends_a_few_kilobytes_per_task(cost_of_a_pass):
+    _, size = cost_of_a_pass(classifiers.train_svm)
+    assert 0 < size < (3 + 1) * 5_000
